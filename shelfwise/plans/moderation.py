@@ -121,14 +121,14 @@ def stream_moderation_live_denylist(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_moderate_archive_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application, and count what each sink holds per product or user."""
-    tables, folder = ShopTables(spark, data_dir), scratch_folder(spark)
+    tables = ShopTables(spark, data_dir)
     application = ShopApplication(
         spark,
-        folder,
+        scratch_folder(spark),
         tables.path("banned_products"),
-        products_topic=tables.path("product_messages"),
-        filtered_topic=f"{folder}/{FILTERED_PRODUCTS}",
-        request_topic=tables.path("request_messages"),
+        products=tables.topic("product_messages"),
+        filtered=scratch_topic(spark, FILTERED_PRODUCTS),
+        requests=tables.topic("request_messages"),
     )
     application.run(from_the_start(spark))
 

@@ -20,26 +20,38 @@ _POLL_SECONDS = 1
 
 
 class ShopApplication:
-    """Three flows that keep their results below ``folder``. ``options`` serve all topics."""
+    """Three flows that keep their results below ``folder``."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         denylist_path: str,
-        options: Mapping[str, str] | None = None,
-        products_topic: str = PRODUCTS,
-        filtered_topic: str = FILTERED_PRODUCTS,
-        request_topic: str = CLIENT_REQUESTS,
+        products: Topic,
+        filtered: Topic,
+        requests: Topic,
     ):
         self._denylist_path = denylist_path
-        self._products = open_topic(spark, products_topic, options)
-        self._filtered = open_topic(spark, filtered_topic, options)
-        self._requests = open_topic(spark, request_topic, options)
+        self._products = products
+        self._filtered = filtered
+        self._requests = requests
         self.moderation = ModerationLog(spark, f"{folder}/moderation")
         self.archive = SnapshotStore(spark, f"{folder}/archive")
         self.recommendations = SnapshotStore(spark, f"{folder}/recommendations")
 
+    @classmethod
+    def connect(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        denylist_path: str,
+        options: Mapping[str, str],
+        topics: tuple[str, str, str] = (PRODUCTS, FILTERED_PRODUCTS, CLIENT_REQUESTS),
+    ) -> ShopApplication:
+        """The application on the named topics, all opened with the same connection options."""
+        opened = (open_topic(spark, name, options) for name in topics)
+        return cls(spark, folder, denylist_path, *opened)
+
     def run(self, run: StreamRun, grid: Sequence[als.AlsSettings] = als.GRID) -> None:
         """Run until all flows end. If one fails, the others are stopped and its error is raised."""
         with ExitStack() as running:
