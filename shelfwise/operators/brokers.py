@@ -112,7 +112,8 @@ def partition_throughput(
         F.zeroifnull(F.octet_length("payload")).cast("long").alias("bytes"),
     )
     partition = ["source", "msg_partition"]
-    arrival = Ordering(partition, ["msg_offset"], floor_div(F.col("msg_offset"), offsets_per_slice))
+    stretch = floor_div(F.col("msg_offset"), offsets_per_slice)
+    arrival = Ordering(partition, ["msg_offset"], slice_no=stretch)
     sent = F.unix_micros("msg_time")
     is_late = F.col("newest_before") - sent > late_seconds * MICROS_PER_SECOND
     return (

@@ -111,7 +111,7 @@ def edit_outcomes(denylist: DataFrame, edits: DataFrame) -> DataFrame:
     """What each edit did, and the size of the whole list just after it."""
     bans = _bans()
     command = F.when(bans.isNotNull(), F.struct(*EDIT_ORDER, bans.alias("bans")))
-    per_id = Ordering.by_time(["product_id"], EDIT_ORDER)
+    per_id = Ordering(["product_id"], EDIT_ORDER)
     preceded = with_ban_flag(with_earlier_max(edits, per_id, command, "previous"), denylist)
 
     was_listed = F.coalesce("previous.bans", "banned")
@@ -124,7 +124,7 @@ def edit_outcomes(denylist: DataFrame, edits: DataFrame) -> DataFrame:
     outcomes = materialize(
         preceded.select(*EDIT_ORDER, "product_id", outcome.alias("outcome"), growth.alias("growth"))
     )
-    summed = with_earlier_sum(outcomes, Ordering.by_time([], EDIT_ORDER), F.col("growth"), "grown")
+    summed = with_earlier_sum(outcomes, Ordering([], EDIT_ORDER), F.col("growth"), "grown")
     initial_size = banned_ids(denylist).select(F.count("*")).scalar()
     list_size = initial_size + F.col("grown") + F.col("growth")
     return summed.select("edit_id", "product_id", "outcome", list_size.alias("list_size"))
@@ -132,7 +132,7 @@ def edit_outcomes(denylist: DataFrame, edits: DataFrame) -> DataFrame:
 
 def ban_periods(denylist: DataFrame, edits: DataFrame) -> DataFrame:
     """Each id's periods on the list. A null bound means from the start, or still open."""
-    ordering = Ordering.by_time(["product_id"], EDIT_ORDER)
+    ordering = Ordering(["product_id"], EDIT_ORDER)
     return spells(_history(denylist, edits), ordering, F.col("bans")).select(
         "product_id",
         F.col("spell_no").cast("int").alias("period_no"),
@@ -145,9 +145,8 @@ def views_during_bans(periods: DataFrame, views: DataFrame) -> DataFrame:
     """``ban_periods`` with the number of views and of distinct viewers that fell into each."""
     periods = materialize(periods)
     timed = views.dropna(subset="event_time").select("product_id", "event_time", "user_id")
-    counted = rejected(timed, periods).groupBy(*timed.columns).agg(F.count("*").alias("views"))
     placed = join_latest(
-        counted,
+        materialize(rejected(timed, periods)),
         periods,
         key="product_id",
         time="event_time",
@@ -158,7 +157,7 @@ def views_during_bans(periods: DataFrame, views: DataFrame) -> DataFrame:
     totals = (
         placed.where(until.isNull() | (F.col("event_time") < until))
         .groupBy("product_id", F.col("period.period_no").alias("period_no"))
-        .agg(F.sum("views").alias("views"), F.count_distinct("user_id").alias("viewers"))
+        .agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("viewers"))
     )
     return periods.join(totals, ["product_id", "period_no"], "left").fillna(0, ["views", "viewers"])
 

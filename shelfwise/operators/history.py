@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.activity import of_type
-from shelfwise.operators.ordered import SLICE_SECONDS, Ordering, runs, spells
+from shelfwise.operators.ordered import HOT_KEY_ROWS, Ordering, runs, spells
 from shelfwise.operators.time_joins import join_latest
 from shelfwise.schemas import MESSAGE_ORDER, VIEW
 from shelfwise.sources.scratch import materialize
@@ -17,10 +17,10 @@ from shelfwise.sources.scratch import materialize
 _OFFER = ("amount", "currency", "available", "reserved")
 
 
-def price_stock_periods(versions: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def price_stock_periods(versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One validity period per product and change of its price or stock."""
-    offers = versions.select("product_id", *MESSAGE_ORDER, "price.*", "stock.*")
-    ordering = Ordering.by_time(["product_id"], MESSAGE_ORDER, slice_seconds)
+    offers = materialize(versions.select("product_id", *MESSAGE_ORDER, "price.*", "stock.*"))
+    ordering = Ordering(["product_id"], MESSAGE_ORDER, hot_key_rows)
     return runs(offers, ordering, F.struct(*_OFFER)).select(
         "product_id",
         F.col("run_no").alias("period_no"),
@@ -31,11 +31,11 @@ def price_stock_periods(versions: DataFrame, slice_seconds: int = SLICE_SECONDS)
     )
 
 
-def stockouts(versions: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def stockouts(versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The periods in which a product had nothing available, and what ended them."""
-    levels = versions.select("product_id", *MESSAGE_ORDER, "stock.available")
-    ordering = Ordering.by_time(["product_id"], MESSAGE_ORDER, slice_seconds)
-    return spells(levels.dropna(subset="available"), ordering, F.col("available") <= 0).select(
+    levels = materialize(versions.select("product_id", *MESSAGE_ORDER, "stock.available").dropna())
+    ordering = Ordering(["product_id"], MESSAGE_ORDER, hot_key_rows)
+    return spells(levels, ordering, F.col("available") <= 0).select(
         "product_id",
         F.col("spell_no").alias("period_no"),
         F.col("first.msg_time").alias("out_from"),
@@ -46,29 +46,27 @@ def stockouts(versions: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFr
 
 
 def demand_at_price(
-    requests: DataFrame, versions: DataFrame, slice_seconds: int = SLICE_SECONDS
+    requests: DataFrame, versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Per viewed product, the prices and stock that were in force at the moments of its views."""
     views = of_type(requests, VIEW).select("product_id", "event_time").dropna()
-    moments = views.groupBy("product_id", "event_time").agg(F.count("*").alias("views"))
     offers = materialize(
         versions.select("product_id", *MESSAGE_ORDER, "price.amount", "stock.available")
     )
     priced = join_latest(
-        moments,
+        views,
         offers,
         key="product_id",
         time="event_time",
         order=MESSAGE_ORDER,
         name="offer",
-        slice_seconds=slice_seconds,
+        hot_key_rows=hot_key_rows,
     )
-    amount, count = F.col("offer.amount"), F.col("views")
     return priced.groupBy("product_id").agg(
-        F.sum(count).alias("views"),
-        F.sum(F.when(F.col("offer").isNotNull(), count).otherwise(0)).alias("matched_views"),
-        F.sum(F.when(F.col("offer.available") <= 0, count).otherwise(0)).alias("sold_out_views"),
-        F.min(amount).alias("min_amount"),
-        F.max(amount).alias("max_amount"),
-        (F.sum(amount * count) / F.sum(F.when(amount.isNotNull(), count))).alias("mean_amount"),
+        F.count("*").alias("views"),
+        F.count("offer").alias("matched_views"),
+        F.count_if(F.col("offer.available") <= 0).alias("sold_out_views"),
+        F.min("offer.amount").alias("min_amount"),
+        F.max("offer.amount").alias("max_amount"),
+        F.avg("offer.amount").alias("mean_amount"),
     )

@@ -1,49 +1,50 @@
 """Order-dependent logic that stays parallel when one key holds a large share of the rows.
 
-A window partitioned by key alone sorts a hot key in a single task. Here each key's rows are cut
-into consecutive slices, such as hours. Windows run inside a slice, and only one summary row per
-slice goes through a window over the whole key, to carry state from one slice to the next.
+A window partitioned by key alone sorts a hot key in a single task. Here the rows of such keys are
+cut into consecutive slices of equal size. Windows run inside a slice, and only one summary row per
+slice goes through a window over the whole key, to carry state from one slice to the next. All
+other keys cost one plain window.
+
+The input is read to find the hot keys and then again, so materialize it if it is costly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwise.functions.times import HOUR, floor_div, period_index
+from shelfwise.functions.times import floor_div
+from shelfwise.sources.scratch import materialize
 
-SLICE_SECONDS = HOUR
+HOT_KEY_ROWS = 5_000
 
 _SLICE = "_slice"
-_FIRST_SLICE = -(1 << 63)
+_SLICES_PER_CORE = 4
+_MOST_ROWS_PER_TASK = 5_000_000
+_MOST_NAMED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows of equal ``keys`` in ascending ``order``. ``slice_no`` must never fall in that order."""
+    """Rows of equal, non-null ``keys`` in ascending ``order``.
+
+    A key is hot if it has more than ``hot_key_rows`` rows. Where even slices follow from the data,
+    as with unique offsets, give them as ``slice_no``, which must never fall in that order.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_no: Column
-
-    @classmethod
-    def by_time(
-        cls, keys: Sequence[str], order: Sequence[str], slice_seconds: int = SLICE_SECONDS
-    ) -> Ordering:
-        """Slice by the first order column, a timestamp. Null stands for "since ever"."""
-        slice_no = F.coalesce(period_index(order[0], slice_seconds), F.lit(_FIRST_SLICE))
-        return cls(keys, order, slice_no)
+    hot_key_rows: int = HOT_KEY_ROWS
+    slice_no: Column | None = None
 
     @property
     def slice_keys(self) -> list[str]:
         return [*self.keys, _SLICE]
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self.slice_no)
-
     def within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
@@ -69,8 +70,8 @@ def with_earlier_max(rows: DataFrame, ordering: Ordering, value: Column, name: s
 def runs(rows: DataFrame, ordering: Ordering, state: Column) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal ``state``.
 
-    Gives the keys, which must not be null; ``run_no``, from 1; ``length``; ``first``, the run's
-    first row; and ``following``, the first row of the next run or null.
+    Gives the keys; ``run_no``, from 1; ``length``; ``first``, the run's first row; and
+    ``following``, the first row of the next run or null.
     """
     in_slice = ordering.within_slice()
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -79,7 +80,7 @@ def runs(rows: DataFrame, ordering: Ordering, state: Column) -> DataFrame:
 
     # An opener is a row that starts a run as far as its own slice can tell.
     openers = (
-        ordering.sliced(rows)
+        with_slices(rows, ordering)
         .withColumns(
             {
                 "_state": state,
@@ -91,10 +92,12 @@ def runs(rows: DataFrame, ordering: Ordering, state: Column) -> DataFrame:
         .where("_opens")
         .withColumns({"_opener_no": position, "_next": F.lead("_opener").over(in_slice)})
     )
-    joined = openers.join(_run_boundaries(openers, ordering), ordering.slice_keys)
+    joined = openers.join(_run_boundaries(openers, ordering), ordering.slice_keys, "left").fillna(
+        {"_continues": False, "_rows_before": 0, "_run_offset": 0}
+    )
 
     following = F.coalesce(_in_whole_key(F.col("_next")), "_later_opener")
-    end = F.coalesce(following["position"], F.col("_key_rows") + 1)
+    end = F.coalesce(following["position"], F.coalesce("_key_rows", "_slice_rows") + 1)
     return joined.where((F.col("_opener_no") > 1) | ~F.col("_continues")).select(
         *ordering.keys,
         (F.col("_run_offset") + F.col("_opener_no")).alias("run_no"),
@@ -112,11 +115,46 @@ def spells(rows: DataFrame, ordering: Ordering, condition: Column) -> DataFrame:
     return all_runs.where("first._holds").withColumn("spell_no", spell_no).drop("run_no")
 
 
+def with_slices(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add ``_slice``: rising numbers along the rows of a hot key, and null for all other keys."""
+    if ordering.slice_no is not None:
+        return rows.withColumn(_SLICE, ordering.slice_no)
+    is_hot, hot_rows = _hot_keys(rows, ordering)
+    uncut = rows.withColumn(_SLICE, F.lit(None).cast("int"))
+    if not hot_rows:
+        return uncut
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = max(
+        min(math.ceil(hot_rows / ordering.hot_key_rows), _SLICES_PER_CORE * cores),
+        math.ceil(hot_rows / _MOST_ROWS_PER_TASK),
+    )
+    # The row number lets even a flood of identical rows be cut. It and the sampled ranges are
+    # written down, so that a task that is run again puts every row in the same slice.
+    numbered = materialize(rows.where(is_hot).withColumn(_SLICE, F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange(slices, *ordering.keys, *ordering.order, _SLICE)
+    cut = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return uncut.where(~is_hot).unionByName(cut)
+
+
+def _hot_keys(rows: DataFrame, ordering: Ordering) -> tuple[Column, int]:
+    """A condition for the rows of the hottest keys, and the number of those rows."""
+    key_hash = F.xxhash64(F.lit(0), *ordering.keys)
+    sizes = rows.groupBy(key_hash.alias("key")).agg(F.count("*").alias("size"))
+    hot = sizes.where(F.col("size") > ordering.hot_key_rows)
+    largest = hot.orderBy(F.desc("size")).take(_MOST_NAMED_KEYS)
+    if len(largest) == _MOST_NAMED_KEYS and largest[-1].size > _MOST_ROWS_PER_TASK:
+        return F.lit(True), rows.count()
+    return key_hash.isin([each.key for each in largest]), sum(each.size for each in largest)
+
+
 def _run_boundaries(openers: DataFrame, ordering: Ordering) -> DataFrame:
     """For each slice, what its runs need to know about the slices before and after it."""
     forwards = ordering.across_slices()
     whole_key = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = openers.groupBy(*ordering.slice_keys).agg(
+    summaries = _per_slice(
+        openers,
+        ordering,
         F.min_by(F.struct("_state", "_opener", "_next"), "_opener_no").alias("_head"),
         F.max_by("_state", "_opener_no").alias("_last_state"),
         F.count("*").alias("_openers"),
@@ -132,9 +170,8 @@ def _run_boundaries(openers: DataFrame, ordering: Ordering) -> DataFrame:
     )
     continued = F.col("_continues").cast("long")
     runs_before = F.zeroifnull(F.sum(F.col("_openers") - continued).over(_before(forwards)))
-    true_opener = F.when(F.col("_continues"), F.col("_head._next")).otherwise(
-        F.col("_head._opener")
-    )
+    head = F.col("_head")
+    true_opener = F.when(F.col("_continues"), head["_next"]).otherwise(head["_opener"])
     later_slices = _before(ordering.across_slices(backwards=True))
     return linked.select(
         *ordering.slice_keys,
@@ -159,17 +196,21 @@ def _with_earlier(
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    sliced = ordering.sliced(rows)
-    totals = sliced.groupBy(*ordering.slice_keys).agg(aggregate(value).alias("_total"))
+    sliced = with_slices(rows, ordering)
+    totals = _per_slice(sliced, ordering, aggregate(value).alias("_total"))
     carry = aggregate(F.col("_total")).over(_before(ordering.across_slices()))
-    carried = totals.select(*ordering.slice_keys, carry.alias("_carry")).dropna(subset="_carry")
+    carried = totals.select(*ordering.slice_keys, carry.alias("_carry"))
     local = aggregate(value).over(_before(ordering.within_slice()))
     return (
-        sliced.join(carried, ordering.slice_keys, "left")
-        .withColumn(name, merge(F.col("_carry"), local))
-        .select(*rows.columns, name)
+        sliced.withColumn(name, local)
+        .join(carried, ordering.slice_keys, "left")
+        .select(*rows.columns, merge(F.col("_carry"), F.col(name)).alias(name))
     )
 
 
+def _per_slice(sliced: DataFrame, ordering: Ordering, *summary: Column) -> DataFrame:
+    return sliced.where(F.col(_SLICE).isNotNull()).groupBy(*ordering.slice_keys).agg(*summary)
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -70,7 +70,7 @@ def compound(
         *ADJUSTMENT_ORDER,
         (F.col("price_factor") * _FACTOR_UNIT).cast("long").alias("factor"),
     )
-    ordering = Ordering.by_time(["product_id"], ADJUSTMENT_ORDER)
+    ordering = Ordering(["product_id"], ADJUSTMENT_ORDER)
     steps = materialize(
         with_earlier_sum(changes, ordering, F.lit(1), "earlier").select(
             "adjustment_id", "product_id", "factor", (F.col("earlier") + 1).alias("round_no")

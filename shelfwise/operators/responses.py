@@ -144,7 +144,7 @@ def by_numeric_id(products: DataFrame) -> DataFrame:
 
 def id_collisions(products: DataFrame) -> DataFrame:
     """The product ids that the model cannot tell apart, each with its ``product_no``."""
-    numbered = _numbered(products).select("product_no", "product_id")
+    numbered = materialize(_numbered(products).select("product_no", "product_id"))
     shared = numbered.groupBy("product_no").count().where(F.col("count") > 1)
     return numbered.join(shared, "product_no", "left_semi")
 

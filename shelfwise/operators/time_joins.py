@@ -1,7 +1,7 @@
 """Joins that give each row the one row of another table that is nearest to it in time.
 
 A range join would pair every row of a hot key with every other. Here both sides are merged into
-one sequence per key and time slice, and a window hands each row its partner, so the work is a
+one sequence per key, cut into slices, and a window hands each row its partner, so the work is a
 sort however many rows share a key. A null key has no partner.
 """
 
@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.times import period_index
-from shelfwise.operators.ordered import SLICE_SECONDS, Ordering, with_earlier_max
+from shelfwise.operators.ordered import HOT_KEY_ROWS, Ordering, with_earlier_max
+
+# With slices this many times as long as the reach, one partner in that many is copied.
+_REACHES_PER_SLICE = 6
 
 
 def join_latest(
@@ -25,17 +28,17 @@ def join_latest(
     name: str,
     *,
     strictly_before: bool = False,
-    slice_seconds: int = SLICE_SECONDS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add, as the struct ``name``, the last of ``others`` at or before each row's ``time``.
 
     ``order`` sorts ``others`` and starts with their time, where null means "since ever". Both
-    inputs are read twice, so materialize those that are costly to compute.
+    inputs are read more than once, so materialize those that are costly to compute.
     """
     merged = _merge(rows, others, key, time, order)
     # At equal times the side that sorts first, with false, is the earlier.
     goes_last = F.col("_other" if strictly_before else "_row").isNotNull()
-    ordering = Ordering.by_time([key], ["_time", "_goes_last"], slice_seconds)
+    ordering = Ordering([key], ["_time", "_goes_last"], hot_key_rows)
     sequenced = merged.withColumn("_goes_last", goes_last)
     matched = with_earlier_max(sequenced, ordering, F.col("_other"), name)
     return matched.where(F.col("_row").isNotNull()).select(key, "_row.*", name)
@@ -50,13 +53,13 @@ def join_next(
     name: str,
     *,
     within_seconds: int,
-    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Add, as the struct ``name``, the first of ``others`` in ``[time, time + within_seconds)``.
 
     ``order`` sorts ``others`` and starts with their time.
     """
     reach = F.make_dt_interval(secs=F.lit(within_seconds))
+    slice_seconds = _REACHES_PER_SLICE * within_seconds
     # A partner is also copied into the earlier slices whose last rows can still reach it.
     earliest = F.when(F.col("_row").isNull(), F.col("_time") - reach).otherwise(F.col("_time"))
     slices = F.sequence(period_index(earliest, slice_seconds), period_index("_time", slice_seconds))
