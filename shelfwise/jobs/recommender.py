@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import als, responses
 from shelfwise.operators.activity import numbered_views
-from shelfwise.operators.als import AlsSettings, FactorModel, Tuning
 from shelfwise.operators.catalog import current_products
 from shelfwise.operators.denylist import allowed
+from shelfwise.operators.factors import EXPLICIT, PAIR, AlsSettings, FactorModel
 from shelfwise.operators.messages import decode_responses, encode, requests_of_type
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
 from shelfwise.schemas import RECOMMENDATION_REQUEST, VIEW
@@ -40,7 +40,7 @@ class ExtractedViews:
 
 def extract_views(messages: DataFrame) -> ExtractedViews:
     """Decode request messages once into training rows, and report the views that were dropped."""
-    numbered = materialize(numbered_views(requests_of_type(messages, VIEW, als.PAIR)))
+    numbered = materialize(numbered_views(requests_of_type(messages, VIEW, PAIR)))
     is_usable = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
     usable, dropped = numbered.agg(F.count_if(is_usable), F.count_if(~is_usable)).first()
     log.info("%d views are usable; %d were dropped for ids that are not numeric", usable, dropped)
@@ -56,7 +56,7 @@ def store_interactions(store: SnapshotStore, request_topic: Topic) -> DataFrame:
 
 
 def train(
-    store: SnapshotStore, views: DataFrame, settings: AlsSettings = als.EXPLICIT, seed: int = als.SEED
+    store: SnapshotStore, views: DataFrame, settings: AlsSettings = EXPLICIT, seed: int = als.SEED
 ) -> FactorModel:
     """Fit a model with the given settings, store it, and return it as stored."""
     with store.change() as change:
@@ -65,7 +65,7 @@ def train(
 
 def train_best(
     store: SnapshotStore, views: DataFrame, grid: Sequence[AlsSettings] = als.GRID, seed: int = als.SEED
-) -> Tuning:
+) -> als.Tuning:
     """Refit the best candidate on all views, and store it with the scores of all ``candidates``."""
     tuning = als.tune(views, grid, seed)
     with store.change() as change:

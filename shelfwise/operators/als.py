@@ -1,4 +1,8 @@
-"""The factor model of users and products: fitting, scoring and tuning with MLlib's ALS.
+"""Fitting and tuning the factor model with MLlib's alternating least squares.
+
+ALS keeps all ratings of one id in the memory of one task. So an id with too many is trained as
+several stand-in ids, each with a share of its ratings. Its own factor is then solved from all of
+them by ``fold_in``, whose sums Spark spreads over many tasks.
 
 ``views`` are rows of ``activity.interactions``. They are read several times, so materialize them.
 """
@@ -15,62 +19,61 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfwise.functions.vectors import dot
-from shelfwise.schemas import record
+from shelfwise.operators.factors import (
+    EXPLICIT,
+    FACTORS,
+    PAIR,
+    AlsSettings,
+    FactorModel,
+    view_counts,
+)
+from shelfwise.operators.fold_in import best_factors
 from shelfwise.sources.parquet import empty_table
 from shelfwise.sources.scratch import materialize, shared_folder
 
 SEED = 42
-PAIR = ("user_id", "product_id")
-FACTORS = record(id=T.IntegerType(), features=T.ArrayType(T.FloatType()))
-
-# ALS holds a block's ratings in memory; very small blocks only add tasks.
-_MOST_RATINGS_PER_BLOCK = 5_000_000
-_FEWEST_RATINGS_PER_BLOCK = 20_000
-
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """Explicit feedback rates every view 1. Implicit feedback takes view counts as confidence."""
-
-    rank: int = 10
-    iterations: int = 10
-    regularization: float = 0.1
-    implicit: bool = False
-    alpha: float = 1.0
-
-
-EXPLICIT = AlsSettings()
-IMPLICIT = AlsSettings(implicit=True)
 
 # The tuning grid: ranks, iterations and regularizations.
 GRID = tuple(AlsSettings(*point) for point in itertools.product((10, 50), (5, 10), (0.01, 0.1)))
 TRAINING_SHARE = 0.8
 
+MOST_RATINGS_PER_ID = 1_000_000
+
+# A block's ratings are held in memory. Very small blocks only add tasks, and every task keeps a
+# buffer per pair of blocks.
+_MOST_RATINGS_PER_BLOCK = 5_000_000
+_FEWEST_RATINGS_PER_BLOCK = 20_000
+_MOST_BLOCKS = 1_000
+
+_LEAST_ID = -(1 << 31)
+
 
 @dataclass(frozen=True)
-class FactorModel:
-    """Non-negative ``FACTORS`` of the users and products in some views."""
-
-    users: DataFrame
-    products: DataFrame
-    settings: AlsSettings
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose user and product the model knows, with their ``prediction``."""
-        prediction = dot("user_factor", "product_factor", self.settings.rank)
-        return (
-            pairs.join(self.users.toDF("user_id", "user_factor"), "user_id")
-            .join(self.products.toDF("product_id", "product_factor"), "product_id")
-            .select(*pairs.columns, prediction.alias("prediction"))
+class Ratings:
+    """Views as ALS takes them: the true ids, the ids to train under, and a ``rating``."""
+
+    rows: DataFrame
+    total: int
+    hot_users: list[int]
+    hot_products: list[int]
+
+    @classmethod
+    def of(cls, views: DataFrame, implicit: bool, per_id: int = MOST_RATINGS_PER_ID) -> Ratings:
+        """Explicit ratings are single views. Implicit ones are the view counts of distinct pairs."""
+        rows = views
+        if implicit:
+            rows = materialize(view_counts(views).withColumnRenamed("views", "rating"))
+        total = rows.count()
+        per_id = max(per_id, math.ceil(total / _MOST_BLOCKS))
+        users, products = (_hot_ids(rows, side, per_id) if total > per_id else {} for side in PAIR)
+        rows = rows.withColumns(
+            {
+                "user_alias": _alias(rows, "user_id", users),
+                "product_alias": _alias(rows, "product_id", products),
+            }
         )
-
-    def error(self, views: DataFrame) -> tuple[int, float | None]:
-        """How many of the views the model can score, and its RMSE on those."""
-        scored, error = self.predict(views).agg(F.count("*"), rmse()).first()
-        return scored, error
+        return cls(materialize(rows) if users or products else rows, total, [*users], [*products])
 
 
 @dataclass(frozen=True)
@@ -101,54 +104,20 @@ class Tuning:
         )
 
 
-def rmse() -> Column:
-    """An aggregate: the root mean squared difference of ``rating`` and ``prediction``."""
-    return F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))
-
-
-def view_counts(views: DataFrame) -> DataFrame:
-    """The number of ``views`` per user and product."""
-    return views.groupBy(*PAIR).agg(F.count("*").alias("views"))
-
-
-def fit(views: DataFrame, settings: AlsSettings = EXPLICIT, seed: int = SEED) -> FactorModel:
+def fit(
+    views: DataFrame,
+    settings: AlsSettings = EXPLICIT,
+    seed: int = SEED,
+    ratings_per_id: int = MOST_RATINGS_PER_ID,
+) -> FactorModel:
     """Fit the model and write its factors out. Without views it knows nobody."""
-    model = fit_in_memory(views, settings, seed)
+    model = _fit_ratings(Ratings.of(views, settings.implicit, ratings_per_id), settings, seed)
     return FactorModel(materialize(model.users), materialize(model.products), settings)
 
 
-def fit_in_memory(
-    views: DataFrame, settings: AlsSettings, seed: int, concurrent_fits: int = 1
-) -> FactorModel:
+def fit_in_memory(views: DataFrame, settings: AlsSettings, seed: int = SEED) -> FactorModel:
     """Fit the model and leave its factors on the executors, for callers that use them once."""
-    spark = views.sparkSession
-    total = views.count()
-    if not total:
-        return FactorModel(empty_table(spark, FACTORS), empty_table(spark, FACTORS), settings)
-
-    # ALS checkpoints its factors only if the context has a checkpoint folder.
-    shared_folder(spark)
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    blocks = max(
-        min(cores, math.ceil(total / _FEWEST_RATINGS_PER_BLOCK)),
-        math.ceil(total / _MOST_RATINGS_PER_BLOCK),
-    )
-    estimator = ALS(
-        userCol="user_id",
-        itemCol="product_id",
-        ratingCol="views" if settings.implicit else "rating",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        implicitPrefs=settings.implicit,
-        alpha=settings.alpha,
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    )
-    fitted = estimator.fit(view_counts(views) if settings.implicit else views)
-    return FactorModel(fitted.userFactors, fitted.itemFactors, settings)
+    return _fit_ratings(Ratings.of(views, settings.implicit), settings, seed)
 
 
 def tune(
@@ -161,31 +130,88 @@ def tune(
     """Fit every candidate on one random share of the views, and score it on the rest."""
     # The draw is written down, so a task that is run again cannot split the views differently.
     drawn = materialize(views.withColumn("trains", F.rand(seed) < training_share))
-    training, validation = drawn.where("trains"), drawn.where("not trains")
     total, training_views = drawn.agg(F.count("*"), F.count_if("trains")).first()
+    validation = materialize(view_counts(drawn.where("not trains")))
+    kinds = {settings.implicit for settings in grid}
+    training = {implicit: Ratings.of(drawn.where("trains"), implicit) for implicit in kinds}
 
     @inheritable_thread_target(views.sparkSession)
     def score(settings: AlsSettings) -> tuple[int, float | None]:
-        return fit_in_memory(training, settings, seed, parallelism).error(validation)
+        model = _fit_ratings(training[settings.implicit], settings, seed, parallelism)
+        return model.error(validation).first()
 
+    # The longest fits start first, so that none of them runs alone at the end.
+    by_cost = sorted(grid, key=lambda settings: -settings.rank * settings.iterations)
     with ThreadPoolExecutor(parallelism) as pool:
-        scored, errors = zip(*pool.map(score, grid))
+        results = dict(zip(by_cost, pool.map(score, by_cost)))
+    scored, errors = zip(*(results[settings] for settings in grid))
     return Tuning(dict(zip(grid, errors)), total, training_views, scored[0])
 
 
-def factor_rows(model: FactorModel, views: DataFrame) -> DataFrame:
-    """One row per ``side`` (user or product), id and weight, with the id's number of views."""
-
-    def side(name: str, factors: DataFrame) -> DataFrame:
-        counts = views.groupBy(F.col(f"{name}_id").alias("id")).agg(F.count("*").alias("views"))
-        return factors.join(counts, "id").withColumn("side", F.lit(name))
+def _fit_ratings(
+    ratings: Ratings, settings: AlsSettings, seed: int, concurrent_fits: int = 1
+) -> FactorModel:
+    spark = ratings.rows.sparkSession
+    if not ratings.total:
+        return FactorModel(empty_table(spark, FACTORS), empty_table(spark, FACTORS), settings)
 
-    both = side("user", model.users).unionByName(side("product", model.products))
-    weights = both.select("*", F.posexplode("features").alias("position", "weight"))
-    return weights.select(
-        "side",
-        "id",
-        (F.col("position") + 1).alias("factor_no"),
-        F.col("weight").cast("double"),
-        "views",
+    # ALS checkpoints its factors only if the context has a checkpoint folder.
+    shared_folder(spark)
+    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
+    blocks = max(
+        min(cores, math.ceil(ratings.total / _FEWEST_RATINGS_PER_BLOCK)),
+        math.ceil(ratings.total / _MOST_RATINGS_PER_BLOCK),
+    )
+    estimator = ALS(
+        userCol="user_alias",
+        itemCol="product_alias",
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularization,
+        implicitPrefs=settings.implicit,
+        alpha=settings.alpha,
+        nonnegative=True,
+        seed=seed,
     )
+    fitted = estimator.setNumBlocks(min(blocks, _MOST_BLOCKS)).fit(ratings.rows)
+    users, products = fitted.userFactors, fitted.itemFactors
+    if ratings.hot_users:
+        by_user = ratings.rows.select("user_id", "user_alias", "product_alias", "rating")
+        users = _rejoined(by_user, ratings.hot_users, users, products, settings)
+    if ratings.hot_products:
+        by_product = ratings.rows.select("product_id", "product_alias", "user_id", "rating")
+        products = _rejoined(by_product, ratings.hot_products, products, users, settings)
+    return FactorModel(users, products, settings)
+
+
+def _hot_ids(ratings: DataFrame, side: str, per_id: int) -> dict[int, int]:
+    """How many stand-ins each id with over ``per_id`` ratings needs: under ``_MOST_BLOCKS`` ids."""
+    hot = ratings.groupBy(side).count().where(F.col("count") > per_id)
+    return {number: math.ceil(size / per_id) for number, size in sorted(hot.collect())}
+
+
+def _alias(ratings: DataFrame, side: str, needed: dict[int, int]) -> Column:
+    """The id itself or, for a hot one, any of its stand-ins, which are ids that nobody else has."""
+    if not needed:
+        return F.col(side)
+    used = ratings.select(F.col(side).alias("id")).distinct()
+    wanted = sum(needed.values())
+    candidates = ratings.sparkSession.range(_LEAST_ID, _LEAST_ID + used.count() + wanted)
+    free = (row.id for row in candidates.join(used, "id", "left_anti").orderBy("id").take(wanted))
+    stand_ins = F.map_from_arrays(
+        F.lit([*needed]),
+        F.array(*(F.lit([*itertools.islice(free, count)]) for count in needed.values())),
+    )[F.col(side)]
+    chosen = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(side)), F.size(stand_ins))
+    return F.coalesce(stand_ins[chosen], F.col(side))
+
+
+def _rejoined(
+    ratings: DataFrame, hot: list[int], own: DataFrame, partners: DataFrame, settings: AlsSettings
+) -> DataFrame:
+    """One side's factors, with a factor for each hot id in place of those of its stand-ins."""
+    of_hot = ratings.toDF("id", "alias", "partner", "rating").where(F.col("id").isin(hot))
+    counts = of_hot.groupBy("id", "partner").agg(F.sum("rating").cast("long").alias("views"))
+    stand_ins = of_hot.select(F.col("alias").alias("id")).distinct()
+    solved = best_factors(counts, partners, settings).select(*own.columns)
+    return materialize(own.join(stand_ins, "id", "left_anti").unionByName(solved))

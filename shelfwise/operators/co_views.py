@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.als import PAIR
+from shelfwise.operators.factors import PAIR
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.operators.recommendations import LIST_LENGTH
 from shelfwise.sources.scratch import materialize

@@ -1,7 +1,7 @@
-"""Factors for users who arrived after training, with the product factors held fixed.
+"""Factors for some ids of one side of the model, with those of the other side held fixed.
 
-This is one half-step of implicit-feedback ALS: see Hu, Koren and Volinsky, "Collaborative Filtering
-for Implicit Feedback Datasets" (2008), section 4.
+This is one half-step of ALS: see Hu, Koren and Volinsky, "Collaborative Filtering for Implicit
+Feedback Datasets" (2008), section 4.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import outer_square, scaled, vector_sum
-from shelfwise.operators.als import FactorModel, view_counts
+from shelfwise.operators.factors import AlsSettings, FactorModel, view_counts
 from shelfwise.operators.retrieval import as_matrix, as_vectors
 
 _MOST_SWEEPS = 10_000
@@ -23,25 +23,27 @@ _PRECISION = 1e-12
 
 
 def new_user_factors(model: FactorModel, views: DataFrame) -> DataFrame:
-    """``id``, ``features`` and ``known_views`` of the unknown users who viewed a known product.
+    """The ``best_factors`` of the users whom the model does not know, without retraining it."""
+    counts = view_counts(views).toDF("id", "partner", "views")
+    return best_factors(counts.join(model.users, "id", "left_anti"), model.products, model.settings)
 
-    Spark sums each user's normal equations, so a user is one small row however much they viewed.
+
+def best_factors(counts: DataFrame, partners: DataFrame, settings: AlsSettings) -> DataFrame:
+    """``id``, ``features`` and ``known_views`` of each id that has views with one of ``partners``.
+
+    ``counts`` holds the ``views`` per ``id`` and ``partner``. Spark sums each id's normal equations,
+    so an id is one small row however many views it has.
     """
-    settings = model.settings
-    known = (
-        view_counts(views)
-        .join(model.users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
-        .join(model.products.toDF("product_id", "features"), "product_id")
-    )
+    known = counts.join(partners.toDF("partner", "features"), "partner")
     count = F.col("views").cast("double")
     if settings.implicit:
-        # Every product counts once as unseen; a viewed one adds confidence and is preferred.
+        # Every partner counts once as unseen; a viewed one adds confidence and is preferred.
         weight, target, ratings = count * settings.alpha, 1 + count * settings.alpha, F.count("*")
-        background = _gram_matrix(model)
+        background = _gram_matrix(partners, settings.rank)
     else:
         weight, target, ratings = count, count, F.sum(count)
         background = np.zeros((settings.rank, settings.rank))
-    equations = known.groupBy(F.col("user_id").alias("id")).agg(
+    equations = known.groupBy("id").agg(
         vector_sum(scaled(outer_square("features"), weight)).alias("matrix"),
         vector_sum(scaled("features", target)).alias("target"),
         (ratings * float(settings.regularization)).alias("penalty"),
@@ -52,10 +54,9 @@ def new_user_factors(model: FactorModel, views: DataFrame) -> DataFrame:
     )
 
 
-def _gram_matrix(model: FactorModel) -> np.ndarray:
-    """The sum of the outer squares of all product factors."""
-    rank = model.settings.rank
-    partial_sums = model.products.mapInArrow(_batch_grams, "position long, total double")
+def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer squares of all factors."""
+    partial_sums = factors.mapInArrow(_batch_grams, "position long, total double")
     gram = np.zeros(rank * rank)
     for position, total in partial_sums.groupBy("position").sum("total").collect():
         gram[position] = total

@@ -10,14 +10,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.times import floor_div
-from shelfwise.operators.als import PAIR, FactorModel
+from shelfwise.operators.factors import PAIR, FactorModel
 from shelfwise.operators.ordered import Ordering, with_earlier_sum
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.operators.recommendations import LIST_LENGTH, product_viewers, unseen_products
 from shelfwise.sources.scratch import materialize
 
-_IDS_PER_SLICE = 1 << 20
 _PLACES_PER_STRETCH = 4096
 
 
@@ -91,6 +89,5 @@ def popular_unseen(seen: DataFrame, viewers: DataFrame, count: int = LIST_LENGTH
 def _popularity_places(viewers: DataFrame) -> DataFrame:
     """Products numbered from 0, the most widely viewed first."""
     products = viewers.select("product_id", (-F.col("viewers")).alias("obscurity"))
-    slice_no = F.struct("obscurity", floor_div(F.col("product_id"), _IDS_PER_SLICE))
-    ordering = Ordering([], ["obscurity", "product_id"], slice_no)
-    return with_earlier_sum(products, ordering, F.lit(1), "place").drop("obscurity")
+    ordering = Ordering([], ["obscurity", "product_id"])
+    return with_earlier_sum(materialize(products), ordering, F.lit(1), "place").drop("obscurity")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.ids import numeric_id
 from shelfwise.functions.vectors import unit_vector
-from shelfwise.operators.als import PAIR, FactorModel
+from shelfwise.operators.factors import PAIR, FactorModel
 from shelfwise.operators.retrieval import best_products
 from shelfwise.sources.scratch import materialize
 

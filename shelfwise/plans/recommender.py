@@ -11,6 +11,7 @@ from shelfwise.jobs import recommender
 from shelfwise.operators import als, recommendations
 from shelfwise.operators.activity import interactions
 from shelfwise.operators.co_views import co_viewed
+from shelfwise.operators.factors import IMPLICIT, PAIR, factor_rows, view_counts
 from shelfwise.operators.fold_in import new_user_factors
 from shelfwise.operators.messages import requests_of_type
 from shelfwise.operators.ranking_quality import compare_with_popularity
@@ -25,13 +26,13 @@ from shelfwise.streaming.recommendations import RECOMMENDATIONS, start_recommend
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the factor model of all logged views, and return its weights."""
     views = _logged_views(ShopTables(spark, data_dir))
-    return als.factor_rows(recommender.train(scratch_store(spark), views), views)
+    return factor_rows(recommender.train(scratch_store(spark), views), views)
 
 
 def als_predict_later_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict, from the log's model, the pairs viewed later whose user and product it knows."""
     tables = ShopTables(spark, data_dir)
-    later = als.view_counts(_later_views(tables)).withColumnRenamed("views", "later_views")
+    later = view_counts(_later_views(tables)).withColumnRenamed("views", "later_views")
     return als.fit(_logged_views(tables)).predict(later)
 
 
@@ -51,7 +52,7 @@ def als_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "iterations",
         "regularization",
         F.col("rmse").alias("validation_rmse"),
-        model.predict(views).select(als.rmse()).scalar().alias("training_rmse"),
+        model.error(view_counts(views)).select("rmse").scalar().alias("training_rmse"),
         model.users.select(F.count("*")).scalar().alias("users"),
         model.products.select(F.count("*")).scalar().alias("products"),
         "views",
@@ -61,12 +62,12 @@ def als_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five products with the highest predicted rating, and whether they saw them."""
     views = _logged_views(ShopTables(spark, data_dir))
-    counts = als.view_counts(views)
+    counts = view_counts(views)
     totals = counts.groupBy("user_id").agg(F.sum("views").alias("user_views"))
     lists = recommendations.top_products(als.fit(views))
     return (
         lists.join(totals, "user_id")
-        .join(counts, list(als.PAIR), "left")
+        .join(counts, list(PAIR), "left")
         .select(*lists.columns, F.col("views").isNotNull().alias("seen"), "user_views")
     )
 
@@ -74,14 +75,14 @@ def als_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each user's best five under the implicit model, from a few cells of products each."""
     views = _logged_views(ShopTables(spark, data_dir))
-    return recommendations.nearly_top_products(als.fit(views, als.IMPLICIT))
+    return recommendations.nearly_top_products(als.fit(views, IMPLICIT))
 
 
 def als_implicit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five allowed products that each user has not viewed yet, from implicit feedback."""
     tables = ShopTables(spark, data_dir)
     views = _logged_views(tables)
-    model = als.fit(views, als.IMPLICIT)
+    model = als.fit(views, IMPLICIT)
     lists = recommendations.unseen_products(model, views, tables.read("banned_products"))
     breadth = views.groupBy("user_id").agg(F.count_distinct("product_id").alias("viewed_products"))
     return lists.join(breadth, "user_id")
@@ -91,20 +92,20 @@ def als_ranking_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the model and plain popularity foresee the products that users view later."""
     tables = ShopTables(spark, data_dir)
     views = _logged_views(tables)
-    return compare_with_popularity(als.fit(views, als.IMPLICIT), views, _later_views(tables))
+    return compare_with_popularity(als.fit(views, IMPLICIT), views, _later_views(tables))
 
 
 def als_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five nearest neighbours among the implicit model's factors."""
     views = _logged_views(ShopTables(spark, data_dir))
-    neighbours = recommendations.similar_products(als.fit(views, als.IMPLICIT))
+    neighbours = recommendations.similar_products(als.fit(views, IMPLICIT))
     return neighbours.join(recommendations.product_viewers(views), "product_id")
 
 
 def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each user who arrived after training, without fitting the model again."""
     tables = ShopTables(spark, data_dir)
-    model = als.fit(_logged_views(tables), als.IMPLICIT)
+    model = als.fit(_logged_views(tables), IMPLICIT)
     newcomers = materialize(new_user_factors(model, _later_views(tables)))
     lists = recommendations.top_products(replace(model, users=newcomers.drop("known_views")))
     return lists.join(newcomers.select(F.col("id").alias("user_id"), "known_views"), "user_id")
@@ -150,4 +151,4 @@ def _logged_views(tables: ShopTables) -> DataFrame:
 
 def _later_views(tables: ShopTables) -> DataFrame:
     """The views on the request topic, which follow those of the stored log."""
-    return interactions(requests_of_type(tables.read("request_messages"), VIEW, als.PAIR))
+    return interactions(requests_of_type(tables.read("request_messages"), VIEW, PAIR))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfwise.jobs import recommender
 from shelfwise.operators import responses
 from shelfwise.operators.activity import interactions, of_type
-from shelfwise.operators.als import PAIR
 from shelfwise.operators.catalog import current_products
 from shelfwise.operators.denylist import allowed
+from shelfwise.operators.factors import PAIR
 from shelfwise.operators.messages import decode_responses, requests_of_type
 from shelfwise.plans.common import from_the_start, scratch_store, scratch_topic
 from shelfwise.schemas import MESSAGE_ID, MESSAGE_ORDER, RECOMMENDATION_REQUEST, VIEW

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.jobs.recommender import CANDIDATES, INTERACTIONS, extract_views, save_model
 from shelfwise.operators import als
-from shelfwise.operators.als import AlsSettings
+from shelfwise.operators.factors import AlsSettings
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
 from shelfwise.sources.snapshots import Change, SnapshotStore
 from shelfwise.sources.topics import Topic
@@ -43,7 +43,7 @@ def start_recommendations(
         state["dropped_views"] = state.get("dropped_views", 0) + arrived.dropped
         if not arrived.usable and RECOMMENDATIONS in change:
             return
-        change.accumulate(INTERACTIONS, arrived.views, combine=lambda rows: rows)
+        change.append(INTERACTIONS, arrived.views)
         history = change.read(INTERACTIONS)
         settings = _tuned_settings(change, history, grid, seed)
         model = save_model(change, als.fit_in_memory(history, settings, seed))
