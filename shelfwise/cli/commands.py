@@ -15,7 +15,6 @@ from shelfwise.jobs.denylist import StoredDenylist
 from shelfwise.operators import als
 from shelfwise.operators.activity import interactions
 from shelfwise.operators.brokers import Dashboard
-from shelfwise.operators.catalog import entries_in_force
 from shelfwise.plans.registry import all_queries
 from shelfwise.schemas import DENYLIST, METRIC_SAMPLE
 from shelfwise.sources.parquet import stream_parquet
@@ -118,8 +117,8 @@ def merge_feed(
     spark: SparkSession, store: SnapshotStore, denylist: Denylist, feed: Topic = PRODUCTS
 ) -> DataFrame:
     """Merge the feed and the denylist into the stored catalog, and count the actions."""
-    stored = entries_in_force(store.read(catalog.CATALOG))
-    return catalog.merge_feed(store, stored, feed, denylist).groupBy("action").count()
+    merged = catalog.merge_feed(store, store.read(catalog.CATALOG), feed, denylist)
+    return merged.groupBy("action").count()
 
 
 @command
@@ -255,9 +254,10 @@ def search(
     text: str | None = None,
     table: DataFrame | None = None,
     requests: Topic = CLIENT_REQUESTS,
+    denylist: Denylist | None = None,
 ) -> DataFrame:
     """Answer one text, or a table of query_id and query_text, and log the searches."""
-    pages = search_jobs.search_and_log(index, _one_of(text=text, table=table), requests)
+    pages = search_jobs.search_and_log(index, _one_of(text=text, table=table), requests, denylist)
     return pages.orderBy("query_id", "rank")
 
 

@@ -13,6 +13,26 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def word_counts(sorted_words: Column) -> Column:
+    """Each distinct word of a sorted array with how often it occurs, in time linear in its length."""
+
+    def is_boundary(at: Column) -> Column:
+        return ~F.get(sorted_words, at).eqNullSafe(F.get(sorted_words, at - 1))
+
+    def counted(boundaries: Column) -> Column:
+        ends = F.slice(boundaries, 2, F.size(boundaries))
+        return F.transform(
+            ends,
+            lambda end, at: F.struct(
+                F.get(sorted_words, end - 1).alias("word"), (end - boundaries[at]).alias("count")
+            ),
+        )
+
+    boundaries = F.filter(F.sequence(F.lit(0), F.size(sorted_words)), is_boundary)
+    # Passing the boundaries as a lambda's argument computes them once, not once per word.
+    return F.transform(F.array(boundaries), counted)[0]
+
+
 def phrase(text: Column | str) -> Column:
     """A search text without its case, punctuation and spacing; empty if it has no words."""
     return F.concat_ws(" ", tokens(text))

@@ -50,9 +50,17 @@ def restock(store: SnapshotStore, entries: DataFrame, adjustments: DataFrame) ->
     return restocked
 
 
-def merge_feed(store: SnapshotStore, stored: DataFrame, feed: Topic, denylist: DataFrame) -> DataFrame:
-    """Store the ``catalog`` after merging in the feed and the denylist, and return the actions."""
-    merged = materialize(catalog.merge_feed(stored, catalog.current_products(feed.read()), denylist))
+def merge_feed(
+    store: SnapshotStore, stored: DataFrame, feed: Topic, denylist: DataFrame
+) -> DataFrame:
+    """Store the ``catalog`` after merging in the feed and the denylist, and return the actions.
+
+    ``stored`` is an imported catalog, in which an id's last entry counts, or an earlier merge.
+    """
+    if "entry_no" in stored.columns:
+        stored = catalog.entries_in_force(stored)
+    current = catalog.current_products(feed.read())
+    merged = materialize(catalog.merge_feed(stored, current, denylist))
     store.replace(CATALOG, merged.dropna(subset="product").select("product.*"))
     return merged
 

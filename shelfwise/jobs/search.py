@@ -53,10 +53,10 @@ def update_index(change: Change, arrived: DataFrame) -> None:
     signed = _signed_postings(winners, 1).unionByName(_signed_postings(losers, -1))
     difference = materialize(_net_postings(signed))
     sign = F.col("sign")
-    change.accumulate(DOCUMENTS, winners, latest_versions)
-    change.accumulate(POSTINGS, difference.sortWithinPartitions("term"), _net_postings)
-    change.accumulate(TERMS, search.count_terms(difference, sign), _net_terms)
-    change.accumulate(FIELDS, search.count_fields(signed, sign), _net_fields)
+    change.append(DOCUMENTS, winners, latest_versions)
+    change.append(POSTINGS, difference.sortWithinPartitions("term"), _net_postings)
+    change.append(TERMS, search.count_terms(difference, sign), _net_terms)
+    change.append(FIELDS, search.count_fields(signed, sign), _net_fields)
 
 
 def load_index(store: SnapshotStore) -> SearchIndex:
@@ -70,13 +70,24 @@ def load_index(store: SnapshotStore) -> SearchIndex:
     )
 
 
-def search_and_log(store: SnapshotStore, queries: DataFrame | str, request_topic: Topic) -> DataFrame:
-    """Answer one text or a table of queries, log an event for each, and return the result pages."""
+def search_and_log(
+    store: SnapshotStore,
+    queries: DataFrame | str,
+    request_topic: Topic,
+    denylist: DataFrame | None = None,
+) -> DataFrame:
+    """Answer one text or a table of queries, log an event for each, and return the result pages.
+
+    A ``denylist`` hides the products that were banned after they had been indexed.
+    """
     if isinstance(queries, str):
         queries = store.spark.range(1, 2, numPartitions=1).select(
             F.col("id").alias("query_id"), F.lit(queries).alias("query_text")
         )
-    pages = materialize(search.result_pages(queries, search.top_hits(load_index(store), queries)))
+    index = load_index(store).narrowed(queries)
+    if denylist is not None:
+        index = index.hiding(denylist)
+    pages = materialize(search.result_pages(queries, search.top_hits(index, queries)))
     events = pages.where(F.col("rank") <= 1).select(
         F.lit(SEARCH).alias("request_type"),
         "query_text",
@@ -100,12 +111,12 @@ def _signed_postings(products: DataFrame, sign: int) -> DataFrame:
 
 
 def _netting(*amounts: str) -> Combine:
-    """Sums ``amounts`` per all other columns, and drops the rows whose first amount cancels out."""
+    """Sums ``amounts`` per all other columns, and drops the rows in which they cancel out."""
 
     def net(rows: DataFrame) -> DataFrame:
         keys = [name for name in rows.columns if name not in amounts]
         summed = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-        return summed.where(F.col(amounts[0]) != 0)
+        return summed.where(" or ".join(f"{name} != 0" for name in amounts))
 
     return net
 

@@ -51,8 +51,10 @@ def best_hits(
     gain = F.col("repeats") * F.col("impact")
 
     # Only essential terms bring in products, and only those that could still reach the threshold.
+    # The join multiplies rows, so the postings are spread over the tasks first.
     contenders = (
-        impacts.join(clauses.where("essential"), _TERM)
+        impacts.repartition("product_id")
+        .join(clauses.where("essential"), _TERM)
         .where(gain >= F.col("least_gain"))
         .groupBy(*_SCORED_FIELD, "least_partial")
         .agg(F.sum(gain).alias("partial"))
@@ -63,7 +65,6 @@ def best_hits(
     scores = (
         contenders.join(optional, ["query_id", "field"], "left")
         .join(impacts, [*_TERM, "product_id"], "left")
-        .repartition("query_id", "product_id")
         .groupBy(*_SCORED_FIELD)
         .agg((F.max("partial") + F.zeroifnull(F.sum(gain))).alias("score"))
         .groupBy("query_id", "product_id")
@@ -95,11 +96,16 @@ def replay_log(index: SearchIndex, log: DataFrame) -> DataFrame:
         .where(F.col("query_text").isNotNull())
         .groupBy("query_text")
         .agg(F.count("*").alias("searches"), F.max("results_count").alias("logged_max"))
-        .withColumn("query_id", words)
+        .withColumn("words", words)
     )
-    queries = texts.select("query_id").distinct().withColumn("query_text", F.col("query_id"))
+    # Every candidate row carries its query's id, so that is a number and not the text.
+    numbered = materialize(
+        texts.select("words").distinct().withColumn("query_id", F.monotonically_increasing_id())
+    )
+    queries = numbered.withColumnRenamed("words", "query_text")
     return (
-        texts.join(page_lengths(index, queries), "query_id", "left")
+        texts.join(numbered, "words")
+        .join(page_lengths(index, queries), "query_id", "left")
         .join(best_hits(index, queries, count=1), "query_id", "left")
         .select(
             "query_text",

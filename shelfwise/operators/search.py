@@ -7,15 +7,15 @@ See Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and Bey
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.evaluation import computed_once
 from shelfwise.functions.money import listing_line
-from shelfwise.functions.text import tokens
-from shelfwise.operators.denylist import with_ban_flag
+from shelfwise.functions.text import tokens, word_counts
+from shelfwise.operators.denylist import allowed, with_ban_flag
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.sources.scratch import materialize
 
@@ -27,6 +27,8 @@ PAGE_SIZE = 10
 # Scores are compared at this many decimals, so that the order of a sum cannot reorder hits.
 SCORE_DECIMALS = 6
 
+_MOST_PUSHED_TERMS = 100
+
 
 @dataclass(frozen=True)
 class Relevance:
@@ -65,6 +67,18 @@ class SearchIndex:
         postings = materialize(build_postings(products))
         return cls(postings, count_terms(postings), count_fields(postings), products)
 
+    def narrowed(self, queries: DataFrame) -> SearchIndex:
+        """An index that answers ``queries`` alike. If they have few terms, it reads only those."""
+        asked = query_terms(queries).select("term").distinct().take(_MOST_PUSHED_TERMS + 1)
+        if len(asked) > _MOST_PUSHED_TERMS:
+            return self
+        is_asked = F.col("term").isin([row.term for row in asked])
+        return replace(self, postings=self.postings.where(is_asked), terms=self.terms.where(is_asked))
+
+    def hiding(self, denylist: DataFrame) -> SearchIndex:
+        """An index that finds no banned product. The others keep their scores."""
+        return replace(self, postings=allowed(self.postings, denylist))
+
     def dictionary(self) -> DataFrame:
         """Each field's terms with all the statistics that scoring needs."""
         products, df = F.col("field_products"), F.col("df")
@@ -82,23 +96,26 @@ class SearchIndex:
 
 def analyze(products: DataFrame, id_column: str = "product_id") -> DataFrame:
     """One row per token of the searched fields, with its position in its field from 1."""
-    occurrences = _field_tokens(products, id_column).select(
-        id_column, "field", F.posexplode("tokens").alias("position", "token")
+    occurrences = _field_texts(products, id_column).select(
+        id_column, "field", F.posexplode(tokens("text")).alias("position", "token")
     )
     token_no = (F.col("position") + 1).alias("token_no")
     return occurrences.select(id_column, "field", token_no, "token")
 
 
 def build_postings(products: DataFrame) -> DataFrame:
-    """One row per field, term and product, with the term's count ``tf`` among ``dl`` tokens."""
-    occurrences = _field_tokens(products, "product_id").select(
-        "field", F.explode("tokens").alias("term"), "product_id", "dl"
+    """One row per field, term and product, with the term's count ``tf`` among ``dl`` tokens.
+
+    Terms are counted within each text, so the postings, the largest table here, need no shuffle.
+    """
+    words = F.col("words")
+    texts = _field_texts(products, "product_id").select(
+        "field", "product_id", computed_once(F.sort_array(tokens("text"))).alias("words")
     )
-    return (
-        occurrences.groupBy(*occurrences.columns)
-        .agg(F.count("*").cast("int").alias("tf"))
-        .select("field", "term", "product_id", "tf", "dl")
+    postings = texts.withColumn("dl", F.size(words)).select(
+        "field", "product_id", "dl", F.inline(word_counts(words)).alias("term", "tf")
     )
+    return postings.select("field", "term", "product_id", "tf", "dl")
 
 
 def count_terms(postings: DataFrame, sign: Column | int = 1) -> DataFrame:
@@ -110,10 +127,11 @@ def count_terms(postings: DataFrame, sign: Column | int = 1) -> DataFrame:
 
 def count_fields(postings: DataFrame, sign: Column | int = 1) -> DataFrame:
     """Products and tokens per field. Postings with a ``sign`` of -1 subtract."""
-    texts = postings.select("field", "product_id", "dl", F.lit(sign).alias("sign")).distinct()
-    return texts.groupBy("field").agg(
-        F.sum("sign").alias("field_products"),
-        F.sum(F.col("dl") * F.col("sign")).alias("field_tokens"),
+    occurrences = F.col("tf") * sign
+    # The shares of a text's terms add up to one, which counts the texts without a ``distinct``.
+    products = F.round(F.sum(occurrences / F.col("dl"))).cast("long")
+    return postings.groupBy("field").agg(
+        products.alias("field_products"), F.sum(occurrences).alias("field_tokens")
     )
 
 
@@ -127,7 +145,8 @@ def field_scores(
     index: SearchIndex, queries: DataFrame, relevance: Relevance = DEFAULT_RELEVANCE
 ) -> DataFrame:
     """The unboosted score of every product field that shares a term with a query."""
-    clauses = query_terms(queries).join(index.dictionary(), "term")
+    # Once their size is known, few clauses are broadcast and the postings stay where they are.
+    clauses = materialize(query_terms(queries).join(index.dictionary(), "term"))
     return (
         index.postings.join(clauses, ["field", "term"])
         # One shuffle serves this sum and the choice of the best field after it.
@@ -237,7 +256,5 @@ def category_facets(products: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
-def _field_tokens(products: DataFrame, id_column: str) -> DataFrame:
-    texts = products.unpivot(id_column, list(SEARCH_FIELDS), "field", "text")
-    split = texts.select(id_column, "field", computed_once(tokens("text")).alias("tokens"))
-    return split.withColumn("dl", F.size("tokens"))
+def _field_texts(products: DataFrame, id_column: str) -> DataFrame:
+    return products.unpivot(id_column, list(SEARCH_FIELDS), "field", "text")

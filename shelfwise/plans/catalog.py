@@ -84,7 +84,7 @@ def catalog_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ShopTables(spark, data_dir)
     merged = catalog_jobs.merge_feed(
         scratch_store(spark),
-        catalog.entries_in_force(tables.read("catalog_products")),
+        tables.read("catalog_products"),
         tables.topic("product_messages"),
         tables.read("banned_products"),
     )

@@ -10,7 +10,9 @@ from shelfwise.schemas import PRODUCT
 
 
 def read_catalog_files(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
-    """The products in one file or a folder of files, with all their fields.
+    """The products in one file or a folder of files, with all their fields and an ``entry_no``.
+
+    ``entry_no`` orders the entries by the path of their file and their place in it.
 
     Each file is one JSON array or, with ``lines``, JSON Lines. An array is read by one task, while
     a line file is split, so use lines for very large files. A file that does not fit the product
@@ -18,4 +20,10 @@ def read_catalog_files(spark: SparkSession, path: str, lines: bool = False) -> D
     """
     reader = spark.read.schema(wire_schema(PRODUCT)).options(**STRICT_JSON)
     documents = reader.json(path, multiLine=not lines, encoding="UTF-8", mode="FAILFAST")
-    return documents.select(*(from_wire(field, F.col(json_key(field.name))) for field in PRODUCT))
+    entry_no = F.struct(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row"),
+    )
+    fields = (from_wire(field, F.col(json_key(field.name))) for field in PRODUCT)
+    return documents.select(entry_no.alias("entry_no"), *fields)

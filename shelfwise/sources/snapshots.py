@@ -27,7 +27,7 @@ from shelfwise.sources.scratch import materialize
 
 Combine = Callable[[DataFrame], DataFrame]
 
-MAX_SEGMENTS = 16
+GATHERED = 8
 
 _MANIFEST = "manifest.json"
 _PERIOD = "period"
@@ -37,6 +37,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the store first. Nothing of this change became visible."""
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The ``Combine`` of a table without a key."""
+    return rows
+
+
 def periods_of(rows: DataFrame, period: Column) -> list[int]:
     """The distinct period numbers of ``rows``: one per hour or day, however many rows there are."""
     return [row[0] for row in rows.select(period).distinct().collect()]
@@ -68,20 +73,12 @@ class Snapshot:
         """A whole table, or only some periods of it."""
         if table not in self:
             raise FileNotFoundError(f"no table {table!r} has been stored in {self._root}")
-        wanted = None if periods is None else set(periods)
-        root = str(self._root)
-        paths = [
-            f"{root}/{folder}"
-            for folder, period in self._segments(table).items()
-            if wanted is None or period in wanted
-        ]
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        if not paths:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        segments = self._segments(table)
+        wanted = set(segments.values() if periods is None else periods)
+        return self._read_folders(table, [each for each in segments if segments[each] in wanted])
 
     def read_combined(self, table: str, combine: Combine) -> DataFrame:
-        """A table that is written by ``Change.accumulate`` with the same ``combine``."""
+        """A table that is written by ``Change.append`` with the same ``combine``."""
         rows = self.read(table)
         return combine(rows) if len(self._segments(table)) > 1 else rows
 
@@ -91,6 +88,13 @@ class Snapshot:
             return rows
         return rows.unionByName(self.read(table, periods).select(*rows.columns))
 
+    def _read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        if not folders:
+            return empty_table(self._spark, schema)
+        root = str(self._root)
+        return self._spark.read.schema(schema).parquet(*(f"{root}/{each}" for each in folders))
+
     def _segments(self, table: str) -> dict[str, int | None]:
         return self._tables[table]["segments"] if table in self else {}
 
@@ -103,21 +107,23 @@ class Change(Snapshot):
         self._record(table, rows, {self._write(table, rows.write): None})
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._record(table, rows, {**self._segments(table), self._write(table, rows.write): None})
+    def append(self, table: str, rows: DataFrame, combine: Combine = keep_all) -> None:
+        """Add ``rows`` to a table, at a cost that follows ``rows`` and not the table.
 
-    def accumulate(
-        self, table: str, rows: DataFrame, combine: Combine, max_segments: int = MAX_SEGMENTS
-    ) -> None:
-        """Add combined ``rows`` to a keyed table, at a cost that follows ``rows``, not the table.
-
-        ``combine`` reduces rows to one per key, such as the latest or the sum. Readers apply it,
-        and the table itself is rewritten only once in ``max_segments`` additions.
+        ``combine`` reduces rows to one per key, such as the latest or the sum; ``rows`` are
+        combined already, and readers apply it again. To keep folders few, every ``GATHERED``
+        additions are rewritten as one folder, and so are every ``GATHERED`` of those.
         """
-        if len(self._segments(table)) < max_segments:
-            self.append(table, rows)
-        else:
-            self.replace(table, combine(self.read(table).unionByName(rows)))
+        additions = self._tables[table]["additions"] + 1 if table in self else 1
+        kept, gathered = [*self._segments(table)], []
+        span = GATHERED
+        while additions % span == 0:
+            gathered += [kept.pop() for _ in range(GATHERED - 1)]
+            span *= GATHERED
+        if gathered:
+            rows = combine(self._read_folders(table, gathered).unionByName(rows))
+        segments = dict.fromkeys([*kept, self._write(table, rows.write)])
+        self._record(table, rows, segments, additions)
 
     def replace_periods(
         self, table: str, rows: DataFrame, period: Column, cleared: Iterable[int] = ()
@@ -138,7 +144,9 @@ class Change(Snapshot):
         self._record(table, rows, {**kept, **written})
         return list(written.values())
 
-    def merge(self, table: str, rows: DataFrame, period: Column, combine: Combine) -> DataFrame:
+    def merge(
+        self, table: str, rows: DataFrame, period: Column, combine: Combine = keep_all
+    ) -> DataFrame:
         """Combine already combined ``rows`` with the periods they fall in, and return those."""
         if table in self:
             rows = materialize(rows)
@@ -158,8 +166,11 @@ class Change(Snapshot):
         writer.parquet(str(self._root / folder))
         return folder
 
-    def _record(self, table: str, rows: DataFrame, segments: dict[str, int | None]) -> None:
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "segments": segments}
+    def _record(
+        self, table: str, rows: DataFrame, segments: dict[str, int | None], additions: int = 1
+    ) -> None:
+        schema = rows.schema.jsonValue()
+        self._tables[table] = {"schema": schema, "segments": segments, "additions": additions}
 
 
 class SnapshotStore:

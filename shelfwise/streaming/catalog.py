@@ -33,7 +33,7 @@ def start_catalog_upsert(
     """Keep the latest version of every allowed product. Read it with ``upserted_catalog``."""
 
     def upsert(change: Change, messages: DataFrame) -> None:
-        change.accumulate(_PRODUCTS, _allowed_versions(messages, denylist_path), latest_versions)
+        change.append(_PRODUCTS, _allowed_versions(messages, denylist_path), latest_versions)
 
     return update_store(feed.stream(), run, store, upsert)
 

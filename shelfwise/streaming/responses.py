@@ -45,7 +45,7 @@ def start_response_matching(
         sizes = materialize(list_sizes(decode_responses(messages.where("not is_request"), ["rating"])))
         unsettled = {*periods_of(requests, period), *periods_of(sizes, answerable)}
 
-        change.merge(_RESPONSES, sizes, period, combine=lambda rows: rows)
+        change.merge(_RESPONSES, sizes, period)
         in_reach = change.read(_RESPONSES, unsettled | {no + 1 for no in unsettled})
         requests = change.with_stored(OUTCOMES, requests, unsettled)
         change.replace_periods(OUTCOMES, match_fresh(requests, in_reach, deadline_seconds), period)
