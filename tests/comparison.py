@@ -1,8 +1,10 @@
-"""Comparing Spark results with DuckDB's, whatever the order of their rows."""
+"""Comparing results with expected rows or with DuckDB's, whatever the order of their rows."""
 
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,18 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def values(rows: DataFrame, column: str, by: str | None = None) -> list:
+    """One column as a list, sorted by itself or ``by`` another."""
+    return [row[0] for row in tuples(rows.orderBy(by or column).select(column))]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[tuple] | DataFrame, expected: list[tuple] | DataFrame) -> None:
     """The same rows the same number of times. Doubles may differ by rounding."""
     actual, expected = (

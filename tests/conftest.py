@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from shelfwise.session import build_session
 from shelfwise.sources.snapshots import SnapshotStore
+from shelfwise.sources.topics import FolderTopic
 from shelfwise.streaming.batches import StreamRun
+from tests.builders import messages
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +54,18 @@ def store(spark: SparkSession, tmp_path: Path) -> SnapshotStore:
 @pytest.fixture
 def run(tmp_path: Path) -> StreamRun:
     return StreamRun(str(tmp_path / "progress"))
+
+
+@pytest.fixture
+def new_topic(spark: SparkSession, tmp_path: Path) -> Callable[..., FolderTopic]:
+    """Makes a topic that holds the given pairs of second and payload."""
+    numbers = itertools.count()
+
+    def make(*timed: tuple[float, object]) -> FolderTopic:
+        topic = FolderTopic(spark, str(tmp_path / f"topic-{next(numbers)}"))
+        topic.create()
+        if timed:
+            topic.forward(messages(spark, timed), "initial")
+        return topic
+
+    return make
