@@ -15,6 +15,8 @@ from shelfwise.jobs.denylist import StoredDenylist
 from shelfwise.operators import als
 from shelfwise.operators.activity import interactions
 from shelfwise.operators.brokers import Dashboard
+from shelfwise.operators.factors import IMPLICIT
+from shelfwise.operators.recommendations import LIST_LENGTH, top_products
 from shelfwise.plans.registry import all_queries
 from shelfwise.schemas import DENYLIST, METRIC_SAMPLE
 from shelfwise.sources.parquet import stream_parquet
@@ -30,7 +32,13 @@ from shelfwise.sources.topics import (
 from shelfwise.streaming.activity import RequestLog, start_sessions, start_trending
 from shelfwise.streaming.application import ShopApplication
 from shelfwise.streaming.batches import StreamRun
-from shelfwise.streaming.catalog import start_archive, start_catalog_upsert, start_search_index
+from shelfwise.streaming.catalog import (
+    CURRENT_PRODUCTS,
+    start_archive,
+    start_catalog_upsert,
+    start_search_index,
+    upserted_catalog,
+)
 from shelfwise.streaming.metrics import start_counter_rates
 from shelfwise.streaming.moderation import ModerationLog, start_moderation
 from shelfwise.streaming.recommendations import start_recommendations
@@ -58,6 +66,10 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 @command
 def show(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
     """Read a table that a job has stored."""
+    if table == CURRENT_PRODUCTS:
+        return upserted_catalog(store)
+    if table in search_jobs.INDEX_TABLES:
+        return getattr(search_jobs.load_index(store), table)
     return store.read(table)
 
 
@@ -262,9 +274,33 @@ def search(
 
 
 @command
-def train(spark: SparkSession, log: DataFrame, store: SnapshotStore, seed: int = als.SEED) -> DataFrame:
-    """Tune the factor model on a request log, store the best, and show all candidates."""
-    return recommender.train_best(store, materialize(interactions(log)), seed=seed).table(spark)
+def train(
+    spark: SparkSession,
+    log: DataFrame,
+    store: SnapshotStore,
+    implicit: bool = False,
+    seed: int = als.SEED,
+) -> DataFrame | None:
+    """Store a factor model of a request log: the best of the grid, or one of implicit feedback."""
+    views = materialize(interactions(log))
+    if implicit:
+        recommender.train(store, views, IMPLICIT, seed)
+        return None
+    return recommender.train_best(store, views, seed=seed).table(spark)
+
+
+@command
+def publish_from_model(
+    spark: SparkSession,
+    store: SnapshotStore,
+    denylist: Denylist,
+    feed: Topic = PRODUCTS,
+    responses: Topic = RECOMMENDATIONS,
+    count: int = LIST_LENGTH,
+) -> None:
+    """Send every user their list from a stored model, without training again."""
+    lists = top_products(recommender.load_model(store), count)
+    recommender.publish_lists(lists, feed, denylist, responses)
 
 
 @command

@@ -19,6 +19,7 @@ DOCUMENTS = "documents"
 POSTINGS = "postings"
 TERMS = "terms"
 FIELDS = "fields"
+INDEX_TABLES = (DOCUMENTS, POSTINGS, TERMS, FIELDS)
 
 
 def build_index(store: SnapshotStore, products: DataFrame) -> SearchIndex:

@@ -15,7 +15,7 @@ from shelfwise.sources.snapshots import Change, SnapshotStore
 from shelfwise.sources.topics import Topic
 from shelfwise.streaming.batches import StreamRun, update_store
 
-_PRODUCTS = "products"
+CURRENT_PRODUCTS = "products"
 
 
 def start_archive(topic: Topic, store: SnapshotStore, run: StreamRun) -> StreamingQuery:
@@ -33,14 +33,14 @@ def start_catalog_upsert(
     """Keep the latest version of every allowed product. Read it with ``upserted_catalog``."""
 
     def upsert(change: Change, messages: DataFrame) -> None:
-        change.append(_PRODUCTS, _allowed_versions(messages, denylist_path), latest_versions)
+        change.append(CURRENT_PRODUCTS, _allowed_versions(messages, denylist_path), latest_versions)
 
     return update_store(feed.stream(), run, store, upsert)
 
 
 def upserted_catalog(store: SnapshotStore) -> DataFrame:
     """One row per product, with all its fields and the order of the message that they came from."""
-    return store.snapshot().read_combined(_PRODUCTS, latest_versions)
+    return store.snapshot().read_combined(CURRENT_PRODUCTS, latest_versions)
 
 
 def start_search_index(
