@@ -1,4 +1,4 @@
-"""The command line. Each function in ``commands`` is a command, and its parameters are its flags."""
+"""The command line. Each function in ``commands`` is a command; its parameters are its flags."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         default=[],
         type=_key_and_value,
         metavar="KEY=VALUE",
-        help="a connection option for all topics; with kafka.bootstrap.servers, topics are on Kafka",
+        help="an option for all topics; with kafka.bootstrap.servers, topics are on Kafka",
     )
     general.add_argument("--interval", help="keep a stream running at this pace, e.g. '1 minute'")
     general.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -96,7 +96,9 @@ def _flag_style(kind: type) -> dict:
     return {"type": kind if kind in (int, float) else str, "metavar": _PLACEHOLDERS.get(kind)}
 
 
-def _opened_arguments(command: Callable, arguments: argparse.Namespace, spark: SparkSession) -> dict:
+def _opened_arguments(
+    command: Callable, arguments: argparse.Namespace, spark: SparkSession
+) -> dict:
     """The command's arguments, with names and paths turned into the things that they name."""
     openers = {
         Topic: lambda name: open_topic(spark, name, dict(arguments.option)),

@@ -95,7 +95,9 @@ def run(
 
 
 @command
-def import_catalog(spark: SparkSession, files: str, store: SnapshotStore, lines: bool = False) -> None:
+def import_catalog(
+    spark: SparkSession, files: str, store: SnapshotStore, lines: bool = False
+) -> None:
     """Store JSON array files, or JSON Lines files, as the catalog table."""
     catalog.import_files(store, files, lines)
 
@@ -209,7 +211,10 @@ def moderate(
 
 @command
 def stream_archive(
-    spark: SparkSession, store: SnapshotStore, checkpoint: StreamRun, feed: Topic = FILTERED_PRODUCTS
+    spark: SparkSession,
+    store: SnapshotStore,
+    checkpoint: StreamRun,
+    feed: Topic = FILTERED_PRODUCTS,
 ) -> StreamingQuery:
     """Stream every product version into the archive."""
     return start_archive(feed, store, checkpoint)
@@ -318,7 +323,10 @@ def publish_recommendations(
 
 @command
 def enrich_recommendations(
-    spark: SparkSession, denylist: Denylist, feed: Topic = PRODUCTS, responses: Topic = RECOMMENDATIONS
+    spark: SparkSession,
+    denylist: Denylist,
+    feed: Topic = PRODUCTS,
+    responses: Topic = RECOMMENDATIONS,
 ) -> DataFrame:
     """Send the latest lists again with current prices, and show the ids that collide as numbers."""
     _, collisions = recommender.republish_enriched(responses, feed, denylist, responses)
@@ -377,14 +385,18 @@ def stream_trending(
     denylist: str,
     checkpoint: StreamRun,
     requests: Topic = CLIENT_REQUESTS,
+    close_after: str | None = None,
 ) -> StreamingQuery:
     """Stream views into each hour's most viewed products."""
-    return start_trending(requests, store, denylist, checkpoint)
+    return start_trending(requests, store, denylist, checkpoint, close_after)
 
 
 @command
 def stream_sessions(
-    spark: SparkSession, store: SnapshotStore, checkpoint: StreamRun, requests: Topic = CLIENT_REQUESTS
+    spark: SparkSession,
+    store: SnapshotStore,
+    checkpoint: StreamRun,
+    requests: Topic = CLIENT_REQUESTS,
 ) -> StreamingQuery:
     """Stream views into browsing sessions."""
     return start_sessions(requests, store, checkpoint)

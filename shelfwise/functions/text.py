@@ -14,7 +14,7 @@ def tokens(text: Column | str) -> Column:
 
 
 def word_counts(sorted_words: Column) -> Column:
-    """Each distinct word of a sorted array with how often it occurs, in time linear in its length."""
+    """Each distinct word of a sorted array with how often it occurs, found in one pass."""
 
     def is_boundary(at: Column) -> Column:
         return ~F.get(sorted_words, at).eqNullSafe(F.get(sorted_words, at - 1))

@@ -16,6 +16,7 @@ from shelfwise.operators.denylist import allowed
 from shelfwise.operators.factors import EXPLICIT, PAIR, AlsSettings, FactorModel
 from shelfwise.operators.messages import decode_responses, encode, requests_of_type
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
+from shelfwise.operators.skew import skewed_join
 from shelfwise.schemas import RECOMMENDATION_REQUEST, VIEW
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.snapshots import Change, SnapshotStore
@@ -64,7 +65,10 @@ def train(
 
 
 def train_best(
-    store: SnapshotStore, views: DataFrame, grid: Sequence[AlsSettings] = als.GRID, seed: int = als.SEED
+    store: SnapshotStore,
+    views: DataFrame,
+    grid: Sequence[AlsSettings] = als.GRID,
+    seed: int = als.SEED,
 ) -> als.Tuning:
     """Refit the best candidate on all views, and store it with the scores of all ``candidates``."""
     tuning = als.tune(views, grid, seed)
@@ -112,11 +116,8 @@ def publish_lists(lists: DataFrame, feed: Topic, denylist: DataFrame, topic: Top
     offers = responses.by_numeric_id(_offers(feed, denylist)).withColumnsRenamed(
         {"product_id": "catalog_id", "product_no": "product_id"}
     )
-    entries = materialize(
-        lists.join(offers, "product_id", "left").withColumn(
-            "published", F.col("catalog_id").isNotNull()
-        )
-    )
+    offered = skewed_join(lists, offers, "product_id", "left")
+    entries = materialize(offered.withColumn("published", F.col("catalog_id").isNotNull()))
     as_sent = entries.withColumns(
         {"user_id": F.col("user_id").cast("string"), "product_id": F.col("catalog_id")}
     )
@@ -135,7 +136,7 @@ def republish_enriched(
     offers = materialize(_offers(feed, denylist))
     sent = decode_responses(response_topic.read(), ["product_id", "rating"])
     latest = materialize(responses.last_lists(sent))
-    entries = responses.enrich(latest, offers)
+    entries = materialize(responses.enrich(latest, offers))
     lists = latest.select("user_id").join(responses.pack_lists(entries), "user_id", "left")
     _send(lists.withColumn("products", F.coalesce("products", F.array())), outgoing)
 
@@ -148,7 +149,7 @@ def republish_enriched(
 def serve(
     spark: SparkSession, requests: DataFrame | str, request_topic: Topic, response_topic: Topic
 ) -> DataFrame:
-    """Log and answer recommendation requests: one user id, or rows of ``user_id`` and ``msg_time``."""
+    """Log and answer the request of one user id, or rows of ``user_id`` and ``msg_time``."""
     if isinstance(requests, str):
         requests = spark.range(1, numPartitions=1).select(
             F.lit(requests).alias("user_id"), F.current_timestamp().alias("msg_time")

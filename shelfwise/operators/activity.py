@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.evaluation import computed_once
 from shelfwise.functions.ids import id_status, numeric_id
 from shelfwise.functions.text import phrase
-from shelfwise.functions.times import HOUR, period_start, utc_date
+from shelfwise.functions.times import utc_date
 from shelfwise.operators.messages import requests_of_type
 from shelfwise.operators.ranking import top_per_key
+from shelfwise.operators.skew import skewed_join
 from shelfwise.schemas import SEARCH, VIEW
 
 
@@ -32,11 +33,9 @@ def topic_views(messages: DataFrame) -> DataFrame:
 
 def numbered_views(requests: DataFrame) -> DataFrame:
     """Every view with both ids as integers, null where an id is not numeric, and a rating of 1."""
-    return of_type(requests, VIEW).select(
-        numeric_id("user_id").alias("user_id"),
-        numeric_id("product_id").alias("product_id"),
-        F.lit(1.0).alias("rating"),
-    )
+    numbers = F.struct(*(numeric_id(name).alias(name) for name in ("user_id", "product_id")))
+    numbered = of_type(requests, VIEW).select(computed_once(numbers).alias("numbers"))
+    return numbered.select("numbers.*", F.lit(1.0).alias("rating"))
 
 
 def interactions(requests: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def category_audience(log: DataFrame, products: DataFrame, sketch_bits: int = 14
     # Hashing lets the empty id count, which the sketch would skip.
     viewer = F.xxhash64("user_id")
     daily = (
-        views.join(products.select("product_id", "category"), "product_id", "left")
+        skewed_join(views, products.select("product_id", "category"), "product_id", "left")
         .groupBy("category", utc_date("event_time").alias("day"))
         .agg(F.count("*").alias("views"), F.hll_sketch_agg(viewer, sketch_bits).alias("sketch"))
     )
@@ -140,19 +139,16 @@ def hourly_views(views: DataFrame) -> DataFrame:
     """The number of ``topic_views`` per hour and product."""
     return (
         views.dropna(subset="product_id")
-        .groupBy(period_start("view_time", HOUR).alias("hour_start"), "product_id")
+        .groupBy(F.window("view_time", "1 hour"), "product_id")
         .agg(F.count("*").alias("views"))
+        .select(F.col("window.start").alias("hour_start"), "product_id", "views")
     )
 
 
-def add_hourly_views(counts: DataFrame) -> DataFrame:
-    """Several results of ``hourly_views`` as one."""
-    return counts.groupBy("hour_start", "product_id").agg(F.sum("views").alias("views"))
-
-
 def trending(counts: DataFrame, count: int = 10) -> DataFrame:
-    """The most viewed products of each hour in ``hourly_views``."""
-    ranked = top_per_key(counts, ["hour_start"], [F.desc("views"), "product_id"], count)
+    """Each hour's most viewed products in ``hourly_views``, by their greatest count there."""
+    greatest = counts.groupBy("hour_start", "product_id").agg(F.max("views").alias("views"))
+    ranked = top_per_key(greatest, ["hour_start"], [F.desc("views"), "product_id"], count)
     return ranked.select("hour_start", "rank", "product_id", "views")
 
 

@@ -60,7 +60,7 @@ class Ratings:
 
     @classmethod
     def of(cls, views: DataFrame, implicit: bool, per_id: int = MOST_RATINGS_PER_ID) -> Ratings:
-        """Explicit ratings are single views. Implicit ones are the view counts of distinct pairs."""
+        """Explicit ratings are single views. Implicit ones are each pair's number of views."""
         rows = views
         if implicit:
             rows = materialize(view_counts(views).withColumnRenamed("views", "rating"))

@@ -98,7 +98,7 @@ def controller_faults(samples: DataFrame, dashboard: Dashboard = DEFAULT_DASHBOA
 
 
 def partition_throughput(
-    messages: DataFrame, late_seconds: int = MINUTE, offsets_per_slice: int = 50_000
+    messages: DataFrame, late_seconds: int = MINUTE, offsets_per_slice: int = 5_000
 ) -> DataFrame:
     """Hourly volume per ``source`` and partition, and how many messages arrived late.
 

@@ -84,7 +84,8 @@ def page_lengths(index: SearchIndex, queries: DataFrame, page_size: int = PAGE_S
     evidence = few_products.unionByName(common, allowMissingColumns=True)
     found = F.least(F.count_distinct("product_id"), F.lit(page_size))
     results = F.when(F.bool_or("fills"), page_size).otherwise(found).cast("int")
-    return query_terms(queries).join(evidence, "term").groupBy("query_id").agg(results.alias("results"))
+    matched = query_terms(queries).join(evidence, "term")
+    return matched.groupBy("query_id").agg(results.alias("results"))
 
 
 def replay_log(index: SearchIndex, log: DataFrame) -> DataFrame:

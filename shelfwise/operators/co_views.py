@@ -157,7 +157,8 @@ def _count_baskets(rows: pa.Table, count: int) -> pa.Table:
 
     # One sort counts the pairs and leaves them ordered by subject and partner id.
     shape = (len(items), 1 << 32, _HEAVY_USERS + 1)
-    keys = np.ravel_multi_index((subjects, (others >> _HEAVY_USERS) - _LEAST_ID, shared_bits), shape)
+    other_ids = (others >> _HEAVY_USERS) - _LEAST_ID
+    keys = np.ravel_multi_index((subjects, other_ids, shared_bits), shape)
     keys, shared_users = np.unique(keys, return_counts=True)
     subjects, other_ids, shared_bits = np.unravel_index(keys, shape)
     common = shared_users + shared_bits

@@ -1,8 +1,7 @@
 """Filtering by the denylist, editing it, and reconstructing its history.
 
 A denylist is any table with a ``product_id`` column; nulls and repeats in it change nothing. Ids
-compare exactly. No join here forces a broadcast: Spark broadcasts the list while its measured size
-allows, and otherwise shuffles and splits the partitions of hot products.
+compare exactly. The list grows with the catalog, so no join here forces a broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.json_records import parse_objects
 from shelfwise.operators.ordered import Ordering, spells, with_earlier_max, with_earlier_sum
 from shelfwise.operators.ranking import last_per_key
+from shelfwise.operators.skew import skewed_join
 from shelfwise.operators.time_joins import join_latest
 from shelfwise.schemas import DENYLIST_FILE, MESSAGE_ORDER
 from shelfwise.sources.scratch import materialize
@@ -29,22 +29,24 @@ def banned_ids(denylist: DataFrame) -> DataFrame:
 
 def allowed(products: DataFrame, denylist: DataFrame) -> DataFrame:
     """The rows whose id is not banned. Rows without an id pass."""
-    return products.join(denylist, "product_id", "left_anti").select(*products.columns)
+    return skewed_join(products, denylist, "product_id", "left_anti").select(*products.columns)
 
 
 def rejected(products: DataFrame, denylist: DataFrame) -> DataFrame:
     """The rows whose id is banned."""
-    return products.join(denylist, "product_id", "left_semi").select(*products.columns)
+    return skewed_join(products, denylist, "product_id", "left_semi").select(*products.columns)
 
 
 def with_ban_flag(products: DataFrame, denylist: DataFrame) -> DataFrame:
     """All rows, with ``banned`` true or false."""
     flags = banned_ids(denylist).withColumn("banned", F.lit(True))
-    flagged = products.join(flags, "product_id", "left")
+    flagged = skewed_join(products, flags, "product_id", "left")
     return flagged.select(*products.columns, F.col("banned").isNotNull().alias("banned"))
 
 
-def with_ban_flag_when_sent(messages: DataFrame, denylist: DataFrame, edits: DataFrame) -> DataFrame:
+def with_ban_flag_when_sent(
+    messages: DataFrame, denylist: DataFrame, edits: DataFrame
+) -> DataFrame:
     """Decoded messages with ``banned`` as of their ``msg_time``, and the deciding ``edit_id``."""
     decided = join_latest(
         messages, _commands(edits), key="product_id", time="msg_time", order=EDIT_ORDER, name="edit"
@@ -56,8 +58,9 @@ def with_ban_flag_when_sent(messages: DataFrame, denylist: DataFrame, edits: Dat
 
 def rejection_summary(versions: DataFrame, denylist: DataFrame) -> DataFrame:
     """Per banned product in the feed: how often and when it was sent, and as what the last time."""
+    # Spark does not split a join whose partitions an aggregation goes on to use, so it ends here.
     by_name = last_per_key(
-        rejected(versions, denylist),
+        materialize(rejected(versions, denylist)),
         ["product_id", "name"],
         MESSAGE_ORDER,
         messages=F.count("*"),
@@ -91,7 +94,8 @@ def with_ban_times(denylist: DataFrame) -> DataFrame:
     """Each banned id once with ``banned_since``, which is null unless the list records it."""
     recorded = "banned_since" in denylist.columns
     since = F.min("banned_since") if recorded else F.lit(None).cast("timestamp")
-    return denylist.dropna(subset="product_id").groupBy("product_id").agg(since.alias("banned_since"))
+    named = denylist.dropna(subset="product_id")
+    return named.groupBy("product_id").agg(since.alias("banned_since"))
 
 
 def apply_edits(denylist: DataFrame, edits: DataFrame) -> DataFrame:
@@ -99,12 +103,10 @@ def apply_edits(denylist: DataFrame, edits: DataFrame) -> DataFrame:
     events = _history(denylist, edits)
     moment = F.struct(*EDIT_ORDER)
     last_unbans = events.where("not bans").groupBy("product_id").agg(F.max(moment).alias("lifted"))
-    standing = (
-        events.where("bans")
-        .join(last_unbans, "product_id", "left")
-        .where(F.col("lifted").isNull() | (moment > F.col("lifted")))
-    )
-    return standing.groupBy("product_id").agg(F.min_by("banned_since", moment).alias("banned_since"))
+    bans = skewed_join(events.where("bans"), last_unbans, "product_id", "left")
+    standing = materialize(bans.where(F.col("lifted").isNull() | (moment > F.col("lifted"))))
+    since = F.min_by("banned_since", moment)
+    return standing.groupBy("product_id").agg(since.alias("banned_since"))
 
 
 def edit_outcomes(denylist: DataFrame, edits: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ def new_user_factors(model: FactorModel, views: DataFrame) -> DataFrame:
 def best_factors(counts: DataFrame, partners: DataFrame, settings: AlsSettings) -> DataFrame:
     """``id``, ``features`` and ``known_views`` of each id that has views with one of ``partners``.
 
-    ``counts`` holds the ``views`` per ``id`` and ``partner``. Spark sums each id's normal equations,
-    so an id is one small row however many views it has.
+    ``counts`` holds the ``views`` per ``id`` and ``partner``. Spark sums each id's normal
+    equations, so an id is one small row however many views it has.
     """
     known = counts.join(partners.toDF("partner", "features"), "partner")
     count = F.col("views").cast("double")

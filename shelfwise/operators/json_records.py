@@ -12,7 +12,12 @@ from shelfwise.functions.evaluation import computed_once
 from shelfwise.functions.times import iso_timestamp
 from shelfwise.schemas import JSON_KEYS, record
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only, with texts of any length.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",

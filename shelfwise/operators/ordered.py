@@ -125,10 +125,7 @@ def with_slices(rows: DataFrame, ordering: Ordering) -> DataFrame:
         return uncut
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    slices = max(
-        min(math.ceil(hot_rows / ordering.hot_key_rows), _SLICES_PER_CORE * cores),
-        math.ceil(hot_rows / _MOST_ROWS_PER_TASK),
-    )
+    slices = max(_SLICES_PER_CORE * cores, math.ceil(hot_rows / _MOST_ROWS_PER_TASK))
     # The row number lets even a flood of identical rows be cut. It and the sampled ranges are
     # written down, so that a task that is run again puts every row in the same slice.
     numbered = materialize(rows.where(is_hot).withColumn(_SLICE, F.monotonically_increasing_id()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.money import repriced, to_cents
 from shelfwise.operators.ordered import Ordering, with_earlier_sum
 from shelfwise.operators.ranking import last_per_key
+from shelfwise.operators.skew import skewed_join
 from shelfwise.sources.scratch import materialize
 
 ADJUSTMENT_ORDER = ("adjusted_at", "adjustment_id")
@@ -26,7 +27,8 @@ def with_last_adjustment(
 ) -> DataFrame:
     """Add each product's last adjustment, or the last one in which ``stating`` is not null."""
     usable = adjustments.dropna(subset=["product_id", stating] if stating else ["product_id"])
-    return catalog.join(last_per_key(usable, ["product_id"], ADJUSTMENT_ORDER), "product_id", "left")
+    last = last_per_key(usable, ["product_id"], ADJUSTMENT_ORDER)
+    return skewed_join(catalog, last, "product_id", "left")
 
 
 def reprice(catalog: DataFrame, adjustments: DataFrame) -> DataFrame:

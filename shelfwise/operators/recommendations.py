@@ -38,7 +38,10 @@ def nearly_top_products(
 
 
 def unseen_products(
-    model: FactorModel, views: DataFrame, denylist: DataFrame | None = None, count: int = LIST_LENGTH
+    model: FactorModel,
+    views: DataFrame,
+    denylist: DataFrame | None = None,
+    count: int = LIST_LENGTH,
 ) -> DataFrame:
     """Like ``top_products``, among the allowed products that the user has not viewed."""
     products = model.products

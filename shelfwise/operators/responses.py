@@ -13,6 +13,7 @@ from shelfwise.functions.ids import numeric_id
 from shelfwise.functions.money import listing_line
 from shelfwise.functions.times import utc_date
 from shelfwise.operators.ranking import first_per_key, last_per_key
+from shelfwise.operators.skew import skewed_join
 from shelfwise.operators.time_joins import join_latest, join_next
 from shelfwise.schemas import MESSAGE_ORDER, RESPONSE_ENTRY
 from shelfwise.sources.scratch import materialize
@@ -53,7 +54,7 @@ def last_lists(responses: DataFrame) -> DataFrame:
 
 def look_up(users: DataFrame, responses: DataFrame) -> DataFrame:
     """``users`` with the time and products of their first list; empty products if there is none."""
-    found = users.join(first_lists(responses), "user_id", "left")
+    found = skewed_join(users, first_lists(responses), "user_id", "left")
     return found.withColumn("products", F.coalesce("products", F.array()))
 
 
@@ -85,20 +86,25 @@ def list_sizes(responses: DataFrame) -> DataFrame:
 
 
 def match_fresh(
-    requests: DataFrame, sizes: DataFrame, deadline_seconds: int = DEADLINE_SECONDS
+    requests: DataFrame,
+    sizes: DataFrame,
+    deadline_seconds: int = DEADLINE_SECONDS,
+    lookback_seconds: int = 0,
 ) -> DataFrame:
     """Requests with the first of ``list_sizes`` sent to their user between them and the deadline.
 
-    Adds ``status`` (``answered`` or ``timeout``), ``response_time`` and ``entries``.
+    Lists from up to ``lookback_seconds`` before a request count as fresh too. Adds ``status``
+    (``answered`` or ``timeout``), ``response_time`` and ``entries``.
     """
+    fresh_from = F.col("msg_time") - F.make_dt_interval(secs=F.lit(lookback_seconds))
     matched = join_next(
-        requests,
+        requests.withColumn("fresh_from", fresh_from),
         sizes,
         key="user_id",
-        time="msg_time",
+        time="fresh_from",
         order=MESSAGE_ORDER,
         name="response",
-        within_seconds=deadline_seconds,
+        within_seconds=lookback_seconds + deadline_seconds,
     )
     return matched.select(
         *requests.columns,
@@ -158,7 +164,7 @@ def enrich(lists: DataFrame, products: DataFrame) -> DataFrame:
         "rating",
     )
     within_list = Window.partitionBy("user_id").orderBy("source_rank")
-    return entries.join(by_numeric_id(products), "product_no").select(
+    return skewed_join(entries, by_numeric_id(products), "product_no").select(
         "user_id",
         F.row_number().over(within_list).alias("rank"),
         "source_rank",

@@ -12,7 +12,7 @@ Queries and products are tables of an int ``id`` and ``features``, and are read
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.sources.scratch import materialize
 
+# The columns of all cells' summaries, and a rule that marks the cells that each query visits.
+Summaries = dict[str, np.ndarray]
+Choice = Callable[[Summaries, np.ndarray, np.ndarray], np.ndarray]
+
 # Up to this many products make one cell: clustering them would cost more than it saves.
 ONE_CELL_LIMIT = 8192
 
-_QUERIES_PER_GROUP = 10_000
+_QUERIES_PER_GROUP = 2_000
 _TRAINING_ROWS_PER_CELL = 200
 _SCORES_AT_ONCE = 1 << 17
 # Bounds this close to the bar are rounding noise. Factors themselves have seven digits.
@@ -68,7 +72,7 @@ def best_products(
     cells = materialize(_assign_cells(products, total))
     summaries = queries.sparkSession.sparkContext.broadcast(_summarize(cells))
 
-    def visit(barred: DataFrame, choose) -> DataFrame:
+    def visit(barred: DataFrame, choose: Choice) -> DataFrame:
         visits = materialize(barred.mapInArrow(partial(_route, summaries, choose), _VISITS))
         return _score(visits, cells, excluded, count)
 
@@ -108,11 +112,11 @@ def _assign_cells(products: DataFrame, total: int) -> DataFrame:
     fitted = kmeans.fit(points.sample(share, seed=0) if share < 1 else points)
     clustered = fitted.transform(points).withColumnRenamed("prediction", "cluster")
     parts = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / cell_size).alias("parts"))
-    cell = F.pmod(F.hash("id"), F.col("parts")) * clusters + F.col("cluster")
-    return clustered.join(F.broadcast(parts), "cluster").select("id", "features", cell.alias("cell"))
+    cell = (F.pmod(F.hash("id"), F.col("parts")) * clusters + F.col("cluster")).alias("cell")
+    return clustered.join(F.broadcast(parts), "cluster").select("id", "features", cell)
 
 
-def _summarize(cells: DataFrame) -> dict[str, np.ndarray]:
+def _summarize(cells: DataFrame) -> Summaries:
     table = cells.groupBy("cell").applyInArrow(_summarize_cell, _SUMMARY).toArrow().sort_by("cell")
     return {
         name: as_matrix(column) if pa.types.is_list(column.type) else column.to_numpy()
@@ -140,7 +144,7 @@ def _angles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.arccos(cosines.clip(-1, 1))
 
 
-def _upper_bounds(cells: dict[str, np.ndarray], vectors: np.ndarray) -> np.ndarray:
+def _upper_bounds(cells: Summaries, vectors: np.ndarray) -> np.ndarray:
     """For each query and cell, a score that no product of the cell exceeds."""
     box = vectors.clip(min=0) @ cells["high"].T + vectors.clip(max=0) @ cells["low"].T
     closest = (_angles(vectors, cells["centre"]) - cells["angle"]).clip(0, np.pi / 2)
@@ -148,13 +152,13 @@ def _upper_bounds(cells: dict[str, np.ndarray], vectors: np.ndarray) -> np.ndarr
     return np.minimum(box, cone)
 
 
-def _most_promising(cells: dict[str, np.ndarray], vectors: np.ndarray, bars: np.ndarray) -> np.ndarray:
+def _most_promising(cells: Summaries, vectors: np.ndarray, bars: np.ndarray) -> np.ndarray:
     best = np.einsum("qf,cf->qc", vectors, cells["centre"]).argmax(axis=1)
     return best[:, None] == np.arange(len(cells["cell"]))
 
 
 def _above_the_bar(
-    cells: dict[str, np.ndarray], vectors: np.ndarray, bars: np.ndarray, limit: int | None
+    cells: Summaries, vectors: np.ndarray, bars: np.ndarray, limit: int | None
 ) -> np.ndarray:
     bounds = _upper_bounds(cells, vectors)
     bounds -= _TOLERANCE * np.abs(bounds)
@@ -166,7 +170,9 @@ def _above_the_bar(
     return chosen
 
 
-def _route(summaries: Broadcast, choose, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(
+    summaries: Broadcast, choose: Choice, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One row per query and cell that ``choose`` marks for it."""
     cells = summaries.value
     step = max(1, _SCORES_AT_ONCE // len(cells["cell"]))
@@ -185,9 +191,12 @@ def _route(summaries: Broadcast, choose, batches: Iterator[pa.RecordBatch]) -> I
             )
 
 
-def _score(visits: DataFrame, cells: DataFrame, excluded: DataFrame | None, count: int) -> DataFrame:
+def _score(
+    visits: DataFrame, cells: DataFrame, excluded: DataFrame | None, count: int
+) -> DataFrame:
     """The best products above the bar for each visit of a query to a cell."""
     # Popular cells draw most visits, so each is copied to as many groups as its visitors need.
+    # The loads are one row per cell, which bounds their broadcast.
     loads = visits.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_GROUP).alias("groups"))
     salted = visits.join(F.broadcast(loads), "cell").withColumn(
         "group", F.pmod(F.hash("id"), F.col("groups"))
@@ -206,7 +215,9 @@ def _score(visits: DataFrame, cells: DataFrame, excluded: DataFrame | None, coun
             .agg(F.collect_list("product_id").alias("skipped"))
         )
         salted = salted.join(skipped, ["id", "cell"], "left")
-    groups = salted.groupBy("cell", "group").cogroup(copies.groupBy("product_cell", "product_group"))
+    groups = salted.groupBy("cell", "group").cogroup(
+        copies.groupBy("product_cell", "product_group")
+    )
     return groups.applyInArrow(lambda left, right: _score_group(left, right, count), _SCORES)
 
 

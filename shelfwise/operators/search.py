@@ -17,6 +17,7 @@ from shelfwise.functions.money import listing_line
 from shelfwise.functions.text import tokens, word_counts
 from shelfwise.operators.denylist import allowed, with_ban_flag
 from shelfwise.operators.ranking import top_per_key
+from shelfwise.operators.skew import skewed_join
 from shelfwise.sources.scratch import materialize
 
 # The searched fields and their boosts, in the order that breaks ties between fields.
@@ -73,7 +74,8 @@ class SearchIndex:
         if len(asked) > _MOST_PUSHED_TERMS:
             return self
         is_asked = F.col("term").isin([row.term for row in asked])
-        return replace(self, postings=self.postings.where(is_asked), terms=self.terms.where(is_asked))
+        postings, terms = self.postings.where(is_asked), self.terms.where(is_asked)
+        return replace(self, postings=postings, terms=terms)
 
     def hiding(self, denylist: DataFrame) -> SearchIndex:
         """An index that finds no banned product. The others keep their scores."""
@@ -175,7 +177,9 @@ def best_field_scores(
         .agg(*per_field, F.count("*").cast("int").alias("matched_fields"))
     )
     best = F.array_max(F.array(*relevance.boosts))
-    winners = (F.when(comparable(F.col(each)) == comparable(best), each) for each in relevance.boosts)
+    winners = (
+        F.when(comparable(F.col(each)) == comparable(best), each) for each in relevance.boosts
+    )
     return hits.select(
         "query_id",
         "product_id",
@@ -186,7 +190,8 @@ def best_field_scores(
 
 
 def comparable(score: Column) -> Column:
-    return F.round(score, SCORE_DECIMALS)
+    """A score as a whole number of its last compared decimal, which sorts faster than ``round``."""
+    return F.floor(score * 10**SCORE_DECIMALS + 0.5)
 
 
 def rank_hits(scores: DataFrame, count: int) -> DataFrame:
@@ -205,7 +210,7 @@ def top_hits(
     """Each query's best hits with their documents."""
     ranked = rank_hits(best_field_scores(index, queries, relevance), count)
     details = [name for name in index.documents.columns if name != "product_id"]
-    return ranked.join(index.documents, "product_id").select(*ranked.columns, *details)
+    return skewed_join(ranked, index.documents, "product_id").select(*ranked.columns, *details)
 
 
 def result_pages(queries: DataFrame, hits: DataFrame) -> DataFrame:

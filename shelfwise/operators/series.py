@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import pairs_text, sorted_pairs
-from shelfwise.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_div, period_start
+from shelfwise.functions.times import MICROS_PER_SECOND, MINUTE, floor_div, period_start
 
 # The scrape interval, the range of a rate, and how long a gauge's last sample stays valid.
 STEP_SECONDS = 15
@@ -19,7 +19,10 @@ LOOKBACK_SECONDS = 5 * MINUTE
 
 SERIES = ("metric", "label_set")
 
-_POINTS_PER_SLICE = 240
+BUCKET_SECONDS = 5 * MINUTE
+
+# With slices this many times as long as their overlap, one sample in that many is copied.
+_OVERLAPS_PER_SLICE = 8
 
 
 def is_counter() -> Column:
@@ -65,7 +68,8 @@ def rates(
 
     # A sample goes to each slice of evaluation points that sees it: usually one, rarely two. It is
     # multiplied by the points themselves only after the shuffle.
-    slices = F.sequence(*(floor_div(end, _POINTS_PER_SLICE) for end in (first_point, last_point)))
+    slice_points = max(1, _OVERLAPS_PER_SLICE * ((range_seconds - 1) // step_seconds))
+    slices = F.sequence(floor_div(first_point, slice_points), floor_div(last_point, slice_points))
     sliced = (
         usable.select(*SERIES, F.unix_micros("ts").alias("at"), "value")
         .where(first_point <= last_point)
@@ -79,8 +83,8 @@ def rates(
         }
     )
     points = F.sequence(
-        F.greatest(first_point, slice_no * _POINTS_PER_SLICE),
-        F.least(last_point, (slice_no + 1) * _POINTS_PER_SLICE - 1),
+        F.greatest(first_point, slice_no * slice_points),
+        F.least(last_point, (slice_no + 1) * slice_points - 1),
     )
     range_end = F.col("point") * (step_seconds * MICROS_PER_SECOND)
     follows = F.coalesce(F.col("previous_at") > range_end - reach, F.lit(False))
@@ -114,10 +118,10 @@ def latest_values(
 ) -> DataFrame:
     """Each series' latest sample in ``(eval_ts - lookback, eval_ts]``, at every step."""
     at = F.unix_micros("ts")
-    # A sample counts until the next one. The last of each hour cannot see its successor, so it
+    # A sample counts until the next one. The last of each bucket cannot see its successor, so it
     # claims the whole lookback, and the aggregation settles the overlap.
-    in_hour = Window.partitionBy(*SERIES, period_start("ts", HOUR)).orderBy("ts")
-    expiry = F.least(F.lead(at).over(in_hour), at + lookback_seconds * MICROS_PER_SECOND)
+    in_bucket = Window.partitionBy(*SERIES, period_start("ts", 2 * lookback_seconds)).orderBy("ts")
+    expiry = F.least(F.lead(at).over(in_bucket), at + lookback_seconds * MICROS_PER_SECOND)
     first_point, last_point = F.col("first_point"), F.col("last_point")
     spans = usable.withColumns(
         {
@@ -141,17 +145,18 @@ def health(samples: DataFrame, scrape_seconds: int = STEP_SECONDS) -> DataFrame:
         .agg(F.max("value").alias("value"), F.count("*").alias("raw_rows"))
     )
     longest_usual = 1.5 * scrape_seconds
-    gap, entry_gap = _seconds_between("previous_ts", "ts"), _seconds_between("previous_ts", "first_ts")
-    hours = _linked_buckets(
+    gap = _seconds_between("previous_ts", "ts")
+    entry_gap = _seconds_between("previous_ts", "first_ts")
+    buckets = _linked_buckets(
         instants,
-        HOUR,
+        BUCKET_SECONDS,
         raw_rows=F.sum("raw_rows"),
         gaps=F.count_if(gap > longest_usual),
         longest_gap=F.max(gap),
         resets=F.count_if(F.col("value") < F.col("previous_value")),
     )
     resets = F.sum("resets") + F.count_if(F.col("first_value") < F.col("previous_value"))
-    return hours.groupBy(*SERIES).agg(
+    return buckets.groupBy(*SERIES).agg(
         F.sum("raw_rows").alias("raw_rows"),
         F.sum("samples").alias("samples"),
         F.min("first_ts").alias("first_ts"),
@@ -162,7 +167,7 @@ def health(samples: DataFrame, scrape_seconds: int = STEP_SECONDS) -> DataFrame:
     )
 
 
-def rollup(usable: DataFrame, bucket_seconds: int = 5 * MINUTE) -> DataFrame:
+def rollup(usable: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """One row per series and bucket. A counter's ``increase`` adds up across buckets and gaps."""
     buckets = _linked_buckets(
         usable,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.times import MICROS_PER_SECOND, MINUTE, period_index
+from shelfwise.functions.times import MICROS_PER_SECOND, MINUTE, period_index, utc_date
 
 GAP_SECONDS = 30 * MINUTE
 
@@ -58,6 +58,16 @@ def merge_visits(visits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame
     )
 
 
+def within_reach(stored: DataFrame, visits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Those of the ``stored`` sessions that new ``visits`` may join, and perhaps a few more."""
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    spans = visits.groupBy(F.col("user_id").alias("visitor"), utc_date("session_start")).agg(
+        (F.min("session_start") - gap).alias("start"), (F.max("session_end") + gap).alias("end")
+    )
+    overlaps = F.expr("user_id = visitor and session_end >= start and session_start <= end")
+    return stored.join(spans, overlaps, "left_semi")
+
+
 def summarize_sessions(visits: DataFrame) -> DataFrame:
     """One row per session of merged visits, with its views and distinct products."""
     return visits.groupBy(*_SESSION).agg(

@@ -52,8 +52,8 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     faults = F.when(F.col("well_formed"), F.array_compact(F.array(*missing, *mistyped))).otherwise(
         F.array(_fault("payload", "malformed"))
     )
-    judged = inspected.select(*messages.columns, "product_id", computed_once(faults).alias("faults"))
-    return judged.where(F.size("faults") > 0)
+    judged = inspected.withColumn("faults", computed_once(faults))
+    return judged.where(F.size("faults") > 0).select(*messages.columns, "product_id", "faults")
 
 
 def _fault(field: str, fault: str) -> Column:

@@ -62,7 +62,7 @@ def denylist_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def denylist_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all edits to the stored denylist, export it as JSON, and list who is banned since when."""
+    """Apply all edits to the stored denylist, export it, and list what is banned since when."""
     tables = ShopTables(spark, data_dir)
     stored = _working_copy(tables)
     stored.apply(tables.read("denylist_edits"))
@@ -78,7 +78,7 @@ def ban_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unban_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unban, as one batch, every id that a moderator asked to unban, and say which were unlisted."""
+    """Unban, as one batch, every id that moderators asked to unban, and say which were absent."""
     tables = ShopTables(spark, data_dir)
     requested = tables.read("denylist_edits").where(F.col("command") == denylist.UNBAN)
     return _working_copy(tables).unban(requested)
@@ -113,7 +113,7 @@ def stream_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_moderation_live_denylist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moderate the feed by the denylist in force when each message was sent, and say which edit decided."""
+    """Judge each message by the denylist in force when it was sent, and say which edit decided."""
     tables = ShopTables(spark, data_dir)
     _, log = _moderate(tables, tables.path("denylist_edits"))
     return log.audit.read().select(*MESSAGE_ID, "product_id", "route", "edit_id")

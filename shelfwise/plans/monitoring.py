@@ -86,4 +86,5 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_label_text(rows: DataFrame) -> DataFrame:
-    return rows.select(*(series.label_text() if name == "label_set" else name for name in rows.columns))
+    columns = (series.label_text() if name == "label_set" else name for name in rows.columns)
+    return rows.select(*columns)

@@ -14,7 +14,8 @@ _USABLE = f"""labelled AS (
     FROM labelled WHERE isfinite(sample_value) GROUP BY ALL)"""
 
 _LINKED = f"""{_USABLE}, linked AS (
-    SELECT *, (micros - lag(micros) OVER in_time) / 1e6 AS pause, lag(value) OVER in_time AS previous
+    SELECT *, (micros - lag(micros) OVER in_time) / 1e6 AS pause,
+        lag(value) OVER in_time AS previous
     FROM usable WINDOW in_time AS (PARTITION BY metric, label_text ORDER BY ts))"""
 
 

@@ -11,7 +11,8 @@ WITH {REQUESTS}, {_SEEN}, leaders AS (
     FROM audience a ANTI JOIN banned_products b ON a.product_id = {numeric("b.product_id")}
     QUALIFY rank <= 5
 ), cold AS (
-    SELECT DISTINCT r.user_id FROM requests r ANTI JOIN seen ON seen.user_id = {numeric("r.user_id")}
+    SELECT DISTINCT r.user_id
+    FROM requests r ANTI JOIN seen ON seen.user_id = {numeric("r.user_id")}
     WHERE request_type = 'recommendation_request' AND r.user_id IS NOT NULL)
 FROM cold, leaders
 """

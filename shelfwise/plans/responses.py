@@ -43,13 +43,13 @@ def lookup_first_recommendations(spark: SparkSession, data_dir: str) -> DataFram
 def serve_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every recommendation request, and return the listing that each is shown."""
     tables = ShopTables(spark, data_dir)
-    outgoing = scratch_topic(spark, CLIENT_REQUESTS)
-    listings = recommender.serve(spark, _requests(tables), outgoing, tables.topic("response_messages"))
+    outgoing, sent = scratch_topic(spark, CLIENT_REQUESTS), tables.topic("response_messages")
+    listings = recommender.serve(spark, _requests(tables), outgoing, sent)
     return listings.select(*MESSAGE_ID, "rank", "user_id", "answered", "product_id", "line")
 
 
 def enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each user's latest list again with current names and prices, and return its entries."""
+    """Publish each user's latest list again with current names and prices, and return them."""
     tables = ShopTables(spark, data_dir)
     entries, _ = recommender.republish_enriched(
         tables.topic("response_messages"),

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfwise-")
+        folder = Path(tempfile.mkdtemp(prefix="shelfwise-")).as_uri()
+        SharedPath(spark, folder).delete_on_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

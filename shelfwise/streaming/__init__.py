@@ -1,6 +1,6 @@
 """Streaming jobs. Each ``start_*`` function returns the running query.
 
-Messages can be days late and must still count, so no job drops rows behind a watermark. State
-lives in stored tables instead, of which a micro-batch writes only the part that it affects. Every
-write is tied to the batch's identity, so a batch that is replayed after a failure changes nothing.
+Messages can be days late and must still count, so no job drops rows behind a watermark unless it
+is asked to. Results live in stored tables, of which a micro-batch writes only the periods that it
+affects. Every write is tied to the batch's identity, so a replay after a failure changes nothing.
 """

@@ -14,14 +14,13 @@ from shelfwise.operators import activity, sessions
 from shelfwise.operators.denylist import allowed
 from shelfwise.operators.messages import decode_requests
 from shelfwise.sources.scratch import materialize
-from shelfwise.sources.snapshots import Change, SnapshotStore
+from shelfwise.sources.snapshots import Change, SnapshotStore, periods_of
 from shelfwise.sources.topics import Topic
 from shelfwise.streaming.batches import StreamRun, update_store
 
 TRENDING = "trending"
 SESSIONS = "sessions"
 
-_HOURLY_VIEWS = "hourly_views"
 _VISITS = "visits"
 
 
@@ -70,21 +69,28 @@ class RequestLog:
 
 
 def start_trending(
-    topic: Topic, store: SnapshotStore, denylist_path: str, run: StreamRun, period_seconds: int = DAY
+    topic: Topic,
+    store: SnapshotStore,
+    denylist_path: str,
+    run: StreamRun,
+    close_after: str | None = None,
 ) -> StreamingQuery:
     """Keep each hour's most viewed allowed products in ``trending``.
 
-    A batch adds to the stored counts and reranks only the periods that its views fall in.
+    Spark's state store holds the counts. As they only grow, an hour's new leaders are among its old
+    ones and the products that the batch touched. Every hour stays open for late views, unless
+    ``close_after``, such as ``"7 days"``, gives up those that are later than that to free state.
     """
-    period = period_index("hour_start", period_seconds)
+    views = activity.topic_views(topic.stream())
+    if close_after is not None:
+        views = views.withWatermark("view_time", close_after)
 
-    def update(change: Change, messages: DataFrame) -> None:
-        denylist = load_denylist(messages.sparkSession, denylist_path)
-        arrived = allowed(activity.hourly_views(activity.topic_views(messages)), denylist)
-        counts = change.merge(_HOURLY_VIEWS, arrived, period, activity.add_hourly_views)
-        change.replace_periods(TRENDING, activity.trending(counts), period)
+    def update(change: Change, changed_counts: DataFrame) -> None:
+        denylist = load_denylist(changed_counts.sparkSession, denylist_path)
+        contenders = activity.trending(allowed(changed_counts, denylist))
+        change.merge(TRENDING, contenders, period_index("hour_start", DAY), activity.trending)
 
-    return update_store(topic.stream(), run, store, update)
+    return update_store(activity.hourly_views(views), run, store, update)
 
 
 def start_sessions(
@@ -96,16 +102,23 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep every user's browsing ``sessions``, merging those that a late view bridges.
 
-    Sessions are stored by the period they end in. One that ended more than a gap before a batch's
-    earliest view cannot change, so earlier periods are neither read nor written.
+    Sessions are stored by the period they end in. A batch rewrites only the periods of its own
+    views and of the sessions that these may extend.
     """
     period = period_index("session_end", period_seconds)
     earliest_end = F.min("session_start") - F.make_dt_interval(secs=F.lit(gap_seconds))
 
+    def reopened_periods(change: Change, arrived: DataFrame) -> set[int]:
+        own = periods_of(arrived, period) if SESSIONS in change else []
+        if not own:
+            return set()
+        horizon = arrived.agg(period_index(earliest_end, period_seconds)).first()[0]
+        since = change.read(SESSIONS, (no for no in change.periods(SESSIONS) if no >= horizon))
+        return {*own, *periods_of(sessions.within_reach(since, arrived, gap_seconds), period)}
+
     def update(change: Change, messages: DataFrame) -> None:
         arrived = materialize(sessions.loose_visits(activity.topic_views(messages), gap_seconds))
-        horizon = arrived.agg(period_index(earliest_end, period_seconds)).first()[0]
-        reopened = [no for no in change.periods(_VISITS) if horizon is not None and no >= horizon]
+        reopened = reopened_periods(change, arrived)
         visits = sessions.merge_visits(change.with_stored(_VISITS, arrived, reopened), gap_seconds)
         written = change.replace_periods(_VISITS, visits, period, reopened)
         summary = sessions.summarize_sessions(change.read(_VISITS, written))

@@ -48,26 +48,35 @@ class Batch:
 def for_each_batch(
     stream: DataFrame, run: StreamRun, handle: Callable[[DataFrame, Batch], None]
 ) -> StreamingQuery:
-    """Start ``stream``. ``handle`` must be safe to repeat; its scratch tables end with the batch."""
+    """Start ``stream``, and ``handle`` the rows that each batch adds or changes.
+
+    ``handle`` must be safe to repeat. Its scratch tables end with the batch.
+    """
 
     def handle_in_scope(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
         with scratch_scope(spark):
             handle(rows, Batch(spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), number))
 
-    return run.writer(stream).foreachBatch(handle_in_scope).start()
+    return run.writer(stream).outputMode("update").foreachBatch(handle_in_scope).start()
 
 
 def update_store(
-    stream: DataFrame, run: StreamRun, store: SnapshotStore, apply: Callable[[Change, DataFrame], None]
+    stream: DataFrame,
+    run: StreamRun,
+    store: SnapshotStore,
+    apply: Callable[[Change, DataFrame], None],
 ) -> StreamingQuery:
     """Start ``stream`` and apply each batch to ``store`` as one change, exactly once."""
 
     def apply_once(rows: DataFrame, batch: Batch) -> None:
         marker = f"last_batch_of_{batch.query_id}"
-        if store.snapshot().properties.get(marker, -1) < batch.number:
-            with store.change() as change:
-                apply(change, rows)
-                change.properties[marker] = batch.number
+        if store.snapshot().properties.get(marker, -1) >= batch.number:
+            # The store has this batch already, but a stream's own state advances only if it is run.
+            rows.write.format("noop").mode("overwrite").save()
+            return
+        with store.change() as change:
+            apply(change, rows)
+            change.properties[marker] = batch.number
 
     return for_each_batch(stream, run, apply_once)

@@ -19,7 +19,7 @@ CURRENT_PRODUCTS = "products"
 
 
 def start_archive(topic: Topic, store: SnapshotStore, run: StreamRun) -> StreamingQuery:
-    """Append one nested ``archive`` row per message, in the store that compaction and purges use."""
+    """Append one nested ``archive`` row per message, where compaction and purges find it."""
 
     def append(change: Change, messages: DataFrame) -> None:
         change.append(ARCHIVE, archive_rows(messages))

@@ -22,13 +22,12 @@ MALFORMED = "malformed"
 
 _AUDITED_MESSAGE = schemas.project(schemas.MESSAGE, ["msg_key", *schemas.MESSAGE_ORDER])
 _AUDITED_PRODUCT = schemas.project(schemas.PRODUCT, ["product_id", "name", "created_at"])
-DECISION = T.StructType(
-    [*_AUDITED_MESSAGE, *_AUDITED_PRODUCT, *schemas.record(route=T.StringType(), edit_id=T.LongType())]
-)
+_VERDICT = schemas.record(route=T.StringType(), edit_id=T.LongType())
+DECISION = T.StructType([*_AUDITED_MESSAGE, *_AUDITED_PRODUCT, *_VERDICT])
 
 
 class ModerationLog:
-    """What moderation keeps: an ``audit`` row per decision, and a ``quarantine`` of whole messages."""
+    """An ``audit`` row per decision, and a ``quarantine`` of the unreadable messages, whole."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.audit = Journal(spark, f"{folder}/audit", DECISION)
@@ -80,5 +79,7 @@ def decide(messages: DataFrame, denylist: DataFrame, edits: DataFrame | None = N
         flagged = with_ban_flag(decoded, denylist).withColumn("edit_id", F.lit(None).cast("long"))
     else:
         flagged = with_ban_flag_when_sent(materialize(decoded), denylist, edits)
-    route = F.when(~F.col("well_formed"), MALFORMED).when(F.col("banned"), REJECTED).otherwise(ALLOWED)
+    route = (
+        F.when(~F.col("well_formed"), MALFORMED).when(F.col("banned"), REJECTED).otherwise(ALLOWED)
+    )
     return flagged.withColumn("route", route).select(*DECISION.fieldNames())

@@ -42,7 +42,8 @@ def start_response_matching(
     def settle(change: Change, messages: DataFrame) -> None:
         asked = requests_of_type(messages.where("is_request"), RECOMMENDATION_REQUEST, ["user_id"])
         requests = materialize(asked.select(*MESSAGE_ORDER, "user_id"))
-        sizes = materialize(list_sizes(decode_responses(messages.where("not is_request"), ["rating"])))
+        sent = decode_responses(messages.where("not is_request"), ["rating"])
+        sizes = materialize(list_sizes(sent))
         unsettled = {*periods_of(requests, period), *periods_of(sizes, answerable)}
 
         change.merge(_RESPONSES, sizes, period)

@@ -19,7 +19,7 @@ def searches(spark, rows):
 
 
 def test_interactions_keep_repeats_and_count_the_views_with_bad_ids(store, new_topic):
-    sent = [view(" 12 ", "007"), view(12, 7), view("guest", 7), view(1, None), {"type": "View"}, "{"]
+    sent = [view(" 12 ", "007"), view(12, 7), view("u1", 7), view(1, None), {"type": "View"}, "{"]
     stored = store_interactions(store, new_topic(*enumerate(sent)))
     assert tuples(stored) == [(12, 7, 1.0)] * 2
     assert store.snapshot().properties["dropped_views"] == 2
@@ -83,7 +83,7 @@ def test_a_weekly_audience_counts_each_viewer_once(spark):
 def test_sessions_equal_walking_through_each_users_views(spark):
     generator = random.Random(8)
     views = [
-        (generator.choice(["a", "a", "b", None]), generator.choice(["1", "2", "3", None]), at(second))
+        (generator.choice([*"aab", None]), generator.choice([*"123", None]), at(second))
         for second in generator.choices(range(0, 2 * DAY, 600), k=300)
     ]
     views += [("edge", "1", at(second)) for second in (1, 1801, 3601.000001)]

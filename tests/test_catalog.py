@@ -85,8 +85,9 @@ def test_the_feed_applies_only_the_very_last_adjustment(
 def test_compounding_equals_decimal_arithmetic_by_hand(spark, steps_per_pass):
     generator = random.Random(3)
     amounts = {"hot": 19.995, "negative": -0.05, "unpriced": None, "growing": 1e9}
+    drift = [f"{generator.uniform(0.9, 1.1):.4f}" for _ in range(99)]
     changes = [
-        *((generator.randrange(30), "hot", f"{generator.uniform(0.9, 1.1):.4f}") for _ in range(99)),
+        *((generator.randrange(30), "hot", factor) for factor in drift),
         *((second, "negative", "1.1") for second in range(3)),
         *((second, "growing", factor) for second, factor in enumerate(["9999", "9999", "0.0001"])),
         (0, "unpriced", "2"),
@@ -142,7 +143,7 @@ def test_merging_reports_each_action_and_can_be_repeated(spark, store, new_topic
 
 
 def test_stock_value_is_exact_and_skips_unknown_terms(spark):
-    rows = [product("1", 0.105, 3), product("2", 1.0, -1), product("3", None, 7), {"product_id": "4"}]
+    rows = [product("1", 0.105, 3), product("2", 1.0, -1), product("3", None, 7), {}]
     assert_same_rows(
         catalog.inventory(table(spark, schemas.PRODUCT, rows)),
         [(None, None, "RUB", 3, 1, 9, 3, Decimal("-0.67")), (None, None, None, 1, 0, 0, 0, 0)],

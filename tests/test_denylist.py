@@ -94,8 +94,8 @@ def test_views_during_each_ban(spark, history):
         for product_id, periods in replay.periods.items()
         for number, period in enumerate(periods, start=1)
     ]
-    periods = denylist.ban_periods(listed, edits)
-    assert_same_rows(denylist.views_during_bans(periods, raw(spark, "request_log", views)), expected)
+    periods, log = denylist.ban_periods(listed, edits), raw(spark, "request_log", views)
+    assert_same_rows(denylist.views_during_bans(periods, log), expected)
 
 
 def test_each_edit_starts_from_the_saved_list(spark, tmp_path):
@@ -142,7 +142,8 @@ def test_a_file_gives_each_id_once(spark, tmp_path):
 
 # Deliberately damaged files, made up for this test.
 @pytest.mark.parametrize(
-    "text", ["", '{"banned_ids": ["1"', '["1"]', "{}", '{"banned_ids": null}', '{"banned_ids": "1"}']
+    "text",
+    ["", '{"banned_ids": ["1"', '["1"]', "{}", '{"banned_ids": null}', '{"banned_ids": "1"}'],
 )
 def test_a_damaged_file_never_unbans_everything(spark, tmp_path, text):
     (tmp_path / "banned.json").write_text(text)

@@ -29,7 +29,8 @@ def rate_by_hand(timed: list[tuple], end: int, reach: int) -> float:
     (first, first_value), (last, _) = timed[0], timed[-1]
     span, increase = last - first, increase_of(timed)
     gap = span / (len(timed) - 1)
-    head, tail = (gap / 2 if edge >= 1.1 * gap else edge for edge in (first - end + reach, end - last))
+    margins = first - (end - reach), end - last
+    head, tail = (gap / 2 if margin >= 1.1 * gap else margin for margin in margins)
     if increase > 0:
         head = min(head, span * first_value / increase)
     return increase * (span + head + tail) / span / reach
@@ -117,12 +118,16 @@ def test_refreshing_a_range_of_the_dashboard_replaces_only_its_points(spark, sto
 
 
 def test_a_controller_fault_ends_when_the_count_changes_or_is_unknown(spark):
-    first = samples(spark, "leaders", [(0, 1), (45, 0), (300, 0)], {"cluster": "c", "instance": "1"})
-    second = samples(spark, "leaders", [(0, 0), (15, 1), (45, 0)], {"cluster": "c", "instance": "2"})
+    first = samples(spark, "leaders", [(0, 1), (45, 0), (300, 0)], {"cluster": "c", "node": "1"})
+    second = samples(spark, "leaders", [(0, 0), (15, 1), (45, 0)], {"cluster": "c", "node": "2"})
     dashboard = Dashboard(controllers="leaders", lookback_seconds=60)
     assert_same_rows(
         brokers.controller_faults(first.union(second), dashboard),
-        [("c", at(15), at(30), 2.0, 2), ("c", at(45), at(90), 0.0, 4), ("c", at(300), at(345), 0.0, 4)],
+        [
+            ("c", at(15), at(30), 2.0, 2),
+            ("c", at(45), at(90), 0.0, 4),
+            ("c", at(300), at(345), 0.0, 4),
+        ],
     )
 
 
@@ -143,9 +148,8 @@ def test_readings_are_named_by_the_first_rule_that_fits_their_whole_name(spark):
         "Kafka.server<type=A, name=B><>Value": None,
     }
     readings = raw(spark, "broker_readings", [(name, None, at(0), math.nan) for name in names])
-    expected = [
-        (metric, "GAUGE", [("kafka_id", "1")], at(0), math.nan) for metric in names.values() if metric
-    ]
+    metrics = filter(None, names.values())
+    expected = [(metric, "GAUGE", [("kafka_id", "1")], at(0), math.nan) for metric in metrics]
     assert_same_rows(export_samples(readings), expected)
 
 

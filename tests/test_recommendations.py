@@ -43,7 +43,8 @@ def lists_of(ranked) -> dict[int, list[tuple]]:
 def test_best_products_have_the_greatest_scores_outside_the_exclusions(spark, one_cell_limit):
     users, products = clustered(80, 1), clustered(900, 2)
     scores = users @ products.T
-    excluded = [(user, item) for user in range(40) for item in np.argsort(-scores[user])[:3].tolist()]
+    favourites = np.argsort(-scores)[:40, :3].tolist()
+    excluded = [(user, item) for user, items in enumerate(favourites) for item in items]
     excluded += [(50, item) for item in range(2, 900)] + [(53, item) for item in range(900)]
     scores[tuple(zip(*excluded))] = -np.inf
 
@@ -98,7 +99,7 @@ def test_users_without_views_get_the_most_widely_viewed_allowed_products(spark):
 
 @pytest.fixture(scope="module")
 def baskets() -> dict[int, set[int]]:
-    """What each user viewed: a hot product, crawlers, a loner, and ids at both ends of the range."""
+    """What each user viewed: a hot product, crawlers, a loner, and the most extreme ids."""
     generator = random.Random(12)
     products = [-(2**31), -5, *range(1, 90), 2**31 - 1]
     seen = {user: {0, *generator.sample(products, generator.randint(1, 6))} for user in range(150)}

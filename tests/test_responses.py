@@ -23,7 +23,7 @@ def sent(spark, *timed):
 
 
 def published(topic) -> dict[bytes, dict]:
-    return {key: json.loads(body) for key, body in tuples(topic.read().select("msg_key", "payload"))}
+    return {key: json.loads(payload) for key, payload, *_ in tuples(topic.read())}
 
 
 def test_a_request_gets_the_first_list_from_before_its_deadline(spark, new_topic):
@@ -36,7 +36,8 @@ def test_a_request_gets_the_first_list_from_before_its_deadline(spark, new_topic
         (101, response("empty", "4")),
         (100, response(None, "5")),
     )
-    asked = requests(spark, (100, "old"), (100, "slow"), (100.001, "slow"), (100, "empty"), (100, None))
+    users = ["old", "slow", "empty", None]
+    asked = requests(spark, *((100, user) for user in users), (100.001, "slow"))
     log = new_topic()
     assert_same_rows(
         recommender.serve(spark, asked, log, lists).drop("msg_time"),
@@ -63,13 +64,19 @@ def test_latency_counts_only_fresh_lists_and_does_not_interpolate(spark):
     )
 
 
+def test_a_lookback_lets_recent_lists_count_as_fresh(spark):
+    sizes = responses.list_sizes(sent(spark, *((s, response("a")) for s in (19, 20, 51))))
+    outcomes = responses.match_fresh(requests(spark, (50, "a")), sizes, lookback_seconds=30)
+    assert tuples(outcomes) == [("a", at(50), "answered", at(20), 0)]
+
+
 def test_lists_are_sent_again_with_current_offers(spark, new_topic):
     lists = new_topic(
         (2, response("a", "unknown", "0009", "3", "7", "9")),
         (1, response("a", "7")),
         (1, response("b", "3")),
     )
-    feed = new_topic(*enumerate(product(*p) for p in [("7", 1.0), ("007", 2.0), ("9", 3.0), ("3",)]))
+    feed = new_topic(*enumerate(map(product, ["7", "007", "9", "3"], [1.0, 2.0, 3.0, 4.0])))
     outgoing = new_topic()
     entries, collisions = recommender.republish_enriched(lists, feed, ids(spark, "3"), outgoing)
     assert_same_rows(

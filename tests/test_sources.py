@@ -26,7 +26,8 @@ def files_of(rows) -> list[Path]:
 
 
 def failing_rows(spark):
-    return spark.range(4).select(F.raise_error("made-up failure").cast("string").alias("product_id"))
+    failure = F.raise_error("made-up failure").cast("string")
+    return spark.range(4).select(failure.alias("product_id"))
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):

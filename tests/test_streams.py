@@ -50,16 +50,16 @@ class Trickle:
         self._run = run
 
     def drive(self, start, *names: str) -> None:
-        """Restart the stream after each part, and have it replay the last batch at the end."""
+        """Restart the stream for each part, and have it replay a batch before the last one."""
         for part in range(PARTS):
             for name in names:
                 rows = self.source.read(name)
                 share = rows.where(F.pmod(F.hash(F.monotonically_increasing_id()), PARTS) == part)
                 folder = Journal(self.source.spark, self.arrived.path(name), rows.schema)
                 folder.append(share, f"part-{part}")
+            if part == PARTS - 1:
+                forget_last_commit(self._run)
             start().awaitTermination()
-        forget_last_commit(self._run)
-        start().awaitTermination()
 
     def check(self, result, sql: str) -> None:
         assert_matches_sql(result, sql, self.source.folder)
@@ -140,6 +140,20 @@ def test_trending_products(trickle, requests, store, run):
     trickle.check(store.read(activity.TRENDING), activity_sql.STREAM_TRENDING_PRODUCTS)
 
 
+def test_trending_gives_up_late_views_only_when_asked(spark, store, run, new_topic, tmp_path):
+    topic = new_topic((0, view("u", "early")), (9 * DAY, view("u", "recent")))
+
+    def work_off():
+        query = activity.start_trending(topic, store, f"{tmp_path}/none", run, close_after="7 days")
+        query.awaitTermination()
+
+    work_off()
+    late = [(1, view("u", "too late")), (3 * DAY, view("u", "late"))]
+    topic.forward(messages(spark, late, first_offset=2), "late")
+    work_off()
+    assert values(store.read(activity.TRENDING), "product_id") == ["early", "late", "recent"]
+
+
 def test_sessions(trickle, requests, store, run):
     trickle.drive(lambda: activity.start_sessions(requests, store, run), "request_messages")
     trickle.check(store.read(activity.SESSIONS), activity_sql.STREAM_VIEW_SESSIONS)
@@ -155,6 +169,15 @@ def test_a_late_view_joins_two_sessions_across_midnight(spark, store, run, new_t
     assert tuples(store.read(activity.SESSIONS)) == [("u", at(DAY - 1800), at(DAY + 1800), 3, 2)]
 
 
+def test_a_very_late_view_leaves_the_periods_after_it_alone(spark, store, run, new_topic):
+    topic = new_topic((5 * DAY, view("u", "1")))
+    activity.start_sessions(topic, store, run).awaitTermination()
+    files = set(store.read(activity.SESSIONS).inputFiles())
+    topic.forward(messages(spark, [(0, view("u", "1"))], first_offset=1), "late")
+    activity.start_sessions(topic, store, run).awaitTermination()
+    assert files < set(store.read(activity.SESSIONS).inputFiles())
+
+
 def test_counter_rates(trickle, store, run):
     def start():
         samples = trickle.arrived.stream("metric_samples")
@@ -255,7 +278,7 @@ def test_the_application_resumes_all_of_its_flows(spark, run, new_topic, tmp_pat
     topics = products, new_topic(), new_topic((0, view(5, 1)))
 
     def run_once() -> ShopApplication:
-        shop = ShopApplication(spark, str(tmp_path / "shop"), str(tmp_path / "banned.json"), *topics)
+        shop = ShopApplication(spark, f"{tmp_path}/shop", f"{tmp_path}/banned.json", *topics)
         shop.run(run, SMALL_GRID)
         return shop
 
