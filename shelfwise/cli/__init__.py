@@ -12,21 +12,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.cli.commands import COMMANDS, Denylist
+from shelfwise.cli.commands import COMMANDS, Denylist, key_and_value
 from shelfwise.jobs.denylist import StoredDenylist, load_denylist
 from shelfwise.session import build_session
 from shelfwise.sources.snapshots import SnapshotStore
 from shelfwise.sources.topics import Topic, open_topic
 from shelfwise.streaming.batches import StreamRun
 
-_PLACEHOLDERS = {
-    Topic: "TOPIC",
-    SnapshotStore: "STORE",
-    StoredDenylist: "STORE",
-    DataFrame: "PARQUET",
-    Denylist: "PATH",
-    StreamRun: "FOLDER",
-    datetime: "ISO_TIME",
+# How a flag of each type is shown in the help: its placeholder and what it stands for.
+_MEANINGS = {
+    Topic: ("TOPIC", "a Kafka topic, or a folder in its place"),
+    SnapshotStore: ("STORE", "the folder in which a job keeps its tables"),
+    StoredDenylist: ("STORE", "the folder of an editable denylist"),
+    DataFrame: ("PARQUET", "a Parquet file or folder"),
+    Denylist: ("PATH", "an editable denylist, JSON with banned_ids, or a .parquet table"),
+    StreamRun: ("FOLDER", "where the stream remembers its progress"),
+    datetime: ("TIME", "ISO-8601, in UTC unless it names a zone"),
 }
 
 
@@ -54,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--option",
         action="append",
         default=[],
-        type=_key_and_value,
+        type=key_and_value,
         metavar="KEY=VALUE",
         help="an option for all topics; with kafka.bootstrap.servers, topics are on Kafka",
     )
@@ -68,14 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command)
         subparser = subparsers.add_parser(name, parents=[shared], help=summary, description=summary)
         for parameter, kind in _parameters(command):
-            required = parameter.default is parameter.empty
-            subparser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=required,
-                default=None if required else parameter.default,
-                help=None if required or not parameter.default else "default: %(default)s",
-                **_flag_style(kind),
-            )
+            flag = f"--{parameter.name.replace('_', '-')}"
+            subparser.add_argument(flag, **_flag_settings(parameter, kind))
     return parser
 
 
@@ -88,12 +83,20 @@ def _parameters(command: Callable) -> list[tuple[inspect.Parameter, type]]:
     ]
 
 
-def _flag_style(kind: type) -> dict:
+def _flag_settings(parameter: inspect.Parameter, kind: type) -> dict:
     if kind is bool:
         return {"action": "store_true"}
-    if kind == list[str]:
-        return {"nargs": "+"}
-    return {"type": kind if kind in (int, float) else str, "metavar": _PLACEHOLDERS.get(kind)}
+    required = parameter.default is parameter.empty
+    default = None if required else parameter.default
+    placeholder, meaning = _MEANINGS.get(kind, (None, ""))
+    return {
+        "required": required,
+        "default": default,
+        "type": int if kind is int else str,
+        "nargs": "+" if kind == list[str] else None,
+        "metavar": placeholder,
+        "help": meaning if default is None else f"{meaning} (default: {default})",
+    }
 
 
 def _opened_arguments(
@@ -116,13 +119,6 @@ def _opened_arguments(
     return opened
 
 
-def _key_and_value(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {key!r}")
-    return key, value
-
-
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

@@ -16,6 +16,7 @@ from shelfwise.operators import als
 from shelfwise.operators.activity import interactions
 from shelfwise.operators.brokers import Dashboard
 from shelfwise.operators.factors import IMPLICIT
+from shelfwise.operators.metric_export import DEFAULT_LABELS, DEFAULT_RULES, ExportRule
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
 from shelfwise.plans.registry import all_queries
 from shelfwise.schemas import DENYLIST, METRIC_SAMPLE
@@ -63,6 +64,13 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
+@command
+def list_queries(spark: SparkSession) -> None:
+    """List the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 @command
 def show(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
     """Read a table that a job has stored."""
@@ -403,9 +411,19 @@ def stream_sessions(
 
 
 @command
-def export_metrics(spark: SparkSession, readings: DataFrame, store: SnapshotStore) -> None:
-    """Store raw broker readings as named samples."""
-    monitoring.export_metrics(store, readings)
+def export_metrics(
+    spark: SparkSession,
+    readings: DataFrame,
+    store: SnapshotStore,
+    rules: list[str] | None = None,
+    labels: list[str] | None = None,
+) -> None:
+    """Store raw broker readings as samples. A rule is NAME=PATTERN, and a label is NAME=VALUE."""
+    given_rules = [ExportRule(pattern, name) for name, pattern in map(key_and_value, rules or [])]
+    given_labels = dict(map(key_and_value, labels or []))
+    monitoring.export_metrics(
+        store, readings, given_rules or DEFAULT_RULES, given_labels or DEFAULT_LABELS
+    )
 
 
 @command
@@ -441,6 +459,13 @@ def stream_rates(
     return start_counter_rates(stream_parquet(spark, samples, METRIC_SAMPLE), store, checkpoint)
 
 
+def key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise SystemExit(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _one_of(**choices):
     given = [value for value in choices.values() if value is not None]
     if len(given) != 1:

@@ -29,7 +29,10 @@ def publish_feed(
     adjustments: DataFrame | None = None,
     lines: bool = False,
 ) -> None:
-    """Send every entry of the catalog files once, keyed by product id, after any adjustments."""
+    """Send every entry of the catalog files once, keyed by product id, after any adjustments.
+
+    Entries are sent in parallel, so those that share an id reach the topic in no fixed order.
+    """
     products = read_catalog_files(spark, catalog_path, lines)
     if adjustments is not None:
         products = pricing.adjust(products, adjustments)

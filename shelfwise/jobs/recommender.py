@@ -44,7 +44,8 @@ def extract_views(messages: DataFrame) -> ExtractedViews:
     numbered = materialize(numbered_views(requests_of_type(messages, VIEW, PAIR)))
     is_usable = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
     usable, dropped = numbered.agg(F.count_if(is_usable), F.count_if(~is_usable)).first()
-    log.info("%d views are usable; %d were dropped for ids that are not numeric", usable, dropped)
+    if dropped:
+        log.warning("%d of %d views were dropped for bad ids", dropped, usable + dropped)
     return ExtractedViews(numbered.where(is_usable), usable, dropped)
 
 

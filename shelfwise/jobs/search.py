@@ -57,7 +57,8 @@ def update_index(change: Change, arrived: DataFrame) -> None:
     change.append(DOCUMENTS, winners, latest_versions)
     change.append(POSTINGS, difference.sortWithinPartitions("term"), _net_postings)
     change.append(TERMS, search.count_terms(difference, sign), _net_terms)
-    change.append(FIELDS, search.count_fields(signed, sign), _net_fields)
+    field_counts = change.read(FIELDS).unionByName(search.count_fields(difference, sign))
+    change.replace(FIELDS, search.add_field_counts(field_counts))
 
 
 def load_index(store: SnapshotStore) -> SearchIndex:
@@ -66,7 +67,7 @@ def load_index(store: SnapshotStore) -> SearchIndex:
     return SearchIndex(
         postings=snapshot.read_combined(POSTINGS, _net_postings).drop("sign"),
         terms=snapshot.read_combined(TERMS, _net_terms),
-        fields=snapshot.read_combined(FIELDS, _net_fields),
+        fields=snapshot.read(FIELDS),
         documents=snapshot.read_combined(DOCUMENTS, latest_versions),
     )
 
@@ -124,4 +125,3 @@ def _netting(*amounts: str) -> Combine:
 
 _net_postings = _netting("sign")
 _net_terms = _netting("df", "occurrences")
-_net_fields = _netting("field_products", "field_tokens")

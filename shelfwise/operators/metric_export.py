@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.evaluation import computed_once
+
 
 @dataclass(frozen=True)
 class ExportRule:
@@ -35,7 +37,7 @@ def export_samples(
 
     Metric and label names are lowercased. Where label names then collide, the greatest value wins.
     """
-    named = readings.withColumn("export", F.coalesce(*map(_apply_rule, rules)))
+    named = readings.withColumn("export", computed_once(F.coalesce(*map(_apply_rule, rules))))
     lowered = named.dropna(subset="export").withColumn("pairs", _lowered_pairs(constant_labels))
     pairs = F.col("pairs")
     last_of_each_name = F.filter(

@@ -91,7 +91,7 @@ class SearchIndex:
             "df",
             "occurrences",
             "field_products",
-            (F.col("field_tokens") / products).alias("mean_length"),
+            "mean_length",
             F.log(1 + (products - df + 0.5) / (df + 0.5)).alias("idf"),
         )
 
@@ -128,12 +128,20 @@ def count_terms(postings: DataFrame, sign: Column | int = 1) -> DataFrame:
 
 
 def count_fields(postings: DataFrame, sign: Column | int = 1) -> DataFrame:
-    """Products and tokens per field. Postings with a ``sign`` of -1 subtract."""
+    """Products, tokens and mean length per field. Postings with a ``sign`` of -1 subtract."""
     occurrences = F.col("tf") * sign
     # The shares of a text's terms add up to one, which counts the texts without a ``distinct``.
-    products = F.round(F.sum(occurrences / F.col("dl"))).cast("long")
-    return postings.groupBy("field").agg(
-        products.alias("field_products"), F.sum(occurrences).alias("field_tokens")
+    shares = {"field_products": occurrences / F.col("dl"), "field_tokens": occurrences}
+    return add_field_counts(postings.withColumns(shares))
+
+
+def add_field_counts(counts: DataFrame) -> DataFrame:
+    """Several results of ``count_fields`` as one."""
+    products, words = F.round(F.sum("field_products")).cast("long"), F.sum("field_tokens")
+    return counts.groupBy("field").agg(
+        products.alias("field_products"),
+        words.alias("field_tokens"),
+        F.try_divide(words, products).alias("mean_length"),
     )
 
 

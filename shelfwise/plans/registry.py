@@ -21,10 +21,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+    """Every public function of the query modules, in the order they stand there."""
     return {
         name: function
         for module in (catalog, moderation, search, activity, recommender, responses, monitoring)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(module).items()
+        if not name.startswith("_") and inspect.getmodule(function) is module
     }

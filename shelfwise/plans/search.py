@@ -72,7 +72,7 @@ def search_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the index of the feed's allowed products, and return its postings with their ``df``."""
+    """Store the index of the feed's allowed products, and return its postings."""
     tables = ShopTables(spark, data_dir)
     index = search_jobs.index_feed(
         scratch_store(spark), tables.topic("product_messages"), tables.read("banned_products")

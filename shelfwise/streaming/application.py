@@ -46,7 +46,7 @@ class ShopApplication:
         folder: str,
         denylist_path: str,
         options: Mapping[str, str],
-        topics: tuple[str, str, str] = (PRODUCTS, FILTERED_PRODUCTS, CLIENT_REQUESTS),
+        topics: Sequence[str] = (PRODUCTS, FILTERED_PRODUCTS, CLIENT_REQUESTS),
     ) -> ShopApplication:
         """The application on the named topics, all opened with the same connection options."""
         opened = (open_topic(spark, name, options) for name in topics)

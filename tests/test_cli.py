@@ -93,6 +93,17 @@ def test_the_dashboard_takes_metrics_step_and_range(spark, shell, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "out")), "eval_ts") == [at(60), at(120)]
 
 
+def test_export_rules_and_labels_can_be_given(spark, shell, tmp_path):
+    readings = raw(spark, "broker_readings", [("queue=Orders", None, at(0), 1.0)])
+    readings.write.parquet(f"{tmp_path}/in")
+    shell("export-metrics --readings ~/in --store ~/store --rules 'q_$1=queue=(.+)' --labels a=b")
+    assert "|q_orders|GAUGE      |{a -> b}|" in shell("show --store ~/store --table samples")
+
+
+def test_queries_are_listed_with_what_they_do(shell):
+    assert "allowed_catalog: The catalog entries whose id is not banned." in shell("list-queries")
+
+
 def test_a_query_is_run_by_its_name(shell, data_dir):
     assert "entry_no" in shell(f"query --name allowed_catalog --data-dir {data_dir} --rows 1")
     with pytest.raises(SystemExit, match="choose from: allowed_catalog"):

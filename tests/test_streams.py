@@ -20,6 +20,7 @@ from shelfwise.plans.moderation_sql import STREAM_MODERATION_LIVE_DENYLIST
 from shelfwise.sources import snapshots
 from shelfwise.sources.parquet import Journal
 from shelfwise.sources.tables import ShopTables
+from shelfwise.sources.topics import open_topic
 from shelfwise.streaming import activity, catalog, metrics, responses
 from shelfwise.streaming.application import ShopApplication
 from shelfwise.streaming.batches import StreamRun, update_store
@@ -272,13 +273,16 @@ def test_recommendations_follow_the_whole_history_of_views(spark, store, run, ne
     assert arrive(ask("1"), "{").inputFiles() == lists.inputFiles()
 
 
-def test_the_application_resumes_all_of_its_flows(spark, run, new_topic, tmp_path):
+def test_the_application_resumes_all_of_its_flows(spark, run, tmp_path):
     (tmp_path / "banned.json").write_text(json.dumps({"banned_ids": ["2"]}))
-    products = new_topic((0, product("1")), (1, product("2")), (2, "{"))
-    topics = products, new_topic(), new_topic((0, view(5, 1)))
+    names = [f"{tmp_path}/{name}" for name in ("products", "filtered", "requests")]
+    products, _, requests = (open_topic(spark, name) for name in names)
+    products.forward(messages(spark, enumerate([product("1"), product("2"), "{"])), "first")
+    requests.forward(messages(spark, [(0, view(5, 1))]), "first")
 
     def run_once() -> ShopApplication:
-        shop = ShopApplication(spark, f"{tmp_path}/shop", f"{tmp_path}/banned.json", *topics)
+        places = f"{tmp_path}/shop", f"{tmp_path}/banned.json"
+        shop = ShopApplication.connect(spark, *places, {"maxFilesPerTrigger": "2"}, names)
         shop.run(run, SMALL_GRID)
         return shop
 
