@@ -17,14 +17,14 @@ def scaled(vector: Column | str, factor: Column) -> Column:
     return F.transform(vector, lambda weight: weight * factor)
 
 
+def squared_length(vector: str) -> Column:
+    """The dot product of an array column with itself, in doubles."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
+
+
 def unit_vector(vector: str) -> Column:
     """The vector scaled to length one, in doubles. All zeros stay all zeros."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, weight: total + weight.cast("double") * weight,
-        lambda total: scaled(vector, F.zeroifnull(F.try_divide(F.lit(1.0), F.sqrt(total)))),
-    )
+    return scaled(vector, F.zeroifnull(F.try_divide(F.lit(1.0), F.sqrt(squared_length(vector)))))
 
 
 def outer_square(vector: str) -> Column:

@@ -38,7 +38,7 @@ _PARTNERS = "product_id int, other_id int, common_viewers long"
 def co_viewed(
     views: DataFrame,
     count: int = LIST_LENGTH,
-    heavy_above: int = 500,
+    heavy_above: int = 2_000,
     items_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Each product's ``count`` partners with the most ``common_viewers``, and their ``jaccard``.

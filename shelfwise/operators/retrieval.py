@@ -1,10 +1,11 @@
 """For each query vector, the products with the greatest dot product, without scoring all pairs.
 
 Products are clustered into cells of bounded size, each summarized by a cone and a box that bound
-its scores (Ram and Gray, "Maximum Inner-Product Search using Cone Trees", 2012). A query first
-visits its most promising cell. The scores it finds there set a bar, and it then visits only the
-cells whose bound is above that bar. Queries and products meet by an equi-join on the cell; only
-the summaries are broadcast.
+its scores (Ram and Gray, "Maximum Inner-Product Search using Cone Trees", 2012). The longest
+vectors, which win for most queries, have a cell of their own. A query first visits that cell and
+its most promising one. The scores it finds there set a bar, and it then visits only the cells whose
+bound is above that bar. Queries and products meet by an equi-join on the cell; only the summaries
+are broadcast.
 
 Queries and products are tables of an int ``id`` and ``features``, and are read several times.
 """
@@ -24,6 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.vectors import squared_length
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.sources.scratch import materialize
 
@@ -34,6 +36,7 @@ Choice = Callable[[Summaries, np.ndarray, np.ndarray], np.ndarray]
 # Up to this many products make one cell: clustering them would cost more than it saves.
 ONE_CELL_LIMIT = 8192
 
+_LEADERS = -1
 _QUERIES_PER_GROUP = 2_000
 _TRAINING_ROWS_PER_CELL = 200
 _SCORES_AT_ONCE = 1 << 17
@@ -76,11 +79,11 @@ def best_products(
         visits = materialize(barred.mapInArrow(partial(_route, summaries, choose), _VISITS))
         return _score(visits, cells, excluded, count)
 
-    first = materialize(visit(unbarred, _most_promising))
-    bars = first.groupBy("id").agg(F.when(F.count("*") == count, F.min("score")).alias("bar"))
+    first = materialize(_ranked(visit(unbarred, _most_promising), count))
+    bars = first.where(F.col("rank") == count).select("id", F.col("score").alias("bar"))
     barred = queries.join(bars, "id", "left").fillna(-math.inf, "bar")
     further = visit(barred, partial(_above_the_bar, limit=further_cells))
-    return _ranked(first.unionByName(further), count)
+    return _ranked(first.drop("rank").unionByName(further), count)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -100,20 +103,27 @@ def _ranked(scores: DataFrame, count: int) -> DataFrame:
 
 
 def _assign_cells(products: DataFrame, total: int) -> DataFrame:
-    """Products with their ``cell``: a k-means cluster, or a part of one that is too large.
+    """Products with their ``cell``: the leaders, a k-means cluster, or a part of a large cluster.
 
     Cells hold about ``4 * sqrt(total)`` products. As ids have 32 bits, there are at most 2 ** 15.
     """
-    cell_size = 4 * math.sqrt(total)
+    cell_size = math.ceil(4 * math.sqrt(total))
     clusters = max(2, math.ceil(total / cell_size))
     share = clusters * _TRAINING_ROWS_PER_CELL / total
     points = products.withColumn("point", array_to_vector("features"))
-    kmeans = KMeans(k=clusters, initMode="random", maxIter=8, tol=0.0, seed=0, featuresCol="point")
+    kmeans = KMeans(k=clusters, initMode="random", maxIter=5, tol=0.0, seed=0, featuresCol="point")
     fitted = kmeans.fit(points.sample(share, seed=0) if share < 1 else points)
-    clustered = fitted.transform(points).withColumnRenamed("prediction", "cluster")
+
+    leaders = products.orderBy(squared_length("features").desc(), "id").limit(cell_size)
+    others = points.join(leaders, "id", "left_anti")
+    clustered = fitted.transform(others).withColumnRenamed("prediction", "cluster")
     parts = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / cell_size).alias("parts"))
     cell = (F.pmod(F.hash("id"), F.col("parts")) * clusters + F.col("cluster")).alias("cell")
-    return clustered.join(F.broadcast(parts), "cluster").select("id", "features", cell)
+    return (
+        clustered.join(F.broadcast(parts), "cluster")
+        .select("id", "features", cell)
+        .unionByName(leaders.withColumn("cell", F.lit(_LEADERS)))
+    )
 
 
 def _summarize(cells: DataFrame) -> Summaries:
@@ -154,7 +164,7 @@ def _upper_bounds(cells: Summaries, vectors: np.ndarray) -> np.ndarray:
 
 def _most_promising(cells: Summaries, vectors: np.ndarray, bars: np.ndarray) -> np.ndarray:
     best = np.einsum("qf,cf->qc", vectors, cells["centre"]).argmax(axis=1)
-    return best[:, None] == np.arange(len(cells["cell"]))
+    return (cells["cell"][best, None] == cells["cell"]) | (cells["cell"] == _LEADERS)
 
 
 def _above_the_bar(

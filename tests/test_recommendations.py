@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.operators import recommendations
+from shelfwise.operators import recommendations, retrieval
 from shelfwise.operators.co_views import co_viewed
 from shelfwise.operators.factors import EXPLICIT, FACTORS, FactorModel
 from shelfwise.operators.ranking_quality import list_quality, popular_unseen
@@ -63,6 +63,22 @@ def test_best_products_have_the_greatest_scores_outside_the_exclusions(spark, on
         assert row[list(listed)] == pytest.approx(best)
 
 
+def test_a_few_outstanding_products_spare_most_cells_a_visit(spark, monkeypatch):
+    generator = np.random.default_rng(5)
+    users, products = 1 + 0.01 * generator.random((2, 3000, 6))
+    products[::400] *= 1.02
+    visits, score = [], retrieval._score
+
+    def counting_score(visiting, *others):
+        visits.append(visiting.count())
+        return score(visiting, *others)
+
+    monkeypatch.setattr(retrieval, "_score", counting_score)
+    found = best_products(factors(spark, users), factors(spark, products), 5, one_cell_limit=10)
+    assert found.where("product_id % 400 = 0").count() == 5 * len(users)
+    assert sum(visits) <= 2 * len(users)
+
+
 def test_nearly_top_products_are_true_predictions_and_nearly_the_best(spark):
     users, products = clustered(200, 3), clustered(6000, 4)
     model = FactorModel(factors(spark, users), factors(spark, products), EXPLICIT)
