@@ -97,9 +97,10 @@ def run(
     feed: Topic = PRODUCTS,
     filtered: Topic = FILTERED_PRODUCTS,
     requests: Topic = CLIENT_REQUESTS,
+    responses: Topic | None = None,
 ) -> None:
     """Run moderation, the archive and recommendations as one application."""
-    ShopApplication(spark, folder, denylist, feed, filtered, requests).run(checkpoint)
+    ShopApplication(spark, folder, denylist, feed, filtered, requests, responses).run(checkpoint)
 
 
 @command

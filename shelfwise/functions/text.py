@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwise.functions.evaluation import let
+
 _WORD = r"[\p{L}\p{M}\p{N}_]+"
 
 
@@ -28,9 +30,7 @@ def word_counts(sorted_words: Column) -> Column:
             ),
         )
 
-    boundaries = F.filter(F.sequence(F.lit(0), F.size(sorted_words)), is_boundary)
-    # Passing the boundaries as a lambda's argument computes them once, not once per word.
-    return F.transform(F.array(boundaries), counted)[0]
+    return let(F.filter(F.sequence(F.lit(0), F.size(sorted_words)), is_boundary), counted)
 
 
 def phrase(text: Column | str) -> Column:

@@ -13,10 +13,6 @@ def dot(left: str, right: str, size: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
 
 
-def scaled(vector: Column | str, factor: Column) -> Column:
-    return F.transform(vector, lambda weight: weight * factor)
-
-
 def squared_length(vector: str) -> Column:
     """The dot product of an array column with itself, in doubles."""
     return F.aggregate(vector, F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
@@ -24,12 +20,8 @@ def squared_length(vector: str) -> Column:
 
 def unit_vector(vector: str) -> Column:
     """The vector scaled to length one, in doubles. All zeros stay all zeros."""
-    return scaled(vector, F.zeroifnull(F.try_divide(F.lit(1.0), F.sqrt(squared_length(vector)))))
-
-
-def outer_square(vector: str) -> Column:
-    """The outer product of a vector with itself, row by row, in doubles."""
-    return F.flatten(F.transform(vector, lambda weight: scaled(vector, weight.cast("double"))))
+    length = F.sqrt(squared_length(vector))
+    return F.transform(vector, lambda weight: F.zeroifnull(F.try_divide(weight, length)))
 
 
 def vector_sum(vector: Column) -> Column:

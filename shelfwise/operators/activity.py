@@ -28,7 +28,7 @@ def of_type(requests: DataFrame, request_type: str) -> DataFrame:
 def topic_views(messages: DataFrame) -> DataFrame:
     """The views on the request topic, with ``view_time``: their own time, or else the message's."""
     views = requests_of_type(messages, VIEW, ["user_id", "product_id", "event_time"])
-    return views.withColumn("view_time", F.coalesce("event_time", "msg_time"))
+    return views.withColumn("view_time", computed_once(F.coalesce("event_time", "msg_time")))
 
 
 def numbered_views(requests: DataFrame) -> DataFrame:

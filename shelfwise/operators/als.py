@@ -38,14 +38,14 @@ SEED = 42
 GRID = tuple(AlsSettings(*point) for point in itertools.product((10, 50), (5, 10), (0.01, 0.1)))
 TRAINING_SHARE = 0.8
 
-MOST_RATINGS_PER_ID = 1_000_000
-
 # A block's ratings are held in memory. Very small blocks only add tasks, and every task keeps a
 # buffer per pair of blocks.
 _MOST_RATINGS_PER_BLOCK = 5_000_000
 _FEWEST_RATINGS_PER_BLOCK = 20_000
 _MOST_BLOCKS = 1_000
 
+MOST_RATINGS_PER_ID = _MOST_RATINGS_PER_BLOCK // 2
+
 _LEAST_ID = -(1 << 31)
 
 

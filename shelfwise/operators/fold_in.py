@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import outer_square, scaled, vector_sum
+from shelfwise.functions.vectors import vector_sum
 from shelfwise.operators.factors import AlsSettings, FactorModel, view_counts
 from shelfwise.operators.retrieval import as_matrix, as_vectors
 
@@ -34,20 +34,18 @@ def best_factors(counts: DataFrame, partners: DataFrame, settings: AlsSettings)
     ``counts`` holds the ``views`` per ``id`` and ``partner``. Spark sums each id's normal
     equations, so an id is one small row however many views it has.
     """
-    known = counts.join(partners.toDF("partner", "features"), "partner")
     count = F.col("views").cast("double")
     if settings.implicit:
         # Every partner counts once as unseen; a viewed one adds confidence and is preferred.
-        weight, target, ratings = count * settings.alpha, 1 + count * settings.alpha, F.count("*")
+        weight, pull, ratings = count * settings.alpha, 1 + count * settings.alpha, "partners"
         background = _gram_matrix(partners, settings.rank)
     else:
-        weight, target, ratings = count, count, F.sum(count)
+        weight, pull, ratings = count, count, "views"
         background = np.zeros((settings.rank, settings.rank))
-    equations = known.groupBy("id").agg(
-        vector_sum(scaled(outer_square("features"), weight)).alias("matrix"),
-        vector_sum(scaled("features", target)).alias("target"),
-        (ratings * float(settings.regularization)).alias("penalty"),
-        F.sum("views").alias("known_views"),
+    known = counts.join(partners.toDF("partner", "features"), "partner")
+    terms = known.select("id", "features", "views", weight.alias("weight"), pull.alias("pull"))
+    equations = _normal_equations(terms).withColumns(
+        {"penalty": F.col(ratings) * float(settings.regularization), "known_views": F.col("views")}
     )
     return equations.mapInArrow(
         partial(_solve_batches, background), "id int, features array<float>, known_views long"
@@ -56,18 +54,42 @@ def best_factors(counts: DataFrame, partners: DataFrame, settings: AlsSettings)
 
 def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
     """The sum of the outer squares of all factors."""
-    partial_sums = factors.mapInArrow(_batch_grams, "position long, total double")
-    gram = np.zeros(rank * rank)
-    for position, total in partial_sums.groupBy("position").sum("total").collect():
-        gram[position] = total
-    return gram.reshape(rank, rank)
+    ones = dict.fromkeys(["id", "views", "weight", "pull"], F.lit(1))
+    total = _normal_equations(factors.withColumns(ones)).first()
+    return np.reshape(total.matrix, (rank, rank)) if total else np.zeros((rank, rank))
+
+
+def _normal_equations(terms: DataFrame) -> DataFrame:
+    """Per id, the features' outer squares summed by ``weight``, and the features by ``pull``."""
+    schema = "id int, matrix array<double>, target array<double>, partners long, views long"
+    return (
+        terms.sortWithinPartitions("id")
+        .mapInArrow(_sum_batches, schema)
+        .groupBy("id")
+        .agg(
+            *(vector_sum(F.col(name)).alias(name) for name in ("matrix", "target")),
+            *(F.sum(name).alias(name) for name in ("partners", "views")),
+        )
+    )
 
 
-def _batch_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial ``_normal_equations`` of batches that are sorted by id."""
     for batch in batches:
         factors = as_matrix(batch["features"])
-        totals = (factors.T @ factors).ravel()
-        yield pa.record_batch({"position": np.arange(len(totals)), "total": totals})
+        weight, pull, views = (batch[name].to_numpy() for name in ("weight", "pull", "views"))
+        ids, starts, sizes = np.unique(batch["id"], return_index=True, return_counts=True)
+        runs = map(slice, starts, starts + sizes)
+        matrices = np.array([(factors[run].T * weight[run] @ factors[run]).ravel() for run in runs])
+        yield pa.record_batch(
+            {
+                "id": ids,
+                "matrix": as_vectors(matrices),
+                "target": as_vectors(np.add.reduceat(factors * pull[:, None], starts)),
+                "partners": sizes,
+                "views": np.add.reduceat(views, starts),
+            }
+        )
 
 
 def _solve_batches(

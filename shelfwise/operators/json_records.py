@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.evaluation import computed_once
+from shelfwise.functions.evaluation import computed_once, let
 from shelfwise.functions.times import iso_timestamp
 from shelfwise.schemas import JSON_KEYS, record
 
@@ -61,23 +61,26 @@ def parse_objects(rows: DataFrame, text: Column, schema: T.StructType) -> DataFr
     # item of a list: the end mark is the second item only if the text was exactly one value.
     framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_mark":true}]}'))
     item = wire_schema(schema).add("_end_mark", T.BooleanType())
-    frame = record(items=T.ArrayType(item), faulty=T.StringType())
-    parsed = F.from_json(framed, frame, {**STRICT_JSON, "columnNameOfCorruptRecord": "faulty"})
-    with_frame = rows.select("*", computed_once(parsed).alias("_frame"))
-
-    items, faulty = F.col("_frame.items"), F.col("_frame.faulty").isNotNull()
-    # A fault may be a wrong type or broken syntax. Only these few texts are looked at again.
-    complete = (
-        (F.size(items) == 2)
-        & F.get(items, 1)["_end_mark"]
-        & F.is_valid_utf8(text)
-        & (~faulty | F.json_object_keys(text).isNotNull())
-    )
-    with_object = with_frame.withColumn("_object", F.when(complete, F.get(items, 0)))
-    well_formed = F.col("_object").isNotNull()
+    layout = record(items=T.ArrayType(item), faulty=T.StringType())
+    parsed = F.from_json(framed, layout, {**STRICT_JSON, "columnNameOfCorruptRecord": "faulty"})
+
+    def judged(frame: Column) -> Column:
+        items, faulty = frame["items"], frame["faulty"].isNotNull()
+        # A fault may be a wrong type or broken syntax. Only these few texts are looked at again.
+        complete = (
+            (F.size(items) == 2)
+            & F.get(items, 1)["_end_mark"]
+            & F.is_valid_utf8(text)
+            & (~faulty | F.json_object_keys(text).isNotNull())
+        )
+        return F.struct(F.when(complete, F.get(items, 0)).alias("object"), faulty.alias("faulty"))
+
+    with_object = rows.select("*", computed_once(let(parsed, judged)).alias("_parsed"))
+    found, faulty = F.col("_parsed.object"), F.col("_parsed.faulty")
+    well_formed = found.isNotNull()
 
     def value_of(field: T.StructField) -> Column:
-        value = F.col("_object")[json_key(field.name)]
+        value = found[json_key(field.name)]
         if _is_list_of_records(field):
             value = F.coalesce(value, F.when(well_formed & faulty, _entry_by_entry(text, field)))
         return from_wire(field, value)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.jobs.denylist import load_denylist
+from shelfwise.jobs.recommender import publish_lists
 from shelfwise.operators import als
 from shelfwise.sources.snapshots import SnapshotStore
-from shelfwise.sources.topics import CLIENT_REQUESTS, FILTERED_PRODUCTS, PRODUCTS, open_topic
+from shelfwise.sources.topics import CLIENT_REQUESTS, FILTERED_PRODUCTS, PRODUCTS, Topic, open_topic
 from shelfwise.streaming.batches import StreamRun
 from shelfwise.streaming.catalog import start_archive
 from shelfwise.streaming.moderation import ModerationLog, start_moderation
@@ -20,7 +22,10 @@ _POLL_SECONDS = 1
 
 
 class ShopApplication:
-    """Three flows that keep their results below ``folder``."""
+    """Three flows that keep their results below ``folder``.
+
+    With a topic for ``responses``, every new set of lists is also sent there, named and priced.
+    """
 
     def __init__(
         self,
@@ -30,11 +35,14 @@ class ShopApplication:
         products: Topic,
         filtered: Topic,
         requests: Topic,
+        responses: Topic | None = None,
     ):
+        self._spark = spark
         self._denylist_path = denylist_path
         self._products = products
         self._filtered = filtered
         self._requests = requests
+        self._responses = responses
         self.moderation = ModerationLog(spark, f"{folder}/moderation")
         self.archive = SnapshotStore(spark, f"{folder}/archive")
         self.recommendations = SnapshotStore(spark, f"{folder}/recommendations")
@@ -62,7 +70,11 @@ class ShopApplication:
 
             recommending = started(
                 start_recommendations(
-                    self._requests, self.recommendations, run.below("recommendations"), grid
+                    self._requests,
+                    self.recommendations,
+                    run.below("recommendations"),
+                    grid,
+                    send=self._send_lists,
                 )
             )
             moderating = started(
@@ -80,6 +92,11 @@ class ShopApplication:
             archiving = started(start_archive(self._filtered, self.archive, run.below("archive")))
             _wait_for([moderating, archiving, recommending])
 
+    def _send_lists(self, lists: DataFrame) -> None:
+        if self._responses is not None:
+            denylist = load_denylist(self._spark, self._denylist_path)
+            publish_lists(lists, self._products, denylist, self._responses)
+
 
 def _wait_for(queries: Sequence[StreamingQuery], watching: Sequence[StreamingQuery] = ()) -> None:
     """Block until ``queries`` have ended, raising as soon as one of them or ``watching`` fails."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,13 @@ def start_recommendations(
     grid: Sequence[AlsSettings] = als.GRID,
     seed: int = als.SEED,
     count: int = LIST_LENGTH,
+    send: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
     """Keep a complete table of ``recommendations``, with each user's ``view_count``.
 
     ALS is not incremental: a batch with views appends them to the history and refits on all of it,
     so give this stream a long interval. History, model and lists become visible together.
+    ``send`` is handed each new set of lists, at least once.
     """
 
     def refresh(change: Change, messages: DataFrame) -> None:
@@ -49,6 +51,8 @@ def start_recommendations(
         model = save_model(change, als.fit_in_memory(history, settings, seed))
         view_counts = history.groupBy("user_id").agg(F.count("*").alias("view_count"))
         change.replace(RECOMMENDATIONS, top_products(model, count).join(view_counts, "user_id"))
+        if send is not None:
+            send(change.read(RECOMMENDATIONS))
 
     return update_store(request_topic.stream(), run, store, refresh)
 

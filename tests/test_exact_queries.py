@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfwise.plans.registry import all_queries
 from tests.comparison import assert_matches_sql, plan_of
+from tests.odd_tables import write_odd_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -18,8 +20,31 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def folder(request, data_dir, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return data_dir
+    made_up = tmp_path_factory.mktemp("odd")
+    write_odd_tables(made_up)
+    return str(made_up)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected comparisons, run a few at a time: on small tables one mostly waits for Spark."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, STATEMENTS[name], folder)
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

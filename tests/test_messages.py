@@ -97,7 +97,8 @@ def test_a_payload_is_parsed_once_however_many_filters_follow(spark, tmp_path):
     messages(spark, [(0, product("1"))]).write.parquet(str(tmp_path / "feed"))
     decoded = decode_products(spark.read.parquet(str(tmp_path / "feed")), ["name", "price"])
     filtered = decoded.where("product_id is not null and price.amount > 0 and name != ''")
-    assert plan_of(filtered).count("from_json(") == 1
+    plan = plan_of(filtered)
+    assert plan.count("from_json(") == plan.count("jsonObjectKeys(") == 1
 
 
 def test_requests_are_decoded_under_their_column_names(spark):

@@ -15,6 +15,7 @@ from shelfwise.jobs.archive import ARCHIVE
 from shelfwise.jobs.denylist import StoredDenylist
 from shelfwise.operators.archive import archive_rows
 from shelfwise.operators.factors import AlsSettings
+from shelfwise.operators.messages import decode_responses
 from shelfwise.plans import activity_sql, catalog_sql, monitoring_sql, responses_sql, search_sql
 from shelfwise.plans.moderation_sql import STREAM_MODERATION_LIVE_DENYLIST
 from shelfwise.sources import snapshots
@@ -275,8 +276,8 @@ def test_recommendations_follow_the_whole_history_of_views(spark, store, run, ne
 
 def test_the_application_resumes_all_of_its_flows(spark, run, tmp_path):
     (tmp_path / "banned.json").write_text(json.dumps({"banned_ids": ["2"]}))
-    names = [f"{tmp_path}/{name}" for name in ("products", "filtered", "requests")]
-    products, _, requests = (open_topic(spark, name) for name in names)
+    names = [f"{tmp_path}/{name}" for name in ("products", "filtered", "requests", "lists")]
+    products, _, requests, lists = (open_topic(spark, name) for name in names)
     products.forward(messages(spark, enumerate([product("1"), product("2"), "{"])), "first")
     requests.forward(messages(spark, [(0, view(5, 1))]), "first")
 
@@ -293,6 +294,7 @@ def test_the_application_resumes_all_of_its_flows(spark, run, tmp_path):
     assert values(shop.moderation.rejected(), "product_id") == ["2"]
     assert values(shop.moderation.quarantine.read(), "payload") == [b"{"]
     assert values(shop.recommendations.read(RECOMMENDATIONS), "user_id") == [5]
+    assert values(decode_responses(lists.read()), "products.name") == [["Item 1"]]
 
 
 @pytest.mark.parametrize("interval", [None, "1 second"])
