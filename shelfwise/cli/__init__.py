@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfwise").setLevel(logging.INFO)
-    spark = spark or build_session(f"shelfwise {arguments.command}")
+    spark = spark or build_session(f"shelfwise {arguments.command}", dict(arguments.conf))
 
     command = COMMANDS[arguments.command]
     result = command(spark, **_opened_arguments(command, arguments, spark))
@@ -51,13 +51,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     general = shared.add_argument_group("options of all commands")
+    pairs = {"action": "append", "default": [], "type": key_and_value, "metavar": "KEY=VALUE"}
+    general.add_argument("--conf", help="a Spark setting, such as spark.checkpoint.dir", **pairs)
     general.add_argument(
-        "--option",
-        action="append",
-        default=[],
-        type=key_and_value,
-        metavar="KEY=VALUE",
-        help="an option for all topics; with kafka.bootstrap.servers, topics are on Kafka",
+        "--option", help="for all topics; with kafka.bootstrap.servers they are on Kafka", **pairs
     )
     general.add_argument("--interval", help="keep a stream running at this pace, e.g. '1 minute'")
     general.add_argument("--output", help="write the whole result to this new Parquet folder")

@@ -65,6 +65,7 @@ class Ratings:
         if implicit:
             rows = materialize(view_counts(views).withColumnRenamed("views", "rating"))
         total = rows.count()
+        # As a share of the total, the limit also bounds how many hot ids there are to collect.
         per_id = max(per_id, math.ceil(total / _MOST_BLOCKS))
         users, products = (_hot_ids(rows, side, per_id) if total > per_id else {} for side in PAIR)
         rows = rows.withColumns(
@@ -185,27 +186,28 @@ def _fit_ratings(
 
 
 def _hot_ids(ratings: DataFrame, side: str, per_id: int) -> dict[int, int]:
-    """How many stand-ins each id with over ``per_id`` ratings needs: under ``_MOST_BLOCKS`` ids."""
+    """How many stand-ins each id with more than ``per_id`` ratings needs."""
     hot = ratings.groupBy(side).count().where(F.col("count") > per_id)
     return {number: math.ceil(size / per_id) for number, size in sorted(hot.collect())}
 
 
 def _alias(ratings: DataFrame, side: str, needed: dict[int, int]) -> Column:
-    """The id itself or, for a hot one, any of its stand-ins, which are ids that nobody else has."""
+    """The id to train a row under: its own or, for a hot id, any one of that id's stand-ins."""
     if not needed:
         return F.col(side)
-    used = ratings.select(F.col(side).alias("id")).distinct()
-    wanted = sum(needed.values())
-    candidates = ratings.sparkSession.range(_LEAST_ID, _LEAST_ID + used.count() + wanted)
-    free = (row.id for row in candidates.join(used, "id", "left_anti").orderBy("id").take(wanted))
-    stand_ins = F.map_from_arrays(
-        F.lit([*needed]),
-        F.array(*(F.lit([*itertools.islice(free, count)]) for count in needed.values())),
-    )[F.col(side)]
+    spare = iter(_unused_ids(ratings, side, sum(needed.values())))
+    handed_out = [F.lit(list(itertools.islice(spare, count))) for count in needed.values()]
+    stand_ins = F.map_from_arrays(F.lit(list(needed)), F.array(*handed_out))[F.col(side)]
     chosen = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(side)), F.size(stand_ins))
     return F.coalesce(stand_ins[chosen], F.col(side))
 
 
+def _unused_ids(ratings: DataFrame, side: str, wanted: int) -> list[int]:
+    used = ratings.select(F.col(side).alias("id")).distinct()
+    candidates = ratings.sparkSession.range(_LEAST_ID, _LEAST_ID + used.count() + wanted)
+    return [row.id for row in candidates.join(used, "id", "left_anti").orderBy("id").take(wanted)]
+
+
 def _rejoined(
     ratings: DataFrame, hot: list[int], own: DataFrame, partners: DataFrame, settings: AlsSettings
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The state of the message brokers: dashboard panels, controller faults and topic throughput."""
+"""The state of the message brokers: dashboard panels, faults, downtime and throughput."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_div, period_start
 from shelfwise.operators import series
-from shelfwise.operators.ordered import Ordering, with_earlier_max
+from shelfwise.operators.ordered import Ordering, spells, with_earlier_max
+from shelfwise.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,18 @@ def controller_faults(samples: DataFrame, dashboard: Dashboard = DEFAULT_DASHBOA
     )
 
 
+def downtime(samples: DataFrame, metric: str = "up") -> DataFrame:
+    """The periods in which a broker's scrapes failed, which ``metric`` records as a 0."""
+    scrapes = materialize(series.usable_samples(samples.where(F.col("metric") == metric)))
+    return spells(scrapes, Ordering(series.SERIES, ["ts"]), F.col("value") == 0).select(
+        series.label_text(),
+        F.col("spell_no").alias("period_no"),
+        F.col("first.ts").alias("down_from"),
+        F.col("following.ts").alias("back_at"),
+        F.col("length").alias("failed_scrapes"),
+    )
+
+
 def partition_throughput(
     messages: DataFrame, late_seconds: int = MINUTE, offsets_per_slice: int = 5_000
 ) -> DataFrame:

@@ -67,6 +67,11 @@ def with_earlier_max(rows: DataFrame, ordering: Ordering, value: Column, name: s
     return _with_earlier(rows, ordering, value, name, F.max, F.greatest)
 
 
+def with_earlier_min(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
+    """Add the least non-null ``value`` of the key's earlier rows; null if there is none."""
+    return _with_earlier(rows, ordering, value, name, F.min, F.least)
+
+
 def runs(rows: DataFrame, ordering: Ordering, state: Column) -> DataFrame:
     """One row per maximal run of a key's consecutive rows with equal ``state``.
 

@@ -1,4 +1,4 @@
-"""Judging recommendation lists on later views, against a popularity baseline.
+"""Judging recommendation lists: on later views against a popularity baseline, and by variety.
 
 ``views`` are rows of ``activity.interactions``; ``seen`` are their distinct pairs.
 """
@@ -63,6 +63,23 @@ def list_quality(lists: DataFrame, targets: DataFrame, count: int = LIST_LENGTH)
     )
 
 
+def list_variety(lists: DataFrame) -> DataFrame:
+    """One row that says how much the users' lists differ, whatever the order of their entries.
+
+    Gives the ``users``, their ``distinct_lists``, the share of users who got the commonest one, and
+    the number of ``listed_products``.
+    """
+    per_user = lists.groupBy("user_id").agg(F.sort_array(F.collect_list("product_id")).alias("ids"))
+    entries = per_user.groupBy("ids").count().select("count", F.posexplode("ids"))
+    users = F.when(F.col("pos") == 0, F.col("count"))
+    return entries.agg(
+        F.zeroifnull(F.sum(users)).alias("users"),
+        F.count(users).alias("distinct_lists"),
+        (F.max(users) / F.sum(users)).alias("commonest_list_share"),
+        F.count_distinct("col").alias("listed_products"),
+    )
+
+
 def popular_unseen(seen: DataFrame, viewers: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """For each user, the products with the most ``viewers`` that they have not seen.
 

@@ -157,15 +157,14 @@ def field_scores(
     """The unboosted score of every product field that shares a term with a query."""
     # Once their size is known, few clauses are broadcast and the postings stay where they are.
     clauses = materialize(query_terms(queries).join(index.dictionary(), "term"))
+    gain = F.col("repeats") * relevance.term_score()
     return (
         index.postings.join(clauses, ["field", "term"])
+        .select("query_id", "product_id", "field", gain.alias("gain"))
         # One shuffle serves this sum and the choice of the best field after it.
         .repartition("query_id", "product_id")
         .groupBy("query_id", "product_id", "field")
-        .agg(
-            F.sum(F.col("repeats") * relevance.term_score()).alias("score"),
-            F.count("*").cast("int").alias("matched_terms"),
-        )
+        .agg(F.sum("gain").alias("score"), F.count("*").cast("int").alias("matched_terms"))
     )
 
 

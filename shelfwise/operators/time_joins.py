@@ -3,20 +3,18 @@
 A range join would pair every row of a hot key with every other. Here both sides are merged into
 one sequence per key, cut into slices, and a window hands each row its partner, so the work is a
 sort however many rows share a key. A null key has no partner.
+
+Both inputs are read more than once, so materialize those that are costly to compute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.times import period_index
-from shelfwise.operators.ordered import HOT_KEY_ROWS, Ordering, with_earlier_max
-
-# With slices this many times as long as the reach, one partner in that many is copied.
-_REACHES_PER_SLICE = 6
+from shelfwise.operators.ordered import HOT_KEY_ROWS, Ordering, with_earlier_max, with_earlier_min
 
 
 def join_latest(
@@ -32,8 +30,7 @@ def join_latest(
 ) -> DataFrame:
     """Add, as the struct ``name``, the last of ``others`` at or before each row's ``time``.
 
-    ``order`` sorts ``others`` and starts with their time, where null means "since ever". Both
-    inputs are read more than once, so materialize those that are costly to compute.
+    ``order`` sorts ``others`` and starts with their time, where null means "since ever".
     """
     merged = _merge(rows, others, key, time, order)
     # At equal times the side that sorts first, with false, is the earlier.
@@ -53,24 +50,20 @@ def join_next(
     name: str,
     *,
     within_seconds: int,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add, as the struct ``name``, the first of ``others`` in ``[time, time + within_seconds)``.
 
     ``order`` sorts ``others`` and starts with their time.
     """
-    reach = F.make_dt_interval(secs=F.lit(within_seconds))
-    slice_seconds = _REACHES_PER_SLICE * within_seconds
-    # A partner is also copied into the earlier slices whose last rows can still reach it.
-    earliest = F.when(F.col("_row").isNull(), F.col("_time") - reach).otherwise(F.col("_time"))
-    slices = F.sequence(period_index(earliest, slice_seconds), period_index("_time", slice_seconds))
-    sliced = _merge(rows, others, key, time, order).withColumn("_slice", F.explode(slices))
-
-    from_now_on = Window.partitionBy(key, "_slice").orderBy(F.desc("_time"))
-    matched = sliced.withColumn(name, F.min("_other").over(from_now_on))
-    in_time = F.col(name)[order[0]] < F.col("_time") + reach
-    return matched.where(F.col("_row").isNotNull()).select(
-        key, "_row.*", F.when(in_time, F.col(name)).alias(name)
+    backwards = _merge(rows, others, key, time, order).withColumns(
+        {"_age": -F.unix_micros("_time"), "_goes_last": F.col("_row").isNotNull()}
     )
+    ordering = Ordering([key], ["_age", "_goes_last"], hot_key_rows)
+    matched = with_earlier_min(backwards, ordering, F.col("_other"), name)
+    deadline = F.col("_time") + F.make_dt_interval(secs=F.lit(within_seconds))
+    in_time = F.when(F.col(name)[order[0]] < deadline, F.col(name))
+    return matched.where(F.col("_row").isNotNull()).select(key, "_row.*", in_time.alias(name))
 
 
 def _merge(

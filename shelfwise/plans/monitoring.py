@@ -54,6 +54,11 @@ def controller_fault_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return brokers.controller_faults(_samples(spark, data_dir))
 
 
+def broker_downtime_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each broker could not be scraped, which explains the gaps in the dashboard."""
+    return brokers.downtime(_samples(spark, data_dir))
+
+
 def stream_counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the samples into per-minute rates of each broker's counters, and return those."""
     samples, store = ShopTables(spark, data_dir).stream("metric_samples"), scratch_store(spark)

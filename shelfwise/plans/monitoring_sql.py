@@ -109,6 +109,15 @@ SELECT cluster, min(eval_ts) AS first_ts, max(eval_ts) AS last_ts, controllers,
 FROM anchored GROUP BY cluster, controllers, anchor
 """
 
+BROKER_DOWNTIME_PERIODS = f"""
+WITH {_USABLE}, scrapes AS (
+    SELECT *, count_if(value <> 0) OVER in_time AS successes, lead(ts) OVER in_time AS next_ts
+    FROM usable WHERE metric = 'up' WINDOW in_time AS (PARTITION BY label_text ORDER BY ts))
+SELECT label_text, row_number() OVER (PARTITION BY label_text ORDER BY successes) AS period_no,
+    min(ts) AS down_from, arg_max_null(next_ts, ts) AS back_at, count(*) AS failed_scrapes
+FROM scrapes WHERE value = 0 GROUP BY label_text, successes
+"""
+
 STREAM_COUNTER_RATES = f"""
 WITH {_USABLE}, {_rates(step=60)}
 SELECT metric, instance, eval_ts, sum(rate) AS rate, count(*) AS series FROM rates GROUP BY ALL

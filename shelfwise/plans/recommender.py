@@ -11,10 +11,10 @@ from shelfwise.jobs import recommender
 from shelfwise.operators import als, recommendations
 from shelfwise.operators.activity import interactions
 from shelfwise.operators.co_views import co_viewed
-from shelfwise.operators.factors import IMPLICIT, PAIR, factor_rows, view_counts
+from shelfwise.operators.factors import EXPLICIT, IMPLICIT, PAIR, factor_rows, view_counts
 from shelfwise.operators.fold_in import new_user_factors
 from shelfwise.operators.messages import requests_of_type
-from shelfwise.operators.ranking_quality import compare_with_popularity
+from shelfwise.operators.ranking_quality import compare_with_popularity, list_variety
 from shelfwise.plans.common import from_the_start, scratch_store, scratch_topic
 from shelfwise.schemas import RECOMMENDATION_REQUEST, VIEW
 from shelfwise.sources import topics
@@ -95,6 +95,18 @@ def als_ranking_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_popularity(als.fit(views, IMPLICIT), views, _later_views(tables))
 
 
+def als_list_variety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether explicit and implicit feedback give users lists of their own, or all the same."""
+    views = _logged_views(ShopTables(spark, data_dir))
+    explicit, implicit = (
+        list_variety(recommendations.top_products(als.fit(views, settings))).select(
+            F.lit(feedback).alias("feedback"), "*"
+        )
+        for feedback, settings in {"explicit": EXPLICIT, "implicit": IMPLICIT}.items()
+    )
+    return explicit.unionByName(implicit)
+
+
 def als_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's five nearest neighbours among the implicit model's factors."""
     views = _logged_views(ShopTables(spark, data_dir))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.jobs import recommender
-from shelfwise.operators import responses
+from shelfwise.operators import response_reports, responses
 from shelfwise.operators.activity import interactions, of_type
 from shelfwise.operators.catalog import current_products
 from shelfwise.operators.denylist import allowed
 from shelfwise.operators.factors import PAIR
-from shelfwise.operators.messages import decode_responses, requests_of_type
+from shelfwise.operators.messages import decode_responses, product_versions, requests_of_type
 from shelfwise.plans.common import from_the_start, scratch_store, scratch_topic
 from shelfwise.schemas import MESSAGE_ID, MESSAGE_ORDER, RECOMMENDATION_REQUEST, VIEW
+from shelfwise.sources.scratch import materialize
 from shelfwise.sources.tables import ShopTables
 from shelfwise.sources.topics import CLIENT_REQUESTS, RECOMMENDATIONS
 from shelfwise.streaming.responses import OUTCOMES, start_response_matching
@@ -81,21 +82,33 @@ def response_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many recommendation requests got a fresh list in time, and how fast."""
     tables = ShopTables(spark, data_dir)
     sizes = responses.list_sizes(decode_responses(tables.read("response_messages"), ["rating"]))
-    return responses.daily_latency(responses.match_fresh(_requests(tables), sizes))
+    outcomes = responses.match_fresh(materialize(_requests(tables)), materialize(sizes))
+    return response_reports.daily_latency(outcomes)
 
 
 def published_rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the error of the published ratings on products that their users really viewed."""
     tables = ShopTables(spark, data_dir)
     sent = decode_responses(tables.read("response_messages"), ["product_id", "rating"])
-    return responses.daily_rating_error(sent, interactions(_views(tables)))
+    return response_reports.daily_rating_error(sent, interactions(_views(tables)))
 
 
 def published_list_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the share of views that went to a product on the user's latest list."""
     tables = ShopTables(spark, data_dir)
     sent = decode_responses(tables.read("response_messages"), ["product_id"])
-    return responses.daily_hit_rate(_views(tables), sent)
+    return response_reports.daily_hit_rate(_views(tables), sent)
+
+
+def published_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the recommended products that were banned, unlisted, sold out or mispriced."""
+    tables = ShopTables(spark, data_dir)
+    return response_reports.daily_entry_faults(
+        decode_responses(tables.read("response_messages"), ["product_id", "price"]),
+        product_versions(tables.read("product_messages"), ["price", "stock"]),
+        tables.read("banned_products"),
+        tables.read("denylist_edits"),
+    )
 
 
 def _requests(tables: ShopTables) -> DataFrame:

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwise.functions.times import HOUR
@@ -27,6 +27,7 @@ from shelfwise.sources.scratch import materialize
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# How many folders of a growing table are rewritten as one.
 GATHERED = 8
 
 _MANIFEST = "manifest.json"
@@ -161,7 +162,7 @@ class Change(Snapshot):
             rows = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
         self.replace_periods(table, rows, period)
 
-    def _write(self, table: str, writer) -> str:
+    def _write(self, table: str, writer: DataFrameWriter) -> str:
         folder = f"data/{table}-{uuid.uuid4().hex}"
         writer.parquet(str(self._root / folder))
         return folder

@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwise.schemas import MESSAGE
 from shelfwise.sources.files import SharedPath
@@ -79,7 +80,7 @@ class KafkaTopic:
         ordered = messages.repartition("msg_partition")
         self.publish(ordered.sortWithinPartitions("msg_partition", "msg_offset"))
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         records = reader.format("kafka").options(**self._source).load()
         columns = records.select("key", "value", "topic", "partition", "offset", "timestamp")
         return columns.toDF(*MESSAGE.fieldNames())

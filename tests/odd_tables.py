@@ -87,7 +87,7 @@ class OddRows:
     def metric_samples(self, number: int) -> tuple:
         labels = self._labels(["topic", "cluster"], ["a", ""])
         value = self._pick([0.0, 1.0, 1.0, 2.0, 50.0, -3.0, math.nan, -math.inf, None])
-        return self._pick(METRICS), labels, self._time(), value
+        return self._pick([*METRICS, "up"]), labels, self._time(), value
 
     def broker_readings(self, number: int) -> tuple:
         labels = self._labels(["a", "A", "a1", "Kafka_ID"], WORDS)

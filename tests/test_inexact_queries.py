@@ -142,6 +142,12 @@ def test_als_ranking_evaluation(spark, data_dir, views, later):
     assert learned.hit_rate > popular.hit_rate
 
 
+def test_als_list_variety(spark, data_dir, views):
+    explicit, implicit = recommender.als_list_variety(spark, data_dir).sort("feedback").collect()
+    assert explicit.users == implicit.users == views.user_id.nunique()
+    assert implicit.distinct_lists > explicit.distinct_lists
+
+
 def test_als_similar_products(spark, data_dir, views, categories):
     lists = frame(recommender.als_similar_products(spark, data_dir))
     products = views.product_id.drop_duplicates()

@@ -137,9 +137,11 @@ def test_join_latest(timelines, hot_key_rows, strictly):
     assert_same_rows(joined.select("event", "partner.number"), expected)
 
 
-def test_join_next(timelines):
+@sliced_or_not
+def test_join_next(timelines, hot_key_rows):
     events, partners, *tables = timelines
-    joined = join_next(*tables, "key", "time", ["sent", "number"], "partner", within_seconds=4)
+    options = {"within_seconds": 4, "hot_key_rows": hot_key_rows}
+    joined = join_next(*tables, "key", "time", ["sent", "number"], "partner", **options)
 
     def following(key, time):
         own = [each[1:] for each in partners if key is not None and each[0] == key]

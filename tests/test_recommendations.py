@@ -11,7 +11,7 @@ import pytest
 from shelfwise.operators import recommendations, retrieval
 from shelfwise.operators.co_views import co_viewed
 from shelfwise.operators.factors import EXPLICIT, FACTORS, FactorModel
-from shelfwise.operators.ranking_quality import list_quality, popular_unseen
+from shelfwise.operators.ranking_quality import list_quality, list_variety, popular_unseen
 from shelfwise.operators.retrieval import best_products
 from tests.builders import ids, table, views_of
 from tests.comparison import assert_same_rows, tuples
@@ -159,3 +159,8 @@ def test_list_quality_is_a_mean_over_the_users_with_targets(spark):
     lists = views_of(spark, [(1, 10), (1, 11), (1, 12), (3, 10)])
     targets = views_of(spark, [(1, 10), (1, 11), (1, 13), (1, 14), (2, 10)])
     assert_same_rows(list_quality(lists, targets), [(2, 0.5, 0.2, 0.25)])
+
+
+def test_lists_with_the_same_products_count_as_one(spark):
+    lists = views_of(spark, [(1, 10), (1, 11), (2, 11), (2, 10), (3, 10), (3, 12), (4, 13)])
+    assert tuples(list_variety(lists)) == [(4, 3, 0.5, 4)]

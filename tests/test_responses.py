@@ -5,9 +5,9 @@ import math
 from datetime import date
 
 from shelfwise.jobs import recommender
-from shelfwise.operators import responses
-from shelfwise.operators.messages import decode_requests, decode_responses
-from tests.builders import at, ids, messages, product, response, table, views_of
+from shelfwise.operators import response_reports, responses
+from shelfwise.operators.messages import decode_requests, decode_responses, product_versions
+from tests.builders import at, ids, messages, product, raw, response, table, views_of
 from tests.comparison import assert_same_rows, tuples, values
 
 TODAY = date(2025, 3, 3)
@@ -59,7 +59,7 @@ def test_latency_counts_only_fresh_lists_and_does_not_interpolate(spark):
     sizes = responses.list_sizes(sent(spark, *((50 + s, response(u)) for u, s in delays.items())))
     asked = requests(spark, *((50, user) for user in [*delays, None]), (86_400, "a"))
     assert_same_rows(
-        responses.daily_latency(responses.match_fresh(asked, sizes)),
+        response_reports.daily_latency(responses.match_fresh(asked, sizes)),
         [(TODAY, 7, 4, 2812.25, 250.0, 9999.0), (date(2025, 3, 4), 1, 0, None, None, None)],
     )
 
@@ -111,7 +111,7 @@ def test_published_lists_have_string_ids_and_omit_what_is_not_on_sale(spark, new
 def test_repeated_views_do_not_multiply_a_rating_error(spark):
     rated = [{"product_id": 1, "rating": 0.0}, {"product_id": 1}, {"product_id": "x", "rating": 0}]
     lists = sent(spark, (0, response("05", "1", "2")), (0, {"user_id": 5, "products": rated}))
-    errors = responses.daily_rating_error(lists, views_of(spark, [(5, 1)] * 3))
+    errors = response_reports.daily_rating_error(lists, views_of(spark, [(5, 1)] * 3))
     assert_same_rows(errors, [(TODAY, 3, 2, math.sqrt((0.25 + 1) / 2))])
 
 
@@ -119,4 +119,13 @@ def test_a_view_is_judged_by_the_last_list_strictly_before_it(spark):
     lists = sent(spark, (10, response("a", "2", "1", "1")), (20, response("a")))
     views = [("a", "1", at(second)) for second in (10, 11, 20, 21)]
     rows = table(spark, "user_id string, product_id string, msg_time timestamp", views)
-    assert_same_rows(responses.daily_hit_rate(rows, lists), [(TODAY, 4, 3, 2, 2 / 3, 2.0)])
+    assert_same_rows(response_reports.daily_hit_rate(rows, lists), [(TODAY, 4, 3, 2, 2 / 3, 2.0)])
+
+
+def test_entries_are_audited_as_of_the_moment_they_were_sent(spark):
+    lists = sent(spark, *((second, response("a", "1")) for second in (5, 15, 25)))
+    feed = messages(spark, [(10, product("1")), (20, product("1", 12.0, available=0))])
+    edits = raw(spark, "denylist_edits", [(1, at(15), "unban", "1")])
+    versions = product_versions(feed, ["price", "stock"])
+    faults = response_reports.daily_entry_faults(lists, versions, ids(spark, "1"), edits)
+    assert tuples(faults) == [(TODAY, 3, 1, 1, 1, 1)]
