@@ -9,12 +9,14 @@ from typing import NewType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.functions.times import HOUR
 from shelfwise.jobs import archive, catalog, monitoring, recommender
 from shelfwise.jobs import search as search_jobs
 from shelfwise.jobs.denylist import StoredDenylist
 from shelfwise.operators import als
 from shelfwise.operators.activity import interactions
 from shelfwise.operators.brokers import Dashboard
+from shelfwise.operators.catalog import latest_versions
 from shelfwise.operators.factors import IMPLICIT
 from shelfwise.operators.metric_export import DEFAULT_LABELS, DEFAULT_RULES, ExportRule
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
@@ -38,7 +40,6 @@ from shelfwise.streaming.catalog import (
     start_archive,
     start_catalog_upsert,
     start_search_index,
-    upserted_catalog,
 )
 from shelfwise.streaming.metrics import start_counter_rates
 from shelfwise.streaming.moderation import ModerationLog, start_moderation
@@ -74,9 +75,9 @@ def list_queries(spark: SparkSession) -> None:
 @command
 def show(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
     """Read a table that a job has stored."""
-    if table == CURRENT_PRODUCTS:
-        return upserted_catalog(store)
-    if table in search_jobs.INDEX_TABLES:
+    if table in (CURRENT_PRODUCTS, search_jobs.DOCUMENTS):
+        return store.snapshot().read_combined(table, latest_versions)
+    if table in (search_jobs.POSTINGS, search_jobs.TERMS):
         return getattr(search_jobs.load_index(store), table)
     return store.read(table)
 
@@ -104,11 +105,9 @@ def run(
 
 
 @command
-def import_catalog(
-    spark: SparkSession, files: str, store: SnapshotStore, lines: bool = False
-) -> None:
+def import_catalog(spark: SparkSession, files: str, store: SnapshotStore) -> None:
     """Store JSON array files, or JSON Lines files, as the catalog table."""
-    catalog.import_files(store, files, lines)
+    catalog.import_files(store, files)
 
 
 @command
@@ -117,10 +116,9 @@ def publish_feed(
     files: str,
     feed: Topic = PRODUCTS,
     adjustments: DataFrame | None = None,
-    lines: bool = False,
 ) -> None:
     """Send every product of the catalog files once, after any adjustments."""
-    catalog.publish_feed(spark, files, feed, adjustments, lines)
+    catalog.publish_feed(spark, files, feed, adjustments)
 
 
 @command
@@ -374,9 +372,12 @@ def stream_outcomes(
     checkpoint: StreamRun,
     requests: Topic = CLIENT_REQUESTS,
     responses: Topic = RECOMMENDATIONS,
+    period_seconds: int = HOUR,
 ) -> StreamingQuery:
     """Stream requests and responses into a table of answers and timeouts."""
-    return start_response_matching(requests, responses, store, checkpoint)
+    return start_response_matching(
+        requests, responses, store, checkpoint, period_seconds=period_seconds
+    )
 
 
 @command
@@ -406,9 +407,10 @@ def stream_sessions(
     store: SnapshotStore,
     checkpoint: StreamRun,
     requests: Topic = CLIENT_REQUESTS,
+    period_seconds: int = HOUR,
 ) -> StreamingQuery:
     """Stream views into browsing sessions."""
-    return start_sessions(requests, store, checkpoint)
+    return start_sessions(requests, store, checkpoint, period_seconds=period_seconds)
 
 
 @command

@@ -17,23 +17,19 @@ HISTORY = "history"
 QUARANTINE = "quarantine"
 
 
-def import_files(store: SnapshotStore, catalog_path: str, lines: bool = False) -> DataFrame:
-    """Store JSON catalog files as the typed ``catalog`` table, and return it."""
-    return store.replace(CATALOG, read_catalog_files(store.spark, catalog_path, lines))
+def import_files(store: SnapshotStore, catalog_path: str) -> DataFrame:
+    """Store JSON array or JSON Lines files as the typed ``catalog`` table, and return it."""
+    return store.replace(CATALOG, read_catalog_files(store.spark, catalog_path))
 
 
 def publish_feed(
-    spark: SparkSession,
-    catalog_path: str,
-    topic: Topic,
-    adjustments: DataFrame | None = None,
-    lines: bool = False,
+    spark: SparkSession, catalog_path: str, topic: Topic, adjustments: DataFrame | None = None
 ) -> None:
     """Send every entry of the catalog files once, keyed by product id, after any adjustments.
 
     Entries are sent in parallel, so those that share an id reach the topic in no fixed order.
     """
-    products = read_catalog_files(spark, catalog_path, lines)
+    products = read_catalog_files(spark, catalog_path)
     if adjustments is not None:
         products = pricing.adjust(products, adjustments)
     topic.publish(encode(products, PRODUCT_FIELDS, key="product_id"))

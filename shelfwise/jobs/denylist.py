@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from shelfwise.sources.snapshots import Snapshot, SnapshotStore
 
 BANNED = "banned"
 
+log = logging.getLogger(__name__)
+
 
 class DamagedDenylistError(ValueError):
     """The denylist cannot be read. Treating it as empty would unban everything."""
@@ -29,6 +32,7 @@ def load_denylist(spark: SparkSession, path: str) -> DataFrame:
     one or more JSON objects with a ``banned_ids`` array.
     """
     if not SharedPath(spark, path).exists():
+        log.warning("there is no denylist at %s, so nothing is banned", path)
         return empty_table(spark, DENYLIST)
     if str(path).rstrip("/").endswith(".parquet"):
         table = spark.read.parquet(path)

@@ -19,7 +19,6 @@ DOCUMENTS = "documents"
 POSTINGS = "postings"
 TERMS = "terms"
 FIELDS = "fields"
-INDEX_TABLES = (DOCUMENTS, POSTINGS, TERMS, FIELDS)
 
 
 def build_index(store: SnapshotStore, products: DataFrame) -> SearchIndex:
@@ -68,7 +67,8 @@ def load_index(store: SnapshotStore) -> SearchIndex:
         postings=snapshot.read_combined(POSTINGS, _net_postings).drop("sign"),
         terms=snapshot.read_combined(TERMS, _net_terms),
         fields=snapshot.read(FIELDS),
-        documents=snapshot.read_combined(DOCUMENTS, latest_versions),
+        documents=snapshot.read(DOCUMENTS),
+        updated=not snapshot.is_combined(DOCUMENTS),
     )
 
 

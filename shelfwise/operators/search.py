@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.evaluation import computed_once
 from shelfwise.functions.money import listing_line
 from shelfwise.functions.text import tokens, word_counts
+from shelfwise.operators.catalog import latest_versions
 from shelfwise.operators.denylist import allowed, with_ban_flag
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.operators.skew import skewed_join
@@ -55,12 +56,16 @@ DEFAULT_RELEVANCE = Relevance()
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The results of ``build_postings``, ``count_terms`` and ``count_fields`` for some products."""
+    """The results of ``build_postings``, ``count_terms`` and ``count_fields`` for some products.
+
+    An index that was ``updated`` in place still has superseded versions among its ``documents``.
+    """
 
     postings: DataFrame
     terms: DataFrame
     fields: DataFrame
     documents: DataFrame
+    updated: bool = False
 
     @classmethod
     def over(cls, products: DataFrame) -> SearchIndex:
@@ -81,6 +86,11 @@ class SearchIndex:
         """An index that finds no banned product. The others keep their scores."""
         return replace(self, postings=allowed(self.postings, denylist))
 
+    def documents_of(self, hits: DataFrame) -> DataFrame:
+        """The current documents of some hits. While these are few, no other one is shuffled."""
+        found = self.documents.join(hits, "product_id", "left_semi")
+        return latest_versions(found) if self.updated else found
+
     def dictionary(self) -> DataFrame:
         """Each field's terms with all the statistics that scoring needs."""
         products, df = F.col("field_products"), F.col("df")
@@ -215,9 +225,10 @@ def top_hits(
     relevance: Relevance = DEFAULT_RELEVANCE,
 ) -> DataFrame:
     """Each query's best hits with their documents."""
-    ranked = rank_hits(best_field_scores(index, queries, relevance), count)
-    details = [name for name in index.documents.columns if name != "product_id"]
-    return skewed_join(ranked, index.documents, "product_id").select(*ranked.columns, *details)
+    ranked = materialize(rank_hits(best_field_scores(index, queries, relevance), count))
+    found = index.documents_of(ranked)
+    details = [name for name in found.columns if name != "product_id"]
+    return skewed_join(ranked, found, "product_id").select(*ranked.columns, *details)
 
 
 def result_pages(queries: DataFrame, hits: DataFrame) -> DataFrame:

@@ -9,17 +9,17 @@ from shelfwise.operators.json_records import STRICT_JSON, from_wire, json_key, w
 from shelfwise.schemas import PRODUCT
 
 
-def read_catalog_files(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """The products in one file or a folder of files, with all their fields and an ``entry_no``.
 
     ``entry_no`` orders the entries by the path of their file and their place in it.
 
-    Each file is one JSON array or, with ``lines``, JSON Lines. An array is read by one task, while
-    a line file is split, so use lines for very large files. A file that does not fit the product
-    record fails the read: half a catalog is never imported silently.
+    The files are all JSON arrays, or all JSON Lines. An array is read by one task, while a line
+    file is split, so use lines for very large files. A file that does not fit the product record
+    fails the read.
     """
-    reader = spark.read.schema(wire_schema(PRODUCT)).options(**STRICT_JSON)
-    documents = reader.json(path, multiLine=not lines, encoding="UTF-8", mode="FAILFAST")
+    reader = spark.read.schema(wire_schema(PRODUCT)).options(**STRICT_JSON, mode="FAILFAST")
+    documents = reader.json(path, multiLine=_are_arrays(spark, path), encoding="UTF-8")
     entry_no = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -27,3 +27,21 @@ def read_catalog_files(spark: SparkSession, path: str, lines: bool = False) -> D
     )
     fields = (from_wire(field, F.col(json_key(field.name))) for field in PRODUCT)
     return documents.select(entry_no.alias("entry_no"), *fields)
+
+
+def _are_arrays(spark: SparkSession, path: str) -> bool:
+    """Whether the files open a list before their first object.
+
+    Read as an array, a file of lines would silently yield only its first product.
+    """
+    pieces = spark.read.text(path, lineSep="{").where("_metadata.file_block_start = 0")
+    placed = pieces.select(
+        "_metadata.file_path",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").contains("[").alias("opens_list"),
+    )
+    per_file = placed.groupBy("file_path").agg(F.min_by("opens_list", "place").alias("is_array"))
+    arrays, files = per_file.agg(F.count_if("is_array"), F.count("*")).first()
+    if 0 < arrays < files:
+        raise ValueError(f"{path} mixes JSON arrays with JSON Lines")
+    return arrays > 0

@@ -81,7 +81,11 @@ class Snapshot:
     def read_combined(self, table: str, combine: Combine) -> DataFrame:
         """A table that is written by ``Change.append`` with the same ``combine``."""
         rows = self.read(table)
-        return combine(rows) if len(self._segments(table)) > 1 else rows
+        return rows if self.is_combined(table) else combine(rows)
+
+    def is_combined(self, table: str) -> bool:
+        """Whether nothing has been appended since the table was last written as a whole."""
+        return len(self._segments(table)) <= 1
 
     def with_stored(self, table: str, rows: DataFrame, periods: Iterable[int]) -> DataFrame:
         """``rows`` and the same columns of what ``table`` holds in ``periods``, if anything."""

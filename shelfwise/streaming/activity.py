@@ -124,4 +124,6 @@ def start_sessions(
         summary = sessions.summarize_sessions(change.read(_VISITS, written))
         change.replace_periods(SESSIONS, summary, period, reopened)
 
-    return update_store(topic.stream(), run, store, update)
+    return update_store(
+        topic.stream(), run, store, update, gap_seconds=gap_seconds, period_seconds=period_seconds
+    )

@@ -66,17 +66,25 @@ def update_store(
     run: StreamRun,
     store: SnapshotStore,
     apply: Callable[[Change, DataFrame], None],
+    **settings: int,
 ) -> StreamingQuery:
-    """Start ``stream`` and apply each batch to ``store`` as one change, exactly once."""
+    """Start ``stream`` and apply each batch to ``store`` as one change, exactly once.
+
+    A store stays with the checkpoint and the ``settings`` that first filled it. Another checkpoint
+    would count its messages again, and other settings would misread what it holds.
+    """
 
     def apply_once(rows: DataFrame, batch: Batch) -> None:
-        marker = f"last_batch_of_{batch.query_id}"
-        if store.snapshot().properties.get(marker, -1) >= batch.number:
+        feeder = {"query_id": batch.query_id, **settings}
+        stored = store.snapshot().properties
+        if stored.get("fed_by", feeder) != feeder:
+            raise ValueError(f"the store is fed by the stream {stored['fed_by']}, not by {feeder}")
+        if stored.get("last_batch", -1) >= batch.number:
             # The store has this batch already, but a stream's own state advances only if it is run.
             rows.write.format("noop").mode("overwrite").save()
             return
         with store.change() as change:
             apply(change, rows)
-            change.properties[marker] = batch.number
+            change.properties.update(fed_by=feeder, last_batch=batch.number)
 
     return for_each_batch(stream, run, apply_once)

@@ -1,4 +1,8 @@
-"""Streams that keep tables of products current: the archive, the catalog and the search index."""
+"""Streams that keep tables of products current: the archive, the catalog and the search index.
+
+A ban keeps a product's later messages out, but what is stored stays. Purge the archive, and give
+the denylist to searches, to apply a ban to the past.
+"""
 
 from __future__ import annotations
 

@@ -32,4 +32,5 @@ def start_counter_rates(
         rates = series.sum_rates(per_series, "metric", series.label("instance"))
         change.replace_periods(RATES, rates, period_index("eval_ts", period_seconds))
 
-    return update_store(samples.where(series.is_counter()), run, store, update)
+    counters = samples.where(series.is_counter())
+    return update_store(counters, run, store, update, period_seconds=period_seconds)

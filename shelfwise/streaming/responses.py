@@ -51,7 +51,8 @@ def start_response_matching(
         requests = change.with_stored(OUTCOMES, requests, unsettled)
         change.replace_periods(OUTCOMES, match_fresh(requests, in_reach, deadline_seconds), period)
 
-    both = request_topic.stream().withColumn("is_request", F.lit(True)).unionByName(
-        response_topic.stream().withColumn("is_request", F.lit(False))
+    asking = request_topic.stream().withColumn("is_request", F.lit(True))
+    both = asking.unionByName(response_topic.stream().withColumn("is_request", F.lit(False)))
+    return update_store(
+        both, run, store, settle, deadline_seconds=deadline_seconds, period_seconds=period_seconds
     )
-    return update_store(both, run, store, settle)

@@ -9,6 +9,7 @@ import pytest
 
 from shelfwise.cli import main
 from shelfwise.cli.commands import COMMANDS
+from shelfwise.sources.snapshots import SnapshotStore
 from shelfwise.sources.topics import FolderTopic
 from tests.builders import at, messages, product, raw, view
 from tests.comparison import values
@@ -113,3 +114,43 @@ def test_a_query_is_run_by_its_name(shell, data_dir):
 def test_a_search_needs_either_a_text_or_a_table(shell):
     with pytest.raises(SystemExit, match="exactly one of --text and --table"):
         shell("search --index ~/index")
+
+
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("validate-feed --feed @/product_messages.parquet", "quarantine"),
+        ("build-history --feed @/product_messages.parquet", "history"),
+        ("roll-up --samples @/metric_samples.parquet", "rollup"),
+        ("stream-rates --samples @/metric_samples.parquet --checkpoint ~/at", "rates"),
+        ("stream-sessions --requests @/request_messages.parquet --checkpoint ~/at", "sessions"),
+        (
+            "stream-trending --requests @/request_messages.parquet --checkpoint ~/at"
+            " --denylist @/banned_products.parquet",
+            "trending",
+        ),
+        (
+            "stream-outcomes --requests @/request_messages.parquet --checkpoint ~/at"
+            " --responses @/response_messages.parquet --period-seconds 86400",
+            "outcomes",
+        ),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_a_job_fills_its_table(spark, shell, data_root, tmp_path, line, table):
+    shell(f"{line.replace('@', str(data_root / 'sf0.001'))} --store ~/store")
+    assert not SnapshotStore(spark, f"{tmp_path}/store").read(table).isEmpty()
+
+
+def test_an_archive_is_compacted_and_purged_between_runs_of_its_stream(spark, shell, tmp_path):
+    feed = FolderTopic(spark, f"{tmp_path}/feed")
+    feed.forward(messages(spark, enumerate(map(product, "1122"))), "first")
+    shell("stream-archive --feed ~/feed --store ~/store --checkpoint ~/at")
+    shell("compact-archive --store ~/store")
+    (tmp_path / "banned.json").write_text(json.dumps({"banned_ids": ["2"]}))
+    shell("purge-archive --store ~/store --denylist ~/banned.json")
+    feed.forward(messages(spark, [(9, product("3"))], first_offset=4), "second")
+    shell("stream-archive --feed ~/feed --store ~/store --checkpoint ~/at")
+    archive = SnapshotStore(spark, f"{tmp_path}/store").read("archive")
+    assert values(archive, "product_id") == ["1", "3"]
+    assert len(shell("unused-folders --store ~/store").splitlines()) == 2

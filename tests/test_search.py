@@ -6,11 +6,12 @@ import random
 import pytest
 
 from shelfwise import schemas
-from shelfwise.jobs.search import build_index, load_index, search_and_log
+from shelfwise.jobs.search import build_index, load_index, search_and_log, update_index
 from shelfwise.operators import bulk_search, search
+from shelfwise.operators.catalog import current_products
 from shelfwise.operators.messages import decode_requests
 from shelfwise.operators.search import FIELD_BOOSTS, Relevance, SearchIndex
-from tests.builders import ids, product, raw, table
+from tests.builders import ids, messages, product, raw, table
 from tests.comparison import assert_same_rows, plan_of, tuples, values
 
 SHELF = [
@@ -152,6 +153,17 @@ def test_a_ban_hides_a_product_that_is_already_indexed(spark, store, new_topic):
     assert tuples(page.select("rank", "product_id", "results_count")) == [(1, "2", 1)]
 
 
+def test_only_the_documents_of_hits_are_shuffled(spark, store):
+    for second, name in enumerate(["Old kettle", "New kettle"]):
+        with store.change() as change:
+            feed = messages(spark, [(second, product("1", name=name))])
+            update_index(change, current_products(feed))
+    hits = search.top_hits(load_index(store), queries_of(spark, "kettle"))
+    outline = plan_of(hits).partition("\n\n")[0]
+    assert outline.index("Exchange") < outline.rindex("Aggregate") < outline.index("LeftSemi")
+    assert values(hits, "name") == ["New kettle"]
+
+
 def test_a_rebuild_replaces_the_index_and_few_terms_reach_its_scan(spark, store):
     build_index(store, products_of(spark, SHELF))
     build_index(store, products_of(spark, [("9", "Green kettle")]))

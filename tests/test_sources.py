@@ -166,11 +166,23 @@ def test_array_files_and_line_files_give_the_same_catalog(spark, tmp_path):
     )
     (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, documents)))
     from_array = read_catalog_files(spark, str(tmp_path / "array.json")).drop("entry_no")
-    from_lines = read_catalog_files(spark, str(tmp_path / "lines.json"), lines=True)
+    from_lines = read_catalog_files(spark, str(tmp_path / "lines.json"))
     assert from_array.schema == schemas.PRODUCT
     assert tuples(from_array) == tuples(from_lines.drop("entry_no"))
     first = tuples(from_array.select("name", "index_name", "created_at"))[0]
     assert first == ("Чайник\n🙂", "products", at(0))
+    with pytest.raises(ValueError, match="mixes JSON arrays with JSON Lines"):
+        read_catalog_files(spark, str(tmp_path))
+
+
+def test_a_large_line_file_is_split_and_keeps_its_order(spark, tmp_path):
+    documents = (product("x", float(number), tags=["["]) for number in range(500))
+    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, documents)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    entries = read_catalog_files(session, str(tmp_path))
+    assert entries.select("entry_no.file_block_start").distinct().count() > 10
+    assert values(entries, "price.amount", by="entry_no") == list(range(500))
 
 
 def test_the_last_entry_of_the_last_file_is_in_force(spark, tmp_path):

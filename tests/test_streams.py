@@ -102,6 +102,25 @@ def test_a_batch_that_fails_halfway_is_applied_once_after_a_restart(store, run,
     assert store.read("copies").count() == 1
 
 
+def test_a_store_refuses_another_checkpoint_and_other_settings(spark, store, run, new_topic):
+    topic = new_topic((0, "first"))
+
+    def work_off(progress: StreamRun, period_seconds: int) -> None:
+        def copy(change, rows):
+            change.append("copies", rows)
+
+        query = update_store(topic.stream(), progress, store, copy, period_seconds=period_seconds)
+        query.awaitTermination()
+
+    work_off(run, 60)
+    topic.forward(messages(spark, [(1, "second")], first_offset=1), "later")
+    for mistake in [(run, 3600), (run.below("new"), 60)]:
+        with pytest.raises(StreamingQueryException, match="is fed by the stream"):
+            work_off(*mistake)
+    work_off(run, 60)
+    assert values(store.read("copies"), "payload") == [b"first", b"second"]
+
+
 def test_archive(trickle, feed, store, run):
     trickle.drive(lambda: catalog.start_archive(feed, store, run), "product_messages")
     assert_same_rows(store.read(ARCHIVE), archive_rows(trickle.source.read("product_messages")))
