@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.times import DAY, period_index
 from shelfwise.operators import brokers, metric_export, series
+from shelfwise.sources.scratch import materialize
 from shelfwise.sources.snapshots import SnapshotStore
 
 SAMPLES = "samples"
@@ -50,9 +51,16 @@ def refresh_dashboard(
 
 
 def roll_up(store: SnapshotStore, samples: DataFrame) -> DataFrame:
-    """Store the five-minute ``rollup`` of the samples, and return it with all older buckets."""
-    buckets = series.rollup(series.usable_samples(samples))
+    """Store the five-minute ``rollup`` of the samples, and return it with all older buckets.
+
+    ``samples`` may be only the recent ones, but must be all of those in the buckets they touch.
+    """
+    usable = series.usable_samples(samples)
     keys = [*series.SERIES, "bucket_start"]
     with store.change() as change:
+        if ROLLUP in change:
+            buckets = series.continued_rollup(materialize(usable), change.read(ROLLUP))
+        else:
+            buckets = series.rollup(usable)
         change.upsert(ROLLUP, buckets, period_index("bucket_start", DAY), keys)
         return change.read(ROLLUP)

@@ -20,6 +20,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ids import scattered_id
 from shelfwise.operators.factors import (
     EXPLICIT,
     FACTORS,
@@ -158,11 +159,7 @@ def _fit_ratings(
 
     # ALS checkpoints its factors only if the context has a checkpoint folder.
     shared_folder(spark)
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_fits)
-    blocks = max(
-        min(cores, math.ceil(ratings.total / _FEWEST_RATINGS_PER_BLOCK)),
-        math.ceil(ratings.total / _MOST_RATINGS_PER_BLOCK),
-    )
+    blocks = _block_count(ratings.total, spark.sparkContext.defaultParallelism / concurrent_fits)
     estimator = ALS(
         userCol="user_alias",
         itemCol="product_alias",
@@ -172,17 +169,21 @@ def _fit_ratings(
         implicitPrefs=settings.implicit,
         alpha=settings.alpha,
         nonnegative=True,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=seed,
     )
-    fitted = estimator.setNumBlocks(min(blocks, _MOST_BLOCKS)).fit(ratings.rows)
-    users, products = fitted.userFactors, fitted.itemFactors
-    if ratings.hot_users:
-        by_user = ratings.rows.select("user_id", "user_alias", "product_alias", "rating")
-        users = _rejoined(by_user, ratings.hot_users, users, products, settings)
-    if ratings.hot_products:
-        by_product = ratings.rows.select("product_id", "product_alias", "user_id", "rating")
-        products = _rejoined(by_product, ratings.hot_products, products, users, settings)
-    return FactorModel(users, products, settings)
+    # An id's block is its remainder, so ids that rise in steps of ten would leave most blocks idle.
+    scattered = {alias: scattered_id(alias) for alias in ("user_alias", "product_alias")}
+    fitted = estimator.fit(ratings.rows.withColumns(scattered))
+    users = fitted.userFactors.withColumn("id", scattered_id("id"))
+    products = fitted.itemFactors.withColumn("id", scattered_id("id"))
+    return _without_stand_ins(FactorModel(users, products, settings), ratings)
+
+
+def _block_count(ratings: int, cores: float) -> int:
+    busy_cores = min(cores, ratings / _FEWEST_RATINGS_PER_BLOCK)
+    return min(math.ceil(max(busy_cores, ratings / _MOST_RATINGS_PER_BLOCK)), _MOST_BLOCKS)
 
 
 def _hot_ids(ratings: DataFrame, side: str, per_id: int) -> dict[int, int]:
@@ -208,12 +209,35 @@ def _unused_ids(ratings: DataFrame, side: str, wanted: int) -> list[int]:
     return [row.id for row in candidates.join(used, "id", "left_anti").orderBy("id").take(wanted)]
 
 
+def _without_stand_ins(model: FactorModel, ratings: Ratings) -> FactorModel:
+    users, products, settings = model.users, model.products, model.settings
+    if ratings.hot_users:
+        by_user = ratings.rows.select("user_id", "user_alias", "product_alias", "rating")
+        users = _rejoined(by_user, ratings.hot_users, users, products, settings)
+    if ratings.hot_products:
+        by_product = ratings.rows.select("product_id", "product_alias", "user_id", "rating")
+        products = _rejoined(by_product, ratings.hot_products, products, users, settings)
+    if settings.implicit and (ratings.hot_users or ratings.hot_products):
+        # Most partners of a hot id count as not having seen any one stand-in, which bends their
+        # factors too. One more sweep over the true pairs draws them back.
+        users = materialize(_solved(ratings.rows.select(*PAIR, "rating"), products, settings))
+        by_product = ratings.rows.select(*reversed(PAIR), "rating")
+        products = materialize(_solved(by_product, users, settings))
+    return FactorModel(users, products, settings)
+
+
 def _rejoined(
     ratings: DataFrame, hot: list[int], own: DataFrame, partners: DataFrame, settings: AlsSettings
 ) -> DataFrame:
     """One side's factors, with a factor for each hot id in place of those of its stand-ins."""
     of_hot = ratings.toDF("id", "alias", "partner", "rating").where(F.col("id").isin(hot))
-    counts = of_hot.groupBy("id", "partner").agg(F.sum("rating").cast("long").alias("views"))
     stand_ins = of_hot.select(F.col("alias").alias("id")).distinct()
-    solved = best_factors(counts, partners, settings).select(*own.columns)
+    solved = _solved(of_hot.drop("alias"), partners, settings)
     return materialize(own.join(stand_ins, "id", "left_anti").unionByName(solved))
+
+
+def _solved(ratings: DataFrame, partners: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best factors of the ids in rows of id, partner and rating."""
+    pairs = ratings.toDF("id", "partner", "rating").groupBy("id", "partner")
+    counts = pairs.agg(F.sum("rating").cast("long").alias("views"))
+    return best_factors(counts, partners, settings).select(*FACTORS.fieldNames())

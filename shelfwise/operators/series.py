@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import pairs_text, sorted_pairs
 from shelfwise.functions.times import MICROS_PER_SECOND, MINUTE, floor_div, period_start
+from shelfwise.sources.scratch import materialize
 
 # The scrape interval, the range of a rate, and how long a gauge's last sample stays valid.
 STEP_SECONDS = 15
@@ -191,6 +192,25 @@ def rollup(usable: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame
     )
 
 
+def continued_rollup(
+    usable: DataFrame, stored: DataFrame, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
+    """The ``rollup`` of samples whose predecessors are known only from their ``stored`` buckets."""
+    start = F.min(period_start("ts", bucket_seconds))
+    starts = usable.groupBy(*SERIES).agg(start.alias("start"))
+    earlier = stored.join(starts, list(SERIES)).where("bucket_start < start")
+    # The last stored value stands in as a sample, so that the rise since then counts.
+    last_known = materialize(
+        earlier.groupBy(*SERIES).agg(
+            F.max("bucket_start").alias("bucket_start"),
+            F.max_by("end_value", "bucket_start").alias("value"),
+        )
+    )
+    continued = usable.unionByName(last_known.withColumnRenamed("bucket_start", "ts"))
+    buckets = rollup(continued, bucket_seconds)
+    return buckets.join(last_known, [*SERIES, "bucket_start"], "left_anti")
+
+
 def _by_series(samples: DataFrame) -> DataFrame:
     value = F.col("sample_value")
     return samples.select(

@@ -108,6 +108,13 @@ def test_a_rollup_keeps_the_whole_increase_and_a_rerun_does_not_double_it(counte
     assert tuples(totals) == [(len(usable), increase_of(usable))]
 
 
+def test_a_rollup_in_instalments_equals_one_of_all_samples(counter, store):
+    _, rows = counter
+    monitoring.roll_up(store, rows.where(F.col("ts") < at(4500)))
+    in_instalments = monitoring.roll_up(store, rows.where(F.col("ts") >= at(3600)))
+    assert_same_rows(in_instalments, series.rollup(series.usable_samples(rows)))
+
+
 def test_refreshing_a_range_of_the_dashboard_replaces_only_its_points(spark, store):
     dashboard = Dashboard(controllers="leaders", lookback_seconds=60)
     monitoring.refresh_dashboard(store, samples(spark, "leaders", [(0, 1)]), dashboard)
