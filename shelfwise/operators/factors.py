@@ -52,7 +52,9 @@ class FactorModel:
 
     def error(self, counts: DataFrame) -> DataFrame:
         """One row: how many views of ``view_counts`` are ``scored``, and the ``rmse`` on those."""
-        squares = F.sum(F.col("views") * F.pow(1 - F.col("prediction"), 2))
+        square = F.col("views") * F.pow(1 - F.col("prediction"), 2)
+        # Decimals add up alike in any order, so the same model always gets the same score.
+        squares = F.sum(square.cast("decimal(38,18)")).cast("double")
         return self.predict(counts).agg(
             F.zeroifnull(F.sum("views")).alias("scored"),
             F.sqrt(squares / F.sum("views")).alias("rmse"),
