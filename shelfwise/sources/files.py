@@ -46,9 +46,12 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file, which must not exist yet."""
         with closing(self._fs.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, target: SharedPath) -> None:
         """Move to ``target``, which must not exist yet."""
