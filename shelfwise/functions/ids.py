@@ -23,8 +23,3 @@ def id_status(column: str) -> Column:
         .when(text.try_cast("int").isNull(), "out_of_range")
         .otherwise("ok")
     )
-
-
-def scattered_id(column: str) -> Column:
-    """An int id with its low bits stirred by its high ones. Doing this twice gives the id back."""
-    return F.col(column).bitwiseXOR(F.pmod(F.hash(F.shiftright(column, 10)), 1 << 10))

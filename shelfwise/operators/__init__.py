@@ -1,9 +1 @@
 """Transformations from DataFrames to DataFrames. They know no paths and publish nothing."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few numeric helpers that run inside tasks travel with them, so executors need no copy of
-# this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,26 +1,19 @@
-"""Fitting and tuning the factor model with MLlib's alternating least squares.
+"""Fitting and tuning the factor model. ``views`` are rows of ``activity.interactions``.
 
-ALS keeps all ratings of one id in the memory of one task. So an id with too many is trained as
-several stand-in ids, each with a share of its ratings. Its own factor is then solved from all of
-them by ``fold_in``, whose sums Spark spreads over many tasks.
-
-``views`` are rows of ``activity.interactions``. They are read several times, so materialize them.
+A model follows from its views, settings and seed alone, at every size and on any cluster.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.ids import scattered_id
+from shelfwise.operators.als_blocks import PAIRS_PER_BLOCK, Blocks
 from shelfwise.operators.factors import (
     EXPLICIT,
     FACTORS,
@@ -29,9 +22,8 @@ from shelfwise.operators.factors import (
     FactorModel,
     view_counts,
 )
-from shelfwise.operators.fold_in import best_factors
 from shelfwise.sources.parquet import empty_table
-from shelfwise.sources.scratch import materialize, shared_folder
+from shelfwise.sources.scratch import materialize
 
 SEED = 42
 
@@ -39,43 +31,9 @@ SEED = 42
 GRID = tuple(AlsSettings(*point) for point in itertools.product((10, 50), (5, 10), (0.01, 0.1)))
 TRAINING_SHARE = 0.8
 
-# A block's ratings are held in memory. Very small blocks only add tasks, and every task keeps a
-# buffer per pair of blocks.
-_MOST_RATINGS_PER_BLOCK = 5_000_000
-_FEWEST_RATINGS_PER_BLOCK = 20_000
-_MOST_BLOCKS = 1_000
-
-MOST_RATINGS_PER_ID = _MOST_RATINGS_PER_BLOCK // 2
-
-_LEAST_ID = -(1 << 31)
-
-
-@dataclass(frozen=True)
-class Ratings:
-    """Views as ALS takes them: the true ids, the ids to train under, and a ``rating``."""
-
-    rows: DataFrame
-    total: int
-    hot_users: list[int]
-    hot_products: list[int]
-
-    @classmethod
-    def of(cls, views: DataFrame, implicit: bool, per_id: int = MOST_RATINGS_PER_ID) -> Ratings:
-        """Explicit ratings are single views. Implicit ones are each pair's number of views."""
-        rows = views
-        if implicit:
-            rows = materialize(view_counts(views).withColumnRenamed("views", "rating"))
-        total = rows.count()
-        # As a share of the total, the limit also bounds how many hot ids there are to collect.
-        per_id = max(per_id, math.ceil(total / _MOST_BLOCKS))
-        users, products = (_hot_ids(rows, side, per_id) if total > per_id else {} for side in PAIR)
-        rows = rows.withColumns(
-            {
-                "user_alias": _alias(rows, "user_id", users),
-                "product_alias": _alias(rows, "product_id", products),
-            }
-        )
-        return cls(materialize(rows) if users or products else rows, total, [*users], [*products])
+# Factors are written out at least this often, which bounds what a lost executor costs.
+_SWEEPS_PER_WRITE = 5
+_DRAWS_PER_ROW = 10_000
 
 
 @dataclass(frozen=True)
@@ -110,16 +68,11 @@ def fit(
     views: DataFrame,
     settings: AlsSettings = EXPLICIT,
     seed: int = SEED,
-    ratings_per_id: int = MOST_RATINGS_PER_ID,
+    pairs_per_block: int = PAIRS_PER_BLOCK,
 ) -> FactorModel:
     """Fit the model and write its factors out. Without views it knows nobody."""
-    model = _fit_ratings(Ratings.of(views, settings.implicit, ratings_per_id), settings, seed)
-    return FactorModel(materialize(model.users), materialize(model.products), settings)
-
-
-def fit_in_memory(views: DataFrame, settings: AlsSettings, seed: int = SEED) -> FactorModel:
-    """Fit the model and leave its factors on the executors, for callers that use them once."""
-    return _fit_ratings(Ratings.of(views, settings.implicit), settings, seed)
+    blocks = Blocks.of(materialize(view_counts(views)), pairs_per_block)
+    return _fit_together(blocks, [settings], seed)[settings]
 
 
 def tune(
@@ -127,117 +80,51 @@ def tune(
     grid: Sequence[AlsSettings] = GRID,
     seed: int = SEED,
     training_share: float = TRAINING_SHARE,
-    parallelism: int = 4,
 ) -> Tuning:
     """Fit every candidate on one random share of the views, and score it on the rest."""
-    # The draw is written down, so a task that is run again cannot split the views differently.
-    drawn = materialize(views.withColumn("trains", F.rand(seed) < training_share))
-    total, training_views = drawn.agg(F.count("*"), F.count_if("trains")).first()
-    validation = materialize(view_counts(drawn.where("not trains")))
-    kinds = {settings.implicit for settings in grid}
-    training = {implicit: Ratings.of(drawn.where("trains"), implicit) for implicit in kinds}
-
-    @inheritable_thread_target(views.sparkSession)
-    def score(settings: AlsSettings) -> tuple[int, float | None]:
-        model = _fit_ratings(training[settings.implicit], settings, seed, parallelism)
-        return model.error(validation).first()
-
-    # The longest fits start first, so that none of them runs alone at the end.
-    by_cost = sorted(grid, key=lambda settings: -settings.rank * settings.iterations)
-    with ThreadPoolExecutor(parallelism) as pool:
-        results = dict(zip(by_cost, pool.map(score, by_cost)))
-    scored, errors = zip(*(results[settings] for settings in grid))
-    return Tuning(dict(zip(grid, errors)), total, training_views, scored[0])
-
-
-def _fit_ratings(
-    ratings: Ratings, settings: AlsSettings, seed: int, concurrent_fits: int = 1
-) -> FactorModel:
-    spark = ratings.rows.sparkSession
-    if not ratings.total:
-        return FactorModel(empty_table(spark, FACTORS), empty_table(spark, FACTORS), settings)
-
-    # ALS checkpoints its factors only if the context has a checkpoint folder.
-    shared_folder(spark)
-    blocks = _block_count(ratings.total, spark.sparkContext.defaultParallelism / concurrent_fits)
-    estimator = ALS(
-        userCol="user_alias",
-        itemCol="product_alias",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        implicitPrefs=settings.implicit,
-        alpha=settings.alpha,
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
+    split = materialize(_split(view_counts(views), seed, training_share))
+    total, training_views = split.agg(F.sum("views"), F.sum("training")).first()
+    training, validation = (
+        split.select(*PAIR, share.alias("views")).where("views > 0")
+        for share in (F.col("training"), F.col("views") - F.col("training"))
+    )
+    models = _fit_together(Blocks.of(training), grid, seed)
+    scores = (
+        models[settings].error(validation).withColumn("candidate", F.lit(number))
+        for number, settings in enumerate(grid)
     )
-    # An id's block is its remainder, so ids that rise in steps of ten would leave most blocks idle.
-    scattered = {alias: scattered_id(alias) for alias in ("user_alias", "product_alias")}
-    fitted = estimator.fit(ratings.rows.withColumns(scattered))
-    users = fitted.userFactors.withColumn("id", scattered_id("id"))
-    products = fitted.itemFactors.withColumn("id", scattered_id("id"))
-    return _without_stand_ins(FactorModel(users, products, settings), ratings)
-
-
-def _block_count(ratings: int, cores: float) -> int:
-    busy_cores = min(cores, ratings / _FEWEST_RATINGS_PER_BLOCK)
-    return min(math.ceil(max(busy_cores, ratings / _MOST_RATINGS_PER_BLOCK)), _MOST_BLOCKS)
-
-
-def _hot_ids(ratings: DataFrame, side: str, per_id: int) -> dict[int, int]:
-    """How many stand-ins each id with more than ``per_id`` ratings needs."""
-    hot = ratings.groupBy(side).count().where(F.col("count") > per_id)
-    return {number: math.ceil(size / per_id) for number, size in sorted(hot.collect())}
-
-
-def _alias(ratings: DataFrame, side: str, needed: dict[int, int]) -> Column:
-    """The id to train a row under: its own or, for a hot id, any one of that id's stand-ins."""
-    if not needed:
-        return F.col(side)
-    spare = iter(_unused_ids(ratings, side, sum(needed.values())))
-    handed_out = [F.lit(list(itertools.islice(spare, count))) for count in needed.values()]
-    stand_ins = F.map_from_arrays(F.lit(list(needed)), F.array(*handed_out))[F.col(side)]
-    chosen = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(side)), F.size(stand_ins))
-    return F.coalesce(stand_ins[chosen], F.col(side))
-
-
-def _unused_ids(ratings: DataFrame, side: str, wanted: int) -> list[int]:
-    used = ratings.select(F.col(side).alias("id")).distinct()
-    candidates = ratings.sparkSession.range(_LEAST_ID, _LEAST_ID + used.count() + wanted)
-    return [row.id for row in candidates.join(used, "id", "left_anti").orderBy("id").take(wanted)]
-
-
-def _without_stand_ins(model: FactorModel, ratings: Ratings) -> FactorModel:
-    users, products, settings = model.users, model.products, model.settings
-    if ratings.hot_users:
-        by_user = ratings.rows.select("user_id", "user_alias", "product_alias", "rating")
-        users = _rejoined(by_user, ratings.hot_users, users, products, settings)
-    if ratings.hot_products:
-        by_product = ratings.rows.select("product_id", "product_alias", "user_id", "rating")
-        products = _rejoined(by_product, ratings.hot_products, products, users, settings)
-    if settings.implicit and (ratings.hot_users or ratings.hot_products):
-        # Most partners of a hot id count as not having seen any one stand-in, which bends their
-        # factors too. One more sweep over the true pairs draws them back.
-        users = materialize(_solved(ratings.rows.select(*PAIR, "rating"), products, settings))
-        by_product = ratings.rows.select(*reversed(PAIR), "rating")
-        products = materialize(_solved(by_product, users, settings))
-    return FactorModel(users, products, settings)
-
-
-def _rejoined(
-    ratings: DataFrame, hot: list[int], own: DataFrame, partners: DataFrame, settings: AlsSettings
-) -> DataFrame:
-    """One side's factors, with a factor for each hot id in place of those of its stand-ins."""
-    of_hot = ratings.toDF("id", "alias", "partner", "rating").where(F.col("id").isin(hot))
-    stand_ins = of_hot.select(F.col("alias").alias("id")).distinct()
-    solved = _solved(of_hot.drop("alias"), partners, settings)
-    return materialize(own.join(stand_ins, "id", "left_anti").unionByName(solved))
-
-
-def _solved(ratings: DataFrame, partners: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best factors of the ids in rows of id, partner and rating."""
-    pairs = ratings.toDF("id", "partner", "rating").groupBy("id", "partner")
-    counts = pairs.agg(F.sum("rating").cast("long").alias("views"))
-    return best_factors(counts, partners, settings).select(*FACTORS.fieldNames())
+    results = sorted(reduce(DataFrame.union, scores).collect(), key=lambda row: row.candidate)
+    errors = {settings: row.rmse for settings, row in zip(grid, results)}
+    return Tuning(errors, total or 0, training_views or 0, results[0].scored)
+
+
+def _split(counts: DataFrame, seed: int, share: float) -> DataFrame:
+    """Each pair's number of ``training`` views, drawn by a hash of the pair and a view's number."""
+    starts = F.sequence(F.lit(1), "views", F.lit(_DRAWS_PER_ROW))
+    numbers = F.sequence("start", F.least("views", F.col("start") + (_DRAWS_PER_ROW - 1)))
+    below = (2 * share - 1) * 2.0**63
+    drawn = F.filter(numbers, lambda number: F.xxhash64(F.lit(seed), *PAIR, number) < below)
+    in_runs = counts.withColumn("start", F.explode(starts))
+    return in_runs.groupBy(*PAIR, "views").agg(F.sum(F.size(drawn)).alias("training"))
+
+
+def _fit_together(
+    blocks: Blocks, grid: Sequence[AlsSettings], seed: int
+) -> dict[AlsSettings, FactorModel]:
+    """All candidates in one run. Those with fewer iterations are taken on the way to more."""
+    if not blocks.count:
+        nobody = empty_table(blocks.pairs.sparkSession, FACTORS)
+        return {settings: FactorModel(nobody, nobody, settings) for settings in grid}
+    longest = max(settings.iterations for settings in grid)
+    models = list(dict.fromkeys(replace(settings, iterations=longest) for settings in grid))
+    first = dict(zip(models, itertools.accumulate((model.rank for model in models), initial=1)))
+    regular = range(_SWEEPS_PER_WRITE, longest, _SWEEPS_PER_WRITE)
+    stops = sorted({*regular, *(settings.iterations for settings in grid)})
+    factors = dict(zip(stops, blocks.sweeps(models, stops, seed)))
+
+    def model_of(settings: AlsSettings) -> FactorModel:
+        own = F.slice("features", first[replace(settings, iterations=longest)], settings.rank)
+        sides = (side.select("id", own.alias("features")) for side in factors[settings.iterations])
+        return FactorModel(*sides, settings)
+
+    return {settings: model_of(settings) for settings in grid}

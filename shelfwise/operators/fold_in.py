@@ -1,8 +1,4 @@
-"""Factors for some ids of one side of the model, with those of the other side held fixed.
-
-This is one half-step of ALS: see Hu, Koren and Volinsky, "Collaborative Filtering for Implicit
-Feedback Datasets" (2008), section 4.
-"""
+"""Factors for some ids of one side of the model, with those of the other side held fixed."""
 
 from __future__ import annotations
 
@@ -15,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import vector_sum
+from shelfwise.operators import least_squares
 from shelfwise.operators.factors import AlsSettings, FactorModel, view_counts
 from shelfwise.operators.retrieval import as_matrix, as_vectors
-
-_MOST_SWEEPS = 10_000
-_PRECISION = 1e-12
+from shelfwise.shipping import ship_package
 
 
 def new_user_factors(model: FactorModel, views: DataFrame) -> DataFrame:
@@ -34,85 +29,42 @@ def best_factors(counts: DataFrame, partners: DataFrame, settings: AlsSettings)
     ``counts`` holds the ``views`` per ``id`` and ``partner``. Spark sums each id's normal
     equations, so an id is one small row however many views it has.
     """
-    count = F.col("views").cast("double")
+    ship_package(counts.sparkSession)
+    gram = None
     if settings.implicit:
-        # Every partner counts once as unseen; a viewed one adds confidence and is preferred.
-        weight, pull, ratings = count * settings.alpha, 1 + count * settings.alpha, "partners"
-        background = _gram_matrix(partners, settings.rank)
-    else:
-        weight, pull, ratings = count, count, "views"
-        background = np.zeros((settings.rank, settings.rank))
+        everyone = partners.withColumns({"id": F.lit(0), "views": F.lit(1)})
+        total = _summed(everyone, AlsSettings(settings.rank)).first()
+        gram = total and np.array(total.sums)
     known = counts.join(partners.toDF("partner", "features"), "partner")
-    terms = known.select("id", "features", "views", weight.alias("weight"), pull.alias("pull"))
-    equations = _normal_equations(terms).withColumns(
-        {"penalty": F.col(ratings) * float(settings.regularization), "known_views": F.col("views")}
+    return _summed(known, settings).mapInArrow(
+        partial(_solve_batches, gram, settings), "id int, features array<float>, known_views long"
     )
-    return equations.mapInArrow(
-        partial(_solve_batches, background), "id int, features array<float>, known_views long"
-    )
-
 
-def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
-    """The sum of the outer squares of all factors."""
-    ones = dict.fromkeys(["id", "views", "weight", "pull"], F.lit(1))
-    total = _normal_equations(factors.withColumns(ones)).first()
-    return np.reshape(total.matrix, (rank, rank)) if total else np.zeros((rank, rank))
 
-
-def _normal_equations(terms: DataFrame) -> DataFrame:
-    """Per id, the features' outer squares summed by ``weight``, and the features by ``pull``."""
-    schema = "id int, matrix array<double>, target array<double>, partners long, views long"
+def _summed(terms: DataFrame, settings: AlsSettings) -> DataFrame:
     return (
-        terms.sortWithinPartitions("id")
-        .mapInArrow(_sum_batches, schema)
+        terms.select("id", "features", F.col("views").cast("long"))
+        .sortWithinPartitions("id")
+        .mapInArrow(partial(_sum_batches, settings), "id int, sums array<double>, views long")
         .groupBy("id")
-        .agg(
-            *(vector_sum(F.col(name)).alias(name) for name in ("matrix", "target")),
-            *(F.sum(name).alias(name) for name in ("partners", "views")),
-        )
+        .agg(vector_sum(F.col("sums")).alias("sums"), F.sum("views").alias("known_views"))
     )
 
 
-def _sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial ``_normal_equations`` of batches that are sorted by id."""
+def _sum_batches(
+    settings: AlsSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        factors = as_matrix(batch["features"])
-        weight, pull, views = (batch[name].to_numpy() for name in ("weight", "pull", "views"))
-        ids, starts, sizes = np.unique(batch["id"], return_index=True, return_counts=True)
-        runs = map(slice, starts, starts + sizes)
-        matrices = np.array([(factors[run].T * weight[run] @ factors[run]).ravel() for run in runs])
-        yield pa.record_batch(
-            {
-                "id": ids,
-                "matrix": as_vectors(matrices),
-                "target": as_vectors(np.add.reduceat(factors * pull[:, None], starts)),
-                "partners": sizes,
-                "views": np.add.reduceat(views, starts),
-            }
-        )
+        factors, views = as_matrix(batch["features"]), np.append(batch["views"], 0)
+        ids, sizes = np.unique(batch["id"], return_counts=True)
+        for runs, rows in least_squares.similar_runs(sizes, settings.rank):
+            sums = as_vectors(least_squares.sums(factors[rows], views[rows], settings))
+            yield pa.record_batch({"id": ids[runs], "sums": sums, "views": views[rows].sum(axis=1)})
 
 
 def _solve_batches(
-    background: np.ndarray, batches: Iterator[pa.RecordBatch]
+    gram: np.ndarray | None, settings: AlsSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rank = len(background)
     for batch in batches:
-        matrices = as_matrix(batch["matrix"]).reshape(-1, rank, rank) + background
-        matrices += batch["penalty"].to_numpy()[:, None, None] * np.eye(rank)
-        factors = _solve_non_negative(matrices, as_matrix(batch["target"]))
-        features = as_vectors(factors.astype(np.float32))
+        features = as_vectors(least_squares.solve(as_matrix(batch["sums"]), gram, settings))
         yield batch.select(["id", "known_views"]).add_column(1, "features", features)
-
-
-def _solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each A and b, the x >= 0 that minimizes ``x A x / 2 - b x``, by coordinate descent."""
-    solutions = np.zeros_like(targets)
-    curvature = np.einsum("uff->uf", matrices).clip(min=np.finfo(float).tiny)
-    for _ in range(_MOST_SWEEPS):
-        before = solutions.copy()
-        for factor in range(targets.shape[1]):
-            slope = np.einsum("uf,uf->u", matrices[:, factor], solutions) - targets[:, factor]
-            solutions[:, factor] = (solutions[:, factor] - slope / curvature[:, factor]).clip(min=0)
-        if np.abs(solutions - before).max() <= _PRECISION:
-            break
-    return solutions

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.ids import numeric_id
 from shelfwise.functions.vectors import unit_vector
 from shelfwise.operators.factors import PAIR, FactorModel
-from shelfwise.operators.retrieval import best_products
+from shelfwise.operators.retrieval import ProductCells, best_products
 from shelfwise.sources.scratch import materialize
 
 LIST_LENGTH = 5
@@ -31,9 +31,7 @@ def nearly_top_products(
 
     Ratings are true predictions; a better product in a cell that was not visited is missed.
     """
-    found = best_products(
-        model.users, model.products, count, further_cells=further_cells, one_cell_limit=count
-    )
+    found = ProductCells(model.products).best(model.users, count, further_cells=further_cells)
     return found.toDF(*_LIST_COLUMNS)
 
 

@@ -20,25 +20,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import squared_length
+from shelfwise.functions.vectors import squared_length, vector_sum
 from shelfwise.operators.ranking import top_per_key
+from shelfwise.shipping import ship_package
 from shelfwise.sources.scratch import materialize
 
 # The columns of all cells' summaries, and a rule that marks the cells that each query visits.
 Summaries = dict[str, np.ndarray]
 Choice = Callable[[Summaries, np.ndarray, np.ndarray], np.ndarray]
 
-# Up to this many products make one cell: clustering them would cost more than it saves.
-ONE_CELL_LIMIT = 8192
-
 _LEADERS = -1
+_CLUSTERING_PASSES = 3
 _QUERIES_PER_GROUP = 2_000
-_TRAINING_ROWS_PER_CELL = 200
 _SCORES_AT_ONCE = 1 << 17
 # Bounds this close to the bar are rounding noise. Factors themselves have seven digits.
 _TOLERANCE = 1e-12
@@ -51,44 +47,53 @@ _VISITS = "cell long, id int, features array<double>, bar double"
 _SCORES = "id int, product_id int, score double"
 
 
-def best_products(
-    queries: DataFrame,
-    products: DataFrame,
-    count: int,
-    excluded: DataFrame | None = None,
-    *,
-    further_cells: int | None = None,
-    one_cell_limit: int = ONE_CELL_LIMIT,
-) -> DataFrame:
-    """Each query's ``count`` best products: ``id``, ``rank``, ``product_id`` and ``score``.
+class ProductCells:
+    """Products in their cells, ready for any number of searches."""
 
-    ``excluded`` lists distinct pairs of ``id`` and ``product_id`` to leave out. The result is exact
-    unless ``further_cells`` limits how many cells a query with a full list goes on to visit.
-    """
-    total = products.count()
-    unbarred = queries.withColumn("bar", F.lit(-math.inf))
-    if total <= one_cell_limit:
-        the_cell = F.lit(0).cast("long")
-        visits, cells = unbarred.withColumn("cell", the_cell), products.withColumn("cell", the_cell)
-        return _ranked(_score(visits, cells, excluded, count), count)
+    def __init__(self, products: DataFrame):
+        spark = products.sparkSession
+        ship_package(spark)
+        total = products.count()
+        self._cells = materialize(_assign_cells(products, total)) if total else None
+        self._summaries = spark.sparkContext.broadcast(_summarize(self._cells)) if total else None
 
-    cells = materialize(_assign_cells(products, total))
-    summaries = queries.sparkSession.sparkContext.broadcast(_summarize(cells))
+    def best(
+        self,
+        queries: DataFrame,
+        count: int,
+        excluded: DataFrame | None = None,
+        further_cells: int | None = None,
+    ) -> DataFrame:
+        """Each query's ``count`` best products: ``id``, ``rank``, ``product_id`` and ``score``.
 
-    def visit(barred: DataFrame, choose: Choice) -> DataFrame:
-        visits = materialize(barred.mapInArrow(partial(_route, summaries, choose), _VISITS))
-        return _score(visits, cells, excluded, count)
+        ``excluded`` lists distinct pairs of ``id`` and ``product_id`` to leave out. The result is
+        exact unless ``further_cells`` limits how many cells a query with a full list goes on to.
+        """
+        if self._cells is None:
+            return _ranked(queries.sparkSession.createDataFrame([], _SCORES), count)
 
-    first = materialize(_ranked(visit(unbarred, _most_promising), count))
-    bars = first.where(F.col("rank") == count).select("id", F.col("score").alias("bar"))
-    barred = queries.join(bars, "id", "left").fillna(-math.inf, "bar")
-    further = visit(barred, partial(_above_the_bar, limit=further_cells))
-    return _ranked(first.drop("rank").unionByName(further), count)
+        def visit(barred: DataFrame, choose: Choice) -> DataFrame:
+            visits = barred.mapInArrow(partial(_route, self._summaries, choose), _VISITS)
+            return _score(materialize(visits), self._cells, excluded, count)
 
+        unbarred = queries.withColumn("bar", F.lit(-math.inf))
+        first = materialize(_ranked(visit(unbarred, _most_promising), count))
+        bars = first.where(F.col("rank") == count).select("id", F.col("score").alias("bar"))
+        barred = queries.join(bars, "id", "left").fillna(-math.inf, "bar")
+        further = visit(barred, partial(_above_the_bar, limit=further_cells))
+        return _ranked(first.drop("rank").unionByName(further), count)
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long lists as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+
+def best_products(
+    queries: DataFrame, products: DataFrame, count: int, excluded: DataFrame | None = None
+) -> DataFrame:
+    """One exact search of ``ProductCells``."""
+    return ProductCells(products).best(queries, count, excluded)
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    """A non-empty Arrow column of equally long lists as a matrix."""
+    return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:
@@ -108,15 +113,17 @@ def _assign_cells(products: DataFrame, total: int) -> DataFrame:
     Cells hold about ``4 * sqrt(total)`` products. As ids have 32 bits, there are at most 2 ** 15.
     """
     cell_size = math.ceil(4 * math.sqrt(total))
-    clusters = max(2, math.ceil(total / cell_size))
-    share = clusters * _TRAINING_ROWS_PER_CELL / total
-    points = products.withColumn("point", array_to_vector("features"))
-    kmeans = KMeans(k=clusters, initMode="random", maxIter=5, tol=0.0, seed=0, featuresCol="point")
-    fitted = kmeans.fit(points.sample(share, seed=0) if share < 1 else points)
+    clusters = math.ceil(total / cell_size)
+    centres = as_matrix(products.orderBy(F.xxhash64("id")).limit(clusters).toArrow()["features"])
+    for _ in range(_CLUSTERING_PASSES):
+        members = _with_cluster(products, centres).groupBy("cluster")
+        sums = members.agg(vector_sum(F.col("features")), F.count("*")).toArrow().sort_by("cluster")
+        centres = as_matrix(sums[1]) / sums[2].to_numpy()[:, None]
+        if len(centres) == 1:
+            break
 
     leaders = products.orderBy(squared_length("features").desc(), "id").limit(cell_size)
-    others = points.join(leaders, "id", "left_anti")
-    clustered = fitted.transform(others).withColumnRenamed("prediction", "cluster")
+    clustered = _with_cluster(products.join(leaders, "id", "left_anti"), centres)
     parts = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / cell_size).alias("parts"))
     cell = (F.pmod(F.hash("id"), F.col("parts")) * clusters + F.col("cluster")).alias("cell")
     return (
@@ -126,6 +133,19 @@ def _assign_cells(products: DataFrame, total: int) -> DataFrame:
     )
 
 
+def _with_cluster(products: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Products with the number of their nearest centre."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step, halves = max(1, _SCORES_AT_ONCE // len(centres)), (centres**2).sum(axis=1) / 2
+        for batch in batches:
+            for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                closeness = as_matrix(part["features"]) @ centres.T - halves
+                yield part.append_column("cluster", pa.array(closeness.argmax(axis=1)))
+
+    return products.mapInArrow(assign, products.withColumn("cluster", F.lit(0).cast("long")).schema)
+
+
 def _summarize(cells: DataFrame) -> Summaries:
     table = cells.groupBy("cell").applyInArrow(_summarize_cell, _SUMMARY).toArrow().sort_by("cell")
     return {

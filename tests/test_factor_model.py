@@ -6,12 +6,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise.jobs import recommender
 from shelfwise.operators import als
-from shelfwise.operators.factors import EXPLICIT, IMPLICIT, AlsSettings, view_counts
+from shelfwise.operators.als_blocks import Blocks
+from shelfwise.operators.factors import EXPLICIT, IMPLICIT, PAIR, AlsSettings, view_counts
 from shelfwise.operators.fold_in import new_user_factors
+from shelfwise.operators.least_squares import solve_non_negative
 from shelfwise.operators.ranking_quality import compare_with_popularity
 from shelfwise.operators.recommendations import top_products
 from shelfwise.sources.snapshots import SnapshotStore
@@ -87,7 +88,7 @@ def test_without_views_nobody_is_recommended_anything(spark):
 
 
 @both_kinds_of_feedback
-def test_hot_ids_are_trained_in_parts_and_end_with_their_best_factor(spark, settings):
+def test_splitting_hot_ids_over_blocks_does_not_change_the_model(spark, settings):
     hot_user, hot_product = 500, 900
     pairs = [
         *tastes()[0],
@@ -97,22 +98,35 @@ def test_hot_ids_are_trained_in_parts_and_end_with_their_best_factor(spark, sett
         (LEAST_ID, LEAST_ID + 1),
     ]
     views = views_of(spark, pairs)
-    ratings = als.Ratings.of(views, settings.implicit, per_id=40)
-    assert (ratings.hot_users, ratings.hot_products) == ([hot_user], [hot_product])
-    for alias in ("user_alias", "product_alias"):
-        assert max(values(ratings.rows.groupBy(alias).count(), "count")) <= 2 * 40
-    assert ratings.rows.agg(F.sum("rating")).first()[0] == len(pairs)
-
-    model = als.fit(views, settings, ratings_per_id=40)
-    assert values(model.users, "id") == sorted({user for user, _ in pairs})
-    assert values(model.products, "id") == sorted({item for _, item in pairs})
-    viewers = Counter(user for user, item in pairs if item == hot_product)
-    factor = factors_of(model.products)[hot_product]
-    assert_best_fit(factor, viewers, factors_of(model.users), settings)
-
-    counts = view_counts(views)
-    whole = als.fit(views, settings).error(counts).first().rmse
-    assert model.error(counts).first().rmse < 1.25 * whole
+    settings = replace(settings, iterations=3)
+    blocks = Blocks.of(view_counts(views), pairs_per_block=120)
+    for side in PAIR:
+        assert max(values(blocks.pairs.groupBy(side, f"{side}_block").count(), "count")) <= 40
+
+    split, whole = als.fit(views, settings, pairs_per_block=120), als.fit(views, settings)
+    for own, other in ((split.users, whole.users), (split.products, whole.products)):
+        assert values(own, "id") == values(other, "id")
+        weights = [values(factors, "features", by="id") for factors in (own, other)]
+        assert np.allclose(*weights, atol=1e-5)
+    viewed = Counter(item for user, item in pairs if user == hot_user)
+    assert_best_fit(factors_of(split.users)[hot_user], viewed, factors_of(split.products), settings)
+
+
+def test_a_candidates_error_depends_on_neither_partitions_nor_other_candidates(spark):
+    views = views_of(spark, tastes()[0])
+    others = AlsSettings(3, 4), replace(IMPLICIT, iterations=1)
+    alone = als.tune(views.repartition(1), SMALL_GRID)
+    together = als.tune(views.repartition(7), (*others, *SMALL_GRID))
+    assert replace(together, errors={each: together.errors[each] for each in SMALL_GRID}) == alone
+
+
+def test_the_solver_is_exact_on_nearly_singular_systems():
+    generator = np.random.default_rng(3)
+    partners, targets = generator.normal(size=(300, 8, 20)), generator.normal(size=(300, 20))
+    matrices = partners.mT @ partners + 1e-3 * np.eye(20)
+    found = solve_non_negative(matrices, targets)
+    slopes = (matrices @ found[..., None])[..., 0] - targets
+    assert found.min() == 0 and slopes.min() > -1e-7 and np.abs(slopes[found > 0]).max() < 1e-7
 
 
 @both_kinds_of_feedback
