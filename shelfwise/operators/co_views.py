@@ -3,10 +3,10 @@
 Each product is sent its viewers' baskets as arrays. A task counts them and emits only the best
 partners, so pairs never become rows. Two kinds of hot key are kept out of that:
 
-* The heaviest users, such as crawlers, would cost the square of their basket. Each gets one bit
-  instead, and a product carries the bits of those who viewed it. What two products have in common
-  from these users is a bit count, and products with the same bits share one list of the partners
-  that only these users bring.
+* The heaviest users, such as crawlers, would cost the square of their basket. However many they
+  are, each gets one bit instead, and a product carries the bits of those who viewed it. What two
+  products have in common from these users is a bit count, and products with the same bits share one
+  list of the partners that only these users bring.
 * A product whose viewers' baskets are too much for one task is counted by a plain aggregation,
   which spreads over its partners.
 """
@@ -18,17 +18,18 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.factors import PAIR
+from shelfwise.operators.ordered import Ordering, with_earlier_sum
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.operators.recommendations import LIST_LENGTH
+from shelfwise.operators.skew import skewed_join
+from shelfwise.shipping import ship_package
 from shelfwise.sources.scratch import materialize
 
-# An *item* is a long with the product id in its upper half and the heavy users' bits in the lower.
-_HEAVY_USERS = 32
-_HEAVY_BITS = (1 << _HEAVY_USERS) - 1
+_WORD_BITS = 64
 _LEAST_ID = -(1 << 31)
 
 _ITEMS_PER_BASKET = 1024
@@ -46,17 +47,20 @@ def co_viewed(
     Ties go to the smaller ``other_id``. ``heavy_above`` and ``items_per_task`` only choose how
     things are counted, never what is.
     """
+    ship_package(views.sparkSession)
     pairs = materialize(views.select(*PAIR).distinct())
-    heavy = _heaviest_users(pairs, heavy_above)
-    products = materialize(_products_with_bits(pairs, heavy))
-    viewed = pairs.join(products, "product_id")
-    is_heavy = F.col("user_id").isin(heavy)
+    heavy, words = _heavy_users(pairs, heavy_above)
+    products = materialize(_products_with_bits(pairs, heavy, words))
+    items_per_task = max(1, items_per_task // (1 + words))
+
+    def viewed(how: str) -> DataFrame:
+        return skewed_join(pairs, heavy, "user_id", how).join(products, "product_id")
 
     # A product is among its own partners until the end, so the lists are one longer.
-    ordinary = viewed.where(~is_heavy).select("user_id", _item(F.col("bits")))
+    ordinary = viewed("left_anti").select("user_id", F.struct("product_id", "bits").alias("item"))
     candidates = _best_partners(ordinary, ordinary, count + 1, items_per_task)
-    if heavy:
-        shared = _partners_by_bits(viewed.where(is_heavy), products, count + 1, items_per_task)
+    if words:
+        shared = _partners_by_bits(viewed("left_semi"), products, count + 1, items_per_task)
         # A partner on both lists has its full count on the first, and a part of it on the second.
         candidates = (
             candidates.unionByName(shared)
@@ -75,17 +79,46 @@ def co_viewed(
     )
 
 
-def _heaviest_users(pairs: DataFrame, heavy_above: int) -> list[int]:
-    sizes = pairs.groupBy("user_id").count().where(F.col("count") > heavy_above)
-    return [row.user_id for row in sizes.orderBy(F.desc("count"), "user_id").take(_HEAVY_USERS)]
-
+def _heavy_users(pairs: DataFrame, heavy_above: int) -> tuple[DataFrame, int]:
+    """The users who get a bit, each with its ``place``, and how many words the bits fill.
 
-def _products_with_bits(pairs: DataFrame, heavy: list[int]) -> DataFrame:
-    bits = (F.when(F.col("user_id") == user, 1 << place) for place, user in enumerate(heavy))
-    return pairs.groupBy("product_id").agg(
-        F.count("*").alias("viewers"),
-        F.bit_or(F.coalesce(*bits, F.lit(0).cast("long"))).alias("bits"),
+    Bits lengthen every item in the other users' baskets. So of the limits ``heavy_above``, twice
+    that and so on, the one is taken at which the baskets are shortest in all.
+    """
+    size = F.col("count")
+    grade = F.greatest(F.ceil(F.log2(size / heavy_above)), F.lit(0))
+    sizes = pairs.groupBy("user_id").count().withColumn("grade", grade)
+    grades = sizes.groupBy("grade").agg(F.count("*"), F.sum(F.pow(size, 2))).collect()
+
+    def words_above(limit: int) -> int:
+        return math.ceil(sum(users for own, users, _ in grades if own > limit) / _WORD_BITS)
+
+    def cost(limit: int) -> float:
+        return (1 + words_above(limit)) * sum(squares for own, _, squares in grades if own <= limit)
+
+    limit = min([0, *(row.grade for row in grades)], key=cost)
+    heavy = sizes.where(F.col("grade") > limit).select("user_id")
+    if not words_above(limit):
+        return heavy.withColumn("place", F.lit(0)).limit(0), 0
+    placed = with_earlier_sum(materialize(heavy), Ordering([], ["user_id"]), F.lit(1), "place")
+    return materialize(placed), words_above(limit)
+
+
+def _products_with_bits(pairs: DataFrame, heavy: DataFrame, words: int) -> DataFrame:
+    word = F.coalesce(F.floor(F.col("place") / _WORD_BITS), F.lit(-1)).alias("word")
+    bit = F.expr(f"shiftleft(1L, int(place % {_WORD_BITS}))")
+    by_word = (
+        skewed_join(pairs, heavy, "user_id", "left")
+        .groupBy("product_id", word)
+        .agg(F.count("*").alias("viewers"), F.bit_or(bit).alias("bits"))
     )
+    products = by_word.groupBy("product_id").agg(
+        F.sum("viewers").alias("viewers"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"),
+    )
+    zeros = F.array_repeat(F.lit(0).cast("long"), words)
+    bits = F.transform(zeros, lambda zero, number: F.coalesce(F.col("words")[number], zero))
+    return products.select("product_id", "viewers", bits.alias("bits"))
 
 
 def _partners_by_bits(
@@ -99,7 +132,7 @@ def _partners_by_bits(
     firsts = top_per_key(products.select("bits", "product_id"), ["bits"], ["product_id"], count)
     standing_in = materialize(viewed.join(firsts, ["bits", "product_id"]))
     delegates = standing_in.where(F.col("rank") == 1)
-    plain = ("user_id", _item(F.lit(0)))
+    plain = ("user_id", F.struct("product_id", F.slice("bits", 1, 0).alias("bits")).alias("item"))
     lists = _best_partners(
         delegates.select(*plain), standing_in.select(*plain), count, items_per_task
     )
@@ -112,7 +145,7 @@ def _best_partners(
 ) -> DataFrame:
     """For each subject, the partners that share the most users and bits, and at least one user.
 
-    Both tables have a ``user_id`` and an ``item``.
+    Both tables have a ``user_id`` and an ``item``, which is a ``product_id`` with its ``bits``.
     """
     sizes = partners.groupBy("user_id").agg(F.count("*").alias("size"))
     part = F.pmod(F.hash("item"), F.ceil(F.col("size") / _ITEMS_PER_BASKET))
@@ -137,51 +170,44 @@ def _best_partners(
         .groupBy("task")
         .applyInArrow(lambda rows: _count_baskets(rows, count), _PARTNERS)
     )
-    shared_bits = F.bit_count(F.col("item").bitwiseAND(F.col("other")).bitwiseAND(_HEAVY_BITS))
+    per_word = F.zip_with("item.bits", "other.bits", lambda a, b: F.bit_count(a.bitwiseAND(b)))
+    shared_bits = F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
     counted_apart = (
         reached(loads.where(~fits))
         .select("item", F.explode("basket").alias("other"))
         .groupBy("item", "other")
         .agg((F.count("*") + shared_bits).alias("common_viewers"))
-        .select(_product("item", "product_id"), _product("other", "other_id"), "common_viewers")
+        .select("item.product_id", F.col("other.product_id").alias("other_id"), "common_viewers")
     )
     return counted_in_tasks.unionByName(_top(counted_apart, count).drop("rank"))
 
 
 def _count_baskets(rows: pa.Table, count: int) -> pa.Table:
     """The best partners of the items in ``rows``, which hold all the baskets of those items."""
-    items, subject_of_row = np.unique(rows["item"].to_numpy(), return_inverse=True)
+    ids, bits = _unpacked(rows["item"])
+    others, other_bits = _unpacked(pc.list_flatten(rows["basket"]))
+    items, first_row, subject_of_row = np.unique(ids, return_index=True, return_inverse=True)
     subjects = np.repeat(subject_of_row, pc.list_value_length(rows["basket"]).to_numpy())
-    others = pc.list_flatten(rows["basket"]).to_numpy()
-    shared_bits = np.bitwise_count(items[subjects] & others & _HEAVY_BITS)
 
     # One sort counts the pairs and leaves them ordered by subject and partner id.
-    shape = (len(items), 1 << 32, _HEAVY_USERS + 1)
-    other_ids = (others >> _HEAVY_USERS) - _LEAST_ID
-    keys = np.ravel_multi_index((subjects, other_ids, shared_bits), shape)
-    keys, shared_users = np.unique(keys, return_counts=True)
-    subjects, other_ids, shared_bits = np.unravel_index(keys, shape)
-    common = shared_users + shared_bits
+    keys = subjects << 32 | others.astype(np.int64) - _LEAST_ID
+    _, first, shared_users = np.unique(keys, return_index=True, return_counts=True)
+    subjects, others = subjects[first], others[first]
+    shared_bits = np.bitwise_count(bits[first_row[subjects]] & other_bits[first])
+    common = shared_users + shared_bits.sum(axis=1, dtype=np.int64)
 
     by_strength = np.argsort(subjects * (common.max() + 1) - common, kind="stable")
     place = np.arange(len(subjects)) - subjects.searchsorted(np.arange(len(items)))[subjects]
     best = by_strength[place < count]
-    return pa.table(
-        {
-            "product_id": (items[subjects[best]] >> _HEAVY_USERS).astype(np.int32),
-            "other_id": (other_ids[best] + _LEAST_ID).astype(np.int32),
-            "common_viewers": common[best],
-        }
-    )
+    columns = [items[subjects[best]], others[best], common[best]]
+    return pa.table(columns, ["product_id", "other_id", "common_viewers"])
 
 
-def _top(partners: DataFrame, count: int) -> DataFrame:
-    return top_per_key(partners, ["product_id"], [F.desc("common_viewers"), "other_id"], count)
-
-
-def _item(bits: Column) -> Column:
-    return (F.shiftleft(F.col("product_id").cast("long"), _HEAVY_USERS) + bits).alias("item")
+def _unpacked(items: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    ids, bits = items.flatten()
+    words = np.asarray(pc.list_flatten(bits), np.int64).view(np.uint64)
+    return ids.to_numpy(), words.reshape(len(items), len(words) // len(items))
 
 
-def _product(item: str, name: str) -> Column:
-    return F.shiftright(item, _HEAVY_USERS).cast("int").alias(name)
+def _top(partners: DataFrame, count: int) -> DataFrame:
+    return top_per_key(partners, ["product_id"], [F.desc("common_viewers"), "other_id"], count)

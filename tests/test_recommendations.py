@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.operators import recommendations, retrieval
+from shelfwise.operators import co_views, recommendations, retrieval
 from shelfwise.operators.co_views import co_viewed
 from shelfwise.operators.factors import EXPLICIT, FACTORS, FactorModel
 from shelfwise.operators.ranking_quality import list_quality, list_variety, popular_unseen
@@ -39,8 +39,7 @@ def lists_of(ranked) -> dict[int, list[tuple]]:
     return lists
 
 
-@pytest.mark.parametrize("one_cell_limit", [10, 10_000], ids=["many cells", "one cell"])
-def test_best_products_have_the_greatest_scores_outside_the_exclusions(spark, one_cell_limit):
+def test_best_products_have_the_greatest_scores_outside_the_exclusions(spark):
     users, products = clustered(80, 1), clustered(900, 2)
     scores = users @ products.T
     favourites = np.argsort(-scores)[:40, :3].tolist()
@@ -53,7 +52,6 @@ def test_best_products_have_the_greatest_scores_outside_the_exclusions(spark, on
         factors(spark, products),
         5,
         table(spark, "id int, product_id int", excluded),
-        one_cell_limit=one_cell_limit,
     )
     lists = lists_of(found)
     for user, row in enumerate(scores):
@@ -74,7 +72,7 @@ def test_a_few_outstanding_products_spare_most_cells_a_visit(spark, monkeypatch)
         return score(visiting, *others)
 
     monkeypatch.setattr(retrieval, "_score", counting_score)
-    found = best_products(factors(spark, users), factors(spark, products), 5, one_cell_limit=10)
+    found = best_products(factors(spark, users), factors(spark, products), 5)
     assert found.where("product_id % 400 = 0").count() == 5 * len(users)
     assert sum(visits) <= 2 * len(users)
 
@@ -119,7 +117,7 @@ def baskets() -> dict[int, set[int]]:
     generator = random.Random(12)
     products = [-(2**31), -5, *range(1, 90), 2**31 - 1]
     seen = {user: {0, *generator.sample(products, generator.randint(1, 6))} for user in range(150)}
-    crawlers = {-user: set(generator.sample(products, 50 + user)) for user in range(1, 41)}
+    crawlers = {-user: set(generator.sample(products, 50 + user // 2)) for user in range(1, 71)}
     return {**seen, **crawlers, 999: {999}}
 
 
@@ -145,6 +143,19 @@ def test_co_viewed_products(spark, baskets, options):
     assert_same_rows(co_viewed(views_of(spark, pairs * 2), **options), expected)
 
 
+def test_a_hundred_crawlers_add_no_pairs_however_many_products_they_see(spark, monkeypatch):
+    counted, best_partners = [], co_views._best_partners
+
+    def counting(subjects, partners, *others):
+        counted.append(subjects.join(partners.toDF("user_id", "other"), "user_id").count())
+        return best_partners(subjects, partners, *others)
+
+    monkeypatch.setattr(co_views, "_best_partners", counting)
+    crawled = spark.range(300_000).selectExpr("int(id % 100) user_id", "int(id / 100) product_id")
+    assert co_viewed(crawled).where("common_viewers = 100 and other_id < 6").count() == 5 * 3000
+    assert sum(counted) == 100 * 6
+
+
 def test_popular_unseen_products(spark, baskets):
     viewers = Counter(item for basket in baskets.values() for item in basket)
     by_popularity = sorted(viewers, key=lambda item: (-viewers[item], item))
