@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.evaluation import let
 from shelfwise.functions.money import repriced, to_cents
 from shelfwise.operators.ordered import Ordering, with_earlier_sum
 from shelfwise.operators.ranking import last_per_key
@@ -17,9 +17,8 @@ from shelfwise.sources.scratch import materialize
 
 ADJUSTMENT_ORDER = ("adjusted_at", "adjustment_id")
 
-_FACTOR_UNIT = 10_000
 _CENTS_DIGITS = 18
-_COMPOUNDED = "adjustment_id long, product_id string, round_no long, before long, after long"
+_STEPS_PER_CHUNK = 128
 
 
 def with_last_adjustment(
@@ -63,42 +62,52 @@ def compound(
 ) -> DataFrame:
     """Every price change in turn, each applied to the rounded result of the one before.
 
-    Rounding makes a product's changes strictly sequential, so they cannot be split between tasks
-    that run side by side. Instead a pass applies at most ``steps_per_pass`` changes per product
-    and hands the closing amounts to the next pass, which bounds what one task sorts and can lose.
+    Rounding makes the amount that is carried from change to change strictly sequential. Only that
+    carry is: it gives each chunk of changes its opening amount, and the chunks are then expanded
+    side by side. A pass carries at most ``steps_per_pass`` factors per product.
     """
     changes = adjustments.dropna(subset=["product_id", "price_factor"]).select(
-        "product_id",
-        *ADJUSTMENT_ORDER,
-        (F.col("price_factor") * _FACTOR_UNIT).cast("long").alias("factor"),
+        "product_id", *ADJUSTMENT_ORDER, "price_factor"
     )
-    ordering = Ordering(["product_id"], ADJUSTMENT_ORDER)
-    steps = materialize(
-        with_earlier_sum(changes, ordering, F.lit(1), "earlier").select(
-            "adjustment_id", "product_id", "factor", (F.col("earlier") + 1).alias("round_no")
+    earlier = F.col("earlier")
+    step = F.struct((earlier + 1).alias("round_no"), "adjustment_id", "price_factor")
+    chunks = materialize(
+        with_earlier_sum(changes, Ordering(["product_id"], ADJUSTMENT_ORDER), F.lit(1), "earlier")
+        .groupBy(
+            "product_id",
+            F.floor(earlier / steps_per_pass).alias("pass_no"),
+            F.floor(earlier % steps_per_pass / _STEPS_PER_CHUNK).alias("chunk"),
         )
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
     )
-    longest = steps.agg(F.max("round_no")).first()[0] or 1
-
-    cents = (to_cents(F.col("price.amount"), _CENTS_DIGITS) * 100).cast("long")
-    openings = products.select("product_id", cents.alias("opening"))
-    passes = []
-    for done in range(0, longest, steps_per_pass):
-        last = done + steps_per_pass
-        applied = _apply_steps(steps.where(F.col("round_no").between(done + 1, last)), openings)
-        if last < longest:
-            applied = materialize(applied)
-            closing = applied.where(F.col("round_no") == last)
-            openings = closing.select("product_id", F.col("after").alias("opening"))
-        passes.append(applied)
-    return reduce(DataFrame.unionByName, passes).select(
-        "adjustment_id",
-        "product_id",
-        "round_no",
-        _from_cents("before").alias("amount_before"),
-        _from_cents("after").alias("amount_after"),
+    last_pass = chunks.agg(F.max("pass_no")).first()[0] or 0
+
+    amount = to_cents(F.col("price.amount"), _CENTS_DIGITS)
+    openings, passes = products.select("product_id", amount.alias("opening")), []
+    for number in range(last_pass + 1):
+        carried = _carry(chunks.where(F.col("pass_no") == number), openings)
+        passes.append(carried if number == last_pass else materialize(carried))
+        openings = passes[-1].select("product_id", F.element_at("amounts", -1).alias("opening"))
+    opened = reduce(DataFrame.unionByName, passes).select(
+        "product_id", "pass_no", F.posexplode("amounts").alias("chunk", "opening")
     )
 
+    def paired(amounts: Column) -> Column:
+        return F.transform(
+            "steps",
+            lambda step, at: F.struct(
+                step["adjustment_id"].alias("adjustment_id"),
+                F.col("product_id"),
+                step["round_no"].alias("round_no"),
+                amounts[at].alias("amount_before"),
+                amounts[at + 1].alias("amount_after"),
+            ),
+        )
+
+    amounts = _running(F.col("steps.price_factor"), F.col("opening"), _scaled)
+    expanded = chunks.join(opened, ["product_id", "pass_no", "chunk"])
+    return expanded.select(F.inline(let(amounts, paired)))
+
 
 def _adjusted_price() -> Column:
     price = F.col("price")
@@ -111,42 +120,27 @@ def _adjusted_stock() -> Column:
     return F.when(quantity.isNotNull(), restocked).otherwise(F.col("stock"))
 
 
-def _from_cents(column: str) -> Column:
-    return (F.col(column).cast("decimal(20,2)") / 100).cast(f"decimal({_CENTS_DIGITS},2)")
+def _carry(chunks: DataFrame, openings: DataFrame) -> DataFrame:
+    """Per product, the ``amounts`` before each of its chunks and after the last."""
+    numbered = F.struct("chunk", F.col("steps.price_factor").alias("factors"))
+    in_order = F.sort_array(F.collect_list(numbered))
+    factors = chunks.groupBy("product_id", "pass_no").agg(in_order["factors"].alias("factors"))
+    amounts = _running(
+        F.col("factors"), F.col("opening"), lambda start, chunk: F.aggregate(chunk, start, _scaled)
+    )
+    carried = factors.join(openings, "product_id")
+    return carried.select("product_id", "pass_no", amounts.alias("amounts"))
 
 
-def _apply_steps(steps: DataFrame, openings: DataFrame) -> DataFrame:
-    in_order = (
-        steps.join(openings, "product_id")
-        .repartition("product_id")
-        .sortWithinPartitions("product_id", "round_no")
+def _running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``start``, and its value after each of ``items``."""
+    return F.aggregate(
+        items,
+        F.array(start),
+        lambda values, item: F.concat(values, F.array(step(F.element_at(values, -1), item))),
     )
-    return in_order.mapInArrow(_compound_batches, _COMPOUNDED)
-
-
-def _compound_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted steps batch by batch, remembering only the current product's amount."""
-    product, cents = None, None
-    for batch in batches:
-        before, after = [], []
-        columns = (batch[name].to_pylist() for name in ("product_id", "opening", "factor"))
-        for product_id, opening, factor in zip(*columns):
-            if product_id != product:
-                product, cents = product_id, opening
-            before.append(cents)
-            cents = None if cents is None else _scaled(cents, factor)
-            after.append(cents)
-        yield (
-            batch.select(["adjustment_id", "product_id", "round_no"])
-            .append_column("before", pa.array(before, pa.int64()))
-            .append_column("after", pa.array(after, pa.int64()))
-        )
 
 
-def _scaled(cents: int, factor: int) -> int | None:
-    """``cents`` times a factor in ten-thousandths, halves away from zero; None on overflow."""
-    exact = cents * factor
-    magnitude = (abs(exact) + _FACTOR_UNIT // 2) // _FACTOR_UNIT
-    if magnitude >= 10**_CENTS_DIGITS:
-        return None
-    return -magnitude if exact < 0 else magnitude
+def _scaled(amount: Column, factor: Column) -> Column:
+    """The product to the cent, halves away from zero; null on overflow."""
+    return to_cents(amount * factor, _CENTS_DIGITS)
