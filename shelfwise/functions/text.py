@@ -10,9 +10,14 @@ from shelfwise.functions.evaluation import let
 _WORD = r"[\p{L}\p{M}\p{N}_]+"
 
 
+def lowercase(text: Column | str) -> Column:
+    """``text`` in lower case by Unicode's own rules. Plain ``lower`` follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def tokens(text: Column | str) -> Column:
     """The lowercase words of a text, in order: runs of letters, marks, numbers and underscores."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(lowercase(text), F.lit(_WORD), 0)
 
 
 def word_counts(sorted_words: Column) -> Column:

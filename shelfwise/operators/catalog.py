@@ -69,14 +69,17 @@ def merge_feed(stored: DataFrame, current: DataFrame, denylist: DataFrame) -> Da
 def inventory(products: DataFrame) -> DataFrame:
     """Assortment, stock and exact stock value per store, category and currency."""
     available = F.col("stock.available")
-    # 27 digits is the most that Spark multiplies by an int without dropping decimal places.
-    value = to_cents(F.col("price.amount"), 27) * available
+    amount = F.when(available != 0, F.col("price.amount"))
+    # Spark drops decimal places from a wide product, but has none to drop from whole cents.
+    cents = F.replace(to_cents(amount).cast("string"), F.lit("."), F.lit("")).cast("decimal(38,0)")
+    too_large = F.when(amount.isNotNull(), F.raise_error("an amount has more than 36 digits"))
+    total = F.zeroifnull(F.sum(F.coalesce(cents, too_large) * available))
     return products.groupBy("store_id", "category", F.col("price.currency").alias("currency")).agg(
         F.count("*").alias("products"),
         F.count_if(available <= 0).alias("sold_out"),
         F.zeroifnull(F.sum(available)).alias("available"),
         F.zeroifnull(F.sum("stock.reserved")).alias("reserved"),
-        F.zeroifnull(F.sum(value)).cast("decimal(38,2)").alias("stock_value"),
+        F.concat(total.cast("string"), F.lit("E-2")).cast("decimal(38,2)").alias("stock_value"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.evaluation import computed_once, let
 from shelfwise.functions.times import iso_timestamp
+from shelfwise.operators.json_numbers import with_numbers_as_written
 from shelfwise.schemas import JSON_KEYS, record
 
 # Standard JSON only, with texts of any length.
@@ -64,6 +66,9 @@ def parse_objects(rows: DataFrame, text: Column, schema: T.StructType) -> DataFr
     layout = record(items=T.ArrayType(item), faulty=T.StringType())
     parsed = F.from_json(framed, layout, {**STRICT_JSON, "columnNameOfCorruptRecord": "faulty"})
 
+    def read_object(source: Column) -> Column:
+        return F.from_json(source, item, STRICT_JSON)
+
     def judged(frame: Column) -> Column:
         items, faulty = frame["items"], frame["faulty"].isNotNull()
         # A fault may be a wrong type or broken syntax. Only these few texts are looked at again.
@@ -73,7 +78,8 @@ def parse_objects(rows: DataFrame, text: Column, schema: T.StructType) -> DataFr
             & F.is_valid_utf8(text)
             & (~faulty | F.json_object_keys(text).isNotNull())
         )
-        return F.struct(F.when(complete, F.get(items, 0)).alias("object"), faulty.alias("faulty"))
+        found = with_numbers_as_written(F.get(items, 0), item, text, read_object)
+        return F.struct(F.when(complete, found).alias("object"), faulty.alias("faulty"))
 
     with_object = rows.select("*", computed_once(let(parsed, judged)).alias("_parsed"))
     found, faulty = F.col("_parsed.object"), F.col("_parsed.faulty")
@@ -82,7 +88,11 @@ def parse_objects(rows: DataFrame, text: Column, schema: T.StructType) -> DataFr
     def value_of(field: T.StructField) -> Column:
         value = found[json_key(field.name)]
         if _is_list_of_records(field):
-            value = F.coalesce(value, F.when(well_formed & faulty, _entry_by_entry(text, field)))
+            read = partial(_entry_by_entry, field)
+            entries = let(
+                read(text), lambda first: with_numbers_as_written(first, field.dataType, text, read)
+            )
+            value = F.coalesce(value, F.when(well_formed & faulty, entries))
         return from_wire(field, value)
 
     return with_object.select(
@@ -90,7 +100,7 @@ def parse_objects(rows: DataFrame, text: Column, schema: T.StructType) -> DataFr
     )
 
 
-def _entry_by_entry(text: Column, field: T.StructField) -> Column:
+def _entry_by_entry(field: T.StructField, text: Column) -> Column:
     """A list of records with nulls for entries that are no objects. Spark drops such lists."""
     key = json_key(field.name)
     entries = F.from_json(text, record(**{key: T.ArrayType(T.StringType())}), STRICT_JSON)[key]

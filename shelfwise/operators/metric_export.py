@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.evaluation import computed_once
+from shelfwise.functions.text import lowercase
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def export_samples(
 
 def _apply_rule(rule: ExportRule) -> Column:
     whole_name = rf"(?s)\A(?:{rule.pattern})\z"
-    metric = F.lower(F.regexp_replace("raw_name", whole_name, rule.name))
+    metric = lowercase(F.regexp_replace("raw_name", whole_name, rule.name))
     export = F.struct(metric.alias("metric"), F.lit(rule.metric_type).alias("metric_type"))
     return F.when(F.col("raw_name").rlike(whole_name), export)
 
@@ -64,7 +65,7 @@ def _lowered_pairs(constant_labels: Mapping[str, str]) -> Column:
     constants = {name.lower(): value for name, value in constant_labels.items()}
     own = F.transform(
         F.coalesce(F.map_entries("labels"), F.array()),
-        lambda pair: _pair(F.lower(pair["key"]), pair["value"]),
+        lambda pair: _pair(lowercase(pair["key"]), pair["value"]),
     )
     kept = F.filter(own, lambda pair: pair["value"].isNotNull() & ~pair["key"].isin(*constants))
     added = F.array(*(_pair(F.lit(name), F.lit(value)) for name, value in constants.items()))

@@ -103,9 +103,9 @@ def daily_entry_faults(
     An entry may be ``banned``, not yet in the feed (``unlisted``), ``sold_out`` or shown at a
     ``stale_price``, and several of these at once.
     """
-    entries = list_entries(responses).select("product_id", "msg_time", "price.amount")
+    entries = list_entries(responses).select("product_id", "msg_time", "price.*")
     named = materialize(entries.dropna(subset="product_id"))
-    offers = versions.select("product_id", *MESSAGE_ORDER, "price.amount", "stock.available")
+    offers = versions.select("product_id", *MESSAGE_ORDER, "price.*", "stock.available")
     compared = join_latest(
         materialize(with_ban_flag_when_sent(named, denylist, edits)),
         materialize(offers),
@@ -114,10 +114,11 @@ def daily_entry_faults(
         order=MESSAGE_ORDER,
         name="offer",
     )
+    is_stale = F.expr("amount != offer.amount or currency != offer.currency")
     return compared.groupBy(utc_date("msg_time").alias("publish_date")).agg(
         F.count("*").alias("entries"),
         F.count_if("banned").alias("banned"),
         F.count_if(F.col("offer").isNull()).alias("unlisted"),
         F.count_if(F.col("offer.available") <= 0).alias("sold_out"),
-        F.count_if(F.col("amount") != F.col("offer.amount")).alias("stale_price"),
+        F.count_if(is_stale).alias("stale_price"),
     )

@@ -118,11 +118,11 @@ FROM shown GROUP BY view_date
 
 PUBLISHED_LIST_AUDIT = f"""
 WITH {RESPONSES}, {FEED}, {BAN_PERIODS}, offers AS (
-    SELECT product_id, msg_time, amount, available FROM feed
+    SELECT product_id, msg_time, amount, currency, available FROM feed
     QUALIFY row_number() OVER (PARTITION BY product_id, msg_time ORDER BY {NEWEST_FIRST}) = 1)
 SELECT {utc_day("e.msg_time")} AS publish_date, count(*) AS entries, count(period_no) AS banned,
     count(*) - count(o.msg_time) AS unlisted, count(*) FILTER (available <= 0) AS sold_out,
-    count(*) FILTER (e.amount <> o.amount) AS stale_price
+    count(*) FILTER (e.amount <> o.amount OR e.currency <> o.currency) AS stale_price
 FROM entries e ASOF LEFT JOIN offers o ON e.product_id = o.product_id AND e.msg_time >= o.msg_time
 LEFT JOIN ban_periods p ON p.product_id = e.product_id
     AND e.msg_time >= coalesce(banned_from, '-infinity')

@@ -167,3 +167,27 @@ def test_export_rules_and_constant_labels_are_parameters(spark):
     assert tuples(export_samples(readings, rules, {"site": "north"})) == [
         ("queue_depth_total", "COUNTER", [("rack", "a"), ("site", "north")], at(0), 3.0)
     ]
+
+
+def test_rates_are_taken_per_series_and_then_summed(spark):
+    board = Dashboard("messages", "in", "out", step_seconds=60)
+    speeds = [("messages", "t", "a", 1), ("messages", "t", "b", 2), ("messages", "u", "a", 4)]
+    speeds += [("in", "t", "a", 10), ("in", "u", "a", 20), ("out", "t", "a", 50)]
+    rows = [
+        (metric, [("topic", topic), ("instance", broker)], at(second), 9000.0 + speed * second)
+        for metric, topic, broker, speed in speeds
+        for second in (15, 30, 45, 60)
+    ]
+    scraped = raw(spark, "metric_samples", rows)
+    by_topic = brokers.message_rates(scraped, board).select("topic", "eval_ts", "rate")
+    assert_same_rows(by_topic, [("t", at(60), 3.0), ("u", at(60), 4.0)])
+    assert_same_rows(brokers.byte_rates(scraped, board), [(at(60), 30.0, 50.0)])
+    points = [("messagesin", "t", 3.0), ("messagesin", "u", 4.0)]
+    points += [("bytesin", "", 30.0), ("bytesout", "", 50.0)]
+    assert_same_rows(brokers.panels(scraped, board).drop("eval_ts"), points)
+
+
+def test_downtime_lasts_from_a_failed_scrape_to_the_next_good_one(spark):
+    scrapes = samples(spark, "up", zip(range(0, 75, 15), [1, 0, 0, 1, 0]), [("instance", "i")])
+    periods = [("instance=i", 1, at(15), at(45), 2), ("instance=i", 2, at(60), None, 1)]
+    assert_same_rows(brokers.downtime(scrapes), periods)
