@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from shelfwise.sources.snapshots import Snapshot, SnapshotStore
 
 BANNED = "banned"
 
+_STORE_FOLDERS = {"data", "versions"}
+
 log = logging.getLogger(__name__)
 
 
@@ -31,7 +36,8 @@ def load_denylist(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is a ``StoredDenylist``, a table of ``product_id`` whose name ends in ``.parquet``, or
     one or more JSON objects with a ``banned_ids`` array.
     """
-    if not SharedPath(spark, path).exists():
+    location = SharedPath(spark, path)
+    if not location.exists():
         log.warning("there is no denylist at %s, so nothing is banned", path)
         return empty_table(spark, DENYLIST)
     if str(path).rstrip("/").endswith(".parquet"):
@@ -39,51 +45,59 @@ def load_denylist(spark: SparkSession, path: str) -> DataFrame:
         if "product_id" not in table.columns:
             raise DamagedDenylistError(f"{path} has no product_id column")
         return denylist.banned_ids(table)
-    if SnapshotStore(spark, path).exists():
+    if _STORE_FOLDERS.intersection(location.names()) and not location.is_file():
         return StoredDenylist(spark, path).list().select("product_id")
     return _load_json_files(spark, path)
 
 
-class StoredDenylist:
+def open_denylist(spark: SparkSession, path: str) -> EditableDenylist:
+    """The list that ``load_denylist`` reads at ``path``, for editing. A new ``.json`` is a file."""
+    location = SharedPath(spark, path)
+    is_file = location.is_file() if location.exists() else str(path).endswith(".json")
+    is_json = is_file and not str(path).endswith(".parquet")
+    return JsonDenylist(spark, path) if is_json else StoredDenylist(spark, path)
+
+
+class EditableDenylist(ABC):
     """A denylist that moderators edit. Every edit loads the latest list and replaces it whole."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._store = SnapshotStore(spark, path)
+        self._path = SharedPath(spark, path)
 
+    @abstractmethod
     def list(self) -> DataFrame:
         """Each banned ``product_id`` with its ``banned_since``."""
-        return self._listed(self._store.snapshot())
+
+    @abstractmethod
+    def _edit(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Save the ``change`` of the list, and return the list as it was."""
 
     def reset(self, ids: DataFrame) -> None:
         """Make ``ids`` the whole list."""
-        self._store.replace(BANNED, denylist.with_ban_times(ids))
+        self._edit(lambda _: denylist.with_ban_times(ids))
 
     def ban(self, ids: DataFrame) -> DataFrame:
         """Add a batch of ids, and return the status of every id involved."""
-        with self._store.change() as change:
-            before = self._listed(change)
+
+        def with_added(before: DataFrame) -> DataFrame:
             added = denylist.allowed(denylist.banned_ids(ids), before)
-            dated = added.withColumn("banned_since", F.current_timestamp())
-            change.replace(BANNED, before.unionByName(dated))
-        return denylist.ban(before, ids)
+            return before.unionByName(added.withColumn("banned_since", F.current_timestamp()))
+
+        return denylist.ban(self._edit(with_added), ids)
 
     def unban(self, ids: DataFrame) -> DataFrame:
         """Remove a batch of ids, and return the status of every id involved."""
-        with self._store.change() as change:
-            before = self._listed(change)
-            change.replace(BANNED, denylist.allowed(before, ids))
-        return denylist.unban(before, ids)
+        return denylist.unban(self._edit(lambda before: denylist.allowed(before, ids)), ids)
 
     def apply(self, edits: DataFrame) -> None:
         """Apply a log of ``ban`` and ``unban`` commands in the order they were given."""
-        with self._store.change() as change:
-            change.replace(BANNED, denylist.apply_edits(self._listed(change), edits))
+        self._edit(lambda before: denylist.apply_edits(before, edits))
 
     def export(self, path: str, ids_per_file: int = 1_000_000) -> None:
-        """Write the list into the new folder ``path`` as ``{"banned_ids": [...]}``.
+        """Write the list into the new folder ``path``, as objects with a ``banned_ids`` array.
 
-        A list of more than ``ids_per_file`` ids is spread over several such files.
+        Each object says which ``part`` of how many ``parts`` it is, and loads only with the others.
         """
         ids = self.list().select("product_id")
         files = max(1, math.ceil(ids.count() / ids_per_file))
@@ -93,23 +107,88 @@ class StoredDenylist:
         objects = (
             self._spark.range(files, numPartitions=files)
             .join(shares, "id", "left")
-            .select(F.coalesce("ids", F.array()).alias("banned_ids"))
-            .select(to_json_object(["banned_ids"]))
+            .select(
+                (F.col("id") + 1).alias("part"),
+                F.lit(files).alias("parts"),
+                F.coalesce("ids", F.array()).alias("banned_ids"),
+            )
         )
-        objects.write.option("maxRecordsPerFile", 1).text(path)
+        texts = objects.select(to_json_object(objects.columns))
+        texts.write.option("maxRecordsPerFile", 1).text(path)
+
+
+class StoredDenylist(EditableDenylist):
+    """A list of any length, with the time of each ban, in a store of its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._store = SnapshotStore(spark, path)
+
+    def list(self) -> DataFrame:
+        return self._listed(self._store.snapshot())
+
+    def _edit(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not self._store.exists():
+            # A first version without data, so that data without a version always means damage.
+            with self._store.change():
+                self.list()
+        with self._store.change() as version:
+            before = self._listed(version)
+            version.replace(BANNED, change(before))
+        return before
 
     def _listed(self, snapshot: Snapshot) -> DataFrame:
         if BANNED in snapshot:
             return snapshot.read(BANNED)
+        strays = set(self._path.names()) - {"versions"}
+        unexplained = snapshot.folders() if snapshot.version else strays
+        if unexplained or str(self._path).endswith(".parquet"):
+            raise DamagedDenylistError(
+                f"{self._path} is not a readable, editable denylist; if it holds a Parquet table "
+                "or several JSON files, import these into a new one"
+            )
         return denylist.with_ban_times(empty_table(self._spark, DENYLIST))
 
 
+class JsonDenylist(EditableDenylist):
+    """A list in one JSON file, which suits lists that fit one task. It keeps no times of bans.
+
+    A missing file is an empty list, and a damaged one is never overwritten.
+    """
+
+    def list(self) -> DataFrame:
+        return denylist.with_ban_times(load_denylist(self._spark, str(self._path)))
+
+    def _edit(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        before = self.list()
+        listed = change(before).agg(F.sort_array(F.collect_list("product_id")).alias("banned_ids"))
+        pending = self._path.sibling(f"_pending-{uuid.uuid4().hex}")
+        try:
+            listed.select(to_json_object(["banned_ids"])).write.text(str(pending))
+            (name,) = pending.names()
+            # A checksum beside the file would make it unreadable after an edit by hand.
+            (pending / f".{name}.crc").delete()
+            (pending / name).replace(self._path)
+        finally:
+            pending.delete()
+        return before
+
+
 def _load_json_files(spark: SparkSession, path: str) -> DataFrame:
     texts = spark.read.text(path, wholetext=True).toDF("file_text")
+    marked = texts.withColumn("mark", F.from_json("file_text", "part long, parts long"))
     # The files are read once, so that the list in use is the one that was checked.
-    files = materialize(denylist.parse_files(texts).drop("file_text"))
+    files = materialize(denylist.parse_files(marked).drop("file_text"))
+    sound, found, announced, exports = files.agg(
+        F.count_if(F.col("status") == "ok"),
+        F.count_distinct("mark.part"),
+        F.max("mark.parts"),
+        F.count_distinct("mark.parts"),
+    ).first()
     # Spark yields no row for an empty file, so the sound files are counted, not the damaged ones.
-    damaged = len(texts.inputFiles()) - files.where(F.col("status") == "ok").count()
+    damaged = max(len(texts.inputFiles()), len(SharedPath(spark, path).names())) - sound
     if damaged:
         raise DamagedDenylistError(f"{path}: {damaged} file(s) without a readable banned_ids array")
+    if exports and (exports, found) != (1, announced):
+        raise DamagedDenylistError(f"{path} holds {found} of the {announced} parts of an export")
     return files.select(F.explode("banned_ids").alias("product_id")).distinct()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.json_records import parse_objects
+from shelfwise.operators.json_records import parse_objects, to_json_object
 from shelfwise.operators.ordered import Ordering, spells, with_earlier_max, with_earlier_sum
 from shelfwise.operators.ranking import last_per_key
 from shelfwise.operators.skew import skewed_join
@@ -183,6 +183,39 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
+def edit_files(files: DataFrame, edits: DataFrame) -> DataFrame:
+    """``files`` with their ``file_text`` after all edits, their old ``status`` and their ``edits``.
+
+    An edit goes to the file saved last before it. A missing file starts empty; a damaged one stays
+    as it is, since writing a new list over it would unban all that it held.
+    """
+    parsed = materialize(parse_files(files))
+    everything = F.lit(0).alias("all")
+    placed = join_latest(
+        _commands(edits).select("*", everything),
+        parsed.select(everything, "saved_at", "file_id"),
+        key="all",
+        time="edited_at",
+        order=["saved_at", "file_id"],
+        name="file",
+    )
+    received = placed.select("file.file_id", "product_id", *EDIT_ORDER, "bans").dropna()
+    last = materialize(
+        last_per_key(received, ["file_id", "product_id"], EDIT_ORDER, edits=F.count("*"))
+    )
+    listed = parsed.select("file_id", F.explode("banned_ids").alias("product_id"))
+    stays = F.when(F.coalesce("bans", F.lit(True)), F.col("product_id"))
+    lists = (
+        listed.join(last, ["file_id", "product_id"], "full")
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(stays)).alias("banned_ids"), F.sum("edits").alias("edits"))
+    )
+    is_saved = F.col("status").isin("ok", "missing") & (F.col("edits") > 0)
+    text = F.when(is_saved, to_json_object(["banned_ids"])).otherwise(F.col("file_text"))
+    edited = parsed.drop("banned_ids").join(lists, "file_id", "left").fillna(0, "edits")
+    return edited.withColumn("file_text", text).drop("banned_ids")
+
+
 def _bans() -> Column:
     """True for a ban, false for an unban, null for an edit that changes nothing."""
     command = F.col("command")

@@ -12,6 +12,7 @@ class SharedPath:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,6 +39,13 @@ class SharedPath:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def sibling(self, name: str) -> SharedPath:
+        return self / f"../{name}"
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -60,6 +68,16 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def replace(self, target: SharedPath) -> None:
+        """Move this file to ``target`` in one step, so that readers find its old or new content."""
+        # Local folders replace on a plain rename. HDFS refuses that, and has a call of its own.
+        if not self._fs.rename(self._path, target._path):
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(self._path, target._path, options)
+
     def delete(self) -> None:
         self._fs.delete(self._path, True)
 

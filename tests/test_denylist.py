@@ -2,13 +2,20 @@ from __future__ import annotations
 
 import json
 import random
+import shutil
 from dataclasses import dataclass, field
 
 import pytest
 
-from shelfwise.jobs.denylist import DamagedDenylistError, StoredDenylist, load_denylist
+from shelfwise.jobs.denylist import (
+    DamagedDenylistError,
+    StoredDenylist,
+    load_denylist,
+    open_denylist,
+)
 from shelfwise.operators import denylist
-from tests.builders import at, ids, raw
+from shelfwise.operators.messages import product_versions
+from tests.builders import at, ids, messages, product, raw
 from tests.comparison import assert_same_rows, values
 
 LISTED = ("a", "a", "", "untouched", None)
@@ -149,3 +156,63 @@ def test_a_damaged_file_never_unbans_everything(spark, tmp_path, text):
     (tmp_path / "banned.json").write_text(text)
     with pytest.raises(DamagedDenylistError):
         load_denylist(spark, str(tmp_path / "banned.json"))
+    with pytest.raises(DamagedDenylistError):
+        open_denylist(spark, str(tmp_path / "banned.json")).ban(ids(spark, "2"))
+    assert (tmp_path / "banned.json").read_text() == text
+
+
+def test_edits_of_a_json_file_keep_its_bans_and_leave_it_editable_by_hand(spark, tmp_path):
+    file = tmp_path / "banned.json"
+    open_denylist(spark, str(file)).ban(ids(spark, "0"))
+    assert json.loads(file.read_text()) == {"banned_ids": ["0"]}
+    file.write_text('{"banned_ids": ["1", "2", 1.50, "1.50"]}')
+    open_denylist(spark, str(file)).ban(ids(spark, "3"))
+    outcome = open_denylist(spark, str(file)).unban(ids(spark, "1"))
+    assert values(outcome.where("requests > 0"), "status") == ["removed"]
+    assert values(load_denylist(spark, str(file)), "product_id") == ["1.50", "2", "3"]
+    assert list(tmp_path.iterdir()) == [file]
+
+
+@pytest.mark.parametrize("name", ["lists", "list.parquet"])
+def test_a_folder_of_json_and_a_parquet_table_refuse_edits(spark, tmp_path, name):
+    path = str(tmp_path / name)
+    if name == "lists":
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "first.json").write_text('{"banned_ids": ["1", "2"]}')
+    else:
+        ids(spark, "1", "2").write.parquet(path)
+    for edit in (open_denylist(spark, path).ban, open_denylist(spark, path).unban):
+        with pytest.raises(DamagedDenylistError, match="import these"):
+            edit(ids(spark, "2", "3"))
+    assert values(load_denylist(spark, path), "product_id") == ["1", "2"]
+
+
+def test_a_store_loads_without_its_oldest_version_but_not_without_any(spark, tmp_path):
+    for product_id in "12":
+        StoredDenylist(spark, str(tmp_path)).ban(ids(spark, product_id))
+    shutil.rmtree(min((tmp_path / "versions").iterdir()))
+    assert values(load_denylist(spark, str(tmp_path)), "product_id") == ["1", "2"]
+    shutil.rmtree(tmp_path / "versions")
+    with pytest.raises(DamagedDenylistError):
+        load_denylist(spark, str(tmp_path))
+    with pytest.raises(DamagedDenylistError):
+        StoredDenylist(spark, str(tmp_path)).ban(ids(spark, "3"))
+
+
+def test_a_part_of_an_export_is_refused(spark, tmp_path):
+    stored = StoredDenylist(spark, str(tmp_path / "denylist"))
+    stored.reset(ids(spark, *"123456"))
+    stored.export(str(tmp_path / "export"), ids_per_file=2)
+    lost, single, _ = (tmp_path / "export").glob("part-*")
+    lost.unlink()
+    for path in (single, tmp_path / "export"):
+        with pytest.raises(DamagedDenylistError, match="of the 3 parts"):
+            load_denylist(spark, str(path))
+
+
+def test_rejections_are_summed_up_under_the_latest_name(spark):
+    names = [(9, "New"), (1, "Old"), (5, "Old"), (3, None)]
+    sent = [(second, product("1", name=name, store_id=f"s{second}")) for second, name in names]
+    versions = product_versions(messages(spark, [*sent, (0, product("2"))]), ["name", "store_id"])
+    summary = denylist.rejection_summary(versions, ids(spark, "1", "1"))
+    assert_same_rows(summary, [("1", 4, at(1), at(9), "New", "s9", 2)])
