@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.cli.commands import COMMANDS, Denylist, key_and_value
-from shelfwise.jobs.denylist import StoredDenylist, load_denylist
+from shelfwise.jobs.archive import Archive
+from shelfwise.jobs.denylist import EditableDenylist, load_denylist, open_denylist
 from shelfwise.session import build_session
 from shelfwise.sources.snapshots import SnapshotStore
 from shelfwise.sources.topics import Topic, open_topic
@@ -23,7 +24,8 @@ from shelfwise.streaming.batches import StreamRun
 _MEANINGS = {
     Topic: ("TOPIC", "a Kafka topic, or a folder in its place"),
     SnapshotStore: ("STORE", "the folder in which a job keeps its tables"),
-    StoredDenylist: ("STORE", "the folder of an editable denylist"),
+    Archive: ("FOLDER", "the folder that holds the archive's generations"),
+    EditableDenylist: ("PATH", "an editable denylist: a folder of its own, or one JSON file"),
     DataFrame: ("PARQUET", "a Parquet file or folder"),
     Denylist: ("PATH", "an editable denylist, JSON with banned_ids, or a .parquet table"),
     StreamRun: ("FOLDER", "where the stream remembers its progress"),
@@ -103,7 +105,8 @@ def _opened_arguments(
     openers = {
         Topic: lambda name: open_topic(spark, name, dict(arguments.option)),
         SnapshotStore: lambda path: SnapshotStore(spark, path),
-        StoredDenylist: lambda path: StoredDenylist(spark, path),
+        Archive: lambda path: Archive(spark, path),
+        EditableDenylist: lambda path: open_denylist(spark, path),
         DataFrame: lambda path: spark.read.parquet(path),
         Denylist: lambda path: load_denylist(spark, path),
         StreamRun: lambda path: StreamRun(path, arguments.interval),

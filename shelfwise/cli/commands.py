@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.times import HOUR
-from shelfwise.jobs import archive, catalog, monitoring, recommender
+from shelfwise.jobs import archive as archive_jobs
+from shelfwise.jobs import catalog, monitoring, recommender
 from shelfwise.jobs import search as search_jobs
-from shelfwise.jobs.denylist import StoredDenylist
+from shelfwise.jobs.archive import Archive
+from shelfwise.jobs.denylist import EditableDenylist
 from shelfwise.operators import als
 from shelfwise.operators.activity import interactions
 from shelfwise.operators.brokers import Dashboard
-from shelfwise.operators.catalog import latest_versions
 from shelfwise.operators.factors import IMPLICIT
 from shelfwise.operators.metric_export import DEFAULT_LABELS, DEFAULT_RULES, ExportRule
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
@@ -32,15 +33,12 @@ from shelfwise.sources.topics import (
     RECOMMENDATIONS,
     Topic,
 )
+from shelfwise.streaming import upkeep
 from shelfwise.streaming.activity import RequestLog, start_sessions, start_trending
+from shelfwise.streaming.answers import start_answering
 from shelfwise.streaming.application import ShopApplication
 from shelfwise.streaming.batches import StreamRun
-from shelfwise.streaming.catalog import (
-    CURRENT_PRODUCTS,
-    start_archive,
-    start_catalog_upsert,
-    start_search_index,
-)
+from shelfwise.streaming.catalog import start_archive, start_catalog_upsert, start_search_index
 from shelfwise.streaming.metrics import start_counter_rates
 from shelfwise.streaming.moderation import ModerationLog, start_moderation
 from shelfwise.streaming.recommendations import start_recommendations
@@ -75,11 +73,15 @@ def list_queries(spark: SparkSession) -> None:
 @command
 def show(spark: SparkSession, store: SnapshotStore, table: str) -> DataFrame:
     """Read a table that a job has stored."""
-    if table in (CURRENT_PRODUCTS, search_jobs.DOCUMENTS):
-        return store.snapshot().read_combined(table, latest_versions)
-    if table in (search_jobs.POSTINGS, search_jobs.TERMS):
-        return getattr(search_jobs.load_index(store), table)
-    return store.read(table)
+    return upkeep.read_table(store, table)
+
+
+@command
+def compact_store(
+    spark: SparkSession, store: SnapshotStore, small_megabytes: int = upkeep.SMALL_MEGABYTES
+) -> None:
+    """Merge the small folders that a stream has appended to a store. Pause the stream for it."""
+    upkeep.compact(store, small_megabytes)
 
 
 @command
@@ -158,22 +160,22 @@ def build_history(spark: SparkSession, store: SnapshotStore, feed: Topic = PRODU
 @command
 def ban(
     spark: SparkSession,
-    denylist: StoredDenylist,
+    denylist: EditableDenylist,
     ids: list[str] | None = None,
     table: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the given ids, or a table's product_id column, to a stored denylist."""
+    """Add the given ids, or a table's product_id column, to a denylist."""
     return denylist.ban(_id_batch(spark, ids, table)).where("requests > 0")
 
 
 @command
 def unban(
     spark: SparkSession,
-    denylist: StoredDenylist,
+    denylist: EditableDenylist,
     ids: list[str] | None = None,
     table: DataFrame | None = None,
 ) -> DataFrame:
-    """Remove the given ids, or a table's product_id column, from a stored denylist."""
+    """Remove the given ids, or a table's product_id column, from a denylist."""
     return denylist.unban(_id_batch(spark, ids, table)).where("requests > 0")
 
 
@@ -184,20 +186,20 @@ def list_banned(spark: SparkSession, denylist: Denylist) -> DataFrame:
 
 
 @command
-def apply_edits(spark: SparkSession, denylist: StoredDenylist, edits: DataFrame) -> None:
-    """Apply a table of ban and unban commands to a stored denylist, in order."""
+def apply_edits(spark: SparkSession, denylist: EditableDenylist, edits: DataFrame) -> None:
+    """Apply a table of ban and unban commands to a denylist, in order."""
     denylist.apply(edits)
 
 
 @command
-def import_denylist(spark: SparkSession, source: Denylist, denylist: StoredDenylist) -> None:
-    """Add the ids of JSON files or of a Parquet table to a stored denylist."""
+def import_denylist(spark: SparkSession, source: Denylist, denylist: EditableDenylist) -> None:
+    """Add the ids of JSON files or of a Parquet table to a denylist."""
     denylist.ban(source)
 
 
 @command
-def export_denylist(spark: SparkSession, denylist: StoredDenylist, folder: str) -> None:
-    """Write a stored denylist as JSON with a banned_ids array."""
+def export_denylist(spark: SparkSession, denylist: EditableDenylist, folder: str) -> None:
+    """Write a denylist as JSON with a banned_ids array."""
     denylist.export(folder)
 
 
@@ -218,25 +220,37 @@ def moderate(
 
 @command
 def stream_archive(
-    spark: SparkSession,
-    store: SnapshotStore,
-    checkpoint: StreamRun,
-    feed: Topic = FILTERED_PRODUCTS,
+    spark: SparkSession, archive: Archive, checkpoint: StreamRun, feed: Topic = FILTERED_PRODUCTS
 ) -> StreamingQuery:
     """Stream every product version into the archive."""
-    return start_archive(feed, store, checkpoint)
+    return start_archive(feed, archive, checkpoint)
 
 
 @command
-def compact_archive(spark: SparkSession, store: SnapshotStore) -> DataFrame:
+def archive_folder(spark: SparkSession, archive: Archive, unused: bool = False) -> None:
+    """Print the archive's current Parquet folder, or the earlier ones that are no longer used."""
+    for folder in archive.unused_folders() if unused else [archive.folder()]:
+        print(folder)
+
+
+@command
+def compact_archive(spark: SparkSession, archive: Archive) -> DataFrame:
     """Rewrite the archive without its identical rows."""
-    return archive.compact(store)
+    return archive_jobs.compact(archive)
 
 
 @command
-def purge_archive(spark: SparkSession, store: SnapshotStore, denylist: Denylist) -> DataFrame:
+def purge_archive(spark: SparkSession, archive: Archive, denylist: Denylist) -> DataFrame:
     """Rewrite the archive without the products that are banned now."""
-    return archive.purge(store, denylist)
+    return archive_jobs.purge(archive, denylist)
+
+
+@command
+def restore_archive(
+    spark: SparkSession, archive: Archive, denylist: Denylist, folder: str, feed: Topic = PRODUCTS
+) -> None:
+    """Archive the messages that moderation rejected, by its folder, under bans since lifted."""
+    archive_jobs.restore(archive, feed, ModerationLog(spark, folder).rejected(), denylist)
 
 
 @command
@@ -312,7 +326,7 @@ def publish_from_model(
 ) -> None:
     """Send every user their list from a stored model, without training again."""
     lists = top_products(recommender.load_model(store), count)
-    recommender.publish_lists(lists, feed, denylist, responses)
+    recommender.publish_lists(lists, recommender.current_offers(feed), denylist, responses)
 
 
 @command
@@ -352,6 +366,21 @@ def stream_recommendations(
     return start_recommendations(requests, store, checkpoint, seed=seed)
 
 
+@command
+def stream_answers(
+    spark: SparkSession,
+    store: SnapshotStore,
+    entries: DataFrame,
+    denylist: Denylist,
+    checkpoint: StreamRun,
+    requests: Topic = CLIENT_REQUESTS,
+    responses: Topic = RECOMMENDATIONS,
+) -> StreamingQuery:
+    """Answer each recommendation request from a stored model and a table of catalog entries."""
+    model = recommender.load_model(store)
+    return start_answering(requests, responses, model, entries, denylist, checkpoint)
+
+
 @command
 def recommend(
     spark: SparkSession,
@@ -395,10 +424,10 @@ def stream_trending(
     denylist: str,
     checkpoint: StreamRun,
     requests: Topic = CLIENT_REQUESTS,
-    close_after: str | None = None,
+    period_seconds: int = HOUR,
 ) -> StreamingQuery:
     """Stream views into each hour's most viewed products."""
-    return start_trending(requests, store, denylist, checkpoint, close_after)
+    return start_trending(requests, store, denylist, checkpoint, period_seconds)
 
 
 @command

@@ -1,36 +1,142 @@
-"""Maintenance of the stored archive. Readers keep the old archive until the new one is whole."""
+"""The archive of product versions: a plain Parquet folder that only ever grows by whole deliveries.
+
+    <path>/generation-<n>/delivery=<sender>-<number>/
+
+Any Parquet reader can open ``Archive.folder()``, the highest generation. Compaction and purges
+write the next generation aside and rename it into place, so readers see the old one or the new one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+from collections.abc import Callable
 
-from shelfwise.operators import archive
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwise import schemas
+from shelfwise.operators import archive as rules
 from shelfwise.operators.denylist import allowed
-from shelfwise.sources.snapshots import SnapshotStore
+from shelfwise.sources.files import SharedPath
+from shelfwise.sources.parquet import Journal, empty_table, read_parquet
+from shelfwise.sources.snapshots import ConcurrentWriteError
 from shelfwise.sources.topics import Topic
 
-ARCHIVE = "archive"
+ROW = schemas.project(schemas.PRODUCT, schemas.ARCHIVE_FIELDS)
+
+_GENERATION = "generation-"
+_DELIVERY = "delivery="
+_ABSORBED = "_absorbed.json"
+_REWRITE, _RESTORE = "rewrite", "restore"
+
+
+class Archive:
+    """The archive below ``path``. It takes one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._root = SharedPath(spark, path)
+        self.restored = Journal(spark, str(self._root / "restored"), schemas.MESSAGE)
+
+    def folder(self) -> str:
+        """The Parquet folder that holds every archived row once."""
+        return str(self._generation(self._latest()))
+
+    def read(self) -> DataFrame:
+        if not self._generation(self._latest()).exists():
+            return empty_table(self._spark, ROW)
+        return read_parquet(self._spark, self.folder(), ROW)
+
+    def deliveries(self) -> dict[str, int]:
+        """The number of each sender's last delivery, also if a rewrite has absorbed it since."""
+        folder = self._generation(self._latest())
+        last = json.loads((folder / _ABSORBED).read_text()) if (folder / _ABSORBED).exists() else {}
+        for name in folder.names():
+            sender, _, number = name.removeprefix(_DELIVERY).rpartition("-")
+            last[sender] = int(number)
+        return last
+
+    def streams(self) -> set[str]:
+        """The senders other than the archive's own jobs."""
+        return self.deliveries().keys() - {_REWRITE, _RESTORE}
+
+    def append(self, rows: DataFrame, sender: str, number: int) -> None:
+        """Add ``rows`` all at once, unless this numbered delivery of ``sender`` has been made."""
+        if self.deliveries().get(sender, -1) < number:
+            pending = self._pending()
+            rows.select(*ROW.fieldNames()).write.parquet(str(pending))
+            folder = self._generation(self._latest())
+            folder.make_folder()
+            pending.rename(folder / _delivery(sender, number))
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """Start a new generation with the ``change`` of all rows. Returns them before and after."""
+        latest, absorbed, before = self._latest(), self.deliveries(), self.read()
+        pending = self._pending()
+        change(before).write.parquet(str(pending / _delivery(_REWRITE, latest + 1)))
+        (pending / _ABSORBED).write_text(json.dumps(absorbed))
+        if self.deliveries() != absorbed:
+            pending.delete()
+            raise ConcurrentWriteError(f"{self._root} was written to during its rewrite")
+        pending.rename(self._generation(latest + 1))
+        return before, self.read()
 
+    def unused_folders(self) -> list[str]:
+        """The earlier generations, which can go once nobody reads them."""
+        return [str(self._generation(number)) for number in self._generations()[:-1]]
 
-def rebuild(store: SnapshotStore, topic: Topic) -> DataFrame:
+    def _generations(self) -> list[int]:
+        names = (name for name in self._root.names() if name.startswith(_GENERATION))
+        return [int(name.removeprefix(_GENERATION)) for name in names]
+
+    def _latest(self) -> int:
+        return max(self._generations(), default=0)
+
+    def _generation(self, number: int) -> SharedPath:
+        return self._root / f"{_GENERATION}{number:06d}"
+
+    def _pending(self) -> SharedPath:
+        return self._root / f"_pending-{uuid.uuid4().hex}"
+
+
+def rebuild(archive: Archive, topic: Topic) -> DataFrame:
     """Replace the archive with one row per message now on ``topic``, and return it."""
-    return store.replace(ARCHIVE, archive.archive_rows(topic.read()))
+    return archive.rewrite(lambda _: rules.archive_rows(topic.read()))[1]
 
 
-def compact(store: SnapshotStore) -> DataFrame:
+def compact(archive: Archive) -> DataFrame:
     """Drop copies and rows without an id. Returns each product's rows before and after."""
-    with store.change() as change:
-        before = change.read(ARCHIVE)
-        after = change.replace(ARCHIVE, archive.without_copies(before))
-    return archive.compaction_report(before, after)
+    return rules.compaction_report(*archive.rewrite(rules.without_copies))
 
 
-def purge(store: SnapshotStore, denylist: DataFrame) -> DataFrame:
+def purge(archive: Archive, denylist: DataFrame) -> DataFrame:
     """Drop every version of the banned products. Returns each category's rows before and after.
 
-    The old files stay on disk until they are removed; ``store.unused_folders()`` lists them.
+    The old files stay on disk until they are removed; ``archive.unused_folders()`` lists them.
     """
-    with store.change() as change:
-        before = change.read(ARCHIVE)
-        after = change.replace(ARCHIVE, allowed(before, denylist))
-    return archive.purge_report(before, after, denylist)
+    return rules.purge_report(*archive.rewrite(lambda rows: allowed(rows, denylist)), denylist)
+
+
+def restore(archive: Archive, feed: Topic, withheld: DataFrame, denylist: DataFrame) -> None:
+    """Append the ``withheld`` messages of ``feed`` whose product is no longer banned, each once.
+
+    ``withheld`` names messages and their ``product_id``, as moderation's rejections do. The chosen
+    messages are first added to ``archive.restored``, so a rerun finishes what a stop left open.
+    """
+
+    def deliver(number: int, messages: DataFrame) -> None:
+        chosen = archive.restored.append(messages, f"{_RESTORE}-{number:012d}")
+        if not chosen.isEmpty():
+            archive.append(rules.archive_rows(chosen), _RESTORE, number)
+
+    earlier = len(archive.restored.entries())
+    if earlier:
+        deliver(earlier - 1, feed.read().where(F.lit(False)))
+    message = list(schemas.MESSAGE_ID)
+    released = allowed(withheld, denylist).join(archive.restored.read(), message, "left_anti")
+    deliver(earlier, feed.read().join(released, message, "left_semi"))
+
+
+def _delivery(sender: str, number: int) -> str:
+    return f"{_DELIVERY}{sender}-{number:012d}"

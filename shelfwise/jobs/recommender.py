@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -17,7 +18,7 @@ from shelfwise.operators.factors import EXPLICIT, PAIR, AlsSettings, FactorModel
 from shelfwise.operators.messages import decode_responses, encode, requests_of_type
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
 from shelfwise.operators.skew import skewed_join
-from shelfwise.schemas import RECOMMENDATION_REQUEST, VIEW
+from shelfwise.schemas import MESSAGE_ORDER, RECOMMENDATION_REQUEST, VIEW
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.snapshots import Change, SnapshotStore
 from shelfwise.sources.topics import Topic
@@ -62,7 +63,7 @@ def train(
 ) -> FactorModel:
     """Fit a model with the given settings, store it, and return it as stored."""
     with store.change() as change:
-        return save_model(change, als.fit_in_memory(views, settings, seed))
+        return save_model(change, als.fit(views, settings, seed))
 
 
 def train_best(
@@ -74,7 +75,7 @@ def train_best(
     """Refit the best candidate on all views, and store it with the scores of all ``candidates``."""
     tuning = als.tune(views, grid, seed)
     with store.change() as change:
-        save_model(change, als.fit_in_memory(views, tuning.best, seed))
+        save_model(change, als.fit(views, tuning.best, seed))
         change.replace(CANDIDATES, tuning.table(store.spark))
     return tuning
 
@@ -105,16 +106,19 @@ def train_and_publish(
     """Tune and fit on the request topic's views, and send every user their list."""
     views = extract_views(request_topic.read()).views
     model = als.fit(views, als.tune(views, grid, seed).best, seed)
-    return publish_lists(top_products(model, count), feed, denylist, response_topic)
+    return publish_lists(top_products(model, count), current_offers(feed), denylist, response_topic)
 
 
-def publish_lists(lists: DataFrame, feed: Topic, denylist: DataFrame, topic: Topic) -> DataFrame:
-    """Send the model's ``lists`` with current names and prices, one message per user.
+def publish_lists(
+    lists: DataFrame, products: DataFrame, denylist: DataFrame, topic: Topic
+) -> DataFrame:
+    """Send the model's ``lists`` with the names and prices of ``products``, one per user.
 
     Returns every entry with ``published``, ``name`` and ``price``. Products that are banned or not
-    in the feed are not published.
+    among the current ``products`` are not published.
     """
-    offers = responses.by_numeric_id(_offers(feed, denylist)).withColumnsRenamed(
+    on_sale = allowed(products.select("product_id", "name", "price", *MESSAGE_ORDER), denylist)
+    offers = responses.by_numeric_id(on_sale).withColumnsRenamed(
         {"product_id": "catalog_id", "product_no": "product_id"}
     )
     offered = skewed_join(lists, offers, "product_id", "left")
@@ -134,7 +138,7 @@ def republish_enriched(
     A user with nothing left gets an empty list, which withdraws the old one. Returns the entries
     sent, and the product ids that are equal as numbers and so cannot be told apart.
     """
-    offers = materialize(_offers(feed, denylist))
+    offers = materialize(allowed(current_offers(feed), denylist))
     sent = decode_responses(response_topic.read(), ["product_id", "rating"])
     latest = materialize(responses.last_lists(sent))
     entries = materialize(responses.enrich(latest, offers))
@@ -150,23 +154,37 @@ def republish_enriched(
 def serve(
     spark: SparkSession, requests: DataFrame | str, request_topic: Topic, response_topic: Topic
 ) -> DataFrame:
-    """Log and answer the request of one user id, or rows of ``user_id`` and ``msg_time``."""
-    if isinstance(requests, str):
+    """Log and answer the request of one user id, or rows of ``user_id`` and ``msg_time``.
+
+    One user's request is live: if the topic has no list yet, it is read again after the deadline.
+    """
+    is_live = isinstance(requests, str)
+    if is_live:
         requests = spark.range(1, numPartitions=1).select(
             F.lit(requests).alias("user_id"), F.current_timestamp().alias("msg_time")
         )
     requests = materialize(requests)
+    deadline = time.monotonic() + responses.DEADLINE_SECONDS
     events = requests.select(
         F.lit(RECOMMENDATION_REQUEST).alias("request_type"),
         "user_id",
         F.col("msg_time").alias("event_time"),
     )
     request_topic.publish(encode(events, events.columns))
-    return responses.answer(requests, decode_responses(response_topic.read()))
+
+    def answered() -> DataFrame:
+        return responses.answer(requests, decode_responses(response_topic.read()))
+
+    if is_live:
+        if not (listing := materialize(answered())).where("answered").isEmpty():
+            return listing
+        time.sleep(max(0.0, deadline - time.monotonic()))
+    return answered()
 
 
-def _offers(feed: Topic, denylist: DataFrame) -> DataFrame:
-    return allowed(current_products(feed.read(), ["name", "price"]), denylist)
+def current_offers(feed: Topic) -> DataFrame:
+    """The latest name and price of every product in the feed."""
+    return current_products(feed.read(), ["name", "price"])
 
 
 def _send(lists: DataFrame, topic: Topic) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.denylist import with_ban_flag
 from shelfwise.operators.messages import decode_products
-from shelfwise.schemas import ARCHIVE_FIELDS
+from shelfwise.schemas import ARCHIVE_FIELDS, MESSAGE_ID
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -41,6 +41,27 @@ def purge_report(before: DataFrame, after: DataFrame, denylist: DataFrame) -> Da
     )
 
 
+def restore_report(
+    before: DataFrame, after: DataFrame, withheld: DataFrame, restored: DataFrame
+) -> DataFrame:
+    """Each product's rows before and after a restore, and what became of its withheld messages."""
+    times = restored.select(*MESSAGE_ID, F.col("msg_time").alias("restored"))
+    fates = withheld.join(times, list(MESSAGE_ID), "left").select(
+        "product_id", "restored", F.isnull("restored").alias("left_out")
+    )
+    return (
+        _stacked(before.select("product_id"), after.select("product_id"))
+        .unionByName(fates, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            *_row_counts(),
+            F.count_if("left_out").alias("still_withheld"),
+            F.min("restored").alias("first_restored"),
+            F.max("restored").alias("last_restored"),
+        )
+    )
+
+
 def _stacked(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.withColumn("is_after", F.lit(False)).unionByName(
         after.withColumn("is_after", F.lit(True)), allowMissingColumns=True

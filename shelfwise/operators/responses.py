@@ -53,7 +53,8 @@ def last_lists(responses: DataFrame) -> DataFrame:
 
 def look_up(users: DataFrame, responses: DataFrame) -> DataFrame:
     """``users`` with the time and products of their first list; empty products if there is none."""
-    found = skewed_join(users, first_lists(responses), "user_id", "left")
+    wanted = skewed_join(responses, users.select("user_id").distinct(), "user_id", "left_semi")
+    found = skewed_join(users, first_lists(wanted), "user_id", "left")
     return found.withColumn("products", F.coalesce("products", F.array()))
 
 

@@ -10,7 +10,7 @@ from shelfwise.jobs import catalog as catalog_jobs
 from shelfwise.operators import catalog, history, pricing
 from shelfwise.operators.denylist import allowed, apply_edits
 from shelfwise.operators.messages import decode_products, product_versions
-from shelfwise.plans.common import from_the_start, joined, scratch_store
+from shelfwise.plans.common import from_the_start, joined, scratch_archive, scratch_store
 from shelfwise.schemas import MESSAGE_ID, MESSAGE_ORDER
 from shelfwise.sources.tables import ShopTables
 from shelfwise.streaming.catalog import start_archive, start_catalog_upsert, upserted_catalog
@@ -94,9 +94,9 @@ def catalog_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every product message into the archive, and return the archive flattened."""
-    feed, store = ShopTables(spark, data_dir).topic("product_messages"), scratch_store(spark)
-    start_archive(feed, store, from_the_start(spark)).awaitTermination()
-    return store.read(archive_jobs.ARCHIVE).select(
+    feed, archive = ShopTables(spark, data_dir).topic("product_messages"), scratch_archive(spark)
+    start_archive(feed, archive, from_the_start(spark)).awaitTermination()
+    return archive.read().select(
         "product_id",
         "name",
         "description",
@@ -111,17 +111,17 @@ def stream_product_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed, drop the identical rows, and count each product's rows before and after."""
-    store = scratch_store(spark)
-    archive_jobs.rebuild(store, ShopTables(spark, data_dir).topic("product_messages"))
-    return archive_jobs.compact(store)
+    archive = scratch_archive(spark)
+    archive_jobs.rebuild(archive, ShopTables(spark, data_dir).topic("product_messages"))
+    return archive_jobs.compact(archive)
 
 
 def archive_purge_banned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed, purge what is banned after all edits, and count the rows per category."""
-    tables, store = ShopTables(spark, data_dir), scratch_store(spark)
-    archive_jobs.rebuild(store, tables.topic("product_messages"))
+    tables, archive = ShopTables(spark, data_dir), scratch_archive(spark)
+    archive_jobs.rebuild(archive, tables.topic("product_messages"))
     banned_now = apply_edits(tables.read("banned_products"), tables.read("denylist_edits"))
-    return archive_jobs.purge(store, banned_now)
+    return archive_jobs.purge(archive, banned_now)
 
 
 def price_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import pairs_text, sorted_pairs
+from shelfwise.jobs.archive import Archive
 from shelfwise.sources.scratch import scratch_folder
 from shelfwise.sources.snapshots import SnapshotStore
 from shelfwise.sources.topics import FolderTopic, Topic
@@ -16,6 +17,10 @@ def scratch_store(spark: SparkSession) -> SnapshotStore:
     return SnapshotStore(spark, scratch_folder(spark))
 
 
+def scratch_archive(spark: SparkSession) -> Archive:
+    return Archive(spark, scratch_folder(spark))
+
+
 def scratch_topic(spark: SparkSession, name: str) -> Topic:
     return FolderTopic(spark, f"{scratch_folder(spark)}/{name}")
 

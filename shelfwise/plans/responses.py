@@ -75,7 +75,7 @@ def stream_match_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = ShopTables(spark, data_dir), scratch_store(spark)
     asked, sent = tables.topic("request_messages"), tables.topic("response_messages")
     start_response_matching(asked, sent, store, from_the_start(spark)).awaitTermination()
-    return store.read(OUTCOMES).drop("msg_time")
+    return store.snapshot().current(OUTCOMES).drop("msg_time", "version")
 
 
 def response_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,18 +43,23 @@ class Journal:
         self._folder = SharedPath(spark, path)
         self._schema = schema
 
+    def __contains__(self, entry: str) -> bool:
+        return (self._folder / entry).exists()
+
+    def entry(self, name: str) -> DataFrame:
+        return read_parquet(self._spark, str(self._folder / name), self._schema)
+
     def entries(self) -> list[str]:
         return self._folder.names()
 
     def append(self, rows: DataFrame, entry: str) -> DataFrame:
         """Write ``rows`` unless the entry exists, and return what the entry holds."""
-        target = self._folder / entry
-        if not target.exists():
+        if entry not in self:
             # Readers skip names that start with an underscore.
             pending = self._folder / f"_pending-{uuid.uuid4().hex}"
             rows.select(*self._schema.fieldNames()).write.parquet(str(pending))
-            pending.rename(target)
-        return read_parquet(self._spark, str(target), self._schema)
+            pending.rename(self._folder / entry)
+        return self.entry(entry)
 
     def read(self) -> DataFrame:
         """The rows of all finished entries."""

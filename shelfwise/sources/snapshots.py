@@ -14,8 +14,10 @@ import copy
 import json
 import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -27,9 +29,6 @@ from shelfwise.sources.scratch import materialize
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# How many folders of a growing table are rewritten as one.
-GATHERED = 8
-
 _MANIFEST = "manifest.json"
 _PERIOD = "period"
 
@@ -43,6 +42,19 @@ def keep_all(rows: DataFrame) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table that takes each batch's changes as one more folder, and rewrites none.
+
+    ``combine`` reduces changes to one row per key, such as the latest or the sum, and may be
+    applied to any part of them first. ``writer`` lays out the files of a table without periods.
+    """
+
+    name: str
+    combine: Combine = keep_all
+    writer: Callable[[DataFrame], DataFrameWriter] = lambda rows: rows.write
+
+
 def periods_of(rows: DataFrame, period: Column) -> list[int]:
     """The distinct period numbers of ``rows``: one per hour or day, however many rows there are."""
     return [row[0] for row in rows.select(period).distinct().collect()]
@@ -68,7 +80,7 @@ class Snapshot:
 
     def periods(self, table: str) -> list[int]:
         """The periods in which a table that is partitioned by time has rows."""
-        return sorted(self._segments(table).values())
+        return sorted(set(self._segments(table).values()))
 
     def read(self, table: str, periods: Iterable[int] | None = None) -> DataFrame:
         """A whole table, or only some periods of it."""
@@ -78,14 +90,14 @@ class Snapshot:
         wanted = set(segments.values() if periods is None else periods)
         return self._read_folders(table, [each for each in segments if segments[each] in wanted])
 
-    def read_combined(self, table: str, combine: Combine) -> DataFrame:
-        """A table that is written by ``Change.append`` with the same ``combine``."""
-        rows = self.read(table)
-        return rows if self.is_combined(table) else combine(rows)
+    def current(self, table: GrowingTable) -> DataFrame:
+        """A growing table with all its changes applied."""
+        rows = self.read(table.name)
+        return rows if self.is_combined(table) else table.combine(rows)
 
-    def is_combined(self, table: str) -> bool:
-        """Whether nothing has been appended since the table was last written as a whole."""
-        return len(self._segments(table)) <= 1
+    def is_combined(self, table: GrowingTable) -> bool:
+        """Whether no period has been appended to since it was last written as a whole."""
+        return len(self._segments(table.name)) == len(self.periods(table.name))
 
     def with_stored(self, table: str, rows: DataFrame, periods: Iterable[int]) -> DataFrame:
         """``rows`` and the same columns of what ``table`` holds in ``periods``, if anything."""
@@ -98,7 +110,9 @@ class Snapshot:
         if not folders:
             return empty_table(self._spark, schema)
         root = str(self._root)
-        return self._spark.read.schema(schema).parquet(*(f"{root}/{each}" for each in folders))
+        # Each folder is partitioned on its own, which Spark would otherwise take for a conflict.
+        reader = self._spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{root}/{each}" for each in folders))
 
     def _segments(self, table: str) -> dict[str, int | None]:
         return self._tables[table]["segments"] if table in self else {}
@@ -112,23 +126,32 @@ class Change(Snapshot):
         self._record(table, rows, {self._write(table, rows.write): None})
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, combine: Combine = keep_all) -> None:
-        """Add ``rows`` to a table, at a cost that follows ``rows`` and not the table.
-
-        ``combine`` reduces rows to one per key, such as the latest or the sum; ``rows`` are
-        combined already, and readers apply it again. To keep folders few, every ``GATHERED``
-        additions are rewritten as one folder, and so are every ``GATHERED`` of those.
-        """
-        additions = self._tables[table]["additions"] + 1 if table in self else 1
-        kept, gathered = [*self._segments(table)], []
-        span = GATHERED
-        while additions % span == 0:
-            gathered += [kept.pop() for _ in range(GATHERED - 1)]
-            span *= GATHERED
-        if gathered:
-            rows = combine(self._read_folders(table, gathered).unionByName(rows))
-        segments = dict.fromkeys([*kept, self._write(table, rows.write)])
-        self._record(table, rows, segments, additions)
+    def start(self, table: GrowingTable, rows: DataFrame) -> DataFrame:
+        """Make the combined ``rows`` all that a growing table holds, and return them as stored."""
+        self._tables.pop(table.name, None)
+        self.append(table, rows)
+        return self.read(table.name)
+
+    def append(self, table: GrowingTable, rows: DataFrame, period: Column | None = None) -> None:
+        """Add the combined ``rows``, by ``period`` if the table has periods."""
+        if period is None:
+            written = {self._write(table.name, table.writer(rows)): None}
+        else:
+            written = self._write_periods(table.name, rows, period)
+        self._record(table.name, rows, self._segments(table.name) | written)
+
+    def compact(self, table: GrowingTable, small_bytes: int) -> None:
+        """Combine, within each period, the folders that are smaller than ``small_bytes``."""
+        segments, small = self._segments(table.name), defaultdict(list)
+        for folder, period in segments.items():
+            if (self._root / folder).size() < small_bytes:
+                small[period].append(folder)
+        for period, folders in small.items():
+            if len(folders) > 1:
+                rows = table.combine(self._read_folders(table.name, folders))
+                segments[self._write(table.name, table.writer(rows))] = period
+                for folder in folders:
+                    del segments[folder]
 
     def replace_periods(
         self, table: str, rows: DataFrame, period: Column, cleared: Iterable[int] = ()
@@ -137,13 +160,7 @@ class Change(Snapshot):
 
         Periods in ``cleared`` lose their old rows even if there are no new ones.
         """
-        # Rebalancing keeps files few, yet spreads a crowded period over many tasks.
-        laid_out = rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
-        folder = self._write(table, laid_out.write.partitionBy(_PERIOD))
-        written = {
-            f"{folder}/{name}": int(name.partition("=")[2])
-            for name in (self._root / folder).names()
-        }
+        written = self._write_periods(table, rows, period)
         replaced = {*cleared, *written.values()}
         kept = {old: no for old, no in self._segments(table).items() if no not in replaced}
         self._record(table, rows, {**kept, **written})
@@ -166,16 +183,20 @@ class Change(Snapshot):
             rows = rows.unionByName(stored.join(rows, list(keys), "left_anti"))
         self.replace_periods(table, rows, period)
 
+    def _write_periods(self, table: str, rows: DataFrame, period: Column) -> dict[str, int]:
+        # Rebalancing keeps files few, yet spreads a crowded period over many tasks.
+        laid_out = rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
+        folder = self._write(table, laid_out.write.partitionBy(_PERIOD))
+        names = (self._root / folder).names()
+        return {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
+
     def _write(self, table: str, writer: DataFrameWriter) -> str:
         folder = f"data/{table}-{uuid.uuid4().hex}"
         writer.parquet(str(self._root / folder))
         return folder
 
-    def _record(
-        self, table: str, rows: DataFrame, segments: dict[str, int | None], additions: int = 1
-    ) -> None:
-        schema = rows.schema.jsonValue()
-        self._tables[table] = {"schema": schema, "segments": segments, "additions": additions}
+    def _record(self, table: str, rows: DataFrame, segments: dict[str, int | None]) -> None:
+        self._tables[table] = {"schema": rows.schema.jsonValue(), "segments": segments}
 
 
 class SnapshotStore:
@@ -239,14 +260,11 @@ class SnapshotStore:
         return self._root / f"versions/{version:012d}"
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so a few growing strides find the last without a listing."""
-        stride = 1
-        while stride:
-            if (self._version_folder(self._known_version + stride) / _MANIFEST).exists():
-                self._known_version += stride
-                stride *= 2
-            else:
-                stride //= 2
+        """Old versions may have been removed, so the first look is a listing."""
+        if not self._version_folder(self._known_version).exists():
+            self._known_version = max(map(int, (self._root / "versions").names()), default=0)
+        while self._version_folder(self._known_version + 1).exists():
+            self._known_version += 1
         return self._known_version
 
     def _commit(self, change: Change) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfwise.schemas import MESSAGE
+from shelfwise.schemas import MESSAGE, MESSAGE_ORDER
 from shelfwise.sources.files import SharedPath
 from shelfwise.sources.parquet import Journal, read_parquet, stream_parquet
 
@@ -36,8 +36,8 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All messages from the earliest offset on, as a stream."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send new messages, given as ``msg_key`` and ``payload``."""
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Send new messages, given as ``msg_key`` and ``payload``. A retry repeats ``delivery``."""
 
     def forward(self, messages: DataFrame, delivery: str) -> None:
         """Pass on messages of another topic. ``delivery`` tells a retry from a new batch."""
@@ -71,14 +71,15 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return self._load(self._spark.readStream)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._sink).save()
 
     def forward(self, messages: DataFrame, delivery: str) -> None:
-        # The broker stamps forwarded messages anew, so they must reach it in their old order.
-        ordered = messages.repartition("msg_partition")
-        self.publish(ordered.sortWithinPartitions("msg_partition", "msg_offset"))
+        # The broker stamps forwarded messages anew, so those of one key must reach it in their old
+        # order. Messages without a key keep the order of their partition.
+        keyless = F.when(F.col("msg_key").isNull(), F.col("msg_partition"))
+        self.publish(messages.repartition("msg_key", keyless).sortWithinPartitions(*MESSAGE_ORDER))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         records = reader.format("kafka").options(**self._source).load()
@@ -110,7 +111,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         return stream_parquet(self._spark, self._path, MESSAGE, **self._options)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         # Each task writes a partition of its own, with offsets above those of earlier deliveries.
         sequence = len(self._journal.entries())
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
@@ -121,7 +122,7 @@ class FolderTopic:
                 "msg_time": F.current_timestamp(),
             }
         )
-        self.forward(placed, f"published-{sequence:012d}-{uuid.uuid4().hex}")
+        self.forward(placed, delivery or f"published-{sequence:012d}-{uuid.uuid4().hex}")
 
     def forward(self, messages: DataFrame, delivery: str) -> None:
         self._journal.append(messages.withColumn("topic", F.lit(self._name)), delivery)

@@ -10,18 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise import schemas
 from shelfwise.functions.times import DAY, period_index, utc_date
 from shelfwise.jobs.denylist import load_denylist
-from shelfwise.operators import activity, sessions
+from shelfwise.operators import activity, changes, sessions
 from shelfwise.operators.denylist import allowed
 from shelfwise.operators.messages import decode_requests
 from shelfwise.sources.scratch import materialize
-from shelfwise.sources.snapshots import Change, SnapshotStore, periods_of
+from shelfwise.sources.snapshots import Change, GrowingTable, SnapshotStore, periods_of
 from shelfwise.sources.topics import Topic
 from shelfwise.streaming.batches import StreamRun, update_store
 
 TRENDING = "trending"
-SESSIONS = "sessions"
-
-_VISITS = "visits"
+HOURLY_VIEWS = GrowingTable("hourly_views", lambda rows: changes.net(rows, "views"))
+VISITS = GrowingTable("visits", lambda rows: changes.net(rows, "views"))
+SESSIONS = GrowingTable("sessions", lambda rows: changes.net(rows, "views", "products"))
 
 
 class RequestLog:
@@ -73,24 +73,27 @@ def start_trending(
     store: SnapshotStore,
     denylist_path: str,
     run: StreamRun,
-    close_after: str | None = None,
+    period_seconds: int = DAY,
 ) -> StreamingQuery:
-    """Keep each hour's most viewed allowed products in ``trending``.
+    """Keep each hour's most viewed allowed products in ``trending``, however late views come.
 
-    Spark's state store holds the counts. As they only grow, an hour's new leaders are among its old
-    ones and the products that the batch touched. Every hour stays open for late views, unless
-    ``close_after``, such as ``"7 days"``, gives up those that are later than that to free state.
+    The stream has no state: each batch appends its counts to a stored table. As counts only grow,
+    an hour's new leaders are among its old ones and the products that the batch touched.
     """
-    views = activity.topic_views(topic.stream())
-    if close_after is not None:
-        views = views.withWatermark("view_time", close_after)
+    period = period_index("hour_start", period_seconds)
 
-    def update(change: Change, changed_counts: DataFrame) -> None:
-        denylist = load_denylist(changed_counts.sparkSession, denylist_path)
-        contenders = activity.trending(allowed(changed_counts, denylist))
-        change.merge(TRENDING, contenders, period_index("hour_start", DAY), activity.trending)
+    def update(change: Change, messages: DataFrame) -> None:
+        arrived = totals = materialize(activity.hourly_views(activity.topic_views(messages)))
+        if HOURLY_VIEWS.name in change:
+            stored = change.read(HOURLY_VIEWS.name, periods_of(arrived, period))
+            earlier = stored.join(arrived, ["hour_start", "product_id"], "left_semi")
+            totals = HOURLY_VIEWS.combine(arrived.unionByName(earlier))
+        change.append(HOURLY_VIEWS, arrived, period)
+        denylist = load_denylist(messages.sparkSession, denylist_path)
+        contenders = activity.trending(allowed(totals, denylist))
+        change.merge(TRENDING, contenders, period, activity.trending)
 
-    return update_store(activity.hourly_views(views), run, store, update)
+    return update_store(topic.stream(), run, store, update, period_seconds=period_seconds)
 
 
 def start_sessions(
@@ -102,27 +105,26 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep every user's browsing ``sessions``, merging those that a late view bridges.
 
-    Sessions are stored by the period they end in. A batch rewrites only the periods of its own
-    views and of the sessions that these may extend.
+    Sessions are stored by the period they end in. A batch takes up only the sessions that its views
+    may extend, and appends what changes. Read the table with ``Snapshot.current``.
     """
     period = period_index("session_end", period_seconds)
     earliest_end = F.min("session_start") - F.make_dt_interval(secs=F.lit(gap_seconds))
 
-    def reopened_periods(change: Change, arrived: DataFrame) -> set[int]:
-        own = periods_of(arrived, period) if SESSIONS in change else []
-        if not own:
-            return set()
+    def reopened(change: Change, arrived: DataFrame) -> DataFrame:
+        if VISITS.name not in change or arrived.isEmpty():
+            return arrived.limit(0)
         horizon = arrived.agg(period_index(earliest_end, period_seconds)).first()[0]
-        since = change.read(SESSIONS, (no for no in change.periods(SESSIONS) if no >= horizon))
-        return {*own, *periods_of(sessions.within_reach(since, arrived, gap_seconds), period)}
+        since = change.read(VISITS.name, (n for n in change.periods(VISITS.name) if n >= horizon))
+        return materialize(VISITS.combine(sessions.within_reach(since, arrived, gap_seconds)))
 
     def update(change: Change, messages: DataFrame) -> None:
         arrived = materialize(sessions.loose_visits(activity.topic_views(messages), gap_seconds))
-        reopened = reopened_periods(change, arrived)
-        visits = sessions.merge_visits(change.with_stored(_VISITS, arrived, reopened), gap_seconds)
-        written = change.replace_periods(_VISITS, visits, period, reopened)
-        summary = sessions.summarize_sessions(change.read(_VISITS, written))
-        change.replace_periods(SESSIONS, summary, period, reopened)
+        before = reopened(change, arrived)
+        after = materialize(sessions.merge_visits(arrived.unionByName(before), gap_seconds))
+        change.append(VISITS, changes.difference(after, before, "views"), period)
+        summaries = map(sessions.summarize_sessions, (after, before))
+        change.append(SESSIONS, changes.difference(*summaries, "views", "products"), period)
 
     return update_store(
         topic.stream(), run, store, update, gap_seconds=gap_seconds, period_seconds=period_seconds

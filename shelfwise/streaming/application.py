@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.jobs.archive import Archive
 from shelfwise.jobs.denylist import load_denylist
 from shelfwise.jobs.recommender import publish_lists
 from shelfwise.operators import als
 from shelfwise.sources.snapshots import SnapshotStore
 from shelfwise.sources.topics import CLIENT_REQUESTS, FILTERED_PRODUCTS, PRODUCTS, Topic, open_topic
 from shelfwise.streaming.batches import StreamRun
-from shelfwise.streaming.catalog import start_archive
+from shelfwise.streaming.catalog import start_archive, start_catalog_upsert, upserted_catalog
 from shelfwise.streaming.moderation import ModerationLog, start_moderation
 from shelfwise.streaming.recommendations import start_recommendations
 
@@ -24,7 +26,8 @@ _POLL_SECONDS = 1
 class ShopApplication:
     """Three flows that keep their results below ``folder``.
 
-    With a topic for ``responses``, every new set of lists is also sent there, named and priced.
+    With a topic for ``responses``, every new set of lists is also sent there. Names and prices
+    come from a table of current products, which a fourth flow then keeps.
     """
 
     def __init__(
@@ -44,7 +47,8 @@ class ShopApplication:
         self._requests = requests
         self._responses = responses
         self.moderation = ModerationLog(spark, f"{folder}/moderation")
-        self.archive = SnapshotStore(spark, f"{folder}/archive")
+        self.archive = Archive(spark, f"{folder}/archive")
+        self.catalog = SnapshotStore(spark, f"{folder}/catalog")
         self.recommendations = SnapshotStore(spark, f"{folder}/recommendations")
 
     @classmethod
@@ -68,6 +72,15 @@ class ShopApplication:
                 running.callback(query.stop)
                 return query
 
+            def keep_catalog(pace: StreamRun) -> StreamingQuery:
+                flow = (self._products, self.catalog, self._denylist_path, pace.below("catalog"))
+                return started(start_catalog_upsert(*flow))
+
+            cataloguing = []
+            if self._responses is not None:
+                # The catalog catches up first, so that the first lists find their products.
+                _wait_for([keep_catalog(replace(run, interval=None))])
+                cataloguing = [keep_catalog(run)] if run.interval else []
             recommending = started(
                 start_recommendations(
                     self._requests,
@@ -90,12 +103,12 @@ class ShopApplication:
                 # A flow that ends by itself sees only what was forwarded before it started.
                 _wait_for([moderating], watching=[recommending])
             archiving = started(start_archive(self._filtered, self.archive, run.below("archive")))
-            _wait_for([moderating, archiving, recommending])
+            _wait_for([moderating, archiving, recommending, *cataloguing])
 
     def _send_lists(self, lists: DataFrame) -> None:
-        if self._responses is not None:
+        if self._responses is not None and self.catalog.exists():
             denylist = load_denylist(self._spark, self._denylist_path)
-            publish_lists(lists, self._products, denylist, self._responses)
+            publish_lists(lists, upserted_catalog(self.catalog), denylist, self._responses)
 
 
 def _wait_for(queries: Sequence[StreamingQuery], watching: Sequence[StreamingQuery] = ()) -> None:

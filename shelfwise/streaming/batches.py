@@ -48,7 +48,7 @@ class Batch:
 def for_each_batch(
     stream: DataFrame, run: StreamRun, handle: Callable[[DataFrame, Batch], None]
 ) -> StreamingQuery:
-    """Start ``stream``, and ``handle`` the rows that each batch adds or changes.
+    """Start ``stream``, and ``handle`` the rows of each batch.
 
     ``handle`` must be safe to repeat. Its scratch tables end with the batch.
     """
@@ -58,7 +58,7 @@ def for_each_batch(
         with scratch_scope(spark):
             handle(rows, Batch(spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY), number))
 
-    return run.writer(stream).outputMode("update").foreachBatch(handle_in_scope).start()
+    return run.writer(stream).foreachBatch(handle_in_scope).start()
 
 
 def update_store(
@@ -80,8 +80,6 @@ def update_store(
         if stored.get("fed_by", feeder) != feeder:
             raise ValueError(f"the store is fed by the stream {stored['fed_by']}, not by {feeder}")
         if stored.get("last_batch", -1) >= batch.number:
-            # The store has this batch already, but a stream's own state advances only if it is run.
-            rows.write.format("noop").mode("overwrite").save()
             return
         with store.change() as change:
             apply(change, rows)

@@ -9,26 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.jobs.archive import ARCHIVE
+from shelfwise.jobs.archive import Archive
 from shelfwise.jobs.denylist import load_denylist
 from shelfwise.jobs.search import update_index
 from shelfwise.operators.archive import archive_rows
 from shelfwise.operators.catalog import current_products, latest_versions
 from shelfwise.operators.denylist import allowed
-from shelfwise.sources.snapshots import Change, SnapshotStore
+from shelfwise.sources.snapshots import Change, GrowingTable, SnapshotStore
 from shelfwise.sources.topics import Topic
-from shelfwise.streaming.batches import StreamRun, update_store
+from shelfwise.streaming.batches import Batch, StreamRun, for_each_batch, update_store
 
-CURRENT_PRODUCTS = "products"
+CURRENT_PRODUCTS = GrowingTable("products", latest_versions)
 
 
-def start_archive(topic: Topic, store: SnapshotStore, run: StreamRun) -> StreamingQuery:
-    """Append one nested ``archive`` row per message, where compaction and purges find it."""
+def start_archive(topic: Topic, archive: Archive, run: StreamRun) -> StreamingQuery:
+    """Append one nested row per message. An archive stays with the checkpoint that first fed it."""
 
-    def append(change: Change, messages: DataFrame) -> None:
-        change.append(ARCHIVE, archive_rows(messages))
+    def append(messages: DataFrame, batch: Batch) -> None:
+        if others := archive.streams() - {batch.query_id}:
+            raise ValueError(f"the archive is fed by the stream {others.pop()}")
+        archive.append(archive_rows(messages), batch.query_id, batch.number)
 
-    return update_store(topic.stream(), run, store, append)
+    return for_each_batch(topic.stream(), run, append)
 
 
 def start_catalog_upsert(
@@ -37,14 +39,14 @@ def start_catalog_upsert(
     """Keep the latest version of every allowed product. Read it with ``upserted_catalog``."""
 
     def upsert(change: Change, messages: DataFrame) -> None:
-        change.append(CURRENT_PRODUCTS, _allowed_versions(messages, denylist_path), latest_versions)
+        change.append(CURRENT_PRODUCTS, _allowed_versions(messages, denylist_path))
 
     return update_store(feed.stream(), run, store, upsert)
 
 
 def upserted_catalog(store: SnapshotStore) -> DataFrame:
     """One row per product, with all its fields and the order of the message that they came from."""
-    return store.snapshot().read_combined(CURRENT_PRODUCTS, latest_versions)
+    return store.snapshot().current(CURRENT_PRODUCTS)
 
 
 def start_search_index(

@@ -62,19 +62,21 @@ def start_moderation(
             edits = Journal(spark, edits_path, schemas.TABLES["denylist_edits"]).read()
         # The decisions are stored first and the messages follow them. So a replay routes a message
         # as before, even if the denylist has changed since.
-        decisions = log.audit.append(decide(messages, denylist, edits), str(batch))
-        route, message = F.col("route"), list(schemas.MESSAGE_ID)
-        unreadable = messages.join(decisions.where(route == MALFORMED), message, "left_semi")
-        log.quarantine.append(unreadable, str(batch))
-        passing = messages.join(decisions.where(route != ALLOWED), message, "left_anti")
-        filtered.forward(passing, str(batch))
+        if str(batch) in log.audit:
+            decided = log.audit.entry(str(batch)).select(*schemas.MESSAGE_ID, "route")
+            routed = materialize(messages.join(decided, list(schemas.MESSAGE_ID)))
+        else:
+            routed = materialize(decide(messages, denylist, edits))
+            log.audit.append(routed, str(batch))
+        log.quarantine.append(routed.where(F.col("route") == MALFORMED), str(batch))
+        filtered.forward(routed.where(F.col("route") == ALLOWED), str(batch))
 
     return for_each_batch(products.stream(), run, moderate)
 
 
 def decide(messages: DataFrame, denylist: DataFrame, edits: DataFrame | None = None) -> DataFrame:
-    """One ``DECISION`` per message."""
-    decoded = decode_products(messages, _AUDITED_PRODUCT.fieldNames()).drop("payload", "topic")
+    """Every message, whole, with the columns of its ``DECISION``. The source is read once."""
+    decoded = decode_products(messages, _AUDITED_PRODUCT.fieldNames())
     if edits is None:
         flagged = with_ban_flag(decoded, denylist).withColumn("edit_id", F.lit(None).cast("long"))
     else:
@@ -82,4 +84,4 @@ def decide(messages: DataFrame, denylist: DataFrame, edits: DataFrame | None = N
     route = (
         F.when(~F.col("well_formed"), MALFORMED).when(F.col("banned"), REJECTED).otherwise(ALLOWED)
     )
-    return flagged.withColumn("route", route).select(*DECISION.fieldNames())
+    return flagged.withColumn("route", route).drop("well_formed", "banned")

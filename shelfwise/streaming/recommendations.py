@@ -12,11 +12,12 @@ from shelfwise.jobs.recommender import CANDIDATES, INTERACTIONS, extract_views,
 from shelfwise.operators import als
 from shelfwise.operators.factors import AlsSettings
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
-from shelfwise.sources.snapshots import Change, SnapshotStore
+from shelfwise.sources.snapshots import Change, GrowingTable, SnapshotStore
 from shelfwise.sources.topics import Topic
 from shelfwise.streaming.batches import StreamRun, update_store
 
 RECOMMENDATIONS = "recommendations"
+HISTORY = GrowingTable(INTERACTIONS)
 
 # Settings tuned on a short history need not suit a long one, so tune again at this much growth.
 _RETUNE_GROWTH = 10
@@ -45,10 +46,10 @@ def start_recommendations(
         state["dropped_views"] = state.get("dropped_views", 0) + arrived.dropped
         if not arrived.usable and RECOMMENDATIONS in change:
             return
-        change.append(INTERACTIONS, arrived.views)
+        change.append(HISTORY, arrived.views)
         history = change.read(INTERACTIONS)
         settings = _tuned_settings(change, history, grid, seed)
-        model = save_model(change, als.fit_in_memory(history, settings, seed))
+        model = save_model(change, als.fit(history, settings, seed))
         view_counts = history.groupBy("user_id").agg(F.count("*").alias("view_count"))
         change.replace(RECOMMENDATIONS, top_products(model, count).join(view_counts, "user_id"))
         if send is not None:

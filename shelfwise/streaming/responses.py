@@ -8,16 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.times import DAY, period_index
 from shelfwise.operators.messages import decode_responses, requests_of_type
+from shelfwise.operators.ranking import last_per_key
 from shelfwise.operators.responses import DEADLINE_SECONDS, list_sizes, match_fresh
-from shelfwise.schemas import MESSAGE_ORDER, RECOMMENDATION_REQUEST
+from shelfwise.operators.skew import skewed_join
+from shelfwise.schemas import MESSAGE_ID, MESSAGE_ORDER, RECOMMENDATION_REQUEST
 from shelfwise.sources.scratch import materialize
-from shelfwise.sources.snapshots import Change, SnapshotStore, periods_of
+from shelfwise.sources.snapshots import Change, GrowingTable, SnapshotStore, periods_of
 from shelfwise.sources.topics import Topic
 from shelfwise.streaming.batches import StreamRun, update_store
 
-OUTCOMES = "outcomes"
-
-_RESPONSES = "responses"
+OUTCOMES = GrowingTable("outcomes", lambda rows: last_per_key(rows, MESSAGE_ID, ["version"]))
+RESPONSES = GrowingTable("responses")
 
 
 def start_response_matching(
@@ -31,7 +32,8 @@ def start_response_matching(
     """Keep each recommendation request's outcome, answered or timed out, in ``outcomes``.
 
     A stream-stream join would hold back the last requests and lose late messages. Here a request is
-    settled as soon as it is seen, and settled again if a response for its period turns up later.
+    settled as soon as it is seen, and settled again if a response to its user turns up later.
+    Outcomes are appended with the store's ``version``; read them with ``Snapshot.current``.
     """
     if deadline_seconds > period_seconds:
         raise ValueError("a period must be at least as long as the deadline")
@@ -44,15 +46,22 @@ def start_response_matching(
         requests = materialize(asked.select(*MESSAGE_ORDER, "user_id"))
         sent = decode_responses(messages.where("not is_request"), ["rating"])
         sizes = materialize(list_sizes(sent))
-        unsettled = {*periods_of(requests, period), *periods_of(sizes, answerable)}
+        change.append(RESPONSES, sizes, period)
+        if OUTCOMES.name in change:
+            earlier = _of_users(change.read(OUTCOMES.name, periods_of(sizes, answerable)), sizes)
+            requests = materialize(requests.union(earlier.select(*requests.columns).distinct()))
 
-        change.merge(_RESPONSES, sizes, period)
-        in_reach = change.read(_RESPONSES, unsettled | {no + 1 for no in unsettled})
-        requests = change.with_stored(OUTCOMES, requests, unsettled)
-        change.replace_periods(OUTCOMES, match_fresh(requests, in_reach, deadline_seconds), period)
+        periods = {number + later for number in periods_of(requests, period) for later in (0, 1)}
+        in_reach = materialize(_of_users(change.read(RESPONSES.name, periods), requests))
+        outcomes = match_fresh(requests, in_reach, deadline_seconds)
+        change.append(OUTCOMES, outcomes.withColumn("version", F.lit(change.version)), period)
 
     asking = request_topic.stream().withColumn("is_request", F.lit(True))
     both = asking.unionByName(response_topic.stream().withColumn("is_request", F.lit(False)))
     return update_store(
         both, run, store, settle, deadline_seconds=deadline_seconds, period_seconds=period_seconds
     )
+
+
+def _of_users(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    return skewed_join(rows, batch.select("user_id").distinct(), "user_id", "left_semi")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfwise.jobs.archive import Archive
 from shelfwise.session import build_session
 from shelfwise.sources.snapshots import SnapshotStore
 from shelfwise.sources.topics import FolderTopic
@@ -51,6 +52,11 @@ def store(spark: SparkSession, tmp_path: Path) -> SnapshotStore:
     return SnapshotStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def archive(spark: SparkSession, tmp_path: Path) -> Archive:
+    return Archive(spark, str(tmp_path / "archive"))
+
+
 @pytest.fixture
 def run(tmp_path: Path) -> StreamRun:
     return StreamRun(str(tmp_path / "progress"))

@@ -5,12 +5,14 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfwise import schemas
 from shelfwise.jobs import archive as archive_jobs
 from shelfwise.jobs import catalog as jobs
 from shelfwise.operators import catalog, history, pricing
 from shelfwise.operators.messages import decode_products, product_versions
+from shelfwise.sources.snapshots import ConcurrentWriteError
 from tests.builders import at, ids, messages, product, raw, table
 from tests.comparison import assert_same_rows, tuples, values
 
@@ -181,7 +183,7 @@ def test_views_meet_the_offer_of_their_moment(spark, versions):
     assert tuples(demand) == [("1", 5, 4, 2, 1.0, 2.0, 1.75)]
 
 
-def test_compaction_keeps_one_of_each_set_of_identical_rows(store, new_topic):
+def test_compaction_keeps_one_of_each_set_of_identical_rows(archive, new_topic):
     variants = [
         {"tags": ["a", "b"]},
         {"tags": ["a", "b"], "sku": "not archived"},
@@ -191,15 +193,49 @@ def test_compaction_keeps_one_of_each_set_of_identical_rows(store, new_topic):
         {"price": {}},
     ]
     feed = new_topic((0, "{"), *((0, product("1", **variant)) for variant in variants))
-    schema = archive_jobs.rebuild(store, feed).schema
-    assert tuples(archive_jobs.compact(store)) == [("1", 6, 4)]
-    assert tuples(archive_jobs.compact(store)) == [("1", 4, 4)]
-    assert store.read(archive_jobs.ARCHIVE).schema == schema
+    schema = archive_jobs.rebuild(archive, feed).schema
+    assert tuples(archive_jobs.compact(archive)) == [("1", 6, 4)]
+    assert tuples(archive_jobs.compact(archive)) == [("1", 4, 4)]
+    assert archive.read().schema == schema
 
 
-def test_a_purge_deletes_every_version_of_banned_products_once(spark, store, new_topic):
+def test_a_purge_deletes_every_version_of_banned_products_once(spark, archive, new_topic):
     sent = [product(each, category="toys") for each in ("bad", "bad", "good", "good", None)]
-    archive_jobs.rebuild(store, new_topic(*enumerate([*sent, "{"])))
+    archive_jobs.rebuild(archive, new_topic(*enumerate([*sent, "{"])))
     denylist = ids(spark, "bad", None)
-    assert_same_rows(archive_jobs.purge(store, denylist), [("toys", 5, 3, 1), (None, 1, 1, 0)])
-    assert_same_rows(archive_jobs.purge(store, denylist), [("toys", 3, 3, 0), (None, 1, 1, 0)])
+    assert_same_rows(archive_jobs.purge(archive, denylist), [("toys", 5, 3, 1), (None, 1, 1, 0)])
+    assert_same_rows(archive_jobs.purge(archive, denylist), [("toys", 3, 3, 0), (None, 1, 1, 0)])
+
+
+def test_a_rewrite_that_misses_a_delivery_leaves_the_archive_as_it_is(archive, new_topic):
+    first = archive_jobs.rebuild(archive, new_topic((0, product("1"))))
+
+    def overtaken(rows):
+        archive.append(first, "stream", 0)
+        return rows
+
+    with pytest.raises(ConcurrentWriteError):
+        archive.rewrite(overtaken)
+    assert values(archive.read(), "product_id") == ["1", "1"]
+
+
+def test_a_restore_that_stopped_halfway_is_finished_once(spark, archive, new_topic, monkeypatch):
+    feed = new_topic(*enumerate(map(product, "1123")))
+    withheld = product_versions(feed.read(), [])
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(archive_jobs.Archive, "append")
+        archive_jobs.restore(archive, feed, withheld, ids(spark, "2", "3"))
+    for banned, archived in [("23", "11"), ("3", "112"), ("3", "112")]:
+        archive_jobs.restore(archive, feed, withheld, ids(spark, *banned))
+        assert values(archive.read(), "product_id") == list(archived)
+
+
+def test_stock_values_are_exact_or_an_error_however_large(spark):
+    def stock_value(*products):
+        return values(catalog.inventory(entries(spark, *products)), "stock_value")
+
+    modest = product("2", -0.035, 3), product("3", None), product("4", 1e300, 0)
+    assert stock_value(product("1", 1e25, 1), *modest) == [Decimal("9999999999999999999999999.88")]
+    for amount in (1e35, 1e300):
+        with pytest.raises(PySparkException):
+            stock_value(product("1", amount, 100))

@@ -71,6 +71,9 @@ def test_a_streamed_catalog_shows_only_the_latest_versions(spark, shell, tmp_pat
     shown = shell("show --store ~/store --table products")
     assert "Current" in shown
     assert "Outdated" not in shown
+    shell("compact-store --store ~/store")
+    assert shell("show --store ~/store --table products") == shown
+    assert len(shell("unused-folders --store ~/store").splitlines()) == 2
 
 
 @pytest.mark.usefixtures("catalog_file")
@@ -145,12 +148,12 @@ def test_a_job_fills_its_table(spark, shell, data_root, tmp_path, line, table):
 def test_an_archive_is_compacted_and_purged_between_runs_of_its_stream(spark, shell, tmp_path):
     feed = FolderTopic(spark, f"{tmp_path}/feed")
     feed.forward(messages(spark, enumerate(map(product, "1122"))), "first")
-    shell("stream-archive --feed ~/feed --store ~/store --checkpoint ~/at")
-    shell("compact-archive --store ~/store")
+    shell("stream-archive --feed ~/feed --archive ~/archive --checkpoint ~/at")
+    shell("compact-archive --archive ~/archive")
     (tmp_path / "banned.json").write_text(json.dumps({"banned_ids": ["2"]}))
-    shell("purge-archive --store ~/store --denylist ~/banned.json")
+    shell("purge-archive --archive ~/archive --denylist ~/banned.json")
     feed.forward(messages(spark, [(9, product("3"))], first_offset=4), "second")
-    shell("stream-archive --feed ~/feed --store ~/store --checkpoint ~/at")
-    archive = SnapshotStore(spark, f"{tmp_path}/store").read("archive")
+    shell("stream-archive --feed ~/feed --archive ~/archive --checkpoint ~/at")
+    archive = spark.read.parquet(shell("archive-folder --archive ~/archive").strip())
     assert values(archive, "product_id") == ["1", "3"]
-    assert len(shell("unused-folders --store ~/store").splitlines()) == 2
+    assert len(shell("archive-folder --unused --archive ~/archive").splitlines()) == 2

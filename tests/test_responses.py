@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import date
+from types import SimpleNamespace
 
 from shelfwise.jobs import recommender
 from shelfwise.operators import response_reports, responses
@@ -93,7 +94,8 @@ def test_published_lists_have_string_ids_and_omit_what_is_not_on_sale(spark, new
     ranked = [(5, 3, 1, 0.7), (5, 1, 4, 0.9), (5, 2, 2, 0.8), (6, 1, 3, 0.9)]
     lists = table(spark, "user_id int, rank int, product_id int, rating double", ranked)
     feed, outgoing = new_topic(*enumerate(map(product, "124"))), new_topic()
-    entries = recommender.publish_lists(lists, feed, ids(spark, "2"), outgoing)
+    offers = recommender.current_offers(feed)
+    entries = recommender.publish_lists(lists, offers, ids(spark, "2"), outgoing)
     assert values(entries, "published", by="product_id") == [True, False, False, True]
     price = {"amount": 10.0, "currency": "RUB"}
     assert published(outgoing) == {
@@ -129,3 +131,23 @@ def test_entries_are_audited_as_of_the_moment_they_were_sent(spark):
     versions = product_versions(feed, ["price", "stock"])
     faults = response_reports.daily_entry_faults(lists, versions, ids(spark, "1"), edits)
     assert tuples(faults) == [(TODAY, 3, 1, 1, 1, 1)]
+
+
+def test_the_same_amount_in_another_currency_is_a_stale_price(spark):
+    feed = messages(spark, [(0, product("1", price={"amount": 10.0, "currency": "USD"}))])
+    lists, versions = sent(spark, (5, response("a", "1"))), product_versions(feed)
+    edits = raw(spark, "denylist_edits", [])
+    faults = response_reports.daily_entry_faults(lists, versions, ids(spark), edits)
+    assert faults.first().stale_price == 1
+
+
+def test_a_list_sent_five_seconds_after_a_live_request_answers_it(spark, new_topic, monkeypatch):
+    asked, lists = new_topic(), new_topic()
+
+    def while_waiting(seconds: float) -> None:
+        assert seconds == responses.DEADLINE_SECONDS
+        second = (values(decode_requests(asked.read()), "event_time")[0] - at(0)).total_seconds()
+        lists.forward(messages(spark, [(second + 5, response("u", "1"))]), "late")
+
+    monkeypatch.setattr(recommender, "time", SimpleNamespace(monotonic=float, sleep=while_waiting))
+    assert values(recommender.serve(spark, "u", asked, lists), "line") == ["Item 1 - 10.00 RUB"]

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfwise import schemas
 from shelfwise.operators.catalog import entries_in_force
+from shelfwise.operators.changes import net
 from shelfwise.sources.catalog_files import read_catalog_files
 from shelfwise.sources.parquet import Journal
 from shelfwise.sources.scratch import materialize, scratch_scope, shared_folder
-from shelfwise.sources.snapshots import GATHERED, ConcurrentWriteError, SnapshotStore
-from shelfwise.sources.topics import FolderTopic, open_topic
+from shelfwise.sources.snapshots import ConcurrentWriteError, GrowingTable, SnapshotStore
+from shelfwise.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.builders import at, ids, messages, product, table
 from tests.comparison import assert_same_rows, tuples, values
 
@@ -73,18 +74,19 @@ def test_a_repeated_delivery_is_forwarded_once(spark, tmp_path):
     assert tuples(topic.read().select("payload", "msg_time")) == [(b"text", at(7))]
 
 
-def test_a_kafka_topic_hands_the_callers_options_to_the_connector(spark):
+@pytest.mark.parametrize(("opening", "source"), [("stream", "readStream"), ("read", "read")])
+def test_a_kafka_topic_hands_the_callers_options_to_the_connector(spark, opening, source):
     # The address is made up, and the connector is stood in for: no broker is contacted.
     options = {"kafka.bootstrap.servers": "broker.example:9093", "kafka.security.protocol": "SSL"}
     sent = messages(spark, [(1, "text")])
     session = MagicMock()
-    reader = session.readStream.format.return_value
+    reader = getattr(session, source).format.return_value
     records = sent.toDF("key", "value", "topic", "partition", "offset", "timestamp")
     reader.options.return_value.load.return_value = records.withColumn("timestampType", F.lit(0))
 
     topic = open_topic(session, "products", options)
-    received = topic.stream()
-    session.readStream.format.assert_called_once_with("kafka")
+    received = getattr(topic, opening)()
+    getattr(session, source).format.assert_called_once_with("kafka")
     reader.options.assert_called_once_with(
         **options, subscribe="products", startingOffsets="earliest"
     )
@@ -96,6 +98,18 @@ def test_a_kafka_topic_hands_the_callers_options_to_the_connector(spark):
     writer.options.assert_called_once_with(**options, topic="products")
 
 
+def test_kafka_gets_one_partitions_messages_from_many_tasks_in_order_per_key(spark, monkeypatch):
+    session, published = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    topic = KafkaTopic(session, "products", {})
+    monkeypatch.setattr(topic, "publish", published.append)
+    late_first = messages(session, [(99 - second, str(second % 10)) for second in range(100)])
+    topic.forward(late_first.withColumn("msg_key", F.col("payload")), "delivery")
+    sent = tuples(published[0].select("msg_key", F.spark_partition_id(), "msg_time"))
+    assert len({row[:2] for row in sent}) == 10 and len({row[1] for row in sent}) > 3
+    assert sorted(sent, key=lambda row: row[0]) == sorted(sent)
+
+
 def test_readers_see_all_of_a_change_or_none_of_it(spark, store, tmp_path):
     reader = SnapshotStore(spark, str(tmp_path / "store"))
     with pytest.raises(FileNotFoundError):
@@ -118,17 +132,16 @@ def test_the_later_of_two_writers_fails(spark, store, tmp_path):
     assert values(store.read("a"), "product_id") == ["fast"]
 
 
-def test_many_additions_are_gathered_into_few_folders(spark, store):
-    def summed(rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total"))
-
-    additions = GATHERED**2 + 2
+def test_appending_rewrites_nothing_and_compaction_only_small_folders(spark, store):
+    sums, files = GrowingTable("sums", lambda rows: net(rows, "total")), set()
+    for keys in (range(20_000), [0], [0, 1], [1]):
+        with store.change() as change:
+            change.append(sums, table(spark, "key int, total long", [(key, 1) for key in keys]))
+        assert files < (files := set(files_of(store.read("sums"))))
     with store.change() as change:
-        for number in range(additions):
-            change.append("sums", table(spark, "key int, total long", [(number % 2, 1)]), summed)
-    assert len(store.snapshot().folders()) == 3
-    half = additions // 2
-    assert_same_rows(store.snapshot().read_combined("sums", summed), [(0, half), (1, half)])
+        change.compact(sums, small_bytes=20_000)
+    assert len(store.snapshot().folders()) == 2 and files & set(files_of(store.read("sums")))
+    assert_same_rows(store.snapshot().current(sums).where("key < 3"), [(0, 3), (1, 3), (2, 1)])
 
 
 def test_an_upsert_rewrites_only_the_periods_that_it_touches(spark, store):

@@ -5,29 +5,31 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfwise import schemas
+from shelfwise.jobs import archive as archive_jobs
 from shelfwise.jobs import search as search_jobs
-from shelfwise.jobs.archive import ARCHIVE
 from shelfwise.jobs.denylist import StoredDenylist
 from shelfwise.operators.archive import archive_rows
-from shelfwise.operators.factors import AlsSettings
+from shelfwise.operators.factors import FACTORS, AlsSettings, FactorModel
 from shelfwise.operators.messages import decode_responses
 from shelfwise.plans import activity_sql, catalog_sql, monitoring_sql, responses_sql, search_sql
 from shelfwise.plans.moderation_sql import STREAM_MODERATION_LIVE_DENYLIST
-from shelfwise.sources import snapshots
 from shelfwise.sources.parquet import Journal
+from shelfwise.sources.snapshots import GrowingTable
 from shelfwise.sources.tables import ShopTables
 from shelfwise.sources.topics import open_topic
-from shelfwise.streaming import activity, catalog, metrics, responses
+from shelfwise.streaming import activity, catalog, metrics, responses, upkeep
+from shelfwise.streaming.answers import start_answering
 from shelfwise.streaming.application import ShopApplication
 from shelfwise.streaming.batches import StreamRun, update_store
 from shelfwise.streaming.moderation import ModerationLog, start_moderation
 from shelfwise.streaming.recommendations import RECOMMENDATIONS, start_recommendations
-from tests.builders import ask, at, ids, messages, product, raw, response, view
+from tests.builders import ask, at, ids, messages, product, raw, response, table, view
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples, values
 
 PARTS = 3
@@ -42,6 +44,12 @@ def forget_last_commit(run: StreamRun) -> None:
     commit.with_name(f".{commit.name}.crc").unlink()
 
 
+def added_to(before, after):
+    """The rows in the files that a table gained. It must have kept all that it had."""
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    return after.sparkSession.read.parquet(*set(after.inputFiles()) - set(before.inputFiles()))
+
+
 class Trickle:
     """A copy of the raw tables that fills up in parts, which have nothing to do with time."""
 
@@ -91,7 +99,7 @@ def test_a_batch_that_fails_halfway_is_applied_once_after_a_restart(store, run,
     topic, failures = new_topic((0, "text")), [RuntimeError("made-up failure")]
 
     def apply(change, rows):
-        change.append("copies", rows)
+        change.append(GrowingTable("copies"), rows)
         if failures:
             raise failures.pop()
 
@@ -107,7 +115,7 @@ def test_a_store_refuses_another_checkpoint_and_other_settings(spark, store, run
 
     def work_off(progress: StreamRun, period_seconds: int) -> None:
         def copy(change, rows):
-            change.append("copies", rows)
+            change.append(GrowingTable("copies"), rows)
 
         query = update_store(topic.stream(), progress, store, copy, period_seconds=period_seconds)
         query.awaitTermination()
@@ -121,9 +129,29 @@ def test_a_store_refuses_another_checkpoint_and_other_settings(spark, store, run
     assert values(store.read("copies"), "payload") == [b"first", b"second"]
 
 
-def test_archive(trickle, feed, store, run):
-    trickle.drive(lambda: catalog.start_archive(feed, store, run), "product_messages")
-    assert_same_rows(store.read(ARCHIVE), archive_rows(trickle.source.read("product_messages")))
+def test_archive(trickle, feed, archive, run):
+    trickle.drive(lambda: catalog.start_archive(feed, archive, run), "product_messages")
+    assert_same_rows(archive.read(), archive_rows(trickle.source.read("product_messages")))
+
+
+def test_any_parquet_reader_finds_each_archived_message_once(spark, archive, run, tmp_path):
+    topic = open_topic(spark, str(tmp_path / "feed"), {"maxFilesPerTrigger": "1"})
+    for number in range(9):
+        topic.forward(messages(spark, [(0, product(str(number)))], number), str(number))
+    catalog.start_archive(topic, archive, run).awaitTermination()
+    files = set(archive.read().inputFiles())
+    forget_last_commit(run)
+    catalog.start_archive(topic, archive, run).awaitTermination()
+    assert len(files) == 9 and set(archive.read().inputFiles()) == files
+    assert values(spark.read.parquet(archive.folder()), "product_id") == list("012345678")
+    assert pq.read_table(archive.folder().removeprefix("file:")).num_rows == 9
+
+    archive_jobs.compact(archive)
+    forget_last_commit(run)
+    catalog.start_archive(topic, archive, run).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="is fed by the stream"):
+        catalog.start_archive(topic, archive, run.below("new")).awaitTermination()
+    assert archive.read().count() == 9
 
 
 def test_catalog_upsert(trickle, feed, store, run):
@@ -136,8 +164,7 @@ def test_catalog_upsert(trickle, feed, store, run):
     trickle.check(products.select(*shown), catalog_sql.STREAM_CATALOG_UPSERT)
 
 
-def test_search_index(trickle, feed, store, run, monkeypatch):
-    monkeypatch.setattr(snapshots, "GATHERED", 2)
+def test_search_index(trickle, feed, store, run):
     trickle.drive(
         lambda: catalog.start_search_index(feed, store, trickle.denylist, run), "product_messages"
     )
@@ -145,6 +172,8 @@ def test_search_index(trickle, feed, store, run, monkeypatch):
     trickle.check(index.dictionary().drop("mean_length", "idf"), search_sql.STREAM_SEARCH_INDEX)
     postings = index.postings.join(index.terms.drop("occurrences"), ["field", "term"])
     trickle.check(postings, search_sql.SEARCH_INDEX_BUILD)
+    upkeep.compact(store)
+    assert_same_rows(search_jobs.load_index(store).postings, index.postings)
 
 
 def test_request_log(spark, trickle, requests, run, tmp_path):
@@ -161,42 +190,43 @@ def test_trending_products(trickle, requests, store, run):
     trickle.check(store.read(activity.TRENDING), activity_sql.STREAM_TRENDING_PRODUCTS)
 
 
-def test_trending_gives_up_late_views_only_when_asked(spark, store, run, new_topic, tmp_path):
-    topic = new_topic((0, view("u", "early")), (9 * DAY, view("u", "recent")))
-
-    def work_off():
-        query = activity.start_trending(topic, store, f"{tmp_path}/none", run, close_after="7 days")
-        query.awaitTermination()
-
-    work_off()
-    late = [(1, view("u", "too late")), (3 * DAY, view("u", "late"))]
-    topic.forward(messages(spark, late, first_offset=2), "late")
-    work_off()
-    assert values(store.read(activity.TRENDING), "product_id") == ["early", "late", "recent"]
+def test_trending_keeps_no_state_and_counts_views_however_late(spark, store, run, new_topic):
+    topic = new_topic((0, view("u", "1")), (99 * DAY, view("u", "2")))
+    no_bans = f"{run.checkpoint}/none"
+    activity.start_trending(topic, store, no_bans, run).awaitTermination()
+    topic.forward(messages(spark, [(1, view("u", "1"))], first_offset=2), "late")
+    query = activity.start_trending(topic, store, no_bans, run)
+    query.awaitTermination()
+    assert values(store.read(activity.TRENDING), "views", by="hour_start") == [2, 1]
+    assert not query.lastProgress.stateOperators
 
 
 def test_sessions(trickle, requests, store, run):
     trickle.drive(lambda: activity.start_sessions(requests, store, run), "request_messages")
-    trickle.check(store.read(activity.SESSIONS), activity_sql.STREAM_VIEW_SESSIONS)
+    trickle.check(store.snapshot().current(activity.SESSIONS), activity_sql.STREAM_VIEW_SESSIONS)
+    upkeep.compact(store)
+    trickle.check(store.read(activity.SESSIONS.name), activity_sql.STREAM_VIEW_SESSIONS)
 
 
 def test_a_late_view_joins_two_sessions_across_midnight(spark, store, run, new_topic):
     topic = new_topic((DAY - 1800, view("u", "1")), (DAY + 1800, view("u", "1")))
     activity.start_sessions(topic, store, run).awaitTermination()
-    assert store.read(activity.SESSIONS).count() == 2
+    assert store.snapshot().current(activity.SESSIONS).count() == 2
     late = view("u", "2", timestamp=at(DAY).isoformat())
     topic.forward(messages(spark, [(9 * DAY, late)], first_offset=2), "late")
     activity.start_sessions(topic, store, run).awaitTermination()
-    assert tuples(store.read(activity.SESSIONS)) == [("u", at(DAY - 1800), at(DAY + 1800), 3, 2)]
+    merged = store.snapshot().current(activity.SESSIONS)
+    assert tuples(merged) == [("u", at(DAY - 1800), at(DAY + 1800), 3, 2)]
 
 
-def test_a_very_late_view_leaves_the_periods_after_it_alone(spark, store, run, new_topic):
-    topic = new_topic((5 * DAY, view("u", "1")))
+def test_a_late_view_writes_only_its_own_session(spark, store, run, new_topic):
+    topic = new_topic((0, view("u", "1")), (0, view("other", "1")), (5 * DAY, view("u", "1")))
     activity.start_sessions(topic, store, run).awaitTermination()
-    files = set(store.read(activity.SESSIONS).inputFiles())
-    topic.forward(messages(spark, [(0, view("u", "1"))], first_offset=1), "late")
+    before = store.read(activity.SESSIONS.name)
+    topic.forward(messages(spark, [(1, view("u", "1"))], first_offset=3), "late")
     activity.start_sessions(topic, store, run).awaitTermination()
-    assert files < set(store.read(activity.SESSIONS).inputFiles())
+    added = added_to(before, store.read(activity.SESSIONS.name))
+    assert_same_rows(added, [("u", at(0), at(0), -1, -1), ("u", at(0), at(1), 2, 1)])
 
 
 def test_counter_rates(trickle, store, run):
@@ -215,17 +245,34 @@ def test_response_matching(trickle, requests, store, run):
         "request_messages",
         "response_messages",
     )
-    outcomes = store.read(responses.OUTCOMES).drop("msg_time")
+    outcomes = store.snapshot().current(responses.OUTCOMES).drop("msg_time", "version")
     trickle.check(outcomes, responses_sql.STREAM_MATCH_RESPONSES)
 
 
 def test_a_late_response_answers_a_request_from_before_midnight(spark, store, run, new_topic):
     asked, lists = new_topic((DAY - 1, ask("u"))), new_topic()
     responses.start_response_matching(asked, lists, store, run).awaitTermination()
-    assert values(store.read(responses.OUTCOMES), "status") == ["timeout"]
+    assert values(store.snapshot().current(responses.OUTCOMES), "status") == ["timeout"]
     lists.forward(messages(spark, [(DAY + 8, response("u", "1"))]), "late")
     responses.start_response_matching(asked, lists, store, run).awaitTermination()
-    assert values(store.read(responses.OUTCOMES), "response_time") == [at(DAY + 8)]
+    assert values(store.snapshot().current(responses.OUTCOMES), "response_time") == [at(DAY + 8)]
+
+
+def test_a_late_response_settles_only_its_own_users_requests(spark, store, run, new_topic):
+    asked, lists = new_topic((0, ask("u")), (0, ask("other"))), new_topic()
+    responses.start_response_matching(asked, lists, store, run).awaitTermination()
+    before = store.read(responses.OUTCOMES.name)
+    lists.forward(messages(spark, [(3, response("u", "1"))]), "late")
+    responses.start_response_matching(asked, lists, store, run).awaitTermination()
+    added = added_to(before, store.read(responses.OUTCOMES.name))
+    assert tuples(added.select("user_id", "status")) == [("u", "answered")]
+
+
+def test_moderation_reads_a_batch_once(log, run, new_topic, tmp_path):
+    products = new_topic((0, product("1")), (0, "{"))
+    query = start_moderation(products, new_topic(), log, str(tmp_path / "none"), run)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 2
 
 
 def test_moderation_sends_each_message_one_way_and_unchanged(trickle, feed, log, run, new_topic):
@@ -293,6 +340,20 @@ def test_recommendations_follow_the_whole_history_of_views(spark, store, run, ne
     assert arrive(ask("1"), "{").inputFiles() == lists.inputFiles()
 
 
+def test_each_request_is_answered_once_with_allowed_offers(spark, run, new_topic):
+    products = table(spark, FACTORS, [(number, [float(number)]) for number in range(1, 5)])
+    model = FactorModel(table(spark, FACTORS, [(7, [1.0])]), products, AlsSettings(1))
+    listed = ({"entry_no": n, **product(each)} for n, each in enumerate(["1", "01", "2", "3"]))
+    offers = raw(spark, "catalog_products", listed), ids(spark, "3")
+    asked, lists = new_topic(*enumerate([ask(" 7"), ask(" 7"), ask(None), view(7, 1)])), new_topic()
+    start_answering(asked, lists, model, *offers, run).awaitTermination()
+    forget_last_commit(run)
+    asked.forward(messages(spark, [(9, ask("guest"))], first_offset=4), "later")
+    start_answering(asked, lists, model, *offers, run).awaitTermination()
+    sent = decode_responses(lists.read()).select("user_id", "products.product_id")
+    assert_same_rows(sent, [(" 7", ["2", "01"]), (" 7", ["2", "01"]), ("guest", [])])
+
+
 def test_the_application_resumes_all_of_its_flows(spark, run, tmp_path):
     (tmp_path / "banned.json").write_text(json.dumps({"banned_ids": ["2"]}))
     names = [f"{tmp_path}/{name}" for name in ("products", "filtered", "requests", "lists")]
