@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfwise.operators import search
+from shelfwise.operators import changes, search, top_search
 from shelfwise.operators.catalog import current_products, latest_versions
 from shelfwise.operators.denylist import allowed
 from shelfwise.operators.messages import encode
 from shelfwise.operators.search import SearchIndex
 from shelfwise.schemas import MESSAGE_ORDER, SEARCH
 from shelfwise.sources.scratch import materialize
-from shelfwise.sources.snapshots import Change, Combine, SnapshotStore
+from shelfwise.sources.snapshots import Change, GrowingTable, SnapshotStore
 from shelfwise.sources.topics import Topic
 
-DOCUMENTS = "documents"
-POSTINGS = "postings"
-TERMS = "terms"
+
+def _shelved(rows: DataFrame) -> DataFrameWriter:
+    """Files that each hold few buckets, in order. Rebalancing spreads a hot term over several."""
+    by_bucket = rows.hint("rebalance", "shelf", "bucket")
+    return by_bucket.sortWithinPartitions("shelf", "bucket", "term").write.partitionBy("shelf")
+
+
+DOCUMENTS = GrowingTable("documents", latest_versions)
+POSTINGS = GrowingTable("postings", lambda rows: changes.net(rows, "sign"), _shelved)
+TERMS = GrowingTable("terms", lambda rows: changes.net(rows, "df", "occurrences"), _shelved)
 FIELDS = "fields"
 
 
@@ -39,35 +46,36 @@ def update_index(change: Change, arrived: DataFrame) -> None:
     Only the difference is written: the postings of replaced versions are withdrawn with a sign of
     -1, and the statistics get the same corrections. Older versions than the stored ones do nothing.
     """
-    if DOCUMENTS not in change:
+    if DOCUMENTS.name not in change:
         _write_index(change, arrived)
         return
     arrived = materialize(arrived)
-    stored = latest_versions(change.read(DOCUMENTS).join(arrived, "product_id", "left_semi"))
-    stored = materialize(stored)
+    stored = change.read(DOCUMENTS.name).join(arrived, "product_id", "left_semi")
+    stored = materialize(latest_versions(stored))
     as_stored = stored.select("product_id", F.struct(*MESSAGE_ORDER).alias("stored_order"))
     is_newer = F.coalesce(F.struct(*MESSAGE_ORDER) > F.col("stored_order"), F.lit(True))
     winners = arrived.join(as_stored, "product_id", "left").where(is_newer).drop("stored_order")
     losers = stored.join(winners, "product_id", "left_semi")
 
     signed = _signed_postings(winners, 1).unionByName(_signed_postings(losers, -1))
-    difference = materialize(_net_postings(signed))
+    difference = materialize(POSTINGS.combine(signed))
     sign = F.col("sign")
-    change.append(DOCUMENTS, winners, latest_versions)
-    change.append(POSTINGS, difference.sortWithinPartitions("term"), _net_postings)
-    change.append(TERMS, search.count_terms(difference, sign), _net_terms)
+    change.append(DOCUMENTS, winners)
+    change.append(POSTINGS, search.with_term_location(difference))
+    change.append(TERMS, search.with_term_location(search.count_terms(difference, sign)))
     field_counts = change.read(FIELDS).unionByName(search.count_fields(difference, sign))
     change.replace(FIELDS, search.add_field_counts(field_counts))
 
 
-def load_index(store: SnapshotStore) -> SearchIndex:
-    """The latest finished version of the stored index."""
+def load_index(store: SnapshotStore, queries: DataFrame | None = None) -> SearchIndex:
+    """The latest finished version of the stored index, or just the part that ``queries`` need."""
     snapshot = store.snapshot()
+    needed = F.lit(True) if queries is None else search.in_buckets_of(queries)
     return SearchIndex(
-        postings=snapshot.read_combined(POSTINGS, _net_postings).drop("sign"),
-        terms=snapshot.read_combined(TERMS, _net_terms),
+        postings=snapshot.current(POSTINGS).where(needed).drop("sign", "bucket", "shelf"),
+        terms=snapshot.current(TERMS).where(needed).drop("bucket", "shelf"),
         fields=snapshot.read(FIELDS),
-        documents=snapshot.read(DOCUMENTS),
+        documents=snapshot.read(DOCUMENTS.name),
         updated=not snapshot.is_combined(DOCUMENTS),
     )
 
@@ -86,10 +94,10 @@ def search_and_log(
         queries = store.spark.range(1, 2, numPartitions=1).select(
             F.col("id").alias("query_id"), F.lit(queries).alias("query_text")
         )
-    index = load_index(store).narrowed(queries)
+    index = load_index(store, queries)
     if denylist is not None:
         index = index.hiding(denylist)
-    pages = materialize(search.result_pages(queries, search.top_hits(index, queries)))
+    pages = materialize(search.result_pages(queries, top_search.top_hits(index, queries)))
     events = pages.where(F.col("rank") <= 1).select(
         F.lit(SEARCH).alias("request_type"),
         "query_text",
@@ -101,27 +109,11 @@ def search_and_log(
 
 
 def _write_index(change: Change, products: DataFrame) -> None:
-    documents = change.replace(DOCUMENTS, products)
-    # Sorted files let a lookup by term skip row groups.
-    postings = change.replace(POSTINGS, _signed_postings(documents, 1).sortWithinPartitions("term"))
-    change.replace(TERMS, search.count_terms(postings))
+    documents = change.start(DOCUMENTS, products)
+    postings = change.start(POSTINGS, search.with_term_location(_signed_postings(documents, 1)))
+    change.start(TERMS, search.with_term_location(search.count_terms(postings)))
     change.replace(FIELDS, search.count_fields(postings))
 
 
 def _signed_postings(products: DataFrame, sign: int) -> DataFrame:
     return search.build_postings(products).withColumn("sign", F.lit(sign).cast("long"))
-
-
-def _netting(*amounts: str) -> Combine:
-    """Sums ``amounts`` per all other columns, and drops the rows in which they cancel out."""
-
-    def net(rows: DataFrame) -> DataFrame:
-        keys = [name for name in rows.columns if name not in amounts]
-        summed = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-        return summed.where(" or ".join(f"{name} != 0" for name in amounts))
-
-    return net
-
-
-_net_postings = _netting("sign")
-_net_terms = _netting("df", "occurrences")

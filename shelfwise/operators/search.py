@@ -18,7 +18,6 @@ from shelfwise.functions.text import tokens, word_counts
 from shelfwise.operators.catalog import latest_versions
 from shelfwise.operators.denylist import allowed, with_ban_flag
 from shelfwise.operators.ranking import top_per_key
-from shelfwise.operators.skew import skewed_join
 from shelfwise.sources.scratch import materialize
 
 # The searched fields and their boosts, in the order that breaks ties between fields.
@@ -29,7 +28,9 @@ PAGE_SIZE = 10
 # Scores are compared at this many decimals, so that the order of a sum cannot reorder hits.
 SCORE_DECIMALS = 6
 
-_MOST_PUSHED_TERMS = 100
+# Stored terms lie in hash buckets, and runs of buckets in folders that are called shelves.
+TERM_BUCKETS = 4096
+BUCKETS_PER_SHELF = 256
 
 
 @dataclass(frozen=True)
@@ -73,15 +74,6 @@ class SearchIndex:
         postings = materialize(build_postings(products))
         return cls(postings, count_terms(postings), count_fields(postings), products)
 
-    def narrowed(self, queries: DataFrame) -> SearchIndex:
-        """An index that answers ``queries`` alike. If they have few terms, it reads only those."""
-        asked = query_terms(queries).select("term").distinct().take(_MOST_PUSHED_TERMS + 1)
-        if len(asked) > _MOST_PUSHED_TERMS:
-            return self
-        is_asked = F.col("term").isin([row.term for row in asked])
-        postings, terms = self.postings.where(is_asked), self.terms.where(is_asked)
-        return replace(self, postings=postings, terms=terms)
-
     def hiding(self, denylist: DataFrame) -> SearchIndex:
         """An index that finds no banned product. The others keep their scores."""
         return replace(self, postings=allowed(self.postings, denylist))
@@ -106,6 +98,21 @@ class SearchIndex:
         )
 
 
+def with_term_location(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``bucket`` and ``shelf`` that their term is stored in."""
+    bucket = F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int")
+    return rows.withColumns({"bucket": bucket, "shelf": (bucket / BUCKETS_PER_SHELF).cast("int")})
+
+
+def in_buckets_of(queries: DataFrame) -> Column:
+    """A filter for the stored terms that ``queries`` may need. It lists buckets, never terms."""
+    asked = queries.select(F.explode(tokens("query_text")).alias("term"))
+    located = with_term_location(asked).select("bucket").distinct()
+    buckets = sorted(row.bucket for row in located.collect())
+    shelves = sorted({bucket // BUCKETS_PER_SHELF for bucket in buckets})
+    return F.col("shelf").isin(shelves) & F.col("bucket").isin(buckets)
+
+
 def analyze(products: DataFrame, id_column: str = "product_id") -> DataFrame:
     """One row per token of the searched fields, with its position in its field from 1."""
     occurrences = _field_texts(products, id_column).select(
@@ -218,19 +225,6 @@ def rank_hits(scores: DataFrame, count: int) -> DataFrame:
     return ranked.select("query_id", "rank", "product_id", "score")
 
 
-def top_hits(
-    index: SearchIndex,
-    queries: DataFrame,
-    count: int = PAGE_SIZE,
-    relevance: Relevance = DEFAULT_RELEVANCE,
-) -> DataFrame:
-    """Each query's best hits with their documents."""
-    ranked = materialize(rank_hits(best_field_scores(index, queries, relevance), count))
-    found = index.documents_of(ranked)
-    details = [name for name in found.columns if name != "product_id"]
-    return skewed_join(ranked, found, "product_id").select(*ranked.columns, *details)
-
-
 def result_pages(queries: DataFrame, hits: DataFrame) -> DataFrame:
     """Every query with the listing ``line`` of each of its ``top_hits`` and its ``results_count``.
 

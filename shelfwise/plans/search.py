@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.jobs import search as search_jobs
-from shelfwise.operators import bulk_search, search
+from shelfwise.operators import search, top_search
 from shelfwise.operators.catalog import current_products, entries_in_force
 from shelfwise.operators.denylist import allowed
 from shelfwise.operators.search import SEARCH_FIELDS, SearchIndex
@@ -44,7 +44,7 @@ def search_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ShopTables(spark, data_dir)
     current = current_products(tables.read("product_messages"), [*SEARCH_FIELDS, "price", "stock"])
     index = SearchIndex.over(materialize(allowed(current, tables.read("banned_products"))))
-    return search.top_hits(index, tables.read("search_queries")).select(
+    return top_search.top_hits(index, tables.read("search_queries")).select(
         "query_id", "rank", "product_id", "score", "name", "price.*", "stock.available"
     )
 
@@ -68,7 +68,7 @@ def search_category_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every logged search text would find in today's allowed catalog."""
     tables = ShopTables(spark, data_dir)
-    return bulk_search.replay_log(SearchIndex.over(_on_sale(tables)), tables.read("request_log"))
+    return top_search.replay_log(SearchIndex.over(_on_sale(tables)), tables.read("request_log"))
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:

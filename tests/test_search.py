@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
 from shelfwise import schemas
 from shelfwise.jobs.search import build_index, load_index, search_and_log, update_index
-from shelfwise.operators import bulk_search, search
+from shelfwise.operators import search, top_search
 from shelfwise.operators.catalog import current_products
 from shelfwise.operators.messages import decode_requests
 from shelfwise.operators.search import FIELD_BOOSTS, Relevance, SearchIndex
@@ -79,7 +80,7 @@ def warehouse(spark):
 
 def test_known_scores(spark, shelf):
     queries = queries_of(spark, "red kettle", "ЧАЙНИК", "kitchen", "kettles", "!!", "tagged", None)
-    hits = tuples(search.top_hits(shelf, queries).orderBy("query_id", "rank"))
+    hits = tuples(top_search.top_hits(shelf, queries).orderBy("query_id", "rank"))
     assert [(query, hit, round(score, 6)) for query, _, hit, score, *_ in hits] == [
         (0, "1", 7.223837),
         (0, "3", 1.203973),
@@ -103,21 +104,21 @@ def test_the_best_boosted_field_wins(spark, shelf):
 
 def test_hits_equal_scoring_every_product(spark, warehouse):
     texts, queries, index = warehouse
-    hits = search.top_hits(index, queries_of(spark, *queries))
+    hits = top_search.top_hits(index, queries_of(spark, *queries))
     assert_same_rows(hits.select(hits.columns[:4]), pages_by_hand(texts, queries, 10))
 
 
 @pytest.mark.parametrize("count", [1, 10])
 def test_pruning_by_score_bounds_loses_no_hit(spark, warehouse, count):
     texts, queries, index = warehouse
-    hits = bulk_search.best_hits(index, queries_of(spark, *queries), count)
+    hits = top_search.best_hits(index, queries_of(spark, *queries), count)
     assert_same_rows(hits, pages_by_hand(texts, queries, count))
 
 
 def test_page_lengths_equal_counting_every_match(spark, warehouse):
     texts, queries, index = warehouse
     lengths = {query_id: rank for query_id, rank, *_ in pages_by_hand(texts, queries, 10)}
-    assert dict(tuples(bulk_search.page_lengths(index, queries_of(spark, *queries)))) == lengths
+    assert dict(tuples(top_search.page_lengths(index, queries_of(spark, *queries)))) == lengths
 
 
 def test_counts_tell_shown_from_hidden_matches(spark):
@@ -158,15 +159,47 @@ def test_only_the_documents_of_hits_are_shuffled(spark, store):
         with store.change() as change:
             feed = messages(spark, [(second, product("1", name=name))])
             update_index(change, current_products(feed))
-    hits = search.top_hits(load_index(store), queries_of(spark, "kettle"))
+    hits = top_search.top_hits(load_index(store), queries_of(spark, "kettle"))
     outline = plan_of(hits).partition("\n\n")[0]
     assert outline.index("Exchange") < outline.rindex("Aggregate") < outline.index("LeftSemi")
     assert values(hits, "name") == ["New kettle"]
 
 
-def test_a_rebuild_replaces_the_index_and_few_terms_reach_its_scan(spark, store):
+def test_a_rebuild_replaces_the_index(spark, store):
     build_index(store, products_of(spark, SHELF))
     build_index(store, products_of(spark, [("9", "Green kettle")]))
     assert values(load_index(store).terms, "term") == ["green", "kettle"]
-    postings = load_index(store).narrowed(queries_of(spark, "Kettle")).postings
-    assert "EqualTo(term,kettle)" in plan_of(postings)
+
+
+@pytest.mark.parametrize("terms", [1, 161])
+def test_any_number_of_terms_prunes_an_updated_index(spark, store, new_topic, warehouse, terms):
+    texts, queries = warehouse[0], [f"w{number}" for number in range(terms)]
+    for part in (texts[:40], texts[30:]):
+        sent = [(0, product(row[0], **dict(zip(FIELD_BOOSTS, row[1:])))) for row in part]
+        with store.change() as change:
+            update_index(change, current_products(messages(spark, sent)))
+    plan = plan_of(load_index(store, queries_of(spark, *queries)).postings)
+    assert re.search(r"PartitionFilters: \[.*shelf", plan)
+    assert re.search(r"PushedFilters: \[.*bucket", plan)
+    pages = search_and_log(store, queries_of(spark, *queries), new_topic()).where("rank > 0")
+    found = pages.select("query_id", "rank", "product_id", "score")
+    assert_same_rows(found, pages_by_hand(texts, queries, 10))
+
+
+def test_tokens_are_numbered_within_their_field(spark):
+    found = search.analyze(products_of(spark, [("1", "Wi-Fi wi", None, "Nord")])).drop("product_id")
+    expected = [("name", 1, "wi"), ("name", 2, "fi"), ("name", 3, "wi"), ("brand", 1, "nord")]
+    assert_same_rows(found, expected)
+
+
+def test_a_repeated_query_term_is_matched_once(spark, shelf):
+    scores = search.field_scores(shelf, queries_of(spark, "red red lid"))
+    expected = [("1", "name", 1), ("1", "description", 2), ("3", "brand", 1)]
+    assert_same_rows(scores.select("product_id", "field", "matched_terms"), expected)
+
+
+def test_facets_count_each_matching_product_once(spark):
+    mugs = [product("1", 5.0, 0, category="mugs"), product("2", 9.0, category="mugs"), product("3")]
+    products, queries = table(spark, schemas.PRODUCT, mugs), queries_of(spark, "item 1")
+    expected = [(0, "mugs", "RUB", 2, 1, 5.0, 9.0), (0, None, "RUB", 1, 1, 10.0, 10.0)]
+    assert_same_rows(search.category_facets(products, queries), expected)
