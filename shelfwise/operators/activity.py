@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from shelfwise.functions.evaluation import computed_once
 from shelfwise.functions.ids import id_status, numeric_id
 from shelfwise.functions.text import phrase
-from shelfwise.functions.times import utc_date
+from shelfwise.functions.times import MINUTE, utc_date
 from shelfwise.operators.messages import requests_of_type
 from shelfwise.operators.ranking import top_per_key
 from shelfwise.operators.skew import skewed_join
+from shelfwise.operators.time_joins import join_latest
 from shelfwise.schemas import SEARCH, VIEW
+from shelfwise.sources.scratch import materialize
 
 
 def of_type(requests: DataFrame, request_type: str) -> DataFrame:
@@ -90,6 +92,42 @@ def fruitless_searches(log: DataFrame) -> DataFrame:
     )
 
 
+def click_through(log: DataFrame, within_seconds: int = 30 * MINUTE) -> DataFrame:
+    """Per phrase, how many searches led to a view, to how many views, and mostly of which product.
+
+    A view counts for its user's last search before it; of simultaneous ones, the least phrase.
+    """
+    events = log.dropna(subset="user_id").withColumn("time", _search_time())
+    asked = of_type(events, SEARCH).select("user_id", "time", phrase("query_text").alias("phrase"))
+    searches = materialize(asked.distinct())
+    placed = join_latest(
+        of_type(events, VIEW).select("user_id", "time", "product_id").dropna(),
+        searches.groupBy("user_id", "time").agg(F.min("phrase").alias("phrase")),
+        key="user_id",
+        time="time",
+        order=["time"],
+        name="search",
+        strictly_before=True,
+    )
+    since = F.col("time") - F.make_dt_interval(secs=F.lit(within_seconds))
+    credited = materialize(
+        placed.where(F.col("search.time") >= since).select("user_id", "search.*", "product_id")
+    )
+    totals = credited.groupBy("phrase").agg(
+        F.count_distinct("user_id", "time").alias("followed"), F.count("*").alias("views")
+    )
+    per_product = credited.groupBy("phrase", "product_id").count()
+    leaders = top_per_key(per_product, ["phrase"], [F.desc("count"), "product_id"], 1)
+    return (
+        searches.groupBy("phrase")
+        .agg(F.count("*").alias("searches"))
+        .join(totals, "phrase", "left")
+        .fillna(0)
+        .withColumn("click_rate", F.col("followed") / F.col("searches"))
+        .join(leaders.selectExpr("phrase", "product_id as top_product_id"), "phrase", "left")
+    )
+
+
 def frequent_searches(log: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
     """The phrases with at least ``share`` of all searches, from one frequent-items sketch.
 

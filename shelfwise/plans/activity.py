@@ -34,6 +34,11 @@ def zero_result_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.fruitless_searches(ShopTables(spark, data_dir).read("request_log"))
 
 
+def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which search phrases lead shoppers on to view a product, and to which."""
+    return activity.click_through(ShopTables(spark, data_dir).read("request_log"))
+
+
 def approx_frequent_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases that make up at least half a percent of all searches, with estimated counts."""
     return activity.frequent_searches(ShopTables(spark, data_dir).read("request_log"))
@@ -66,4 +71,4 @@ def stream_view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the views into sessions that end after half an hour's pause, and return those."""
     requests, store = ShopTables(spark, data_dir).topic("request_messages"), scratch_store(spark)
     streams.start_sessions(requests, store, from_the_start(spark)).awaitTermination()
-    return store.read(streams.SESSIONS)
+    return store.snapshot().current(streams.SESSIONS)

@@ -74,3 +74,24 @@ SELECT user_id, min(view_time) AS session_start, max(view_time) AS session_end,
     count(DISTINCT product_id) AS products
 FROM numbered GROUP BY user_id, session_no
 """
+
+SEARCH_CLICK_THROUGH = f"""
+WITH {_SEARCHES}, searches AS (
+    SELECT DISTINCT user_id, searched_at, phrase FROM searched WHERE user_id IS NOT NULL
+), viewed AS (
+    SELECT row_number() OVER () AS view_no, user_id, product_id,
+        coalesce(event_time, logged_at) AS viewed_at
+    FROM request_log WHERE request_type = 'view' AND product_id IS NOT NULL
+), credited AS (
+    FROM viewed JOIN searches USING (user_id)
+    WHERE searched_at < viewed_at AND searched_at >= viewed_at - INTERVAL 30 MINUTES
+    QUALIFY row_number() OVER (PARTITION BY view_no ORDER BY searched_at DESC, phrase) = 1)
+SELECT phrase, count(DISTINCT (user_id, searched_at)) AS searches,
+    count(DISTINCT (user_id, searched_at)) FILTER (view_no IS NOT NULL) AS followed,
+    count(view_no) AS views, followed / count(DISTINCT (user_id, searched_at)) AS click_rate,
+    first(product_id ORDER BY product_views DESC NULLS LAST, product_id) AS top_product_id
+FROM searches LEFT JOIN (
+    SELECT *, count(*) OVER (PARTITION BY phrase, product_id) AS product_views FROM credited
+) USING (user_id, searched_at, phrase)
+GROUP BY phrase
+"""

@@ -7,12 +7,20 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.jobs.archive import ARCHIVE
+from shelfwise.jobs.archive import restore
 from shelfwise.jobs.denylist import StoredDenylist
 from shelfwise.operators import denylist
 from shelfwise.operators.activity import of_type
+from shelfwise.operators.archive import archive_rows, restore_report
 from shelfwise.operators.messages import decode_products, product_versions
-from shelfwise.plans.common import from_the_start, joined, scratch_topic, specifications_text
+from shelfwise.plans.common import (
+    from_the_start,
+    joined,
+    scratch_archive,
+    scratch_store,
+    scratch_topic,
+    specifications_text,
+)
 from shelfwise.schemas import MESSAGE_ID, MODERATION_FIELDS, VIEW
 from shelfwise.sources.scratch import scratch_folder
 from shelfwise.sources.tables import ShopTables
@@ -61,6 +69,16 @@ def denylist_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_id", F.explode_outer("banned_ids").alias("product_id"), "status")
 
 
+def denylist_file_edit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each edit to the JSON file then in force, unless it is damaged, and load all again."""
+    tables = ShopTables(spark, data_dir)
+    edited = denylist.edit_files(tables.read("denylist_files"), tables.read("denylist_edits"))
+    saved = scratch_store(spark).replace("files", edited).withColumnRenamed("status", "before")
+    ids = F.explode_outer("banned_ids").alias("product_id")
+    status = F.col("before").alias("status")
+    return denylist.parse_files(saved).select("file_id", ids, status, "edits")
+
+
 def denylist_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all edits to the stored denylist, export it, and list what is banned since when."""
     tables = ShopTables(spark, data_dir)
@@ -119,6 +137,17 @@ def stream_moderation_live_denylist(spark: SparkSession, data_dir: str) -> DataF
     return log.audit.read().select(*MESSAGE_ID, "product_id", "route", "edit_id")
 
 
+def archive_restore_unbanned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive what moderation let through, add what lifted bans withheld, and count per product."""
+    tables, archive = ShopTables(spark, data_dir), scratch_archive(spark)
+    filtered, log = _moderate(tables, tables.path("denylist_edits"))
+    archive.append(archive_rows(filtered.read()), "moderation", 0)
+    before = archive.read()
+    banned = denylist.apply_edits(tables.read("banned_products"), tables.read("denylist_edits"))
+    restore(archive, tables.topic("product_messages"), log.rejected(), banned)
+    return restore_report(before, archive.read(), log.rejected(), archive.restored.read())
+
+
 def stream_moderate_archive_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole application, and count what each sink holds per product or user."""
     tables = ShopTables(spark, data_dir)
@@ -139,7 +168,7 @@ def stream_moderate_archive_recommend(spark: SparkSession, data_dir: str) -> Dat
     best = F.when(F.col("rank") == 1, F.struct("product_id", "rating")).alias("best")
     lists = application.recommendations.read(RECOMMENDATIONS)
     sinks = [
-        sink("archive", application.archive.read(ARCHIVE), F.col("product_id")),
+        sink("archive", application.archive.read(), F.col("product_id")),
         sink("rejected", application.moderation.rejected(), F.col("product_id")),
         sink("quarantine", application.moderation.quarantine.read(), F.lit(None)),
         sink("recommendations", lists, F.col("user_id"), best),

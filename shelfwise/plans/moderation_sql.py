@@ -110,3 +110,34 @@ FROM feed f LEFT JOIN commands c ON c.product_id = f.product_id AND edited_at <=
 QUALIFY row_number() OVER (
     PARTITION BY msg_partition, msg_offset ORDER BY edited_at DESC, edit_id DESC) = 1
 """
+
+DENYLIST_FILE_EDIT = f"""
+WITH {COMMANDS}, loaded AS ({DENYLIST_FILE_LOAD}), received AS (
+    FROM commands JOIN denylist_files ON coalesce(saved_at, '-infinity') <= edited_at
+    QUALIFY row_number() OVER (
+        PARTITION BY edit_id ORDER BY saved_at DESC NULLS LAST, file_id DESC) = 1
+), standing AS (
+    SELECT file_id, product_id FROM (
+        SELECT file_id, product_id, edited_at, edit_id, bans FROM received
+        UNION ALL SELECT file_id, product_id, NULL, NULL, true FROM loaded)
+    WHERE product_id IS NOT NULL
+        AND file_id IN (SELECT file_id FROM loaded WHERE status IN ('ok', 'missing'))
+    GROUP BY ALL HAVING last(bans ORDER BY edited_at NULLS FIRST, edit_id))
+SELECT file_id, product_id, status,
+    (SELECT count(*) FROM received WHERE file_id = f.file_id) AS edits
+FROM (SELECT DISTINCT file_id, status FROM loaded) f LEFT JOIN standing USING (file_id)
+"""
+
+ARCHIVE_RESTORE_UNBANNED = f"""
+WITH routed AS (
+    SELECT *, route = 'rejected' AND product_id NOT IN (
+        SELECT product_id FROM ({DENYLIST_MAINTENANCE})) AS restored
+    FROM ({STREAM_MODERATION_LIVE_DENYLIST}) JOIN product_messages USING (msg_partition, msg_offset)
+    WHERE route <> 'malformed')
+SELECT product_id, count(*) FILTER (route = 'allowed') AS rows_before,
+    count(*) FILTER (route = 'allowed' OR restored) AS rows_after,
+    count(*) - rows_after AS still_withheld,
+    min(msg_time) FILTER (restored) AS first_restored,
+    max(msg_time) FILTER (restored) AS last_restored
+FROM routed GROUP BY product_id
+"""

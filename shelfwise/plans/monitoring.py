@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import pairs_text, sorted_pairs
 from shelfwise.jobs import monitoring
-from shelfwise.operators import brokers, series
+from shelfwise.operators import brokers, payload_profile, series
 from shelfwise.plans.common import from_the_start, scratch_store
 from shelfwise.sources.tables import ShopTables
 from shelfwise.streaming.metrics import RATES, start_counter_rates
@@ -78,12 +78,21 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly messages, bytes and late arrivals of every partition of the three topics."""
+    return brokers.partition_throughput(_all_messages(spark, data_dir))
+
+
+def topic_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON paths and types that each topic really carries, how often and since when."""
+    return payload_profile.profile(_all_messages(spark, data_dir))
+
+
+def _all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ShopTables(spark, data_dir)
     topics = (
         tables.read(name).withColumn("source", F.lit(name))
         for name in ("product_messages", "request_messages", "response_messages")
     )
-    return brokers.partition_throughput(reduce(DataFrame.unionByName, topics))
+    return reduce(DataFrame.unionByName, topics)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ids import numeric_id
 from shelfwise.jobs import recommender
 from shelfwise.operators import als, recommendations
 from shelfwise.operators.activity import interactions
@@ -15,11 +16,13 @@ from shelfwise.operators.factors import EXPLICIT, IMPLICIT, PAIR, factor_rows, v
 from shelfwise.operators.fold_in import new_user_factors
 from shelfwise.operators.messages import requests_of_type
 from shelfwise.operators.ranking_quality import compare_with_popularity, list_variety
+from shelfwise.operators.responses import list_entries
 from shelfwise.plans.common import from_the_start, scratch_store, scratch_topic
 from shelfwise.schemas import RECOMMENDATION_REQUEST, VIEW
 from shelfwise.sources import topics
 from shelfwise.sources.scratch import materialize
 from shelfwise.sources.tables import ShopTables
+from shelfwise.streaming.answers import ANSWER, start_answering
 from shelfwise.streaming.recommendations import RECOMMENDATIONS, start_recommendations
 
 
@@ -157,6 +160,27 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(RECOMMENDATIONS)
 
 
+def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each request on the stream from the log's model, and return the lists as sent."""
+    tables, store = ShopTables(spark, data_dir), scratch_store(spark)
+    recommender.train(store, interactions(tables.read("request_log")))
+    sent = scratch_topic(spark, topics.RECOMMENDATIONS)
+    start_answering(
+        tables.topic("request_messages"),
+        sent,
+        recommender.load_model(store),
+        tables.read("catalog_products"),
+        tables.read("banned_products"),
+        from_the_start(spark),
+    ).awaitTermination()
+    answer = F.from_json(F.col("payload").cast("string"), ANSWER)
+    answers = sent.read().select(F.inline(F.array(answer)))
+    product_id = numeric_id("product_id").alias("product_id")
+    return list_entries(answers).select(
+        "request.*", "rank", "user_id", "known", product_id, "rating", "name", "price.*"
+    )
+
+
 def _logged_views(tables: ShopTables) -> DataFrame:
     return materialize(interactions(tables.read("request_log")))
 

@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from shelfwise.operators import als
+from shelfwise.operators.factors import EXPLICIT, IMPLICIT
 from shelfwise.plans import activity, catalog, moderation, recommender
 from shelfwise.plans.common_sql import (
     FEED,
@@ -108,11 +110,24 @@ def test_als_top_products(spark, data_dir, views):
     assert_counted(lists, "user_views", "user_id", views.user_id)
     assert (lists.seen == lists.set_index(PAIR).index.isin(views.set_index(PAIR).index)).all()
     assert lists.rating.median() > 0.7
+    assert share_among_the_best(spark, views, lists, EXPLICIT) == 1
+
+
+def share_among_the_best(spark, views, lists, settings) -> float:
+    """How many entries are as good as the true fifth best under the model of these settings."""
+    model = als.fit(spark.createDataFrame(views, "user_id int, product_id int"), settings)
+    sides = model.users, model.products
+    users, products = (frame(side).set_index("id").features for side in sides)
+    scores = np.stack(users[lists.user_id]).astype(float) @ np.stack(products).T
+    listed = products.index.get_indexer(lists.product_id)
+    assert np.allclose(lists.rating, scores[lists.index, listed])
+    return np.mean(lists.rating >= np.sort(scores)[:, -5] - 1e-9)
 
 
 def test_approx_top_products(spark, data_dir, views):
     lists = frame(recommender.approx_top_products(spark, data_dir))
     assert_ranked_lists(lists, views.user_id, views.product_id)
+    assert share_among_the_best(spark, views, lists, IMPLICIT) > 0.95
 
 
 def test_als_implicit_recommendations(spark, data_dir, sql, views, categories):
@@ -142,6 +157,17 @@ def test_als_ranking_evaluation(spark, data_dir, views, later):
     assert learned.hit_rate > popular.hit_rate
 
 
+def test_stream_answer_requests(spark, data_dir, sql, views):
+    sent = frame(recommender.stream_answer_requests(spark, data_dir))
+    asked = sql(
+        f"WITH {REQUESTS} SELECT msg_partition, msg_offset, {numeric('user_id')} AS id"
+        " FROM requests WHERE request_type = 'recommendation_request' AND user_id IS NOT NULL"
+    ).set_index(["msg_partition", "msg_offset"])
+    lengths = 1 + 4 * asked.id.isin(views.user_id)
+    assert sent.groupby(asked.index.names).size().to_dict() == lengths.to_dict()
+    assert (sent.known == (sent["rank"] > 0)).all() and sent.rating.median() > 0.7
+
+
 def test_als_list_variety(spark, data_dir, views):
     explicit, implicit = recommender.als_list_variety(spark, data_dir).sort("feedback").collect()
     assert explicit.users == implicit.users == views.user_id.nunique()

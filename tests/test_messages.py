@@ -12,6 +12,7 @@ from shelfwise.operators.messages import (
     encode,
     requests_of_type,
 )
+from shelfwise.operators.payload_profile import profile
 from shelfwise.operators.validation import faulty_messages
 from tests.builders import at, messages, product, table
 from tests.comparison import assert_same_rows, plan_of, tuples, values
@@ -98,7 +99,10 @@ def test_a_payload_is_parsed_once_however_many_filters_follow(spark, tmp_path):
     decoded = decode_products(spark.read.parquet(str(tmp_path / "feed")), ["name", "price"])
     filtered = decoded.where("product_id is not null and price.amount > 0 and name != ''")
     plan = plan_of(filtered)
-    assert plan.count("from_json(") == plan.count("jsonObjectKeys(") == 1
+    # The other parse is the conditional second look at numbers, which needs the text rewritten.
+    assert plan.count("from_json(") == 2
+    assert plan.count('concat({"items":[') == 1
+    assert plan.count("jsonObjectKeys(") == 1
 
 
 def test_requests_are_decoded_under_their_column_names(spark):
@@ -157,3 +161,35 @@ def test_validation_names_each_fault_and_keeps_the_payload(spark):
         ],
     )
     assert values(faulty, "payload", by="msg_offset")[:2] == [b"{", b"{}"]
+
+
+def test_numbers_read_as_strings_keep_their_spelling(spark):
+    payload = r"""{"product_id": 200216310.0, "name": "1.5", "description": "say \"2.50\" \\",
+        "brand": {"rated":[1.50]}, "sku": -0, "price": {"amount": 1.50, "currency": 1e2},
+        "tags": [1.50, "1.50", null, 7], "specifications": {"gap": 0.0001}}"""
+    (found,) = decode_products(messages(spark, [(0, payload)])).collect()
+    assert (found.product_id, found.name, found.sku) == ("200216310.0", "1.5", "-0")
+    assert (found.description, found.brand) == ('say "2.50" \\', '{"rated":[1.50]}')
+    assert (tuple(found.price), found.tags) == ((1.5, "1e2"), ["1.50", "1.50", None, "7"])
+    assert found.specifications == {"gap": "0.0001"}
+    listed = messages(spark, [(0, '{"products": [{"product_id": 1.10, "rating": 0.50}, 3]}')])
+    entries = decode_responses(listed, ["product_id", "rating"])
+    assert values(entries, "products") == [[{"product_id": "1.10", "rating": 0.5}, None]]
+
+
+def test_a_profile_counts_every_value_under_its_path_and_type(spark):
+    payloads = ['{"a": [1, 2.5, {"b": null}, []], "\\u0078": "1"}', '{"a[]": 1e999, "x": true}']
+    sent = messages(spark, enumerate([*payloads, "{}", "[1]", '{"a": 1} x', None]))
+    assert_same_rows(
+        profile(sent.withColumn("source", F.lit("feed"))).drop("source"),
+        [
+            ("$", "object", 3, 3, at(0), at(2)),
+            ("$.a", "array", 1, 1, at(0), at(0)),
+            ("$.a[]", "number", 3, 2, at(0), at(1)),
+            ("$.a[]", "object", 1, 1, at(0), at(0)),
+            ("$.a[]", "array", 1, 1, at(0), at(0)),
+            ("$.a[].b", "null", 1, 1, at(0), at(0)),
+            ("$.x", "string", 1, 1, at(0), at(0)),
+            ("$.x", "boolean", 1, 1, at(1), at(1)),
+        ],
+    )
