@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.pii import crf, lstm
 from shelfwise.llm.pii.examples import Windows
-from shelfwise.llm.pii.rules import KINDS, Span, is_valid, rule_spans
+from shelfwise.llm.pii.rules import KINDS, Span, rule_spans, whole_value
 from shelfwise.llm.support.descent import Weights, adam
 from shelfwise.llm.support.sampling import SampleBound, sample_texts, text_keys
 from shelfwise.llm.support.texts import text_function
@@ -143,8 +143,8 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.struct(written.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
     def sortable(span: Column) -> Column:
-        places = (span[name].cast("int").alias(name) for name in ("start", "end"))
-        return F.struct(*places, span["kind"].alias("kind"))
+        start, end = (span[name].cast("int").alias(name) for name in ("start", "end"))
+        return F.struct(start, (-span["end"]).alias("longest_first"), end, span["kind"].alias("kind"))
 
     return F.aggregate(
         F.array_sort(F.transform(spans, sortable)),
@@ -160,9 +160,8 @@ def _merged(text: str, learned: list[Span]) -> list[tuple[str, int, int, bool]]:
         taken = np.zeros(len(text), bool)
         for _, start, end, _ in found:
             taken[start:end] = True
-        found += [
-            (kind, start, end, False)
-            for kind, start, end in learned
-            if not taken[start:end].any() and is_valid(kind, text[start:end])
-        ]
+        for kind, start, end in filter(None, (whole_value(text, span) for span in learned)):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                found.append((kind, start, end, False))
     return sorted(found, key=lambda span: (KINDS.index(span[0]), span[1]))

@@ -7,6 +7,7 @@ begins with tag ``2k + 1`` and goes on with tag ``2k + 2``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 
@@ -51,12 +52,13 @@ def best_spans(
 ) -> Iterator[tuple[int, int, int]]:
     """Kind, start and end of the spans on the best path through one long sequence.
 
-    ``blocks`` are consecutive scores by tag and position, and the last position must be outside
-    beyond doubt. The path is the one that Viterbi's algorithm finds over the whole sequence, but
-    it is run only between the positions that a bound proves to be outside.
+    ``blocks`` are consecutive scores by tag and position. The path is the one that Viterbi's
+    algorithm finds over the whole sequence, but it is run only between the positions that a bound
+    proves to be outside.
     """
     held, offset = np.empty((len(transitions) - 1, 0), np.float32), 0
-    for block in blocks:
+    closing = np.full((len(held), 1), -1e30, np.float32)
+    for block in chain(blocks, [closing]):
         scores = np.concatenate([held, block], axis=1)
         done = scores.shape[1]
         for start, end in _doubtful(scores, transitions):
@@ -64,10 +66,10 @@ def best_spans(
                 done = start
                 break
             tags = viterbi(scores[:, start:end], transitions)
-            for first in np.flatnonzero(tags % 2).tolist():
-                length = 1 + int(np.argmax(np.append(tags[first + 1 :], OUTSIDE) != tags[first] + 1))
-                begin = offset + start + first
-                yield int(tags[first]) // 2, begin, begin + length
+            openings = np.flatnonzero((tags == OUTSIDE) | (tags % 2 == 1)).tolist()
+            for first, after in pairwise([*openings, len(tags)]):
+                if tags[first] % 2:
+                    yield int(tags[first]) // 2, offset + start + first, offset + start + after
         held, offset = scores[:, done:], offset + done
 
 
@@ -88,7 +90,7 @@ def _doubtful(scores: np.ndarray, transitions: np.ndarray) -> list[list[int]]:
     """The stretches within which a run of other tags could score as well as staying outside.
 
     A run opens with a begin tag. At each later position it gains at most the best tag's score,
-    entered in the best way. One that reaches the end may gain from how it goes on in the next block.
+    entered in the best way. One that reaches the end may also gain from the way it goes on.
     """
     stay = transitions[OUTSIDE, OUTSIDE]
     entered = (transitions[1:, 1:].max(axis=0)[:, None] - stay).astype(scores.dtype)

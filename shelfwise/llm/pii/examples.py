@@ -121,7 +121,7 @@ def _respelled(kind: str, value: str, random: Random) -> str:
     if kind == "email":
         form = random.choice([" [{}] ", "[{}]", " ({}) ", "({})"])
         if random.random() < 0.5:
-            value = re.sub(r"(?<=[a-z])\.?[0-9]+", "", value)
+            value = re.sub(r"(?<=[a-z])(?:\.[^@]*(?=@)|[0-9]+)", "", value)
         if random.random() < 0.5:
             value = re.sub(r"@[^.]+\.(?=.+\.)", "@", value)
         if random.random() < 0.7:

@@ -19,8 +19,12 @@ _NUMBERS = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _DIGITS = re.compile(r"[0-9]+")
-_ADDRESS = re.compile(r"[\w.%+-]+ ?(?:@|[\[(]at[\])]) ?[\w-]+(?:\.[\w-]+)+")
-_SPELLED_DOT = re.compile(r" ?[\[(]dot[\])] ?")
+
+# The shapes of values in any spelling, which settle where a learned span begins and ends.
+_DOT, _AT = r"(?:\.| ?[\[(]dot[\])] ?)", r"(?:@| ?[\[(]at[\])] ?)"
+_ANY_ADDRESS = re.compile(rf"\b[\w%+-]++(?:{_DOT}[\w%+-]+){{0,9}}{_AT}[\w-]++(?:{_DOT}[\w-]+)+")
+_ANY_NUMBER = re.compile(r"(?<!\w)[+(]?[0-9]++(?:[\x20()\[\]./-]{1,3}[0-9]++)*+(?!\w)")
+_EDGE_PLAY = 64
 
 
 class Span(NamedTuple):
@@ -36,13 +40,21 @@ def rule_spans(text: str) -> list[Span]:
     matches = [("email", match) for match in _emails(text)] if "@" in text else []
     if any(digit in text for digit in "0123456789"):
         matches += [(kind, m) for kind, pattern in _NUMBERS.items() for m in pattern.finditer(text)]
-    return [Span(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return [Span(kind, *match.span()) for kind, match in matches if _is_valid(kind, match[0])]
+
+
+def whole_value(text: str, span: Span) -> Span | None:
+    """The value that a learned span points at, with exact edges; None if it fails its check."""
+    shape = _ANY_ADDRESS if span.kind == "email" else _ANY_NUMBER
+    for match in shape.finditer(text, max(0, span.start - _EDGE_PLAY), span.end + _EDGE_PLAY):
+        if match.start() < span.end and match.end() > span.start and _is_valid(span.kind, match[0]):
+            return Span(span.kind, *match.span())
+    return None
 
 
-def is_valid(kind: str, value: str) -> bool:
-    """Whether ``value`` can be of this kind, however it is punctuated."""
+def _is_valid(kind: str, value: str) -> bool:
     if kind == "email":
-        return bool(_ADDRESS.fullmatch(_SPELLED_DOT.sub(".", value)))
+        return True
     numbers = _DIGITS.findall(value)
     if kind == "ip":
         return len(numbers) == 4 and all(int(part.lstrip("0")[:4] or 0) <= 255 for part in numbers)
