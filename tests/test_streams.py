@@ -370,7 +370,7 @@ def test_the_application_resumes_all_of_its_flows(spark, run, tmp_path):
     run_once()
     products.forward(messages(spark, [(3, product(None))], first_offset=3), "later")
     shop = run_once()
-    assert values(shop.archive.read(ARCHIVE), "product_id") == [None, "1"]
+    assert values(shop.archive.read(), "product_id") == [None, "1"]
     assert values(shop.moderation.rejected(), "product_id") == ["2"]
     assert values(shop.moderation.quarantine.read(), "payload") == [b"{"]
     assert values(shop.recommendations.read(RECOMMENDATIONS), "user_id") == [5]
