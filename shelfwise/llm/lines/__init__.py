@@ -8,10 +8,13 @@ those that meet another are read again and compared.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.evaluation import computed_once
 from shelfwise.llm.lines.edit_distance import tallies_allow, tally, within_edits
 from shelfwise.llm.lines.segments import segment_keys
 from shelfwise.llm.support.staging import stored
@@ -92,13 +95,15 @@ def _lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     line = _trimmed(F.col("raw"))
     lines = split.select(F.struct("document", "number").alias("place"), line.alias("line"))
+    measured = lines.withColumn("length", computed_once(F.length("line")))
     digest = F.array(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
-    measured = lines.withColumns({"length": F.length("line"), "digest": digest})
-    return measured.where(F.substr("line", F.lit(max(rules.min_length, 1)), F.lit(1)) != "")
+    return measured.where(F.col("length") >= max(rules.min_length, 1)).withColumn("digest", digest)
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+    # Trimming walks the whole line, so it is done only where an end is blank.
+    blank_ends = (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS)
+    return F.when(reduce(or_, blank_ends), F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _edited(docs: DataFrame, distinct: DataFrame, limit: int, growth: int) -> DataFrame:

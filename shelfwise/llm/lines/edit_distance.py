@@ -37,12 +37,14 @@ def within_edits(left: Column, right: Column, limit: int) -> Column:
 def tally(text: Column) -> Column:
     """Counts of 32 classes of characters, modulo 4 in Gray code. An edit flips at most two bits."""
 
-    def counted(counts: Column, character: Column) -> Column:
-        low = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 32)
-        return let(low, lambda bit: counts.bitwiseXOR(_with_carry(counts, bit)))
+    def low_bit(character: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 32)
+
+    def counted(counts: Column, bit: Column) -> Column:
+        return counts.bitwiseXOR(bit.bitwiseOR(F.shiftleft(counts.bitwiseAND(bit), 32)))
 
     return F.aggregate(
-        _characters(text),
+        F.transform(_characters(text), low_bit),
         F.lit(0).cast("long"),
         counted,
         lambda counts: counts.bitwiseXOR(F.shiftrightunsigned(counts, 32)),
@@ -53,12 +55,8 @@ def tallies_allow(left: Column, right: Column, limit: int) -> Column:
     return F.bit_count(left.bitwiseXOR(right)) <= 2 * limit
 
 
-def _with_carry(counts: Column, bit: Column) -> Column:
-    return bit.bitwiseOR(F.shiftleft(counts.bitwiseAND(bit), 32))
-
-
 def _characters(text: Column) -> Column:
-    return F.array_remove(F.split(text, ""), "")
+    return F.when(text != "", F.split(text, "")).otherwise(F.array())
 
 
 def _common_prefix(left: Column, right: Column) -> Column:

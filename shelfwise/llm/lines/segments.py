@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwise.functions.evaluation import let
+
 
 def segment_keys(line: Column, length: Column, limit: int) -> Column:
     """The keys to look up for ``line``. The first ``limit + 1`` are those to index it under."""
     nearby = sorted(range(-limit, limit + 1), key=abs)
     widths = F.array_distinct(F.array(*(_width(length + change, limit) for change in nearby)))
 
-    def keys(width: Column) -> Column:
+    def keys(wide: Column, width: Column) -> Column:
         def key(segment: int, shift: int) -> Column:
             from_start = 2 * segment <= limit
             start = segment * width if from_start else length - (limit + 1 - segment) * width
-            return F.xxhash64(F.lit(segment), F.substr(line, start + (shift + 1), width))
+            return F.xxhash64(F.lit(segment), wide.substr(4 * (start + shift) + 1, 4 * width))
 
         return F.array(
             *(
@@ -33,7 +35,11 @@ def segment_keys(line: Column, length: Column, limit: int) -> Column:
             )
         )
 
-    return F.flatten(F.transform(widths, keys))
+    # With four bytes per character, a segment is found without walking the line up to it.
+    return let(
+        F.encode(line, "UTF-32"),
+        lambda wide: F.flatten(F.transform(widths, lambda width: keys(wide, width))),
+    )
 
 
 def _width(length: Column, limit: int) -> Column:
