@@ -80,7 +80,11 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), growth: int
     distinct = stored(
         lines.select("digest", "place", keys.alias("keys"))
         .groupBy("digest")
-        .agg(F.min("place").alias("first"), F.count("*").alias("count"), F.first("keys").alias("keys"))
+        .agg(
+            F.min("place").alias("first"),
+            F.count("*").alias("count"),
+            F.first("keys").alias("keys"),
+        )
         .withColumn("id", F.monotonically_increasing_id())
     )
     frequent = distinct.where(F.col("count") > 1).select("digest", F.col("first").alias("like"))
@@ -116,7 +120,8 @@ def _edited(docs: DataFrame, distinct: DataFrame, limit: int, growth: int) -> Da
     if growth < 2:
         raise ValueError("the search must at least double from pass to pass")
     probes, entries = _meetings(distinct, limit)
-    texts = _texts(docs, distinct.join(probes.select("id").union(entries.select("id")), "id", "semi"))
+    involved = probes.select("id").union(entries.select("id"))
+    texts = _texts(docs, distinct.join(involved, "id", "semi"))
     facts = texts.drop("line")
     found = texts.select("id", "place", F.col("place").alias("like")).limit(0)
     largest = probes.agg(F.max("entries")).first()[0] or 0

@@ -119,7 +119,7 @@ def _origin() -> Column:
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not yet full supply the rest."""
+    """Raise the words per unit of weight until the sources that are not full supply the rest."""
     totals = sizes.groupBy(_origin()).agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )

@@ -114,7 +114,7 @@ def nearest_neighbours(
 
 
 def _distinct_vectors(vectors: DataFrame, is_query: Column) -> tuple[DataFrame, DataFrame]:
-    """One *point* per distinct vector, so that copies cannot fill a window, and each row's point."""
+    """One *point* per distinct vector, so copies cannot fill a window, and each row's point."""
     largest, smallest = F.array_max("embedding"), F.array_min("embedding")
     usable = (
         F.col("vec_id").isNotNull()
@@ -158,9 +158,8 @@ def _measure_window(
 
     scored = points.mapInArrow(scan, _SCORED).where(F.col("query") != F.col("point"))
     truth = stored(top_per_key(scored, ["query"], [F.desc("score"), "point"], count))
-    ends = truth.select(
-        F.struct("query", "point").alias("pair"), F.explode(F.array("query", "point")).alias("point")
-    )
+    pair = F.array("query", "point")
+    ends = truth.select(pair.alias("pair"), F.explode(pair).alias("point"))
     gaps = (
         places.join(F.broadcast(ends), "point")
         .groupBy("pair", "curve")
@@ -210,8 +209,9 @@ def _rerank(pairs: DataFrame, points: DataFrame, members: DataFrame, count: int)
         return F.aggregate(products, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))
 
     norms = F.sqrt(dot("query", "query")) * F.sqrt(dot("point", "point"))
+    cosine = F.try_divide(dot("query", "point"), norms)
     scored = pairs.join(vectors("query"), "query").join(vectors("point"), "point")
-    scored = scored.select("query", "point", F.try_divide(dot("query", "point"), norms).alias("score"))
+    scored = scored.select("query", "point", cosine.alias("score"))
     # Copies tie, so beyond the query itself only their `count` smallest ids can ever be listed.
     copies = top_per_key(members, ["point"], ["vec_id"], count + 1).select("point", "vec_id")
     nearest = [F.desc("score"), "vec_id"]

@@ -38,7 +38,7 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Decide how many words each document gives to a mix that weighs the sources 1, 2, 3 in turn."""
+    """Decide how many words each document gives to a mix that weighs sources 1, 2, 3 in turn."""
     plan = plan_cyclic_mix(read_table(spark, sf_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -126,7 +126,7 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def plan_cyclic_mix(docs: DataFrame) -> DataFrame:
-    """The mix in which the sources, in order of their names with null last, weigh 1, 2, 3, 1, ..."""
+    """The mix in which the sources, by name and with null last, weigh 1, 2, 3 in turn."""
     sizes = mixing.document_sizes(docs)
     sources = in_order(sizes.select("source").distinct(), [F.isnull("source"), "source"]).rows
     weights = sources.select("row.source", (F.col("position") % 3 + 1).alias("weight"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.sources.scratch import materialize
 
@@ -10,15 +13,21 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared checkpoint folder, with the shuffles behind them released.
+    """``rows`` written to the shared checkpoint folder, with the shuffles behind them released."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
 
-    Nothing reads those shuffles again. Left to the garbage collector, they would make a job need
-    the disk of all its steps at once instead of that of its largest.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each write in the block drop its shuffle files when it is done.
+
+    Nothing reads them again. Left to the garbage collector, they would make a job need the disk of
+    all its steps at once instead of that of its largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
