@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import lines, mixing, quality, queries
 from shelfwise.llm.near_duplicates import drop_near_duplicates
-from shelfwise.llm.support.staging import stored
+from shelfwise.llm.support.staging import releasing_shuffles
 from shelfwise.llm.tables import COLUMNS, read_table
+from shelfwise.sources.scratch import scratch_folder, scratch_scope
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -21,7 +22,8 @@ DOCUMENT = COLUMNS["documents"]
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. Null scores as the empty text; without labels all stay."""
     docs = docs.select(*DOCUMENT)
-    return quality.keep_good(docs, quality.fit_quality(docs, queries.training_labels(spark, sf_dir)))
+    model = quality.fit_quality(docs, queries.training_labels(spark, sf_dir))
+    return quality.keep_good(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row zero to three times, under its own id, so that the sources meet their weights."""
+    """Give each row zero to three times, under its own id, so that sources meet their weights."""
     docs = docs.select(*DOCUMENT)
     return mixing.apply_mix(docs, queries.plan_cyclic_mix(docs))
 
@@ -60,7 +62,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each reading the Parquet table that the last one wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark), releasing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
