@@ -19,7 +19,7 @@ from shelfwise.operators.messages import decode_responses, encode, requests_of_t
 from shelfwise.operators.recommendations import LIST_LENGTH, top_products
 from shelfwise.operators.skew import skewed_join
 from shelfwise.schemas import MESSAGE_ORDER, RECOMMENDATION_REQUEST, VIEW
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, scratch_scope
 from shelfwise.sources.snapshots import Change, SnapshotStore
 from shelfwise.sources.topics import Topic
 
@@ -52,8 +52,8 @@ def extract_views(messages: DataFrame) -> ExtractedViews:
 
 def store_interactions(store: SnapshotStore, request_topic: Topic) -> DataFrame:
     """Store and return the ``interactions``. The property ``dropped_views`` counts the rest."""
-    extracted = extract_views(request_topic.read())
-    with store.change() as change:
+    with scratch_scope(store.spark), store.change() as change:
+        extracted = extract_views(request_topic.read())
         change.properties["dropped_views"] = extracted.dropped
         return change.replace(INTERACTIONS, extracted.views)
 
@@ -62,7 +62,7 @@ def train(
     store: SnapshotStore, views: DataFrame, settings: AlsSettings = EXPLICIT, seed: int = als.SEED
 ) -> FactorModel:
     """Fit a model with the given settings, store it, and return it as stored."""
-    with store.change() as change:
+    with scratch_scope(store.spark), store.change() as change:
         return save_model(change, als.fit(views, settings, seed))
 
 
@@ -73,8 +73,8 @@ def train_best(
     seed: int = als.SEED,
 ) -> als.Tuning:
     """Refit the best candidate on all views, and store it with the scores of all ``candidates``."""
-    tuning = als.tune(views, grid, seed)
-    with store.change() as change:
+    with scratch_scope(store.spark), store.change() as change:
+        tuning = als.tune(views, grid, seed)
         save_model(change, als.fit(views, tuning.best, seed))
         change.replace(CANDIDATES, tuning.table(store.spark))
     return tuning
@@ -105,7 +105,9 @@ def train_and_publish(
 ) -> DataFrame:
     """Tune and fit on the request topic's views, and send every user their list."""
     views = extract_views(request_topic.read()).views
-    model = als.fit(views, als.tune(views, grid, seed).best, seed)
+    with scratch_scope(views.sparkSession):
+        best = als.tune(views, grid, seed).best
+    model = als.fit(views, best, seed)
     return publish_lists(top_products(model, count), current_offers(feed), denylist, response_topic)
 
 
