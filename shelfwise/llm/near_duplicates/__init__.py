@@ -18,7 +18,7 @@ from shelfwise.llm.near_duplicates.sketches import Resemblance
 from shelfwise.llm.support.components import smallest_reachable
 from shelfwise.llm.support.staging import stored
 from shelfwise.llm.support.texts import row_key, text_function
-from shelfwise.operators.ranking import top_per_key
+from shelfwise.operators.skew import skewed_join
 
 
 def near_duplicates(
@@ -37,11 +37,12 @@ def near_duplicates(
         docs.select(doc_id, _sketch(resemblance).alias("set")).select("doc_id", "set.*")
     )
     linkable = sketched.where((F.col("size") > 0) & doc_id.isNotNull())
-    firsts = top_per_key(linkable, ["digest"], ["doc_id"], 1)
-    members = stored(firsts.select("digest", doc_id.alias("member"), "size", "values"))
-    sketches = members.drop("digest")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("root"))
+    equal = skewed_join(linkable.select(doc_id.alias("member"), "digest"), firsts, "digest")
+    copies = stored(equal.where(F.col("member") != F.col("root")).select("member", "root"))
+    sketches = linkable.select(doc_id.alias("member"), "size", "values")
 
-    groups = candidates.by_sketch(sketches, resemblance)
+    groups = candidates.by_sketch(sketches, copies, resemblance)
     groups = verification.screen(groups, sketches, resemblance, block_members)
     wanted = stored(groups.groupBy("member").agg(F.bool_or("crowded").alias("crowded")))
     texts = docs.select(doc_id.alias("member"), "text").join(wanted, "member").distinct()
@@ -54,8 +55,7 @@ def near_duplicates(
     groups = groups.where(~F.col("crowded")).drop("crowded").unionByName(tighter)
     links = verification.confirmed_links(groups, sets.drop("crowded"), resemblance, block_members)
 
-    copies = linkable.select("doc_id", "digest").join(members.select("digest", "member"), "digest")
-    roots = smallest_reachable(links.union(copies.select("doc_id", "member")))
+    roots = smallest_reachable(links.union(copies))
     component = F.coalesce("root", "doc_id")
     return sketched.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",

@@ -16,18 +16,20 @@ from shelfwise.llm.support.staging import stored
 from shelfwise.operators.skew import skewed_join
 
 
-def by_sketch(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
+def by_sketch(sketches: DataFrame, copies: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``group, member, size, reach`` from the lists of the sketches' rarest ``values``.
 
     Only so many values of a sketch can be missing from that of a linked set, so one more than that
     must hold a shared one. Taking the rarest keeps boilerplate from tying unrelated texts together.
+    The ``copies`` of other members take no part.
     """
     ratio, limit = resemblance.ratio, resemblance.sketch_size
     missing = F.least(
         F.lit(math.ceil((1 - resemblance.lowest_estimate) * limit)),
         F.floor(F.col("size") * (ratio.denominator - ratio.numerator) / ratio.numerator),
     )
-    return _groups(_rarest(sketches, F.least("size", F.lit(limit)) - missing), F.lit(True))
+    rarest = _rarest(sketches, F.least("size", F.lit(limit)) - missing)
+    return _groups(rarest.join(copies, "member", "left_anti"), F.lit(True))
 
 
 def by_full_set(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -47,13 +49,14 @@ def _rarest(members: DataFrame, least_shared: Column) -> DataFrame:
     shared = postings.groupBy("value").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("member").orderBy(F.desc("count"), F.desc("value"))
     ranked = skewed_join(postings, shared, "value").withColumn(
-        "rest", F.row_number().over(commonest_first).cast("long")
+        "rest", F.dense_rank().over(commonest_first).cast("long")
     )
-    return stored(ranked.where(F.col("rest") >= least_shared).drop("count"))
+    return ranked.where(F.col("rest") >= least_shared).drop("count")
 
 
 def _groups(postings: DataFrame, stays: Column) -> DataFrame:
     """Merge the lists that have the same first member, so that near copies meet only once."""
+    postings = stored(postings)
     lists = postings.groupBy("value").agg(
         F.min("member").alias("group"), F.min("size").alias("smallest"), F.count("*").alias("count")
     )

@@ -33,7 +33,7 @@ def screen(
     """
     counts = groups.groupBy("group").agg((F.count("*") > block_members).alias("crowded"))
     marked = skewed_join(groups, counts, "group")
-    small = marked.where(~F.col("crowded")).join(sketches.drop("size"), "member")
+    small = marked.where(~F.col("crowded")).join(sketches.drop("size"), "member").distinct()
     parts = _roots(small, ["group"], resemblance.plausible).where("has_link")
     screened = parts.select(F.col("root").alias("group"), "member", "size", "reach")
     return stored(screened.withColumn("crowded", F.lit(False)).unionByName(marked.where("crowded")))
@@ -71,8 +71,8 @@ def confirmed_links(
 
 def _block_pairs(found: DataFrame, block_members: int) -> DataFrame:
     """Members dealt so that each one outside its group's largest component meets all others."""
-    components = found.groupBy("group", "root").count()
-    largest = components.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("bulk"))
+    bulk = F.max(F.struct("count", "root"))["root"].alias("bulk")
+    largest = found.groupBy("group", "root").count().groupBy("group").agg(bulk)
     members = stored(
         skewed_join(found, largest, "group")
         .groupBy("group", "member", "size", "reach")
