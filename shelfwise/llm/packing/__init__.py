@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.packing.patterns import plan_layouts
-from shelfwise.llm.packing.tokens import ID_BYTES, encoder_for, packed_ids
+from shelfwise.llm.packing.tokens import BYTES_AT_ONCE, ID_BYTES, encoder_for, packed_ids
 from shelfwise.llm.support.ordering import in_order
 from shelfwise.llm.support.texts import portions, whole_text
 from shelfwise.shipping import ship_package
@@ -57,10 +57,10 @@ def cut_pieces(
         encoder = encoder_for(definition.value)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in portions(batch["text"]):
+            for texts in portions(batch["text"], BYTES_AT_ONCE):
                 rows = []
-                for text, doc_id in zip(texts, doc_ids):
-                    ids = encoder.encode(text) + end
+                for encoded, doc_id in zip(encoder.encode(texts), doc_ids):
+                    ids = encoded + end
                     for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                         part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                         rows.append((doc_id, piece, start, len(part) // ID_BYTES, part))
@@ -107,7 +107,7 @@ def sequences(packed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, part: F.concat(ids, part)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -4,28 +4,31 @@ from __future__ import annotations
 
 import string
 import struct
-from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfwise.llm.support.texts import word_runs
 
 ID_BYTES = 4
+BYTES_AT_ONCE = 4 << 20
 
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 64 << 20
 _SAMPLE = "It's 12.5%, isn't it?\r\n\n\tÉté  (naïve) A-b x\v\fy " + "z".join(string.punctuation)
 
+# A word that is never part of UTF-8 and an id that no token has mark where a text ends.
+_BREAK, _BREAK_ID = b"\xff", 2**32 - 1
+
 
 def packed_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
-    """Gives the ids that the tokenizer gives for a whole text, without special tokens added.
+    """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
     A tokenizer that lowers case, drops white space and parts letters from punctuation sees each
     word alone. For such a one, told by a sample text, the ids of words are remembered, which is
@@ -37,7 +40,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._words = _Words(self._word)
+        self._words, self._ids = pa.array([_BREAK]), pa.array([packed_ids([_BREAK_ID])])
         added = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
         signs = set(string.punctuation) - set(added)
         self._kinds = bytes(
@@ -46,8 +49,15 @@ class TextEncoder:
         )
         self.by_word = self._by_word(_SAMPLE.encode()) == self._whole(_SAMPLE.encode())
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._by_word, word_runs(text))) if self.by_word else self._whole(text)
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if not self.by_word:
+            return [self._whole(text) for text in texts]
+        unbroken = (text.replace(_BREAK, "�".encode()) for text in texts)
+        runs = word_runs((b" " + _BREAK + b" ").join(unbroken), 2 * BYTES_AT_ONCE)
+        ids = b"".join(map(self._by_word, runs))
+        ends = (np.flatnonzero(np.frombuffer(ids, "<u4") == _BREAK_ID) * ID_BYTES).tolist()
+        starts = [0, *(end + ID_BYTES for end in ends)]
+        return [ids[start:end] for start, end in zip(starts, [*ends, None])]
 
     def _whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -56,33 +66,33 @@ class TextEncoder:
     def _word(self, word: bytes) -> bytes:
         if not word.isalpha():
             return self._whole(word)
-        if not word.islower():
-            return self._words[word.lower()]
-        # Lowercase ASCII letters need neither normalizing nor splitting.
-        return packed_ids([token.id for token in self._model.tokenize(word.decode())])
+        # ASCII letters need neither composing nor splitting.
+        return packed_ids([token.id for token in self._model.tokenize(word.lower().decode())])
 
     def _by_word(self, text: bytes) -> bytes:
         kinds = np.frombuffer(text.translate(self._kinds), np.uint8)
-        cuts = (np.flatnonzero(kinds[1:] - kinds[:-1] == 2) + 1).tolist()
-        parted = b" ".join([text[start:end] for start, end in zip([0, *cuts], [*cuts, None])])
-        return b"".join(map(self._words.__getitem__, parted.split()))
-
-
-class _Words(dict):
-    """Ids by word. When full it keeps its older half, as frequent words turn up early."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_WORDS:
-                older = dict(islice(self.items(), _REMEMBERED_WORDS // 2))
-                self.clear()
-                self.update(older)
-            self[word] = ids
-        return ids
+        after_letters = np.flatnonzero(kinds[1:] - kinds[:-1] == 2) + 1
+        parted = np.insert(np.frombuffer(text, np.uint8), after_letters, ord(" ")).tobytes()
+        words = pc.ascii_split_whitespace(pa.array([parted]).view(pa.string())).flatten()
+        coded = words.view(pa.binary()).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return ids.buffers()[2][: ids.total_values_length].to_pybytes()
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. A full memory keeps its older half: frequent words come early."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            older = slice(len(self._words) // 2 + 1)
+            self._words, self._ids = self._words[older], self._ids[older]
+        asked = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        words = distinct.take(new)
+        ids = pa.array([self._word(word) for word in words.to_numpy(False)], pa.binary())
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        return self._ids.take(places)
 
 
 @lru_cache(maxsize=1)

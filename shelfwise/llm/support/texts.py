@@ -29,7 +29,7 @@ def row_key() -> Column:
 
 
 def text_function(compute: Callable[[list[bytes]], list], returns: pa.DataType) -> Column:
-    """``compute`` applied to the column ``text``: it gets UTF-8 texts and gives a value for each."""
+    """``compute`` over the column ``text``: it gets UTF-8 texts and gives a value for each."""
     ship_package(SparkSession.active())
 
     def over_batch(texts: pa.Array) -> pa.Array:
@@ -39,13 +39,13 @@ def text_function(compute: Callable[[list[bytes]], list], returns: pa.DataType)
     return F.arrow_udf(over_batch, from_arrow_type(returns))(whole_text().cast("binary"))
 
 
-def portions(texts: pa.Array) -> Iterator[list[bytes]]:
+def portions(texts: pa.Array, most_bytes: int = PORTION_BYTES) -> Iterator[list[bytes]]:
     """Consecutive whole texts, few enough that the arrays derived from them stay small."""
     portion, size = [], 0
     for text in texts:
         portion.append(text.as_py())
         size += len(portion[-1])
-        if size >= PORTION_BYTES or len(portion) == PORTION_TEXTS:
+        if size >= most_bytes or len(portion) == PORTION_TEXTS:
             yield portion
             portion, size = [], 0
     if portion:
