@@ -33,11 +33,15 @@ def sample_texts(docs: DataFrame, labelled: DataFrame, bound: SampleBound) -> Da
     """``label, key, text`` of distinct whole texts, drawn in the order of their hashes.
 
     ``labelled`` holds a ``label`` and the ``text_keys`` of the documents to draw from; null labels
-    take no part. Only the drawn texts are shuffled, and the broadcast is within ``bound``.
+    take no part. Only the drawn texts are shuffled, and broadcasts are within ``bound``.
     """
-    distinct = labelled.select("label", "key", "size").dropna(subset="label").distinct()
+    distinct = stored(labelled.select("label", "key", "size").dropna(subset="label").distinct())
+    # Hashes are uniform, so only about twice as many as wanted are low enough to be worth ranking.
+    per_label = F.broadcast(distinct.groupBy("label").count())
+    share = (2 * bound.texts + 100) / F.col("count")
+    low = distinct.join(per_label, "label").where(F.col("key") <= (2 * share - 1) * 2.0**63)
     rankings = math.ceil(bound.texts / _LONGEST_RANKING)
-    spread = distinct.withColumn("ranking", F.pmod("key", F.lit(rankings)))
+    spread = low.withColumn("ranking", F.pmod("key", F.lit(rankings)))
     drawn = top_per_key(spread, ["label", "ranking"], ["key"], bound.texts // rankings)
     before = F.sum("size").over(Window.partitionBy("label").orderBy("key")) - F.col("size")
     chosen = drawn.withColumn("before", before).where(F.col("before") < bound.text_bytes)
