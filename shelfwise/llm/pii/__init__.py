@@ -144,7 +144,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def sortable(span: Column) -> Column:
         start, end = (span[name].cast("int").alias(name) for name in ("start", "end"))
-        return F.struct(start, (-span["end"]).alias("longest_first"), end, span["kind"].alias("kind"))
+        return F.struct(start, (-span["end"]).alias("long_first"), end, span["kind"].alias("kind"))
 
     return F.aggregate(
         F.array_sort(F.transform(spans, sortable)),
