@@ -13,7 +13,7 @@ import numpy as np
 
 from shelfwise.operators.factors import AlsSettings
 
-_CELLS_AT_ONCE = 1 << 19
+_CELLS_AT_ONCE = 1 << 16
 _FULL_EXCHANGES = 3
 
 
