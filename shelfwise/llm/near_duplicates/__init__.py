@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.near_duplicates import candidates, verification
 from shelfwise.llm.near_duplicates.sketches import Resemblance
 from shelfwise.llm.support.components import smallest_reachable
-from shelfwise.llm.support.staging import stored
+from shelfwise.llm.support.staging import only_results, stored
 from shelfwise.llm.support.texts import row_key, text_function
 from shelfwise.operators.skew import skewed_join
 
@@ -33,17 +33,9 @@ def near_duplicates(
     are ignored. ``block_members`` sizes the tasks and does not change the result.
     """
     doc_id = F.col("doc_id").cast("long")
-    sketched = stored(
-        docs.select(doc_id, _sketch(resemblance).alias("set")).select("doc_id", "set.*")
+    sizes, copies, groups = only_results(
+        docs.sparkSession, lambda: _compare_sketches(docs, resemblance, block_members)
     )
-    linkable = sketched.where((F.col("size") > 0) & doc_id.isNotNull())
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("root"))
-    equal = skewed_join(linkable.select(doc_id.alias("member"), "digest"), firsts, "digest")
-    copies = stored(equal.where(F.col("member") != F.col("root")).select("member", "root"))
-    sketches = linkable.select(doc_id.alias("member"), "size", "values")
-
-    groups = candidates.by_sketch(sketches, copies, resemblance)
-    groups = verification.screen(groups, sketches, resemblance, block_members)
     wanted = stored(groups.groupBy("member").agg(F.bool_or("crowded").alias("crowded")))
     texts = docs.select(doc_id.alias("member"), "text").join(wanted, "member").distinct()
     shingles = text_function(
@@ -57,7 +49,7 @@ def near_duplicates(
 
     roots = smallest_reachable(links.union(copies))
     component = F.coalesce("root", "doc_id")
-    return sketched.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    return sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -73,6 +65,25 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return kept.dropDuplicates(["doc_id", "key"]).select("row.*")
 
 
+def _compare_sketches(
+    docs: DataFrame, resemblance: Resemblance, block_members: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All that sketches can tell: each row's set size, the copies, and the candidate groups."""
+    doc_id = F.col("doc_id").cast("long")
+    sketched = stored(
+        docs.select(doc_id, _sketch(resemblance).alias("set")).select("doc_id", "set.*")
+    )
+    linkable = sketched.where((F.col("size") > 0) & doc_id.isNotNull())
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("root"))
+    equal = skewed_join(linkable.select(doc_id.alias("member"), "digest"), firsts, "digest")
+    copies = stored(equal.where(F.col("member") != F.col("root")).select("member", "root"))
+    sketches = linkable.select(doc_id.alias("member"), "size", "values")
+
+    groups = candidates.by_sketch(sketches, copies, resemblance)
+    groups = verification.screen(groups, sketches, resemblance, block_members)
+    return sketched.select("doc_id", "size"), copies, groups
+
+
 def _sketch(resemblance: Resemblance) -> Column:
     def describe(texts: list[bytes]) -> list[tuple]:
         return [

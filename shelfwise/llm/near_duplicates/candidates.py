@@ -46,9 +46,9 @@ def by_full_set(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
 def _rarest(members: DataFrame, least_shared: Column) -> DataFrame:
     """The postings that leave ``least_shared`` values from themselves on, in order of rarity."""
     postings = members.select("member", "size", F.explode("values").alias("value"))
-    shared = postings.groupBy("value").count().where(F.col("count") > 1)
+    shared = stored(postings.groupBy("value").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("member").orderBy(F.desc("count"), F.desc("value"))
-    ranked = skewed_join(postings, shared, "value").withColumn(
+    ranked = postings.join(shared, "value").withColumn(
         "rest", F.dense_rank().over(commonest_first).cast("long")
     )
     return ranked.where(F.col("rest") >= least_shared).drop("count")

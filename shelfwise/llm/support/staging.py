@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources.scratch import materialize
+from shelfwise.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -18,6 +18,16 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def only_results(spark: SparkSession, build: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """The tables that ``build`` returns, stored. All that it stores on the way is removed."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark), releasing_shuffles(spark):
+        results = {f"{folder}/{number}": rows for number, rows in enumerate(build())}
+        for path, rows in results.items():
+            rows.write.parquet(path)
+    return [spark.read.schema(rows.schema).parquet(path) for path, rows in results.items()]
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let each write in the block drop its shuffle files when it is done.
