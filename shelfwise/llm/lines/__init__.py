@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.evaluation import computed_once
 from shelfwise.llm.lines.edit_distance import tallies_allow, tally, within_edits
-from shelfwise.llm.lines.segments import segment_keys
+from shelfwise.llm.lines.segments import segment_keys, segment_widths
 from shelfwise.llm.support.staging import stored
 from shelfwise.llm.support.texts import row_key
-from shelfwise.operators.skew import skewed_join
 
 _BLANKS = " \t\v\f\r"
+_DIGEST = ["digest_high", "digest_low"]
 _TILE_ENTRIES = 1024
 
 
@@ -72,36 +72,54 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), growth: int
     ``like`` holds the ``document`` and line ``number`` of the earlier line. ``growth`` is the
     factor by which the search in crowded buckets widens; it does not change which lines are found.
     """
-    lines = _lines(docs, rules)
-    keys = F.when(
-        F.col("length") >= rules.min_edited_length,
-        segment_keys(F.col("line"), F.col("length"), rules.max_edits),
-    )
-    distinct = stored(
-        lines.select("digest", "place", keys.alias("keys"))
-        .groupBy("digest")
-        .agg(
-            F.min("place").alias("first"),
-            F.count("*").alias("count"),
-            F.first("keys").alias("keys"),
-        )
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    frequent = distinct.where(F.col("count") > 1).select("digest", F.col("first").alias("like"))
-    equal = lines.select("digest", "place").join(frequent, "digest")
-    later = equal.where(F.col("place") != F.col("like")).select("place", "like")
-    edited = _edited(docs, distinct, rules.max_edits, growth)
-    return later.union(edited).select("place.document", "place.number", "like")
+    if growth < 2:
+        raise ValueError("the search must at least double from pass to pass")
+    lines = stored(_lines(docs, rules))
+    places = lines.where("own")
+    copies = _copies(places)
+    probes, entries = _meetings(lines.join(copies, "id", "anti"), rules.max_edits)
+    involved = probes.select("id").union(entries.select("id"))
+    texts = _texts(docs, places.join(involved, "id", "semi"))
+    equal = copies.where(F.col("place") != F.col("like")).select("place", "like")
+    edited = _edited(probes, entries, texts, rules.max_edits, growth)
+    return equal.union(edited).select("place.document", "place.number", "like")
 
 
 def _lines(docs: DataFrame, rules: LineRules) -> DataFrame:
+    """Each line's ``id`` and ``keys``, once per width. Its ``own`` row has its place and digest.
+
+    A row per width keeps the step in generated code, which functions over arrays would leave.
+    """
     texts = docs.select(row_key().alias("document"), "text")
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    line = _trimmed(F.col("raw"))
-    lines = split.select(F.struct("document", "number").alias("place"), line.alias("line"))
-    measured = lines.withColumn("length", computed_once(F.length("line")))
-    digest = F.array(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
-    return measured.where(F.col("length") >= max(rules.min_length, 1)).withColumn("digest", digest)
+    line, length, own = F.col("line"), F.col("length"), F.col("variant") == 0
+    widths = F.when(length >= rules.min_edited_length, segment_widths(length, rules.max_edits))
+    keys = segment_keys(line, length, F.col("width"), rules.max_edits)
+    return (
+        split.withColumn("line", _trimmed(F.col("raw")))
+        .withColumn("length", computed_once(F.length(line)))
+        .where(length >= max(rules.min_length, 1))
+        .withColumn("id", F.monotonically_increasing_id())
+        .select("*", F.posexplode_outer(widths).alias("variant", "width"))
+        .fillna(0, "variant")
+        .select(
+            "id",
+            own.alias("own"),
+            F.when(own, F.struct("document", "number")).alias("place"),
+            *(F.when(own, F.xxhash64(F.lit(name), line)).alias(name) for name in _DIGEST),
+            F.when(F.col("width").isNotNull(), keys).alias("keys"),
+        )
+    )
+
+
+def _copies(places: DataFrame) -> DataFrame:
+    """``id, place, like`` of all equal lines but the first."""
+    # Finding the first of a group needs a sort and counting does not, so single lines leave before.
+    frequent = stored(places.groupBy(_DIGEST[0]).count().where(F.col("count") > 1))
+    repeated = stored(places.join(frequent, _DIGEST[0], "semi").select(*_DIGEST, "place", "id"))
+    firsts = stored(repeated.groupBy(*_DIGEST).agg(F.min(F.struct("place", "id")).alias("first")))
+    later = repeated.join(firsts, _DIGEST).where(F.col("id") != F.col("first.id"))
+    return stored(later.select("id", "place", F.col("first.place").alias("like")))
 
 
 def _trimmed(line: Column) -> Column:
@@ -110,18 +128,15 @@ def _trimmed(line: Column) -> Column:
     return F.when(reduce(or_, blank_ends), F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
-def _edited(docs: DataFrame, distinct: DataFrame, limit: int, growth: int) -> DataFrame:
+def _edited(
+    probes: DataFrame, entries: DataFrame, texts: DataFrame, limit: int, growth: int
+) -> DataFrame:
     """``place, like`` for the distinct lines within ``limit`` edits of an earlier one.
 
     One earlier line is proof enough. So each pass shows ``growth`` times more of a bucket's entries
     to the lines that have found none yet, and a crowd of similar lines thins out before most of its
     pairs are looked at. The last pass shows all that remain.
     """
-    if growth < 2:
-        raise ValueError("the search must at least double from pass to pass")
-    probes, entries = _meetings(distinct, limit)
-    involved = probes.select("id").union(entries.select("id"))
-    texts = _texts(docs, distinct.join(involved, "id", "semi"))
     facts = texts.drop("line")
     found = texts.select("id", "place", F.col("place").alias("like")).limit(0)
     largest = probes.agg(F.max("entries")).first()[0] or 0
@@ -151,13 +166,17 @@ def _edited(docs: DataFrame, distinct: DataFrame, limit: int, growth: int) -> Da
 
 def _meetings(distinct: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The lookups that find another line, and the index entries they find: ``key, id, entries``."""
-    keyed = distinct.select("id", F.posexplode("keys").alias("number", "key"))
-    lookups = keyed.select("id", "key", (F.col("number") <= limit).alias("indexed"))
-    buckets = lookups.where("indexed").groupBy("key").agg(
+    keyed = distinct.select("id", "own", F.posexplode("keys").alias("number", "key"))
+    indexed = F.col("own") & (F.col("number") <= limit)
+    lookups = keyed.select("id", "key", indexed.alias("indexed"))
+    # Spark splits a hot key only if both sides of a join come straight from a shuffle. Counting
+    # under the inverted key gives the buckets that one shuffle, where rebalancing would take two.
+    counted = keyed.where(indexed).groupBy(F.bitwise_not("key").alias("key")).agg(
         F.count("*").alias("entries"), F.min("id").alias("only")
     )
+    buckets = counted.withColumn("key", F.bitwise_not("key"))
     finds_other = (F.col("entries") > 1) | (F.col("only") != F.col("id"))
-    hits = stored(skewed_join(lookups, buckets.hint("shuffle_hash"), "key").where(finds_other))
+    hits = stored(lookups.join(buckets.hint("shuffle_hash"), "key").where(finds_other))
     is_single = F.col("entries") == 1
     entry = F.when(is_single, F.col("only")).otherwise(F.col("id")).alias("id")
     entries = hits.where(is_single | F.col("indexed")).select("key", entry, "entries").distinct()
@@ -166,8 +185,8 @@ def _meetings(distinct: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id, place, line, length, tally`` of the ``wanted`` distinct lines."""
-    by_document = wanted.groupBy("first.document").agg(
-        F.collect_list(F.struct("id", F.col("first").alias("place"))).alias("wanted")
+    by_document = wanted.groupBy("place.document").agg(
+        F.collect_list(F.struct("id", "place")).alias("wanted")
     )
     texts = docs.select(row_key().alias("document"), "text").join(stored(by_document), "document")
     lines = texts.select(F.split("text", "\n").alias("lines"), "wanted").select(

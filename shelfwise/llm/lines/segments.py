@@ -12,36 +12,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.evaluation import let
-
-
-def segment_keys(line: Column, length: Column, limit: int) -> Column:
-    """The keys to look up for ``line``. The first ``limit + 1`` are those to index it under."""
-    nearby = sorted(range(-limit, limit + 1), key=abs)
-    widths = F.array_distinct(F.array(*(_width(length + change, limit) for change in nearby)))
-
-    def keys(wide: Column, width: Column) -> Column:
-        def key(segment: int, shift: int) -> Column:
-            from_start = 2 * segment <= limit
-            start = segment * width if from_start else length - (limit + 1 - segment) * width
-            return F.xxhash64(F.lit(segment), wide.substr(4 * (start + shift) + 1, 4 * width))
-
-        return F.array(
-            *(
-                key(segment, shift)
-                for shift in nearby
-                for segment in range(limit + 1)
-                if abs(shift) <= min(segment, limit - segment)
-            )
-        )
 
-    # With four bytes per character, a segment is found without walking the line up to it.
-    return let(
-        F.encode(line, "UTF-32"),
-        lambda wide: F.flatten(F.transform(widths, lambda width: keys(wide, width))),
+def segment_widths(length: Column, limit: int) -> Column:
+    """The widths that lines within ``limit`` characters of ``length`` are cut by, its own first."""
+    widths = (_width(length + change, limit) for change in (0, -limit, limit))
+    return F.array_distinct(F.array(*widths))
+
+
+def segment_keys(line: Column, length: Column, width: Column, limit: int) -> Column:
+    """The keys to look up for ``line``. At its own width, the first ``limit + 1`` also index it."""
+
+    def key(segment: int, shift: int) -> Column:
+        from_start = 2 * segment <= limit
+        start = segment * width if from_start else length - (limit + 1 - segment) * width
+        return F.xxhash64(F.lit(segment), _part(line, length, start + (shift + 1), width))
+
+    return F.array(
+        *(
+            key(segment, shift)
+            for shift in sorted(range(-limit, limit + 1), key=abs)
+            for segment in range(limit + 1)
+            if abs(shift) <= min(segment, limit - segment)
+        )
     )
 
 
+def _part(line: Column, length: Column, start: Column, width: Column) -> Column:
+    """Some characters as UTF-8. In ASCII they are found without walking the line up to them."""
+    is_ascii = F.octet_length(line) == length
+    walked = line.substr(start, width).cast("binary")
+    return F.when(is_ascii, line.cast("binary").substr(start, width)).otherwise(walked)
+
+
 def _width(length: Column, limit: int) -> Column:
     """The segments' width. For long lines it changes seldom, so that few widths need a lookup."""
     even = (length / (limit + 1)).cast("int")

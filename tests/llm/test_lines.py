@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.lines import LineRules, dedup_lines
 from shelfwise.llm.lines.edit_distance import tallies_allow, tally, within_edits
-from shelfwise.llm.lines.segments import segment_keys
+from shelfwise.llm.lines.segments import segment_keys, segment_widths
 from tests.builders import table
 from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -52,8 +52,12 @@ def test_the_band_equals_levenshtein_and_no_filter_stops_a_close_pair(spark, lim
     texts = ["".join(random.choices("abé🙂", k=random.randint(0, n))) for n in [12, 250] * 1500]
     pairs = [(text, mutated(random, text, random.randint(0, limit + 3), "ab中")) for text in texts]
     a, b = F.col("a"), F.col("b")
-    indexed = F.slice(segment_keys(a, F.length(a), limit), 1, limit + 1)
-    meet = F.arrays_overlap(indexed, segment_keys(b, F.length(b), limit))
+
+    def keys(line):
+        widths = segment_widths(F.length(line), limit)
+        return F.transform(widths, lambda width: segment_keys(line, F.length(line), width, limit))
+
+    meet = F.arrays_overlap(F.slice(keys(a)[0], 1, limit + 1), F.flatten(keys(b)))
     judged = table(spark, "a string, b string", pairs).select(
         F.levenshtein(a, b) <= limit,
         within_edits(a, b, limit),
@@ -86,3 +90,11 @@ def test_very_long_lines_and_documents_without_a_unique_id(spark):
     rows = [(None, line), (1, f"Ж{line[1:]}!!\nfirst text"), (1, f"second text\nЖЖ{line}??")]
     found = dedup_lines(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(found, [rows[0], (1, "first text"), rows[2]])
+
+
+def test_an_ascii_line_meets_its_copy_with_other_letters(spark):
+    line = prose(Random(9), 20)
+    edited = [f"{line[:at]}é{line[at : at + 30]}中{line[at + 31 :]}" for at in range(0, 60, 7)]
+    rows = list(enumerate([line, *edited]))
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(found, [rows[0], *((doc_id, "") for doc_id, _ in rows[1:])])
