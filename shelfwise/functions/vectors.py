@@ -8,9 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The dot product of two array columns, written out so that it runs as generated code."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
+def dot(left: str, right: str, size: int, start: int = 0) -> Column:
+    """The dot product of ``size`` places of two arrays, written out to run as generated code."""
+    places = range(start, start + size)
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in places))
 
 
 def squared_length(vector: str) -> Column:

@@ -8,11 +8,11 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.vectors import dot
 from shelfwise.operators.als_blocks import PAIRS_PER_BLOCK, Blocks
 from shelfwise.operators.factors import (
     EXPLICIT,
@@ -20,7 +20,9 @@ from shelfwise.operators.factors import (
     PAIR,
     AlsSettings,
     FactorModel,
+    rmse,
     view_counts,
+    with_factors,
 )
 from shelfwise.sources.parquet import empty_table
 from shelfwise.sources.scratch import materialize
@@ -64,6 +66,25 @@ class Tuning:
         )
 
 
+@dataclass(frozen=True)
+class _SideBySide:
+    """The factors of several models in one array per id, and the place where each model starts."""
+
+    users: DataFrame
+    products: DataFrame
+    starts: dict[AlsSettings, int]
+
+    def score(self, counts: DataFrame) -> tuple[int, dict[AlsSettings, float | None]]:
+        """How many views are scored, and each model's error. One pair of joins serves them all."""
+        each = (
+            rmse(dot("user_factor", "product_factor", settings.rank, start)).alias(f"at_{start}")
+            for settings, start in self.starts.items()
+        )
+        known = with_factors(counts, self.users, self.products)
+        scored, *errors = known.agg(F.zeroifnull(F.sum("views")), *each).first()
+        return scored, dict(zip(self.starts, errors))
+
+
 def fit(
     views: DataFrame,
     settings: AlsSettings = EXPLICIT,
@@ -72,7 +93,8 @@ def fit(
 ) -> FactorModel:
     """Fit the model and write its factors out. Without views it knows nobody."""
     blocks = Blocks.of(materialize(view_counts(views)), pairs_per_block)
-    return _fit_together(blocks, [settings], seed)[settings]
+    [fitted] = _fit_together(blocks, [settings], seed)
+    return FactorModel(fitted.users, fitted.products, settings)
 
 
 def tune(
@@ -88,14 +110,11 @@ def tune(
         split.select(*PAIR, share.alias("views")).where("views > 0")
         for share in (F.col("training"), F.col("views") - F.col("training"))
     )
-    models = _fit_together(Blocks.of(training), grid, seed)
-    scores = (
-        models[settings].error(validation).withColumn("candidate", F.lit(number))
-        for number, settings in enumerate(grid)
-    )
-    results = sorted(reduce(DataFrame.union, scores).collect(), key=lambda row: row.candidate)
-    errors = {settings: row.rmse for settings, row in zip(grid, results)}
-    return Tuning(errors, total or 0, training_views or 0, results[0].scored)
+    scored, errors = 0, dict.fromkeys(grid)
+    for fitted in _fit_together(Blocks.of(training), grid, seed):
+        scored, found = fitted.score(validation)
+        errors.update(found)
+    return Tuning(errors, total or 0, training_views or 0, scored)
 
 
 def _split(counts: DataFrame, seed: int, share: float) -> DataFrame:
@@ -108,23 +127,20 @@ def _split(counts: DataFrame, seed: int, share: float) -> DataFrame:
     return in_runs.groupBy(*PAIR, "views").agg(F.sum(F.size(drawn)).alias("training"))
 
 
-def _fit_together(
-    blocks: Blocks, grid: Sequence[AlsSettings], seed: int
-) -> dict[AlsSettings, FactorModel]:
+def _fit_together(blocks: Blocks, grid: Sequence[AlsSettings], seed: int) -> list[_SideBySide]:
     """All candidates in one run. Those with fewer iterations are taken on the way to more."""
     if not blocks.count:
         nobody = empty_table(blocks.pairs.sparkSession, FACTORS)
-        return {settings: FactorModel(nobody, nobody, settings) for settings in grid}
+        return [_SideBySide(nobody, nobody, dict.fromkeys(grid, 0))]
     longest = max(settings.iterations for settings in grid)
-    models = list(dict.fromkeys(replace(settings, iterations=longest) for settings in grid))
-    first = dict(zip(models, itertools.accumulate((model.rank for model in models), initial=1)))
+    model_of = {settings: replace(settings, iterations=longest) for settings in grid}
+    models = list(dict.fromkeys(model_of.values()))
+    first = dict(zip(models, itertools.accumulate((model.rank for model in models), initial=0)))
     regular = range(_SWEEPS_PER_WRITE, longest, _SWEEPS_PER_WRITE)
     stops = sorted({*regular, *(settings.iterations for settings in grid)})
-    factors = dict(zip(stops, blocks.sweeps(models, stops, seed)))
-
-    def model_of(settings: AlsSettings) -> FactorModel:
-        own = F.slice("features", first[replace(settings, iterations=longest)], settings.rank)
-        sides = (side.select("id", own.alias("features")) for side in factors[settings.iterations])
-        return FactorModel(*sides, settings)
 
-    return {settings: model_of(settings) for settings in grid}
+    fitted = []
+    for stop, sides in zip(stops, blocks.sweeps(models, stops, seed)):
+        if starts := {one: first[model_of[one]] for one in grid if one.iterations == stop}:
+            fitted.append(_SideBySide(*(side.select("id", "features") for side in sides), starts))
+    return fitted

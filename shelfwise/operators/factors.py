@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,23 +44,29 @@ class FactorModel:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose user and product the model knows, with their ``prediction``."""
         prediction = dot("user_factor", "product_factor", self.settings.rank)
-        return (
-            pairs.join(self.users.toDF("user_id", "user_factor"), "user_id")
-            .join(self.products.toDF("product_id", "product_factor"), "product_id")
-            .select(*pairs.columns, prediction.alias("prediction"))
-        )
+        known = with_factors(pairs, self.users, self.products)
+        return known.select(*pairs.columns, prediction.alias("prediction"))
 
     def error(self, counts: DataFrame) -> DataFrame:
         """One row: how many views of ``view_counts`` are ``scored``, and the ``rmse`` on those."""
-        square = F.col("views") * F.pow(1 - F.col("prediction"), 2)
-        # Decimals add up alike in any order, so the same model always gets the same score.
-        squares = F.sum(square.cast("decimal(38,18)")).cast("double")
         return self.predict(counts).agg(
-            F.zeroifnull(F.sum("views")).alias("scored"),
-            F.sqrt(squares / F.sum("views")).alias("rmse"),
+            F.zeroifnull(F.sum("views")).alias("scored"), rmse(F.col("prediction")).alias("rmse")
         )
 
 
+def with_factors(pairs: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """The pairs whose user and product are known, with ``user_factor`` and ``product_factor``."""
+    with_users = pairs.join(users.toDF("user_id", "user_factor"), "user_id")
+    return with_users.join(products.toDF("product_id", "product_factor"), "product_id")
+
+
+def rmse(prediction: Column) -> Column:
+    """An aggregate over ``view_counts``: how far ``prediction`` is from rating each view 1."""
+    square = F.col("views") * F.pow(1 - prediction, 2)
+    # Decimals add up alike in any order, so the same model always gets the same score.
+    return F.sqrt(F.sum(square.cast("decimal(38,18)")).cast("double") / F.sum("views"))
+
+
 def view_counts(views: DataFrame) -> DataFrame:
     """The number of ``views`` per user and product."""
     return views.groupBy(*PAIR).agg(F.count("*").alias("views"))
