@@ -2,7 +2,7 @@
 
 Each curve runs through another randomly projected and shifted grid, and orders all vectors. Near
 vectors lie close together on at least one curve, so a query looks at a window around itself on each
-of them. The windows' best are merged and then ranked by their exact cosine.
+of them. Every vector in a window is scored by its exact cosine, and the windows' best are merged.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.support.hilbert import hilbert_indexes
@@ -44,7 +44,6 @@ class CurveSettings:
     probes: int = 256
     min_window: int = 32
     fit_vectors: int = 4096
-    shortlist_factor: int = 4
     seed: int = 0
 
 
@@ -68,17 +67,14 @@ class _Grids:
         return cls(directions, projected.mean(axis=0), projected.std(axis=0) + 1e-9, shifts)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each point's key on every curve, and its direction in one byte per component."""
+        """Each point's key on every curve."""
         for batch in batches:
             vectors = _unit_matrix(batch["embedding"], len(self.directions))
             standard = (vectors @ self.directions - self.centres) / self.spreads
             evened = 0.5 + 0.5 * np.tanh(0.85 * standard)
             cells = (evened + self.shifts) / 2 * (1 << _BITS)
             keys = hilbert_indexes(cells.reshape(len(vectors), -1, _AXES), _BITS)
-            codes = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True))
-            packed = pa.array([row.tobytes() for row in codes.astype(np.int8)])
-            columns = [batch["point"], batch["asked"], pa.array(list(keys)), packed]
-            yield pa.record_batch(columns, ["point", "asked", "keys", "code"])
+            yield pa.record_batch([batch["point"], pa.array(list(keys))], ["point", "keys"])
 
 
 def nearest_neighbours(
@@ -101,16 +97,13 @@ def nearest_neighbours(
         return spark.createDataFrame([], _RESULT)
 
     grids = _Grids.fit(_sample(points, settings.fit_vectors, width)[1], settings)
-    coded = stored(
-        points.mapInArrow(grids.encode, "point long, asked boolean, keys array<long>, code binary")
-    )
+    coded = stored(points.mapInArrow(grids.encode, "point long, keys array<long>"))
     keys = coded.select("point", F.posexplode("keys").alias("curve", "key"))
     places = in_order(keys, ["curve", "key", "point"]).rows.select(
         "row.point", "row.curve", (F.col("position") % total).alias("place")
     )
     window = _measure_window(points, places, width, count, settings)
-    shortlist = settings.shortlist_factor * (count + 1)
-    return _rerank(_merge_windows(coded, places, total, window, shortlist), points, members, count)
+    return _rerank(_merge_windows(points, places, total, window, count + 1), points, members, count)
 
 
 def _distinct_vectors(vectors: DataFrame, is_query: Column) -> tuple[DataFrame, DataFrame]:
@@ -171,31 +164,35 @@ def _measure_window(
 
 
 def _merge_windows(
-    coded: DataFrame, places: DataFrame, total: int, window: int, shortlist: int
+    points: DataFrame, places: DataFrame, total: int, window: int, count: int
 ) -> DataFrame:
-    """``query, point``: the best by their byte codes in the blocks that a query's windows touch."""
+    """``query, point``: the ``count`` nearest in the blocks that a query's windows touch.
+
+    The original vectors are scored, since rounded ones cannot tell near copies apart.
+    """
     size = min(max(window // 2, 16), _LARGEST_BLOCK)
     reach = F.when(F.col("asked"), window).otherwise(0)
     blocks = F.sequence(
         F.floor(F.greatest(F.col("place") - reach, F.lit(0)) / size),
         F.floor(F.least(F.col("place") + reach, F.lit(total - 1)) / size),
     )
-    visits = places.join(coded.drop("keys"), "point").withColumn("block", F.explode(blocks))
+    visits = places.join(points, "point").withColumn("block", F.explode(blocks))
     at_home = (F.floor(F.col("place") / size) == F.col("block")).alias("at_home")
 
     def search(block: pa.Table) -> pa.Table:
         ids, asked, at_home = (block[name].to_numpy() for name in ("point", "asked", "at_home"))
-        codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.int8)
-        codes = codes.reshape(len(ids), -1).astype(np.float32)
-        found = _best(ids[asked], codes[asked], ids[at_home], codes[at_home], shortlist)
+        width = pc.max(pc.list_value_length(block["embedding"])).as_py()
+        vectors = _unit_matrix(block["embedding"], width)
+        found = _best(ids[asked], vectors[asked], ids[at_home], vectors[at_home], count)
         schema = pa.schema({"query": pa.int64(), "point": pa.int64(), "score": pa.float64()})
         return pa.Table.from_batches(found, schema)
 
-    visits = visits.select("curve", "block", "point", "asked", "code", at_home)
+    visits = visits.select("curve", "block", "point", "asked", "embedding", at_home)
     scored = visits.groupBy("curve", "block").applyInArrow(search, _SCORED)
-    rank = F.dense_rank().over(Window.partitionBy("query").orderBy(F.desc("score"), "point"))
-    merged = scored.withColumn("rank", rank).where(F.col("rank") <= shortlist)
-    own = coded.where("asked").select(F.col("point").alias("query"), "point")
+    # A pair may meet on several curves, with scores that differ in the last bit.
+    once = scored.groupBy("query", "point").agg(F.max("score").alias("score"))
+    merged = top_per_key(once, ["query"], [F.desc("score"), "point"], count)
+    own = points.where("asked").select(F.col("point").alias("query"), "point")
     return stored(merged.select("query", "point").union(own).distinct())
 
 
@@ -228,15 +225,17 @@ def _rerank(pairs: DataFrame, points: DataFrame, members: DataFrame, count: int)
 def _best(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``count`` best vectors by its projection on them, ties to the smaller id."""
+    """Each query's ``count`` nearest ids among unit vectors, ties to the smaller id."""
     if not len(ids):
         return
     by_id = np.argsort(ids)
-    ids, vectors = ids[by_id], vectors[by_id]
-    lengths = np.linalg.norm(vectors, axis=1)
-    count, step = min(count, len(ids)), max(1, _SCORES_AT_ONCE // len(ids))
+    vectors = vectors[by_id]
+    ids, firsts = np.unique(ids[by_id], return_index=True)
+    count, step = min(count, len(ids)), max(1, _SCORES_AT_ONCE // len(vectors))
     for start in range(0, len(queries), step):
-        scores = queries[start : start + step] @ vectors.T / lengths
+        scores = queries[start : start + step] @ vectors.T
+        if len(ids) < len(vectors):
+            scores = np.maximum.reduceat(scores, firsts, axis=1)
         rows, columns = np.nonzero(scores >= np.partition(scores, -count)[:, -count, None])
         by_score = np.lexsort((-scores[rows, columns], rows))
         taken = by_score[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]

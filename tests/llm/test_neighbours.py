@@ -37,6 +37,19 @@ def test_recall_and_exact_scores(spark, clustered, monkeypatch):
     assert (windows == [neighbours.CurveSettings.min_window]) == clustered
 
 
+def test_neighbours_are_found_among_thousands_of_near_copies(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=64) + 0.003 * random.normal(size=(3000, 64))
+    vectors = vectors.astype(np.float32).astype(float)
+    found = tuples(search(spark, enumerate(vectors.tolist())))
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units[::50] @ units.T
+    truth = {(50 * q, int(v)) for q, row in enumerate(cosines) for v in np.argsort(-row)[1:6]}
+    recall = len(truth & {(query, other) for query, _, other, _ in found}) / len(truth)
+    assert recall >= 0.93
+
+
 def test_copies_tie_by_id_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], *([1.0, x] for x in (None, math.nan, math.inf, -math.inf))]
     rows = [
