@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.evaluation import computed_once
 from shelfwise.llm.lines.edit_distance import tallies_allow, tally, within_edits
-from shelfwise.llm.lines.segments import segment_keys, segment_widths
+from shelfwise.llm.lines.segments import segment_keys, segment_layouts
 from shelfwise.llm.support.staging import stored
 from shelfwise.llm.support.texts import row_key
 
@@ -27,20 +27,25 @@ _TILE_ENTRIES = 1024
 
 @dataclass(frozen=True)
 class LineRules:
-    """Which lines count as repeats, by their length without blanks at either end.
+    """How far a repeat may differ from the earlier line, without blanks at either end.
 
-    Lines under ``min_length`` always stay, as a closing brace or a "Yes." is no boilerplate. Those
-    under ``min_edited_length`` match only equal lines, as a few edits make them something else.
+    Lines from ``full_length`` on may differ by ``max_edits``. Shorter ones get their share of
+    these, rounded down, as a few edits make them something else. Equal lines are repeats at any
+    length. Blank lines stay, since they part paragraphs.
     """
 
     max_edits: int = 3
-    min_length: int = 10
-    min_edited_length: int = 40
+    full_length: int = 40
 
     def __post_init__(self) -> None:
-        if self.min_edited_length <= 2 * self.max_edits:
+        if self.full_length <= 2 * self.max_edits:
             raise ValueError("lines must be over twice as long as the edits they may differ by")
 
+    def edits(self, length: Column) -> Column:
+        """The edits allowed between two lines of which the shorter has ``length`` characters."""
+        share = F.least(length, F.lit(self.full_length)) * self.max_edits
+        return F.call_function("div", share, F.lit(self.full_length)).cast("int")
+
 
 def dedup_lines(docs: DataFrame, rules: LineRules = LineRules(), growth: int = 64) -> DataFrame:
     """Every row of ``docs`` with repeated lines cut from ``text``, and their number ``n_removed``.
@@ -81,27 +86,28 @@ def repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), growth: int
     involved = probes.select("id").union(entries.select("id"))
     texts = _texts(docs, places.join(involved, "id", "semi"))
     equal = copies.where(F.col("place") != F.col("like")).select("place", "like")
-    edited = _edited(probes, entries, texts, rules.max_edits, growth)
+    edited = _edited(probes, entries, texts, rules, growth)
     return equal.union(edited).select("place.document", "place.number", "like")
 
 
 def _lines(docs: DataFrame, rules: LineRules) -> DataFrame:
-    """Each line's ``id`` and ``keys``, once per width. Its ``own`` row has its place and digest.
+    """Each line's ``id`` and ``keys``, once per layout. Its ``own`` row has place and digest.
 
-    A row per width keeps the step in generated code, which functions over arrays would leave.
+    A row per layout keeps the step in generated code, which functions over arrays would leave.
     """
     texts = docs.select(row_key().alias("document"), "text")
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     line, length, own = F.col("line"), F.col("length"), F.col("variant") == 0
-    widths = F.when(length >= rules.min_edited_length, segment_widths(length, rules.max_edits))
-    keys = segment_keys(line, length, F.col("width"), rules.max_edits)
+    widths, edits = segment_layouts(length, rules.max_edits, rules.full_length)
+    keys = segment_keys(line, length, F.col("width"), rules.max_edits, F.col("edits"))
     return (
         split.withColumn("line", _trimmed(F.col("raw")))
         .withColumn("length", computed_once(F.length(line)))
-        .where(length >= max(rules.min_length, 1))
+        .where(length > 0)
         .withColumn("id", F.monotonically_increasing_id())
         .select("*", F.posexplode_outer(widths).alias("variant", "width"))
         .fillna(0, "variant")
+        .withColumn("edits", F.coalesce(F.get(edits, "variant"), F.lit(rules.max_edits)))
         .select(
             "id",
             own.alias("own"),
@@ -129,9 +135,9 @@ def _trimmed(line: Column) -> Column:
 
 
 def _edited(
-    probes: DataFrame, entries: DataFrame, texts: DataFrame, limit: int, growth: int
+    probes: DataFrame, entries: DataFrame, texts: DataFrame, rules: LineRules, growth: int
 ) -> DataFrame:
-    """``place, like`` for the distinct lines within ``limit`` edits of an earlier one.
+    """``place, like`` for the distinct lines within the allowed edits of an earlier one.
 
     One earlier line is proof enough. So each pass shows ``growth`` times more of a bucket's entries
     to the lines that have found none yet, and a crowd of similar lines thins out before most of its
@@ -141,6 +147,7 @@ def _edited(
     found = texts.select("id", "place", F.col("place").alias("like")).limit(0)
     largest = probes.agg(F.max("entries")).first()[0] or 0
     turn = F.pmod(F.xxhash64("id"), F.col("entries"))
+    limit = rules.edits(F.least("length", "other.length"))
     shown = 0
     while shown < largest:
         until = max(shown, 1) * growth
@@ -159,7 +166,7 @@ def _edited(
             & (F.col("other.place") < F.col("place"))
         )
         candidates = pairs.select("id", F.col("other.id").alias("other")).distinct()
-        found = found.union(stored(_verified(candidates, texts, limit)))
+        found = found.union(stored(_verified(candidates, texts, rules)))
         shown = until
     return found.select("place", "like")
 
@@ -167,6 +174,7 @@ def _edited(
 def _meetings(distinct: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The lookups that find another line, and the index entries they find: ``key, id, entries``."""
     keyed = distinct.select("id", "own", F.posexplode("keys").alias("number", "key"))
+    keyed = keyed.where(F.col("key").isNotNull())
     indexed = F.col("own") & (F.col("number") <= limit)
     lookups = keyed.select("id", "key", indexed.alias("indexed"))
     # Spark splits a hot key only if both sides of a join come straight from a shuffle. Counting
@@ -197,10 +205,11 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(once.withColumns({"length": F.length("line"), "tally": tally(F.col("line"))}))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, limit: int) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, rules: LineRules) -> DataFrame:
     others = texts.select(
         F.col("id").alias("other"), F.col("place").alias("like"), F.col("line").alias("other_line")
     )
     pairs = candidates.join(others, "other").join(texts, "id")
-    close = pairs.where(within_edits(F.col("line"), F.col("other_line"), limit))
+    edits = rules.edits(F.least("length", F.length("other_line")))
+    close = pairs.where(within_edits(F.col("line"), F.col("other_line"), rules.max_edits, edits))
     return close.groupBy("id", "place").agg(F.min("like").alias("like"))

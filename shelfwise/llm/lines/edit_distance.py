@@ -13,10 +13,14 @@ from shelfwise.functions.evaluation import let
 MOST_EDITS = 30
 
 
-def within_edits(left: Column, right: Column, limit: int) -> Column:
-    """Whether ``limit`` insertions, deletions and substitutions turn one text into the other."""
+def within_edits(left: Column, right: Column, limit: int, edits: Column | None = None) -> Column:
+    """Whether ``limit`` insertions, deletions and substitutions turn one text into the other.
+
+    ``edits`` lowers the limit from row to row.
+    """
     if not 0 <= limit <= MOST_EDITS:
         raise ValueError(f"the limit must be between 0 and {MOST_EDITS}")
+    edits = F.lit(limit) if edits is None else edits
 
     def without_start(start: Column) -> Column:
         rest = F.array(F.substr(left, start + 1), F.substr(right, start + 1))
@@ -30,8 +34,8 @@ def within_edits(left: Column, right: Column, limit: int) -> Column:
             lambda end: F.transform(rest, lambda text: _characters(F.substr(text, end + 1))),
         ),
     )
-    close = let(cores, lambda core: _banded_distance(core[0], core[1], limit) <= limit)
-    return F.when(F.abs(F.length(left) - F.length(right)) <= limit, close).otherwise(False)
+    close = let(cores, lambda core: _banded_distance(core[0], core[1], limit) <= edits)
+    return F.when(F.abs(F.length(left) - F.length(right)) <= edits, close).otherwise(False)
 
 
 def tally(text: Column) -> Column:
@@ -51,7 +55,7 @@ def tally(text: Column) -> Column:
     )
 
 
-def tallies_allow(left: Column, right: Column, limit: int) -> Column:
+def tallies_allow(left: Column, right: Column, limit: Column | int) -> Column:
     return F.bit_count(left.bitwiseXOR(right)) <= 2 * limit
 
 

@@ -4,14 +4,19 @@ A line is cut into one segment more than there may be edits, so one segment surv
 exactly, some segment ``i`` survives with at most ``i`` edits before it and ``limit - i`` after it.
 Each segment is therefore measured from the nearer end of the line, and another line looks for it
 only that many places around its own. Keys include the segments' width, so lines of very different
-lengths never meet.
+lengths never meet. A short line may have fewer edits, and so keeps wide segments that few share.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Widths are rounded down to a step, by sixteens, so that a long line looks up few of them.
+_STEPS = [1, 4, 8]
+
 
 def segment_widths(length: Column, limit: int) -> Column:
     """The widths that lines within ``limit`` characters of ``length`` are cut by, its own first."""
@@ -19,13 +24,49 @@ def segment_widths(length: Column, limit: int) -> Column:
     return F.array_distinct(F.array(*widths))
 
 
-def segment_keys(line: Column, length: Column, width: Column, limit: int) -> Column:
-    """The keys to look up for ``line``. At its own width, the first ``limit + 1`` also index it."""
+def segment_layouts(length: Column, limit: int, full_length: int) -> tuple[Column, Column]:
+    """The widths and the edits that lines close to one of ``length`` are cut by, its own first.
+
+    A pair may have ``limit`` edits, or their share if its shorter line is under ``full_length``.
+    The edits are null for a line too long to be close to such a one.
+    """
+
+    def edits(size: int) -> int:
+        return min(size, full_length) * limit // full_length
+
+    def layout(size: int) -> tuple[int, int]:
+        even = size // (edits(size) + 1)
+        return even - even % _STEPS[min(even // 16, len(_STEPS) - 1)], edits(size)
+
+    def close_layouts(size: int) -> list[tuple[int, ...]]:
+        changes = sorted(range(-limit, limit + 1), key=abs)
+        close = (size + by for by in changes if edits(size + min(by, 0)) >= max(abs(by), 1))
+        return list(zip(*dict.fromkeys(map(layout, close)))) or [(), ()]
+
+    # A table keeps the generated code small enough for the JVM to compile.
+    table = json.dumps([close_layouts(size) for size in range(full_length + limit)])
+    short = F.get(F.from_json(F.lit(table), "array<array<array<int>>>"), length)
+    return F.coalesce(F.get(short, 0), segment_widths(length, limit)), F.get(short, 1)
+
+
+def segment_keys(
+    line: Column, length: Column, width: Column, limit: int, edits: Column | None = None
+) -> Column:
+    """The keys to look up for ``line``. At its own width, the first ``limit + 1`` also index it.
+
+    ``edits`` lowers the limit from row to row. The keys that it makes needless are null.
+    """
+    edits = F.lit(limit) if edits is None else edits
 
     def key(segment: int, shift: int) -> Column:
-        from_start = 2 * segment <= limit
-        start = segment * width if from_start else length - (limit + 1 - segment) * width
-        return F.xxhash64(F.lit(segment), _part(line, length, start + (shift + 1), width))
+        fewest = segment + abs(shift)
+        start, from_end = segment * width, length - (edits + (1 - segment)) * width
+        if 2 * segment > limit:
+            start = from_end
+        elif 2 * segment > fewest:
+            start = F.when(edits >= 2 * segment, start).otherwise(from_end)
+        part = _part(line, length, start + (shift + 1), width)
+        return F.when(edits >= fewest, F.xxhash64(F.lit(segment), edits, part))
 
     return F.array(
         *(
@@ -47,4 +88,5 @@ def _part(line: Column, length: Column, start: Column, width: Column) -> Column:
 def _width(length: Column, limit: int) -> Column:
     """The segments' width. For long lines it changes seldom, so that few widths need a lookup."""
     even = (length / (limit + 1)).cast("int")
-    return even - even % F.when(even < 16, 1).when(even < 32, 4).otherwise(8)
+    step = F.coalesce(F.get(F.lit(_STEPS), F.shiftright(even, 4)), F.lit(_STEPS[-1]))
+    return even - even % step

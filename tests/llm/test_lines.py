@@ -32,12 +32,13 @@ def cleaned_by_hand(rows: list[tuple], rules: LineRules) -> list[tuple]:
     ]
     repeats = f"""
         SELECT a.doc, a.number FROM lines a, lines b
-        WHERE [b.doc, b.number] < [a.doc, a.number] AND length(a.line) >= {rules.min_length}
+        WHERE [b.doc, b.number] < [a.doc, a.number] AND a.line != ''
         AND CASE
             WHEN a.line = b.line THEN true
-            WHEN least(length(a.line), length(b.line)) < {rules.min_edited_length} THEN false
             WHEN abs(length(a.line) - length(b.line)) > {rules.max_edits} THEN false
-            ELSE levenshtein(a.line, b.line) <= {rules.max_edits} END"""
+            ELSE levenshtein(a.line, b.line) * {rules.full_length}
+                <= {rules.max_edits} * least(length(a.line), length(b.line), {rules.full_length})
+            END"""
     cut = set(duckdb.from_arrow(pa.Table.from_pylist(listed)).query("lines", repeats).fetchall())
     left = {n: [line for at, line in enumerate(texts[n]) if (n, at) not in cut] for n in texts}
     return [
@@ -68,7 +69,7 @@ def test_the_band_equals_levenshtein_and_no_filter_stops_a_close_pair(spark, lim
     assert {(True, True, True)} < outcomes <= {(True,) * 3, (False,) * 3, (False, False, True)}
 
 
-@pytest.mark.parametrize(("rules", "growth"), [(LineRules(), 1000), (LineRules(2, 1, 5), 6)])
+@pytest.mark.parametrize(("rules", "growth"), [(LineRules(), 1000), (LineRules(2, 5), 6)])
 def test_a_line_goes_if_any_earlier_line_is_close_to_it(spark, rules, growth):
     random = Random(7)
     bases = [prose(random, count) for count in (1, 2, 5, 6, 7, 7, 8, 11, 22, 45)]
@@ -85,6 +86,22 @@ def test_a_line_goes_if_any_earlier_line_is_close_to_it(spark, rules, growth):
     assert_same_rows(found.select("doc_id", "text", "n_removed"), cleaned_by_hand(rows, rules))
 
 
+def test_short_repeats_go_and_a_copy_leaves_no_stub(spark):
+    text = f"Hi.\n\n{prose(Random(10), 12)}\nx"
+    rows = [(0, text), (1, text), (2, "Ho.\n\n Hi.")]
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(found, [rows[0], (1, ""), (2, "Ho.\n")])
+
+
+def test_the_allowed_edits_grow_with_the_shorter_line(spark):
+    random = Random(11)
+    # Made-up lines of random letters, each followed by a deliberately corrupted copy.
+    bases = ["".join(random.choices("abcdefgh", k=length)) for length in [*range(1, 72)] * 20]
+    rows = list(enumerate(f"{b}\n{mutated(random, b, random.randint(1, 4))}" for b in bases))
+    found = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_removed")
+    assert_same_rows(found, cleaned_by_hand(rows, LineRules()))
+
+
 def test_very_long_lines_and_documents_without_a_unique_id(spark):
     line = prose(Random(8), 30_000, "bb")
     rows = [(None, line), (1, f"Ж{line[1:]}!!\nfirst text"), (1, f"second text\nЖЖ{line}??")]

@@ -128,7 +128,7 @@ def test_exact_duplicate_groups(spark, data_dir, sql):
 def test_deduplicated_lines(spark, data_dir, docs):
     found = frame(queries.deduplicated_lines(spark, data_dir))
     before, after = (rows.text.str.split("\n").explode() for rows in (docs, found))
-    assert after[after.str.len() >= 10].is_unique
+    assert after[after.str.strip() != ""].is_unique
     assert set(after) - {""} <= set(before) and after.nunique() > 0.98 * before.nunique()
 
 
