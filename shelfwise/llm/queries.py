@@ -45,8 +45,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4,096."""
-    return pack_documents(read_table(spark, sf_dir, "documents"))
+    """Place every document's tokens in sequences of 4,096, giving a checksum instead of ids."""
+    pieces = _pieces(read_table(spark, sf_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,9 +135,12 @@ def plan_cyclic_mix(docs: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Each piece of each row with its place, and a checksum instead of its token ids."""
-    pieces = packing.cut_pieces(docs, packing.tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Each piece of each row with its token ``ids``, its place and the ids' checksum."""
+    return packing.pack(_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_pieces(docs, packing.tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
 
 
 def _fold(folds: int) -> Column:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfwise.llm import queries, queries_sql
-from shelfwise.llm.packing import tokenizer_file
+from shelfwise.llm.packing import sequences, tokenizer_file
 from shelfwise.llm.support.staging import stored
 from shelfwise.llm.tables import COLUMNS, read_table
 from tests.builders import table
@@ -157,6 +157,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, docs):
     assert list(packed.index[packed.piece == 0]) == list(mixed.index)
 
 
+def test_the_last_stage_of_the_pipeline_holds_every_token(spark, data_dir, docs):
+    _, stage = corpus_pipeline.STAGES[-1]
+    packed = stage(spark, read_table(spark, data_dir, "documents"), data_dir)
+    joined = frame(sequences(packed)).set_index("sequence_id").ids
+    found = dict.fromkeys(docs.index, b"")
+    for piece in frame(packed).sort_values("start").itertuples():
+        ids = joined[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found[piece.Index] += ids
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.TOKENIZER)))
+    for doc_id, text in docs.text.items():
+        assert np.frombuffer(found[doc_id], "<u4").tolist() == [*tokenizer.encode(text).ids, 1]
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2], ids=["empty", "odd"])
 def test_all_queries_get_through_tables_with_next_to_nothing(spark, tmp_path, texts):
     tables = {
