@@ -12,6 +12,7 @@ from shelfwise.llm.support.ordering import in_order
 from shelfwise.llm.support.staging import stored
 from shelfwise.llm.support.texts import whole_text
 from shelfwise.llm.tables import read_table
+from shelfwise.sources.scratch import scratch_folder, scratch_scope
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -98,21 +99,30 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Deal the documents into 16 equally long shards, clustered by source, language and size."""
-    described = read_table(spark, sf_dir, "documents").select(
+    """Write the documents as 16 equally long shards, clustered by source, language and size.
+
+    The shards go to the shared checkpoint folder, and the result describes what their files hold.
+    """
+    docs, path = read_table(spark, sf_dir, "documents"), f"{scratch_folder(spark)}/shards"
+    size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
+    checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
+    content = F.xxhash64(*docs.columns).alias("content")
+    # A string needs no cast to be joined on, so the texts are shuffled by it only once.
+    key = F.to_json(F.struct(*docs.drop("text").columns, content)).alias("key")
+    with scratch_scope(spark):
+        described = stored(docs.select(key, "doc_id", "source", "lang", size, checksum))
+        places = sharding.assign_shards(
+            described, ["source", "lang", "size"], shards=16, ties=["text_crc32", "doc_id"]
+        ).select("key", "shard", "slot", "curve_index")
+        # Repeated rows have a place each, so one of them fills them all.
+        distinct = docs.select(key, "*").dropDuplicates(["key"])
+        assigned = stored(distinct.join(places, "key").drop("key"))
+        sharding.write_shards(assigned, path, passes=4)
+    written = spark.read.schema(assigned.schema).parquet(path)
+    return written.select(
         "doc_id",
-        "source",
-        "lang",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(whole_text().cast("binary")).alias("text_crc32"),
-    )
-    assigned = sharding.assign_shards(
-        stored(described), ["source", "lang", "size"], shards=16, ties=["text_crc32", "doc_id"]
-    )
-    return assigned.select(
-        "doc_id",
-        "size",
-        "text_crc32",
+        size,
+        checksum,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.support.hilbert import hilbert_index
 from shelfwise.llm.support.ordering import in_order
-from shelfwise.llm.support.staging import stored
+from shelfwise.llm.support.staging import releasing_shuffles, stored
 
 
 def assign_shards(
@@ -62,10 +62,22 @@ def assign_shards(
     return placed.join(one_per_shard, "shard").select(result.alias("row")).select("row.*")
 
 
-def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
-    """Write one new folder per shard, in files that each hold a run of consecutive slots."""
-    runs = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    runs.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file).parquet(path)
+def write_shards(
+    assigned: DataFrame, path: str, rows_per_file: int = 100_000, passes: int = 1
+) -> None:
+    """Write one new folder per shard, in files that each hold a run of consecutive slots.
+
+    Each of the ``passes`` reads ``assigned`` again and sorts only its share of the shards, which
+    takes that much less disk. The shards then appear pass by pass.
+    """
+    if passes < 1:
+        raise ValueError("there must be at least one pass")
+    for turn in range(passes):
+        share = assigned.where(F.col("shard") % passes == turn)
+        runs = share.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        writer = runs.write.partitionBy("shard").option("maxRecordsPerFile", rows_per_file)
+        with releasing_shuffles(assigned.sparkSession):
+            writer.parquet(path, mode="append" if turn else "error")
 
 
 def _cell(rows: DataFrame, name: str, bits: int) -> Column:

@@ -14,11 +14,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfwise.llm import queries, queries_sql
+from shelfwise.llm import queries, queries_sql, sharding
 from shelfwise.llm.packing import sequences, tokenizer_file
 from shelfwise.llm.support.staging import stored
 from shelfwise.llm.tables import COLUMNS, read_table
 from tests.builders import table
+from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.llm.test_near_duplicates import groups_by_hand
 from tests.llm.test_pii import spans_by_hand
@@ -140,6 +141,21 @@ def test_document_shards(spark, data_dir, docs):
     assert found.sort_values(["shard", "slot"]).curve_index.is_monotonic_increasing
 
 
+def test_the_shard_files_hold_every_document(spark, tmp_path, monkeypatch):
+    rows = documents(spark, [*enumerate(ODD_TEXTS), (None, None), (None, ""), (0, "other")] * 2)
+    pq.write_table(rows.toArrow(), tmp_path / "documents.parquet")
+    paths, write = [], sharding.write_shards
+    monkeypatch.setattr(
+        sharding, "write_shards", lambda *a, **named: paths.append(a[1]) or write(*a, **named)
+    )
+    found = queries.document_shards(spark, str(tmp_path))
+    assert len(paths) == 1
+    written, columns = spark.read.parquet(paths[0]), COLUMNS["documents"]
+    assert_same_rows(written.select(*columns), tuples(rows.select(*columns)))
+    place = ["doc_id", "shard", "slot"]
+    assert_same_rows(found.select(*place), tuples(written.select(*place)))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, docs):
     rows, results = read_table(spark, data_dir, "documents"), []
     for _, stage in corpus_pipeline.STAGES:
