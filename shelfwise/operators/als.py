@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot
-from shelfwise.operators.als_blocks import PAIRS_PER_BLOCK, Blocks
+from shelfwise.operators.als_blocks import PAIRS_PER_BLOCK, Blocks, block_capacity
 from shelfwise.operators.factors import (
     EXPLICIT,
     FACTORS,
@@ -92,7 +92,8 @@ def fit(
     pairs_per_block: int = PAIRS_PER_BLOCK,
 ) -> FactorModel:
     """Fit the model and write its factors out. Without views it knows nobody."""
-    blocks = Blocks.of(materialize(view_counts(views)), pairs_per_block)
+    capacity = min(pairs_per_block, block_capacity(settings.rank))
+    blocks = Blocks.of(materialize(view_counts(views)), capacity)
     [fitted] = _fit_together(blocks, [settings], seed)
     return FactorModel(fitted.users, fitted.products, settings)
 
@@ -111,7 +112,8 @@ def tune(
         for share in (F.col("training"), F.col("views") - F.col("training"))
     )
     scored, errors = 0, dict.fromkeys(grid)
-    for fitted in _fit_together(Blocks.of(training), grid, seed):
+    weights = sum(model.rank for model in {replace(one, iterations=0) for one in grid})
+    for fitted in _fit_together(Blocks.of(training, block_capacity(weights)), grid, seed):
         scored, found = fitted.score(validation)
         errors.update(found)
     return Tuning(errors, total or 0, training_views or 0, scored)

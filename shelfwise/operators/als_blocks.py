@@ -4,13 +4,17 @@ Every pair of user and product lies in one user block and one product block. A h
 ids of one side block by block, and sends each new factor once to every block of the other side that
 needs it. The pairs of a hot id lie in several blocks, whose sums are added before it is solved. So
 the layout decides where the work is done, and never what the model is.
+
+The pairs of a block are sorted and indexed once. Factors travel in packed parcels, so a half-step
+is one shuffle, and Spark handles no row per pair or per copy of a factor.
 """
 
 from __future__ import annotations
 
+import io
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,12 +30,16 @@ from shelfwise.operators.skew import skewed_join
 from shelfwise.shipping import ship_package
 from shelfwise.sources.scratch import materialize
 
-PAIRS_PER_BLOCK = 400_000
+PAIRS_PER_BLOCK = 4_000_000
 
 _FEWEST_PAIRS_PER_BLOCK = 4_000
+_PAIRS_PER_PART = 100_000
+_WEIGHTS_PER_BLOCK = 120_000_000
+_IDS_PER_PARCEL = 10_000
+_BYTES_PER_CHUNK = 1 << 18
 
 # A row holds an id's `features` for all models side by side and the blocks they go to, or else a
-# part of its `sums`. The sums without an id are those of all factors of the side.
+# part of its `sums`, followed by the other side's sums of all factors if the models need those.
 _SOLVED = pa.schema(
     {
         "id": pa.int32(),
@@ -40,7 +48,23 @@ _SOLVED = pa.schema(
         "sums": pa.list_(pa.float64()),
     }
 )
-_SCHEMA = from_arrow_schema(_SOLVED)
+# A row takes to its `target` a parcel of `size` factors, or else a part of a split id's `sums`.
+# The sums without an id are a part of those of all factors of the side.
+_SENT = pa.schema(
+    {
+        "target": pa.int32(),
+        "size": pa.int32(),
+        "parcel": pa.binary(),
+        "id": pa.int32(),
+        "sums": pa.list_(pa.float64()),
+    }
+)
+_INDEXED = pa.schema({"block": pa.int32(), "chunk": pa.int32(), "content": pa.binary()})
+
+
+def block_capacity(weights: int) -> int:
+    """The pairs that fit a block if each needs a partner of its own, with so many ``weights``."""
+    return min(PAIRS_PER_BLOCK, _WEIGHTS_PER_BLOCK // max(weights, 1))
 
 
 @dataclass(frozen=True)
@@ -54,12 +78,14 @@ class Blocks:
     @classmethod
     def of(cls, counts: DataFrame, pairs_per_block: int = PAIRS_PER_BLOCK) -> Blocks:
         """Lay out a written table. No id has more than a quarter of a block's pairs in one."""
-        per_part = max(1, pairs_per_block // 4)
+        per_part = max(1, min(pairs_per_block // 4, _PAIRS_PER_PART))
         degrees = counts.unpivot([], list(PAIR), "side", "id").groupBy("side", "id").count()
         sides = degrees.groupBy("side").agg(F.sum("count"), F.max("count")).collect()
         total = sides[0][1] if sides else 0
         cores = counts.sparkSession.sparkContext.defaultParallelism
         count = math.ceil(max(total / pairs_per_block, min(cores, total / _FEWEST_PAIRS_PER_BLOCK)))
+        if count > cores:
+            count += -count % cores
         split_sides = frozenset(side for side, _, largest in sides if largest > per_part)
 
         pairs = counts
@@ -67,12 +93,12 @@ class Blocks:
             parts = F.lit(1)
             if side in split_sides:
                 hot = counts.groupBy(side).count().where(F.col("count") > per_part)
-                pairs = skewed_join(pairs, hot, side, "left")
+                pairs = skewed_join(pairs, materialize(hot), side, "left")
                 parts = F.coalesce(F.ceil(F.col("count") / per_part), parts)
             block = F.pmod(F.hash(side) + F.pmod(F.xxhash64(other), parts), max(count, 1))
             placed = {f"{side}_block": block.cast("int"), f"{side}_split": parts > 1}
             pairs = pairs.withColumns(placed).drop("count")
-        return cls(materialize(pairs) if split_sides else pairs, count, split_sides)
+        return cls(pairs, count, split_sides)
 
     def sweeps(
         self, models: Sequence[AlsSettings], stops: Sequence[int], seed: int
@@ -80,15 +106,26 @@ class Blocks:
         """The written factors of users and products after each of the rising numbers of sweeps."""
         ship_package(self.pairs.sparkSession)
         solver = _Solver(tuple(models), self.count)
-        users = self._random_users(models, seed)
-        if solver.needs_gram:
-            users = self._with_gram(solver, users.mapInArrow(solver.start_gram, _SCHEMA))
+        indexed = {side: self._indexed(side, other) for side, other in (PAIR[::-1], PAIR)}
+        sent = self._random_users(models, seed).mapInArrow(solver.send, from_arrow_schema(_SENT))
         for sweep in range(1, stops[-1] + 1):
-            keep = materialize if sweep in stops else lambda rows: rows
-            products = keep(self._half_step(solver, *PAIR[::-1], users))
-            users = keep(self._half_step(solver, *PAIR, products))
-            if sweep in stops:
-                yield users.dropna(subset="id"), products.dropna(subset="id")
+            written = []
+            for side, blocks in indexed.items():
+                own, received = (
+                    rows.toDF(*rows.columns).repartitionById(self.count, key).groupBy(key)
+                    for rows, key in ((blocks, "block"), (sent, "target"))
+                )
+                apply = own.cogroup(received).applyInArrow
+                if sweep in stops:
+                    solved = apply(lambda a, b: solver.block(a, b), from_arrow_schema(_SOLVED))
+                    solved = materialize(solved)
+                    written.append(self._finished(solver, side, solved))
+                    sent = solved.mapInArrow(solver.send, from_arrow_schema(_SENT))
+                else:
+                    sent = apply(lambda a, b: solver.relay(a, b), from_arrow_schema(_SENT))
+            if written:
+                products, users = written
+                yield users, products
 
     def _random_users(self, models: Sequence[AlsSettings], seed: int) -> DataFrame:
         """Factors of about unit length that follow from the seed and the id alone."""
@@ -104,30 +141,20 @@ class Blocks:
         nothing = F.lit(None).cast("array<double>")
         return users.withColumns({"features": F.concat(*weights), "sums": nothing})
 
-    def _half_step(self, solver: _Solver, side: str, other: str, known: DataFrame) -> DataFrame:
+    def _indexed(self, side: str, other: str) -> DataFrame:
         pairs = self.pairs.select(
             f"{side}_block", side, other, "views", f"{side}_split", f"{other}_block"
-        ).toDF("block", "owner", "partner", "count", "split", "route")
-        sent = known.select(F.explode("routes").alias("target"), "id", "features", "sums")
-        own, received = (
-            rows.repartitionById(self.count, key).groupBy(key)
-            for rows, key in ((pairs, "block"), (sent, "target"))
-        )
-        solved = own.cogroup(received).applyInArrow(lambda a, b: solver.block(a, b), _SCHEMA)
-        if side in self.split_sides:
-            solved = self._with_split_ids(solver, materialize(solved), known)
-        return self._with_gram(solver, solved) if solver.needs_gram else solved
+        ).toDF("block", "owner", "partner", "views", "split", "route")
+        blocks = pairs.repartitionById(self.count, "block").groupBy("block")
+        return materialize(blocks.applyInArrow(_index_block, from_arrow_schema(_INDEXED)))
 
-    def _with_gram(self, solver: _Solver, solved: DataFrame) -> DataFrame:
-        totalled = solved.repartition(self.count, "id").mapInArrow(solver.total_gram, _SCHEMA)
-        return materialize(totalled) if self.split_sides else totalled
-
-    def _with_split_ids(self, solver: _Solver, solved: DataFrame, known: DataFrame) -> DataFrame:
-        is_part = F.col("id").isNotNull() & F.col("features").isNull()
-        gram = np.array(known.where("id is null").first().sums) if solver.needs_gram else None
-        parts = solved.where(is_part).repartition("id")
-        finished = parts.mapInArrow(lambda batches: solver.finish(batches, gram), _SCHEMA)
-        return solved.where(~is_part).union(finished)
+    def _finished(self, solver: _Solver, side: str, solved: DataFrame) -> DataFrame:
+        if side not in self.split_sides:
+            return solved
+        is_part = F.col("features").isNull()
+        parts = solved.where(is_part).groupBy("id")
+        finished = parts.applyInArrow(lambda rows: solver.finish(rows), from_arrow_schema(_SOLVED))
+        return solved.where(~is_part).union(materialize(finished))
 
 
 @dataclass(frozen=True)
@@ -141,68 +168,84 @@ class _Solver:
     def needs_gram(self) -> bool:
         return any(model.implicit for model in self.models)
 
-    def block(self, pairs: pa.Table, received: pa.Table) -> pa.Table:
+    @property
+    def width(self) -> int:
+        return sum(model.rank for model in self.models)
+
+    def block(self, indexed: pa.Table, received: pa.Table) -> pa.Table:
         """The factors of a block's whole ids, and the sums of those that it has a part of."""
-        if not len(pairs):
+        if not len(indexed):
             return _SOLVED.empty_table()
-        pairs = pairs.sort_by([("owner", "ascending"), ("partner", "ascending")])
-        owners, partners, views, split, routes = (column.to_numpy() for column in pairs.columns[1:])
-        ids, starts, sizes = np.unique(owners, return_index=True, return_counts=True)
-        received, gram = received.sort_by("id"), None
-        if self.needs_gram:
-            received, gram = received[:-1], as_matrix(received["sums"][-1:])[0]
-        factors = as_matrix(received["features"], np.float32)
-        places, views = received["id"].to_numpy().searchsorted(partners), np.append(views, 0)
-
-        is_whole, parts = ~split[starts], []
-        solved = np.zeros((len(ids), factors.shape[1]), np.float32)
-        for batch, rows in least_squares.similar_runs(sizes, max(m.rank for m in self.models)):
-            sums, whole = self._sums(factors[places[rows]], views[rows]), is_whole[batch]
+        index = np.load(io.BytesIO(b"".join(indexed.sort_by("chunk")["content"].to_pylist())))
+        ids, is_whole, views = index["ids"], index["is_whole"], np.append(index["views"], 0)
+        partners, factors, gram = self._received(received)
+        by_id = partners.argsort()
+        places = by_id[partners[by_id].searchsorted(index["partners"])][index["places"]]
+
+        solved, parts = np.zeros((len(ids), self.width), np.float32), []
+        widest = max(model.rank for model in self.models)
+        for batch, rows in least_squares.similar_runs(index["sizes"], widest):
+            sums, whole = self._sums(factors.take(places[rows], 0), views[rows]), is_whole[batch]
             solved[batch[whole]] = self._solve(sums[whole], gram)
             if not whole.all():
-                parts.append(_rows(id=ids[batch[~whole]], sums=as_vectors(sums[~whole])))
-
-        links = np.unique(np.repeat(np.arange(len(ids)), sizes) * self.blocks + routes)
-        offsets = links.searchsorted(np.arange(len(ids) + 1) * self.blocks).astype(np.int32)
-        reached = pa.ListArray.from_arrays(offsets, (links % self.blocks).astype(np.int32))
-        done = self._factors(ids[is_whole], solved[is_whole], reached.filter(is_whole))
-        return pa.Table.from_batches([*done, *parts])
-
-    def finish(
-        self, batches: Iterator[pa.RecordBatch], gram: np.ndarray | None
-    ) -> Iterator[pa.RecordBatch]:
-        """The factors of split ids, from the parts of their sums."""
-        totals: dict[int, np.ndarray] = defaultdict(float)
-        for batch in batches:
-            for number, part in zip(batch["id"].to_pylist(), as_matrix(batch["sums"])):
-                totals[number] += part
-        if totals:
-            solved = self._solve(np.array(list(totals.values())), gram)
-            yield from self._factors(list(totals), solved, self._everywhere(len(totals)))
-
-    def start_gram(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The starting factors as if they had just been solved."""
-        for batch in batches:
-            factors = as_matrix(batch["features"], np.float32)
-            yield from self._factors(batch["id"], factors, batch["routes"])
+                part = np.hstack([sums[~whole], np.tile(gram, (np.sum(~whole), 1))])
+                parts.append(_rows(_SOLVED, id=ids[batch[~whole]], sums=as_vectors(part)))
 
-    def total_gram(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The same rows, with those that have no id added up and sent to every block."""
-        total = None
+        routes = pa.ListArray.from_arrays(index["offsets"], index["routes"].astype(np.int32))
+        done = _rows(_SOLVED, id=ids, features=as_vectors(solved), routes=routes).filter(is_whole)
+        return pa.Table.from_batches([done, *parts])
+
+    def relay(self, indexed: pa.Table, received: pa.Table) -> pa.Table:
+        """Solve a block and send its factors on at once."""
+        solved = self.block(indexed, received).to_batches(_IDS_PER_PARCEL)
+        return pa.Table.from_batches(self.send(solved), _SENT)
+
+    def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parcels of factors for the blocks on their routes. Sums go to every block."""
+        grams = []
         for batch in batches:
-            if batch["id"].null_count:
-                part = as_matrix(batch["sums"].drop_null()).sum(axis=0, keepdims=True)
-                total = part if total is None else total + part
-            yield batch.filter(batch["id"].is_valid())
-        if total is not None:
-            yield _rows(sums=as_vectors(total), routes=self._everywhere(1))
-
-    def _factors(
-        self, ids: Sequence[int], solved: np.ndarray, routes: pa.Array
-    ) -> Iterator[pa.RecordBatch]:
-        yield _rows(id=ids, features=as_vectors(solved), routes=routes)
-        if self.needs_gram:
-            yield _rows(sums=as_vectors(self._sums(solved[None], np.ones((1, len(solved))), False)))
+            parts = batch.filter(batch["features"].is_null())
+            if len(parts):
+                yield self._to_every_block(parts["id"], parts["sums"])
+            whole = batch.filter(batch["features"].is_valid())
+            if len(whole):
+                factors = as_matrix(whole["features"], np.float32)
+                grams.append(self._gram(factors))
+                yield _parcels(whole["id"].to_numpy(), factors, whole["routes"])
+        if grams and self.needs_gram:
+            yield self._to_every_block(pa.nulls(1, pa.int32()), as_vectors(_total(grams)[None]))
+
+    def finish(self, parts: pa.Table) -> pa.Table:
+        """The factors of split ids, from all parts of their sums."""
+        length = sum(least_squares.sums_length(model.rank) for model in self.models)
+        sums, grams = np.hsplit(as_matrix(parts["sums"]), [length])
+        by_id = defaultdict(list)
+        for number, part in zip(parts["id"].to_pylist(), sums):
+            by_id[number].append(part)
+        solved = self._solve(np.array([_total(each) for each in by_id.values()]), grams[0])
+        return pa.Table.from_batches([_rows(_SOLVED, id=list(by_id), features=as_vectors(solved))])
+
+    def _received(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and factors that came to a block, and the sums of all factors of their side."""
+        sums = rows.select(["id", "sums"]).filter(rows["sums"].is_valid())
+        grams = list(sums["sums"].filter(sums["id"].is_null()).to_numpy())
+        parts, sizes = sums.drop_null(), rows["size"].fill_null(0).to_pylist()
+        ids = np.empty(sum(sizes) + len(parts["id"].unique()), np.int32)
+        factors, end = np.empty((len(ids), self.width), np.float32), 0
+        for size, parcel in zip(sizes, rows["parcel"]):
+            if size:
+                start, end = end, end + size
+                ids[start:end], factors[start:end] = _unpack(parcel.as_buffer(), size, self.width)
+        if len(parts):
+            split = self.finish(parts)
+            ids[end:], factors[end:] = split["id"].to_numpy(), as_matrix(split["features"])
+            grams.append(self._gram(factors[end:]))
+        return ids, factors, _total(grams) if self.needs_gram else np.empty(0)
+
+    def _gram(self, factors: np.ndarray) -> np.ndarray:
+        if not self.needs_gram:
+            return np.empty(0)
+        return self._sums(factors[None], np.ones((1, len(factors))), False)[0]
 
     def _sums(self, factors: np.ndarray, views: np.ndarray, weighted: bool = True) -> np.ndarray:
         parts = np.split(factors, np.cumsum([model.rank for model in self.models])[:-1], axis=2)
@@ -213,7 +256,7 @@ class _Solver:
             ]
         )
 
-    def _solve(self, sums: np.ndarray, gram: np.ndarray | None) -> np.ndarray:
+    def _solve(self, sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
         solved, start = [], 0
         for model in self.models:
             own = slice(start, start + least_squares.sums_length(model.rank))
@@ -222,10 +265,68 @@ class _Solver:
             start = own.stop
         return np.hstack(solved)
 
-    def _everywhere(self, rows: int) -> pa.Array:
-        return as_vectors(np.tile(np.arange(self.blocks, dtype=np.int32), (rows, 1)))
-
-
-def _rows(**columns: Sequence) -> pa.RecordBatch:
+    def _to_every_block(self, ids: pa.Array, sums: pa.Array) -> pa.RecordBatch:
+        rows, targets = np.divmod(np.arange(len(ids) * self.blocks, dtype=np.int32), self.blocks)
+        return _rows(_SENT, target=targets, id=ids.take(rows), sums=sums.take(rows))
+
+
+def _index_block(pairs: pa.Table) -> pa.Table:
+    """All that the sweeps need to know of a block's pairs, as arrays stored in chunks of bytes."""
+    owners, partners, views, split, routes = (column.to_numpy() for column in pairs.columns[1:])
+    order = ((owners.astype(np.int64) << 32) + (partners.astype(np.int64) + 2**31)).argsort()
+    ids, sizes = np.unique(owners, return_counts=True)
+    partners, places = np.unique(partners[order], return_inverse=True)
+    blocks = int(routes.max()) + 1
+    links = np.sort(np.repeat(np.arange(len(ids)), sizes) * blocks + routes[order])
+    links = links[np.diff(links, prepend=-1) > 0]
+    stored = io.BytesIO()
+    np.savez(
+        stored,
+        ids=ids,
+        sizes=sizes,
+        is_whole=~split[order[np.cumsum(sizes) - 1]],
+        partners=partners,
+        places=_narrow(places),
+        views=_narrow(views[order]),
+        offsets=links.searchsorted(np.arange(len(ids) + 1) * blocks).astype(np.int32),
+        routes=_narrow(links % blocks),
+    )
+    stored.seek(0)
+    chunks = list(iter(lambda: stored.read(_BYTES_PER_CHUNK), b""))
+    block = pa.repeat(pairs["block"][0], len(chunks))
+    return pa.table([block, np.arange(len(chunks), dtype=np.int32), chunks], schema=_INDEXED)
+
+
+def _parcels(ids: np.ndarray, factors: np.ndarray, routes: pa.Array) -> pa.RecordBatch:
+    """One row per block on any of the ``routes``, with the factors that go there."""
+    owners, flat = routes.value_parent_indices().to_numpy(), routes.flatten().to_numpy()
+    targets, sizes = np.unique(flat, return_counts=True)
+    each = np.split(owners[_narrow(flat).argsort(kind="stable")], np.cumsum(sizes)[:-1])
+    parcels = [_pack(ids[rows], factors.take(rows, 0)) for rows in each]
+    return _rows(_SENT, target=targets, size=sizes.astype(np.int32), parcel=parcels)
+
+
+def _pack(ids: np.ndarray, factors: np.ndarray) -> bytes:
+    """Ids and factors without any loss. Bytes of equal place lie together, as they compress so."""
+    words = np.column_stack([ids, factors.view(np.int32)])
+    return pa.compress(words.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(parcel: pa.Buffer, size: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(parcel, 4 * size * (width + 1), "zstd"), np.uint8)
+    words = planes.reshape(-1, size).T.copy().view(np.int32)
+    return words[:, 0], words[:, 1:].view(np.float32)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
+def _total(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """A sum that is the same in whatever order its parts arrived."""
+    return np.sort(parts, axis=0).sum(axis=0)
+
+
+def _rows(schema: pa.Schema, **columns: Sequence) -> pa.RecordBatch:
     missing = pa.nulls(len(next(iter(columns.values()))))
-    return pa.record_batch([columns.get(name, missing) for name in _SOLVED.names], schema=_SOLVED)
+    return pa.record_batch([columns.get(name, missing) for name in schema.names], schema=schema)

@@ -5,10 +5,11 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.jobs import recommender
-from shelfwise.operators import als
+from shelfwise.operators import als, als_blocks
 from shelfwise.operators.als_blocks import Blocks
 from shelfwise.operators.factors import EXPLICIT, IMPLICIT, PAIR, AlsSettings, view_counts
 from shelfwise.operators.fold_in import new_user_factors
@@ -112,6 +113,37 @@ def test_splitting_hot_ids_over_blocks_does_not_change_the_model(spark, settings
     assert_best_fit(factors_of(split.users)[hot_user], viewed, factors_of(split.products), settings)
 
 
+def test_factors_reach_their_blocks_in_few_rows_and_to_the_bit():
+    factors = (0.3 + 1e-3 * np.random.default_rng(1).random((3000, 10))).astype(np.float32)
+    factors[0, :2] = 0, 1e-40
+    ids = np.arange(LEAST_ID, LEAST_ID + len(factors), dtype=np.int32)
+    routes = [[number % 3, 3] for number in range(len(factors))]
+    solved = als_blocks._rows(als_blocks._SOLVED, id=ids, features=list(factors), routes=routes)
+    solver = als_blocks._Solver((EXPLICIT,), blocks=4)
+    sent = pa.Table.from_batches(solver.send([solved]))
+    assert sent["target"].to_pylist() == [0, 1, 2, 3]
+    assert sent.nbytes < 1.5 * factors.nbytes
+    for target, wanted in ((1, slice(1, None, 3)), (3, slice(None))):
+        arrived, weights, _ = solver._received(sent.slice(target, 1))
+        assert np.array_equal(arrived, ids[wanted]) and np.array_equal(weights, factors[wanted])
+
+
+def test_a_hot_id_adds_no_written_table_per_sweep(spark, monkeypatch):
+    views = views_of(spark, [*tastes()[0], *((user, 900) for user in range(120))])
+    blocks = Blocks.of(view_counts(views), pairs_per_block=440)
+    assert blocks.split_sides == {"product_id"}
+    written, materialize = [], als_blocks.materialize
+
+    def counting(rows):
+        written.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(als_blocks, "materialize", counting)
+    [(users, products)] = blocks.sweeps([IMPLICIT], [3], als.SEED)
+    assert (users.count(), products.count()) == (120, 61)
+    assert len(written) <= 5
+
+
 def test_a_candidates_error_depends_on_neither_partitions_nor_other_candidates(spark):
     views = views_of(spark, tastes()[0])
     others = AlsSettings(3, 4), replace(IMPLICIT, iterations=1)
