@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.packing.patterns import plan_layouts
 from shelfwise.llm.packing.tokens import BYTES_AT_ONCE, ID_BYTES, encoder_for, packed_ids
 from shelfwise.llm.support.ordering import in_order
-from shelfwise.llm.support.texts import portions, whole_text
-from shelfwise.shipping import ship_package
+from shelfwise.llm.support.texts import portions, prepare_text_tasks, whole_text
 
 CAPACITY = 4096
 
@@ -49,7 +48,7 @@ def cut_pieces(
     file is read once, here, and broadcast. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     end = packed_ids([end_id])
 
@@ -65,6 +64,8 @@ def cut_pieces(
                         part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                         rows.append((doc_id, piece, start, len(part) // ID_BYTES, part))
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=_PIECES)
+            # Arrow would keep the space of every outgrown copy of the encoder's words.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

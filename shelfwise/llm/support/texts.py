@@ -15,6 +15,7 @@ from shelfwise.shipping import ship_package
 PORTION_BYTES = 2 << 20
 PORTION_TEXTS = 2048
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -28,9 +29,20 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("content"))
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the package, and have texts sent to Python a portion at a time.
+
+    Spark's batches of up to 64 MB lie outside the heap, several times in the JVM and again in each
+    worker, and both keep that memory for later steps. A size that the session has set stays.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+
+
 def text_function(compute: Callable[[list[bytes]], list], returns: pa.DataType) -> Column:
     """``compute`` over the column ``text``: it gets UTF-8 texts and gives a value for each."""
-    ship_package(SparkSession.active())
+    prepare_text_tasks(SparkSession.active())
 
     def over_batch(texts: pa.Array) -> pa.Array:
         parts = [pa.array(compute(portion), returns) for portion in portions(texts)]

@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm import packing
 from shelfwise.llm.packing import patterns, tokens
+from shelfwise.llm.support.texts import PORTION_BYTES
 from tests.builders import table
 from tests.comparison import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -120,3 +122,14 @@ def test_no_documents_give_no_pieces(spark):
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="no length from 1 to 8"):
         packing.pack(table(spark, "doc_id long, piece int, length long", [(1, 0, 9)]), 8)
+
+
+def test_long_texts_reach_python_a_portion_at_a_time(spark):
+    session = spark.newSession()
+    docs = session.range(200, numPartitions=1).selectExpr("id doc_id", "repeat('a ', 50000) text")
+    packing.cut_pieces(docs, WORD_LEVEL, end_id=1)
+    sizes = docs.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [batch.nbytes]}) for batch in batches),
+        "size long",
+    )
+    assert max(size for (size,) in tuples(sizes)) < 2 * PORTION_BYTES
