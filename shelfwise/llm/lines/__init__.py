@@ -142,35 +142,50 @@ def _edited(
     One earlier line is proof enough. So each pass shows ``growth`` times more of a bucket's entries
     to the lines that have found none yet, and a crowd of similar lines thins out before most of its
     pairs are looked at. The last pass shows all that remain.
+
+    The first pass has at most ``growth`` pairs per lookup, and fetches their texts afterwards.
+    Later ones compare the texts where they meet, so a pair that is no repeat never becomes a row.
     """
-    facts = texts.drop("line")
     found = texts.select("id", "place", F.col("place").alias("like")).limit(0)
     largest = probes.agg(F.max("entries")).first()[0] or 0
-    turn = F.pmod(F.xxhash64("id"), F.col("entries"))
-    limit = rules.edits(F.least("length", "other.length"))
     shown = 0
     while shown < largest:
-        until = max(shown, 1) * growth
-        index = entries.where(turn.between(shown, until - 1)).join(facts, "id")
-        index = index.select(
-            "key",
-            F.floor((turn - shown) / _TILE_ENTRIES).alias("tile"),
-            F.struct(*facts.columns).alias("other"),
-        )
-        last_tile = F.floor((F.least("entries", F.lit(until)) - 1 - shown) / _TILE_ENTRIES)
-        asking = probes.where(F.col("entries") > shown).join(found, "id", "anti").join(facts, "id")
-        asking = asking.withColumn("tile", F.explode(F.sequence(F.lit(0), last_tile)))
-        pairs = asking.join(index, ["key", "tile"]).where(
-            (F.abs(F.col("length") - F.col("other.length")) <= limit)
-            & tallies_allow(F.col("tally"), F.col("other.tally"), limit)
-            & (F.col("other.place") < F.col("place"))
-        )
-        candidates = pairs.select("id", F.col("other.id").alias("other")).distinct()
-        found = found.union(stored(_verified(candidates, texts, rules)))
-        shown = until
+        turns = range(shown, max(shown, 1) * growth)
+        asking = probes.where(F.col("entries") > shown).join(found, "id", "anti")
+        if shown:
+            pairs = _pairs(asking, entries, texts, turns)
+        else:
+            met = _pairs(asking, entries, texts.drop("line"), turns).where(_may_repeat(rules))
+            pairs = _with_texts(met, texts)
+        found = found.union(stored(_verified(pairs, rules)))
+        shown = turns.stop
     return found.select("place", "like")
 
 
+def _pairs(probes: DataFrame, entries: DataFrame, facts: DataFrame, turns: range) -> DataFrame:
+    """The ``facts`` of each probe and of each ``other`` entry of its bucket whose turn has come."""
+    # Each tile takes a copy of the bucket's probes, so there are no more than can run at once.
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    turn = F.pmod(F.xxhash64("id"), F.col("entries"))
+    shown = F.least("entries", F.lit(turns.stop)) - turns.start
+    tiles = F.least(F.ceil(F.greatest(shown, F.lit(1)) / _TILE_ENTRIES), F.lit(cores))
+    index = entries.where(turn.between(turns.start, turns.stop - 1)).join(facts, "id")
+    other = F.struct(*facts.columns).alias("other")
+    index = index.select("key", (turn % tiles).alias("tile"), other)
+    asking = probes.join(facts, "id").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return asking.join(index, ["key", "tile"])
+
+
+def _may_repeat(rules: LineRules) -> Column:
+    """Whether the ``other`` line is earlier, and close enough in length and character counts."""
+    limit = rules.edits(F.least("length", "other.length"))
+    return (
+        (F.abs(F.col("length") - F.col("other.length")) <= limit)
+        & tallies_allow(F.col("tally"), F.col("other.tally"), limit)
+        & (F.col("other.place") < F.col("place"))
+    )
+
+
 def _meetings(distinct: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """The lookups that find another line, and the index entries they find: ``key, id, entries``."""
     keyed = distinct.select("id", "own", F.posexplode("keys").alias("number", "key"))
@@ -205,11 +220,14 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored(once.withColumns({"length": F.length("line"), "tally": tally(F.col("line"))}))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, rules: LineRules) -> DataFrame:
-    others = texts.select(
-        F.col("id").alias("other"), F.col("place").alias("like"), F.col("line").alias("other_line")
-    )
-    pairs = candidates.join(others, "other").join(texts, "id")
-    edits = rules.edits(F.least("length", F.length("other_line")))
-    close = pairs.where(within_edits(F.col("line"), F.col("other_line"), rules.max_edits, edits))
-    return close.groupBy("id", "place").agg(F.min("like").alias("like"))
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    others = texts.select(F.col("id").alias("other_id"), F.struct(*texts.columns).alias("other"))
+    candidates = pairs.select("id", F.col("other.id").alias("other_id")).distinct()
+    return candidates.join(others, "other_id").join(texts, "id")
+
+
+def _verified(pairs: DataFrame, rules: LineRules) -> DataFrame:
+    edits = rules.edits(F.least("length", "other.length"))
+    within = within_edits(F.col("line"), F.col("other.line"), rules.max_edits, edits)
+    close = pairs.where(F.when(_may_repeat(rules), within))
+    return close.groupBy("id", "place").agg(F.min("other.place").alias("like"))

@@ -115,3 +115,21 @@ def test_an_ascii_line_meets_its_copy_with_other_letters(spark):
     rows = list(enumerate([line, *edited]))
     found = dedup_lines(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(found, [rows[0], *((doc_id, "") for doc_id, _ in rows[1:])])
+
+
+def test_a_crowd_of_near_misses_is_not_shuffled_as_pairs(spark, monkeypatch):
+    # Made-up lines that each have two letters deliberately corrupted, and so are four edits apart.
+    base = "".join(Random(12).choices("abcdefgh", k=400))
+    crowd = [f"{base[:at]}{base[at : at + 2].upper()}{base[at + 2 :]}" for at in range(0, 400, 5)]
+    rows = list(enumerate([*crowd, f"{crowd[40]}!"]))
+    docs, shuffled = documents(spark, rows), []
+    distinct = type(docs).distinct
+
+    def counting(candidates):
+        shuffled.append(candidates.count())
+        return distinct(candidates)
+
+    monkeypatch.setattr(type(docs), "distinct", counting)
+    found = dedup_lines(docs, growth=5).select("doc_id", "text")
+    assert_same_rows(found, [*rows[:-1], (len(crowd), "")])
+    assert max(shuffled) < 20 * len(rows)
