@@ -2,10 +2,15 @@
 
 A series is a ``metric`` and its ``label_set``: the labels that have a value, sorted by name.
 Every window over raw samples is partitioned by series and time, never by series alone.
+
+Labels shrink to almost nothing in files and shuffles, by whose bytes Spark sizes its tasks, and are
+large in memory. So samples are dealt to tasks by their number.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +29,7 @@ BUCKET_SECONDS = 5 * MINUTE
 
 # With slices this many times as long as their overlap, one sample in that many is copied.
 _OVERLAPS_PER_SLICE = 8
+_SAMPLES_PER_TASK = 150_000
 
 
 def is_counter() -> Column:
@@ -42,7 +48,8 @@ def label_text() -> Column:
 
 def usable_samples(samples: DataFrame) -> DataFrame:
     """One finite ``value`` per series and ``ts``, the greatest if there were several."""
-    return greatest_per_instant(_by_series(samples).dropna(subset="value"))
+    finite = _by_series(samples).dropna(subset="value")
+    return greatest_per_instant(finite.repartition(_tasks(samples), *SERIES, "ts"))
 
 
 def greatest_per_instant(usable: DataFrame) -> DataFrame:
@@ -62,6 +69,7 @@ def rates(
 
     A rate needs two samples. It is corrected for resets and extrapolated towards the range's ends.
     """
+    usable = materialize(usable)
     reach = range_seconds * MICROS_PER_SECOND
     at, slice_no = F.col("at"), F.col("slice_no")
     first_point = _next_point(at, step_seconds)
@@ -75,6 +83,7 @@ def rates(
         usable.select(*SERIES, F.unix_micros("ts").alias("at"), "value")
         .where(first_point <= last_point)
         .withColumn("slice_no", F.explode(slices))
+        .repartition(_tasks(usable), *SERIES, "slice_no")
     )
     in_time = Window.partitionBy(*SERIES, "slice_no").orderBy("at")
     linked = sliced.withColumns(
@@ -118,13 +127,15 @@ def latest_values(
     usable: DataFrame, step_seconds: int = STEP_SECONDS, lookback_seconds: int = LOOKBACK_SECONDS
 ) -> DataFrame:
     """Each series' latest sample in ``(eval_ts - lookback, eval_ts]``, at every step."""
-    at = F.unix_micros("ts")
+    usable = materialize(usable)
+    at, tasks = F.unix_micros("ts"), _tasks(usable)
+    bucketed = usable.withColumn("bucket", period_start("ts", 2 * lookback_seconds))
     # A sample counts until the next one. The last of each bucket cannot see its successor, so it
     # claims the whole lookback, and the aggregation settles the overlap.
-    in_bucket = Window.partitionBy(*SERIES, period_start("ts", 2 * lookback_seconds)).orderBy("ts")
+    in_bucket = Window.partitionBy(*SERIES, "bucket").orderBy("ts")
     expiry = F.least(F.lead(at).over(in_bucket), at + lookback_seconds * MICROS_PER_SECOND)
     first_point, last_point = F.col("first_point"), F.col("last_point")
-    spans = usable.withColumns(
+    spans = bucketed.repartition(tasks, *SERIES, "bucket").withColumns(
         {
             "first_point": _next_point(at, step_seconds),
             "last_point": _next_point(expiry, step_seconds) - 1,
@@ -133,7 +144,9 @@ def latest_values(
     return (
         spans.where(first_point <= last_point)
         .withColumn("point", F.explode(F.sequence(first_point, last_point)))
-        .groupBy(*SERIES, F.timestamp_seconds(F.col("point") * step_seconds).alias("eval_ts"))
+        .withColumn("eval_ts", F.timestamp_seconds(F.col("point") * step_seconds))
+        .repartition(tasks, *SERIES, "eval_ts")
+        .groupBy(*SERIES, "eval_ts")
         .agg(F.max_by("value", "ts").alias("gauge"), F.max("ts").alias("sample_ts"))
     )
 
@@ -211,6 +224,11 @@ def continued_rollup(
     return buckets.join(last_known, [*SERIES, "bucket_start"], "left_anti")
 
 
+def _tasks(samples: DataFrame) -> int:
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(samples.count() / _SAMPLES_PER_TASK))
+
+
 def _by_series(samples: DataFrame) -> DataFrame:
     value = F.col("sample_value")
     return samples.select(

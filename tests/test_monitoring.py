@@ -68,6 +68,14 @@ def test_rates(counter, step, reach):
     assert_same_rows(rates.select(series.label_text(), "eval_ts", "rate"), expected)
 
 
+def test_more_samples_make_more_tasks_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr(series, "_SAMPLES_PER_TASK", 100, raising=False)
+    usable = series.usable_samples(samples(spark, "a_total", [(15 * n, n) for n in range(4000)]))
+    for result in (usable, series.rates(usable), series.latest_values(usable)):
+        per_task = tuples(result.groupBy(F.spark_partition_id()).count())
+        assert max(count for _, count in per_task) < 400
+
+
 def test_latest_values(counter):
     usable, rows = counter
     expected = [
