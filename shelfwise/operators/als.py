@@ -12,17 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import dot
-from shelfwise.operators.als_blocks import PAIRS_PER_BLOCK, Blocks, block_capacity
+from shelfwise.operators.als_blocks import PAIRS_PER_BLOCK, Blocks
 from shelfwise.operators.factors import (
     EXPLICIT,
     FACTORS,
     PAIR,
     AlsSettings,
     FactorModel,
-    rmse,
     view_counts,
-    with_factors,
 )
 from shelfwise.sources.parquet import empty_table
 from shelfwise.sources.scratch import materialize
@@ -66,25 +63,6 @@ class Tuning:
         )
 
 
-@dataclass(frozen=True)
-class _SideBySide:
-    """The factors of several models in one array per id, and the place where each model starts."""
-
-    users: DataFrame
-    products: DataFrame
-    starts: dict[AlsSettings, int]
-
-    def score(self, counts: DataFrame) -> tuple[int, dict[AlsSettings, float | None]]:
-        """How many views are scored, and each model's error. One pair of joins serves them all."""
-        each = (
-            rmse(dot("user_factor", "product_factor", settings.rank, start)).alias(f"at_{start}")
-            for settings, start in self.starts.items()
-        )
-        known = with_factors(counts, self.users, self.products)
-        scored, *errors = known.agg(F.zeroifnull(F.sum("views")), *each).first()
-        return scored, dict(zip(self.starts, errors))
-
-
 def fit(
     views: DataFrame,
     settings: AlsSettings = EXPLICIT,
@@ -92,10 +70,13 @@ def fit(
     pairs_per_block: int = PAIRS_PER_BLOCK,
 ) -> FactorModel:
     """Fit the model and write its factors out. Without views it knows nobody."""
-    capacity = min(pairs_per_block, block_capacity(settings.rank))
-    blocks = Blocks.of(materialize(view_counts(views)), capacity)
-    [fitted] = _fit_together(blocks, [settings], seed)
-    return FactorModel(fitted.users, fitted.products, settings)
+    blocks = Blocks.of(materialize(view_counts(views)), pairs_per_block, settings.rank)
+    if not blocks.count:
+        nobody = empty_table(views.sparkSession, FACTORS)
+        return FactorModel(nobody, nobody, settings)
+    stops = _stops([settings])
+    *_, sides = blocks.sweeps([settings], stops, seed, users_only=stops[:-1])
+    return FactorModel(*(side.select("id", "features") for side in sides), settings)
 
 
 def tune(
@@ -104,18 +85,25 @@ def tune(
     seed: int = SEED,
     training_share: float = TRAINING_SHARE,
 ) -> Tuning:
-    """Fit every candidate on one random share of the views, and score it on the rest."""
+    """Fit every candidate on one random share of the views, and score it on the rest.
+
+    All candidates are fitted in one run. Those with fewer iterations are taken on the way to more.
+    """
     split = materialize(_split(view_counts(views), seed, training_share))
     total, training_views = split.agg(F.sum("views"), F.sum("training")).first()
-    training, validation = (
-        split.select(*PAIR, share.alias("views")).where("views > 0")
-        for share in (F.col("training"), F.col("views") - F.col("training"))
-    )
+    pairs = split.selectExpr(*PAIR, "views - training as held_out", "training as views")
+    stops = _stops(grid)
+    model_of = {settings: replace(settings, iterations=stops[-1]) for settings in grid}
+    models = list(dict.fromkeys(model_of.values()))
+    blocks = Blocks.of(pairs, weights=sum(model.rank for model in models))
+
     scored, errors = 0, dict.fromkeys(grid)
-    weights = sum(model.rank for model in {replace(one, iterations=0) for one in grid})
-    for fitted in _fit_together(Blocks.of(training, block_capacity(weights)), grid, seed):
-        scored, found = fitted.score(validation)
-        errors.update(found)
+    if training_views:
+        users_only = () if "user_id" in blocks.split_sides else stops
+        for stop, sides in zip(stops, blocks.sweeps(models, stops, seed, users_only)):
+            if ended := [one for one in grid if one.iterations == stop]:
+                scored, found = blocks.held_out_errors(models, *sides)
+                errors.update({one: found[model_of[one]] for one in ended})
     return Tuning(errors, total or 0, training_views or 0, scored)
 
 
@@ -129,20 +117,7 @@ def _split(counts: DataFrame, seed: int, share: float) -> DataFrame:
     return in_runs.groupBy(*PAIR, "views").agg(F.sum(F.size(drawn)).alias("training"))
 
 
-def _fit_together(blocks: Blocks, grid: Sequence[AlsSettings], seed: int) -> list[_SideBySide]:
-    """All candidates in one run. Those with fewer iterations are taken on the way to more."""
-    if not blocks.count:
-        nobody = empty_table(blocks.pairs.sparkSession, FACTORS)
-        return [_SideBySide(nobody, nobody, dict.fromkeys(grid, 0))]
-    longest = max(settings.iterations for settings in grid)
-    model_of = {settings: replace(settings, iterations=longest) for settings in grid}
-    models = list(dict.fromkeys(model_of.values()))
-    first = dict(zip(models, itertools.accumulate((model.rank for model in models), initial=0)))
-    regular = range(_SWEEPS_PER_WRITE, longest, _SWEEPS_PER_WRITE)
-    stops = sorted({*regular, *(settings.iterations for settings in grid)})
-
-    fitted = []
-    for stop, sides in zip(stops, blocks.sweeps(models, stops, seed)):
-        if starts := {one: first[model_of[one]] for one in grid if one.iterations == stop}:
-            fitted.append(_SideBySide(*(side.select("id", "features") for side in sides), starts))
-    return fitted
+def _stops(grid: Sequence[AlsSettings]) -> list[int]:
+    """The rising numbers of sweeps after which factors are written."""
+    ends = {settings.iterations for settings in grid}
+    return sorted({*ends, *range(_SWEEPS_PER_WRITE, max(ends, default=0), _SWEEPS_PER_WRITE)})

@@ -7,25 +7,32 @@ the layout decides where the work is done, and never what the model is.
 
 The pairs of a block are sorted and indexed once. Factors travel in packed parcels, so a half-step
 is one shuffle, and Spark handles no row per pair or per copy of a factor.
+
+Long factors would fill the disks with their copies. They are written once for a group of blocks, of
+bounded size. Each block of the group reads those parcels as a stream and keeps what it needs.
+
+Held-out views lie in the blocks too, and are scored where their user is solved.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfwise.functions.vectors import dot
 from shelfwise.operators import least_squares
-from shelfwise.operators.factors import PAIR, AlsSettings
-from shelfwise.operators.retrieval import as_matrix, as_vectors
+from shelfwise.operators.factors import PAIR, AlsSettings, root_mean, with_factors
+from shelfwise.operators.retrieval import as_matrix, as_vectors, places_in
 from shelfwise.operators.skew import skewed_join
 from shelfwise.shipping import ship_package
 from shelfwise.sources.scratch import materialize
@@ -37,18 +44,25 @@ _PAIRS_PER_PART = 100_000
 _WEIGHTS_PER_BLOCK = 120_000_000
 _IDS_PER_PARCEL = 10_000
 _BYTES_PER_CHUNK = 1 << 18
+_PAIRS_SCORED_AT_ONCE = 2_000
+_FEWEST_SHARED_WEIGHTS = 32
+# Each block of a group has one bit in a 32-bit word.
+_BLOCKS_PER_GROUP = 24
 
 # A row holds an id's `features` for all models side by side and the blocks they go to, or else a
 # part of its `sums`, followed by the other side's sums of all factors if the models need those.
+# A whole user has the number of their `scored` held-out views, and each model's sum of `squares`.
 _SOLVED = pa.schema(
     {
         "id": pa.int32(),
         "features": pa.list_(pa.float32()),
         "routes": pa.list_(pa.int32()),
         "sums": pa.list_(pa.float64()),
+        "scored": pa.int64(),
+        "squares": pa.list_(pa.float64()),
     }
 )
-# A row takes to its `target` a parcel of `size` factors, or else a part of a split id's `sums`.
+# A row takes to its `target` group a parcel of `size` factors, or else a part of a split id's `sums`.
 # The sums without an id are a part of those of all factors of the side.
 _SENT = pa.schema(
     {
@@ -62,11 +76,6 @@ _SENT = pa.schema(
 _INDEXED = pa.schema({"block": pa.int32(), "chunk": pa.int32(), "content": pa.binary()})
 
 
-def block_capacity(weights: int) -> int:
-    """The pairs that fit a block if each needs a partner of its own, with so many ``weights``."""
-    return min(PAIRS_PER_BLOCK, _WEIGHTS_PER_BLOCK // max(weights, 1))
-
-
 @dataclass(frozen=True)
 class Blocks:
     """Rows of ``view_counts`` with, for either side, their block and whether their id is split."""
@@ -76,19 +85,31 @@ class Blocks:
     split_sides: frozenset[str]
 
     @classmethod
-    def of(cls, counts: DataFrame, pairs_per_block: int = PAIRS_PER_BLOCK) -> Blocks:
-        """Lay out a written table. No id has more than a quarter of a block's pairs in one."""
+    def of(
+        cls, counts: DataFrame, pairs_per_block: int = PAIRS_PER_BLOCK, weights: int = 1
+    ) -> Blocks:
+        """Lay out a written table, for factors of so many ``weights``.
+
+        No id has more than a quarter of a block's pairs in one. A pair may have ``held_out`` views
+        besides, or instead of, the ``views`` to learn from.
+        """
         per_part = max(1, min(pairs_per_block // 4, _PAIRS_PER_PART))
+        per_part = min(per_part, math.ceil(_WEIGHTS_PER_BLOCK / max(4 * weights, 1)))
         degrees = counts.unpivot([], list(PAIR), "side", "id").groupBy("side", "id").count()
-        sides = degrees.groupBy("side").agg(F.sum("count"), F.max("count")).collect()
-        total = sides[0][1] if sides else 0
+        alike = degrees.groupBy("side", F.ceil(F.log2("count"))).agg(
+            F.count("*").alias("ids"), F.sum("count").alias("pairs"), F.max("count").alias("most")
+        )
+        classes = alike.collect()
+        total = sum(each.pairs for each in classes) // len(PAIR)
         cores = counts.sparkSession.sparkContext.defaultParallelism
         count = math.ceil(max(total / pairs_per_block, min(cores, total / _FEWEST_PAIRS_PER_BLOCK)))
+        while count and weights * _partners_per_block(classes, count) > _WEIGHTS_PER_BLOCK:
+            count += 1
         if count > cores:
             count += -count % cores
-        split_sides = frozenset(side for side, _, largest in sides if largest > per_part)
+        split_sides = frozenset(each.side for each in classes if each.most > per_part)
 
-        pairs = counts
+        pairs = counts if "held_out" in counts.columns else counts.withColumn("held_out", F.lit(0))
         for side, other in (PAIR, PAIR[::-1]):
             parts = F.lit(1)
             if side in split_sides:
@@ -101,31 +122,54 @@ class Blocks:
         return cls(pairs, count, split_sides)
 
     def sweeps(
-        self, models: Sequence[AlsSettings], stops: Sequence[int], seed: int
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The written factors of users and products after each of the rising numbers of sweeps."""
+        self,
+        models: Sequence[AlsSettings],
+        stops: Sequence[int],
+        seed: int,
+        users_only: Sequence[int] = (),
+    ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+        """The written factors of users and products after each of the rising numbers of sweeps.
+
+        At the stops listed in ``users_only``, those of products are neither written nor returned.
+        """
         ship_package(self.pairs.sparkSession)
-        solver = _Solver(tuple(models), self.count)
+        readers = _blocks_per_group(self.count, sum(model.rank for model in models))
+        solver = _Solver(tuple(models), self.count, readers)
         indexed = {side: self._indexed(side, other) for side, other in (PAIR[::-1], PAIR)}
         sent = self._random_users(models, seed).mapInArrow(solver.send, from_arrow_schema(_SENT))
         for sweep in range(1, stops[-1] + 1):
-            written = []
+            written = {}
             for side, blocks in indexed.items():
-                own, received = (
-                    rows.toDF(*rows.columns).repartitionById(self.count, key).groupBy(key)
-                    for rows, key in ((blocks, "block"), (sent, "target"))
-                )
-                apply = own.cogroup(received).applyInArrow
-                if sweep in stops:
-                    solved = apply(lambda a, b: solver.block(a, b), from_arrow_schema(_SOLVED))
-                    solved = materialize(solved)
-                    written.append(self._finished(solver, side, solved))
+                if sweep in stops and (side == "user_id" or sweep not in users_only):
+                    solved = materialize(_half_step(solver, blocks, sent, relay=False))
+                    written[side] = self._finished(solver, side, solved)
                     sent = solved.mapInArrow(solver.send, from_arrow_schema(_SENT))
                 else:
-                    sent = apply(lambda a, b: solver.relay(a, b), from_arrow_schema(_SENT))
+                    sent = _half_step(solver, blocks, sent, relay=True)
             if written:
-                products, users = written
-                yield users, products
+                yield written["user_id"], written.get("product_id")
+
+    def held_out_errors(
+        self, models: Sequence[AlsSettings], users: DataFrame, products: DataFrame | None
+    ) -> tuple[int, dict[AlsSettings, float | None]]:
+        """For a result of ``sweeps``: the number of scored views, and each model's error.
+
+        ``products`` are needed only if some user is split.
+        """
+        terms = users.select("scored", "squares")
+        if "user_id" in self.split_sides:
+            # No user block knows the factor of a split user.
+            sides = (side.select("id", "features") for side in (users, products))
+            known = with_factors(self.pairs.where("user_id_split and held_out > 0"), *sides)
+            misses = (
+                1 - dot("user_factor", "product_factor", model.rank, start)
+                for model, start in zip(models, _starts(models))
+            )
+            squares = F.array(*(F.col("held_out") * F.pow(miss, 2) for miss in misses))
+            terms = terms.union(known.select("held_out", squares))
+        each = (root_mean(F.col("squares")[no], F.col("scored")) for no in range(len(models)))
+        scored, *errors = terms.agg(F.zeroifnull(F.sum("scored")), *each).first()
+        return scored, dict(zip(models, errors))
 
     def _random_users(self, models: Sequence[AlsSettings], seed: int) -> DataFrame:
         """Factors of about unit length that follow from the seed and the id alone."""
@@ -137,14 +181,15 @@ class Blocks:
             for model in models
         )
         routes = F.collect_set("product_id_block").alias("routes")
-        users = self.pairs.groupBy(F.col("user_id").alias("id")).agg(routes)
+        users = self.pairs.where("views > 0").groupBy(F.col("user_id").alias("id")).agg(routes)
         nothing = F.lit(None).cast("array<double>")
         return users.withColumns({"features": F.concat(*weights), "sums": nothing})
 
     def _indexed(self, side: str, other: str) -> DataFrame:
+        held_out = F.col("held_out") if side == "user_id" else F.lit(0)
         pairs = self.pairs.select(
-            f"{side}_block", side, other, "views", f"{side}_split", f"{other}_block"
-        ).toDF("block", "owner", "partner", "views", "split", "route")
+            f"{side}_block", side, other, "views", held_out, f"{side}_split", f"{other}_block"
+        ).toDF("block", "owner", "partner", "views", "held_out", "split", "route")
         blocks = pairs.repartitionById(self.count, "block").groupBy("block")
         return materialize(blocks.applyInArrow(_index_block, from_arrow_schema(_INDEXED)))
 
@@ -159,10 +204,16 @@ class Blocks:
 
 @dataclass(frozen=True)
 class _Solver:
-    """The work inside the tasks."""
+    """The work inside the tasks. So many ``readers``, blocks in a row, form a group."""
 
     models: tuple[AlsSettings, ...]
     blocks: int
+    readers: int = 1
+    scoring: bool = False
+
+    @property
+    def groups(self) -> int:
+        return math.ceil(self.blocks / self.readers)
 
     @property
     def needs_gram(self) -> bool:
@@ -174,46 +225,30 @@ class _Solver:
 
     def block(self, indexed: pa.Table, received: pa.Table) -> pa.Table:
         """The factors of a block's whole ids, and the sums of those that it has a part of."""
-        if not len(indexed):
-            return _SOLVED.empty_table()
-        index = np.load(io.BytesIO(b"".join(indexed.sort_by("chunk")["content"].to_pylist())))
-        ids, is_whole, views = index["ids"], index["is_whole"], np.append(index["views"], 0)
-        partners, factors, gram = self._received(received)
-        by_id = partners.argsort()
-        places = by_id[partners[by_id].searchsorted(index["partners"])][index["places"]]
-
-        solved, parts = np.zeros((len(ids), self.width), np.float32), []
-        widest = max(model.rank for model in self.models)
-        for batch, rows in least_squares.similar_runs(index["sizes"], widest):
-            sums, whole = self._sums(factors.take(places[rows], 0), views[rows]), is_whole[batch]
-            solved[batch[whole]] = self._solve(sums[whole], gram)
-            if not whole.all():
-                part = np.hstack([sums[~whole], np.tile(gram, (np.sum(~whole), 1))])
-                parts.append(_rows(_SOLVED, id=ids[batch[~whole]], sums=as_vectors(part)))
+        return self._solve_block(indexed, *self._received(received))
 
-        routes = pa.ListArray.from_arrays(index["offsets"], index["routes"].astype(np.int32))
-        done = _rows(_SOLVED, id=ids, features=as_vectors(solved), routes=routes).filter(is_whole)
-        return pa.Table.from_batches([done, *parts])
-
-    def relay(self, indexed: pa.Table, received: pa.Table) -> pa.Table:
-        """Solve a block and send its factors on at once."""
-        solved = self.block(indexed, received).to_batches(_IDS_PER_PARCEL)
-        return pa.Table.from_batches(self.send(solved), _SENT)
+    def block_of_group(self, batches: Iterable[pa.RecordBatch]) -> pa.Table:
+        """Like ``block``, from its chunks and all that was sent to its group, in any order."""
+        chunks, inbox = [], _Inbox(self.width)
+        for batch in batches:
+            chunks.append(batch.select(_INDEXED.names).drop_null().cast(_INDEXED))
+            inbox.add(batch, batch["block"][0].as_py() % self.readers)
+        return self._solve_block(pa.Table.from_batches(chunks, _INDEXED), *self._opened(inbox))
 
     def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Parcels of factors for the blocks on their routes. Sums go to every block."""
+        """Parcels of factors for the groups on their routes. Sums go to every group."""
         grams = []
         for batch in batches:
             parts = batch.filter(batch["features"].is_null())
             if len(parts):
-                yield self._to_every_block(parts["id"], parts["sums"])
+                yield self._to_every_group(parts["id"], parts["sums"])
             whole = batch.filter(batch["features"].is_valid())
             if len(whole):
                 factors = as_matrix(whole["features"], np.float32)
                 grams.append(self._gram(factors))
-                yield _parcels(whole["id"].to_numpy(), factors, whole["routes"])
+                yield _parcels(whole["id"].to_numpy(), factors, whole["routes"], self.readers)
         if grams and self.needs_gram:
-            yield self._to_every_block(pa.nulls(1, pa.int32()), as_vectors(_total(grams)[None]))
+            yield self._to_every_group(pa.nulls(1, pa.int32()), as_vectors(_total(grams)[None]))
 
     def finish(self, parts: pa.Table) -> pa.Table:
         """The factors of split ids, from all parts of their sums."""
@@ -225,22 +260,70 @@ class _Solver:
         solved = self._solve(np.array([_total(each) for each in by_id.values()]), grams[0])
         return pa.Table.from_batches([_rows(_SOLVED, id=list(by_id), features=as_vectors(solved))])
 
+    def _solve_block(
+        self, indexed: pa.Table, partners: np.ndarray, factors: np.ndarray, gram: np.ndarray
+    ) -> pa.Table:
+        if not len(indexed):
+            return _SOLVED.empty_table()
+        chunks = indexed.drop_null().sort_by("chunk")["content"]
+        index = np.load(io.BytesIO(b"".join(chunks.to_pylist())))
+        ids, is_whole, views = index["ids"], index["is_whole"], np.append(index["views"], 0)
+        arrived = places_in(partners, index["partners"])
+        places = arrived[index["places"]]
+        if (places < 0).any():
+            raise LookupError("a block did not receive the factors of all its partners")
+
+        solved, parts = np.zeros((len(ids), self.width), np.float32), []
+        widest = max(model.rank for model in self.models)
+        for batch, rows in least_squares.similar_runs(index["sizes"], widest):
+            whole = is_whole[batch]
+            if len(own := rows[whole]):
+                solved[batch[whole]] = self._best(factors.take(places[own], 0), views[own], gram)
+            if len(split := rows[~whole]):
+                sums = self._sums(factors.take(places[split], 0), views[split])
+                part = np.hstack([sums, np.tile(gram, (len(sums), 1))])
+                parts.append(_rows(_SOLVED, id=ids[batch[~whole]], sums=as_vectors(part)))
+
+        routes = pa.ListArray.from_arrays(index["offsets"], index["routes"].astype(np.int32))
+        scores = self._scores(index, solved, arrived, factors)
+        done = _rows(_SOLVED, id=ids, features=as_vectors(solved), routes=routes, **scores)
+        return pa.Table.from_batches([done.filter(is_whole), *parts])
+
+    def _scores(
+        self, index: Mapping, solved: np.ndarray, arrived: np.ndarray, factors: np.ndarray
+    ) -> dict[str, Sequence]:
+        """Each id's ``scored`` held-out views, those of a known partner, and their ``squares``."""
+        if not self.scoring or not len(views := index["held_views"]):
+            return {}
+        owners, places = index["held_owners"], arrived[index["held_places"]]
+        scored, squares = np.zeros(len(solved), np.int64), np.zeros((len(solved), len(self.models)))
+        known = np.flatnonzero(places >= 0)
+        for start in range(0, len(known), _PAIRS_SCORED_AT_ONCE):
+            some = known[start : start + _PAIRS_SCORED_AT_ONCE]
+            terms = solved[owners[some]].astype(np.float64) * factors[places[some]]
+            misses = 1 - np.add.reduceat(terms, _starts(self.models), axis=1)
+            np.add.at(squares, owners[some], views[some, None] * misses**2)
+            np.add.at(scored, owners[some], views[some].astype(np.int64))
+        return {"scored": scored, "squares": as_vectors(squares)}
+
     def _received(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        inbox = _Inbox(self.width)
+        for batch in rows.to_batches():
+            inbox.add(batch, 0)
+        return self._opened(inbox)
+
+    def _opened(self, inbox: _Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids and factors that came to a block, and the sums of all factors of their side."""
-        sums = rows.select(["id", "sums"]).filter(rows["sums"].is_valid())
-        grams = list(sums["sums"].filter(sums["id"].is_null()).to_numpy())
-        parts, sizes = sums.drop_null(), rows["size"].fill_null(0).to_pylist()
-        ids = np.empty(sum(sizes) + len(parts["id"].unique()), np.int32)
-        factors, end = np.empty((len(ids), self.width), np.float32), 0
-        for size, parcel in zip(sizes, rows["parcel"]):
-            if size:
-                start, end = end, end + size
-                ids[start:end], factors[start:end] = _unpack(parcel.as_buffer(), size, self.width)
-        if len(parts):
-            split = self.finish(parts)
-            ids[end:], factors[end:] = split["id"].to_numpy(), as_matrix(split["features"])
-            grams.append(self._gram(factors[end:]))
-        return ids, factors, _total(grams) if self.needs_gram else np.empty(0)
+        grams = []
+        if inbox.sums:
+            sums = pa.Table.from_batches(inbox.sums)
+            grams += list(sums["sums"].filter(sums["id"].is_null()).to_numpy())
+            if len(parts := sums.drop_null()):
+                split = self.finish(parts)
+                factors = as_matrix(split["features"], np.float32)
+                inbox.keep(split["id"].to_numpy(), factors)
+                grams.append(self._gram(factors))
+        return *inbox.kept(), _total(grams) if grams and self.needs_gram else np.empty(0)
 
     def _gram(self, factors: np.ndarray) -> np.ndarray:
         if not self.needs_gram:
@@ -248,7 +331,7 @@ class _Solver:
         return self._sums(factors[None], np.ones((1, len(factors))), False)[0]
 
     def _sums(self, factors: np.ndarray, views: np.ndarray, weighted: bool = True) -> np.ndarray:
-        parts = np.split(factors, np.cumsum([model.rank for model in self.models])[:-1], axis=2)
+        parts = np.split(factors, _starts(self.models)[1:], axis=2)
         return np.hstack(
             [
                 least_squares.sums(part, views, model if weighted else AlsSettings(model.rank))
@@ -256,70 +339,172 @@ class _Solver:
             ]
         )
 
+    def _best(self, factors: np.ndarray, views: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        parts = np.split(factors, _starts(self.models)[1:], axis=2)
+        return np.hstack(
+            [
+                least_squares.solve_whole(part, views, background, model)
+                for part, background, model in zip(parts, self._per_model(gram), self.models)
+            ]
+        )
+
     def _solve(self, sums: np.ndarray, gram: np.ndarray) -> np.ndarray:
-        solved, start = [], 0
-        for model in self.models:
-            own = slice(start, start + least_squares.sums_length(model.rank))
-            background = gram[own] if model.implicit else None
-            solved.append(least_squares.solve(sums[:, own], background, model))
-            start = own.stop
-        return np.hstack(solved)
-
-    def _to_every_block(self, ids: pa.Array, sums: pa.Array) -> pa.RecordBatch:
-        rows, targets = np.divmod(np.arange(len(ids) * self.blocks, dtype=np.int32), self.blocks)
+        each = zip(self._per_model(sums), self._per_model(gram), self.models)
+        return np.hstack([least_squares.solve(*problem) for problem in each])
+
+    def _per_model(self, sums: np.ndarray) -> list[np.ndarray]:
+        lengths = [least_squares.sums_length(model.rank) for model in self.models]
+        return np.split(sums, list(itertools.accumulate(lengths[:-1])), axis=-1)
+
+    def _to_every_group(self, ids: pa.Array, sums: pa.Array) -> pa.RecordBatch:
+        rows, targets = np.divmod(np.arange(len(ids) * self.groups, dtype=np.int32), self.groups)
         return _rows(_SENT, target=targets, id=ids.take(rows), sums=sums.take(rows))
 
 
+class _Inbox:
+    """What one block keeps of the rows that were sent to its group."""
+
+    def __init__(self, width: int):
+        self.sums: list[pa.RecordBatch] = []
+        self._width, self._ids, self._factors = width, bytearray(), bytearray()
+
+    def add(self, rows: pa.RecordBatch, reader: int) -> None:
+        if len(sums := rows.select(["id", "sums"]).filter(rows["sums"].is_valid())):
+            self.sums.append(sums)
+        for size, parcel in zip(rows["size"].to_pylist(), rows["parcel"]):
+            if size:
+                self.keep(*_unpack(parcel.as_buffer(), size, self._width, reader))
+
+    def keep(self, ids: np.ndarray, factors: np.ndarray) -> None:
+        self._ids += np.ascontiguousarray(ids).tobytes()
+        self._factors += np.ascontiguousarray(factors).tobytes()
+
+    def kept(self) -> tuple[np.ndarray, np.ndarray]:
+        factors = np.frombuffer(self._factors, np.float32).reshape(-1, self._width)
+        return np.frombuffer(self._ids, np.int32), factors
+
+
+def _partners_per_block(classes: Sequence[Row], blocks: int) -> float:
+    """How many factors a block can expect, from classes of ids with about equally many pairs."""
+    needed = dict.fromkeys(PAIR, 0.0)
+    for each in classes:
+        needed[each.side] += each.ids * (1 - (1 - 1 / blocks) ** (each.pairs / each.ids))
+    return max(needed.values())
+
+
+def _blocks_per_group(blocks: int, weights: int) -> int:
+    """Groups save little on short factors, or when so many that a factor has one reader in each."""
+    groups = max(2, math.ceil(blocks / _BLOCKS_PER_GROUP))
+    if weights < _FEWEST_SHARED_WEIGHTS or groups > _BLOCKS_PER_GROUP:
+        return 1
+    return math.ceil(blocks / groups)
+
+
+def _half_step(solver: _Solver, indexed: DataFrame, sent: DataFrame, relay: bool) -> DataFrame:
+    """Solve each block in a task of its own. To ``relay`` is to send its factors on at once."""
+    solver, schema = replace(solver, scoring=not relay), _SENT if relay else _SOLVED
+
+    def output(solved: pa.Table) -> Iterator[pa.RecordBatch]:
+        batches = solved.to_batches(_IDS_PER_PARCEL)
+        return solver.send(batches) if relay else iter(batches)
+
+    if solver.readers == 1:
+        own, received = (
+            rows.toDF(*rows.columns).repartitionById(solver.blocks, key).groupBy(key)
+            for rows, key in ((indexed, "block"), (sent, "target"))
+        )
+        return own.cogroup(received).applyInArrow(
+            lambda a, b: pa.Table.from_batches(output(solver.block(a, b)), schema),
+            from_arrow_schema(schema),
+        )
+
+    # This join has a task for each group and place in a group, which is one block. A block's empty
+    # chunk meets all that was sent to its group, and a group's empty row meets all other chunks.
+    empty = sent.sparkSession.range(solver.groups, numPartitions=1).selectExpr("int(id) as target")
+    by_group = sent.unionByName(empty, allowMissingColumns=True)
+    received, own = (
+        rows.repartitionById(count, key).hint("shuffle_replicate_nl")
+        for rows, count, key in (
+            (by_group, solver.groups, F.col("target")),
+            (indexed, solver.readers, F.col("block") % solver.readers),
+        )
+    )
+    in_group = (F.col("block") - F.col("target") * solver.readers).between(0, solver.readers - 1)
+    was_sent = F.isnotnull("size") | F.isnotnull("sums")
+    return received.join(own, in_group & (was_sent == F.isnull("content"))).mapInArrow(
+        lambda batches: output(solver.block_of_group(batches)), from_arrow_schema(schema)
+    )
+
+
 def _index_block(pairs: pa.Table) -> pa.Table:
-    """All that the sweeps need to know of a block's pairs, as arrays stored in chunks of bytes."""
-    owners, partners, views, split, routes = (column.to_numpy() for column in pairs.columns[1:])
+    """All that the sweeps need to know of a block: an empty chunk, then arrays cut into chunks."""
+    owners, partners, *others = (column.to_numpy() for column in pairs.columns[1:])
     order = ((owners.astype(np.int64) << 32) + (partners.astype(np.int64) + 2**31)).argsort()
+    views, held_out, split, routes = (column[order] for column in others)
     ids, sizes = np.unique(owners, return_counts=True)
     partners, places = np.unique(partners[order], return_inverse=True)
+    owners, learned, held = np.repeat(np.arange(len(ids)), sizes), views > 0, held_out > 0
+    learned_sizes = np.bincount(owners[learned], minlength=len(ids))
     blocks = int(routes.max()) + 1
-    links = np.sort(np.repeat(np.arange(len(ids)), sizes) * blocks + routes[order])
+    links = np.sort(owners * blocks + routes)
     links = links[np.diff(links, prepend=-1) > 0]
     stored = io.BytesIO()
     np.savez(
         stored,
         ids=ids,
-        sizes=sizes,
-        is_whole=~split[order[np.cumsum(sizes) - 1]],
+        sizes=learned_sizes,
+        is_whole=~split[np.cumsum(sizes) - 1] & (learned_sizes > 0),
         partners=partners,
-        places=_narrow(places),
-        views=_narrow(views[order]),
+        places=_narrow(places[learned]),
+        views=_narrow(views[learned]),
         offsets=links.searchsorted(np.arange(len(ids) + 1) * blocks).astype(np.int32),
         routes=_narrow(links % blocks),
+        held_owners=_narrow(owners[held]),
+        held_places=_narrow(places[held]),
+        held_views=_narrow(held_out[held]),
     )
     stored.seek(0)
-    chunks = list(iter(lambda: stored.read(_BYTES_PER_CHUNK), b""))
+    chunks = [None, *iter(lambda: stored.read(_BYTES_PER_CHUNK), b"")]
     block = pa.repeat(pairs["block"][0], len(chunks))
     return pa.table([block, np.arange(len(chunks), dtype=np.int32), chunks], schema=_INDEXED)
 
 
-def _parcels(ids: np.ndarray, factors: np.ndarray, routes: pa.Array) -> pa.RecordBatch:
-    """One row per block on any of the ``routes``, with the factors that go there."""
-    owners, flat = routes.value_parent_indices().to_numpy(), routes.flatten().to_numpy()
-    targets, sizes = np.unique(flat, return_counts=True)
-    each = np.split(owners[_narrow(flat).argsort(kind="stable")], np.cumsum(sizes)[:-1])
-    parcels = [_pack(ids[rows], factors.take(rows, 0)) for rows in each]
+def _parcels(
+    ids: np.ndarray, factors: np.ndarray, routes: pa.Array, readers: int
+) -> pa.RecordBatch:
+    """One row per group on any of the ``routes``, with its factors and who reads each, as bits."""
+    groups, bits = np.divmod(routes.flatten().to_numpy(), readers)
+    order = _narrow(groups).argsort(kind="stable")
+    owners, groups = routes.value_parent_indices().to_numpy()[order], groups[order]
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(groups, prepend=-1))
+    wanted = np.bitwise_or.reduceat(1 << bits[order], firsts)
+    targets, sizes = np.unique(groups[firsts], return_counts=True)
+    each = zip(*(np.split(column, np.cumsum(sizes)[:-1]) for column in (owners[firsts], wanted)))
+    parcels = [_pack(ids[rows], read_by, factors.take(rows, 0)) for rows, read_by in each]
     return _rows(_SENT, target=targets, size=sizes.astype(np.int32), parcel=parcels)
 
 
-def _pack(ids: np.ndarray, factors: np.ndarray) -> bytes:
+def _pack(ids: np.ndarray, read_by: np.ndarray, factors: np.ndarray) -> bytes:
     """Ids and factors without any loss. Bytes of equal place lie together, as they compress so."""
-    words = np.column_stack([ids, factors.view(np.int32)])
-    return pa.compress(words.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+    words = np.column_stack([read_by, ids, factors.view(np.int32)])
+    return pa.compress(words.view(np.uint8).T.copy().ravel(), "zstd", asbytes=True)
+
+
+def _unpack(parcel: pa.Buffer, size: int, width: int, reader: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(parcel, 4 * size * (width + 2), "zstd"), np.uint8)
+    rows = planes.reshape(-1, size).T
+    read_by = rows[:, :4].copy().view(np.int32)
+    words = np.ascontiguousarray(rows[np.flatnonzero(read_by & (1 << reader))]).view(np.int32)
+    return words[:, 1], words[:, 2:].view(np.float32)
 
 
-def _unpack(parcel: pa.Buffer, size: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(pa.decompress(parcel, 4 * size * (width + 1), "zstd"), np.uint8)
-    words = planes.reshape(-1, size).T.copy().view(np.int32)
-    return words[:, 0], words[:, 1:].view(np.float32)
+def _starts(models: Sequence[AlsSettings]) -> list[int]:
+    """Where each model's weights start among an id's ``features``."""
+    return list(itertools.accumulate((model.rank for model in models[:-1]), initial=0))
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max()))
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _total(parts: Sequence[np.ndarray]) -> np.ndarray:

@@ -62,9 +62,14 @@ def with_factors(pairs: DataFrame, users: DataFrame, products: DataFrame) -> Dat
 
 def rmse(prediction: Column) -> Column:
     """An aggregate over ``view_counts``: how far ``prediction`` is from rating each view 1."""
-    square = F.col("views") * F.pow(1 - prediction, 2)
+    return root_mean(F.col("views") * F.pow(1 - prediction, 2), F.col("views"))
+
+
+def root_mean(squares: Column, views: Column) -> Column:
+    """An aggregate over rows that each hold the sum of the ``squares`` of so many ``views``."""
     # Decimals add up alike in any order, so the same model always gets the same score.
-    return F.sqrt(F.sum(square.cast("decimal(38,18)")).cast("double") / F.sum("views"))
+    total = F.sum(squares.cast("decimal(38,18)")).cast("double")
+    return F.sqrt(F.try_divide(total, F.sum(views)))
 
 
 def view_counts(views: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ import numpy as np
 from shelfwise.operators.factors import AlsSettings
 
 _CELLS_AT_ONCE = 1 << 16
+_FEWEST_ROWS_PER_ID = 10
 _FULL_EXCHANGES = 3
+_LEAST_REGULARIZATION = 1e-9
 
 
 def sums_length(rank: int) -> int:
@@ -22,11 +24,12 @@ def sums_length(rank: int) -> int:
 
 
 def similar_runs(sizes: np.ndarray, rank: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of runs of about equal size: their numbers, and their rows filled up with -1."""
-    starts, widths = np.cumsum(sizes) - sizes, 1 << np.ceil(np.log2(sizes)).astype(int)
-    for width in np.unique(widths):
+    """Batches of non-empty runs of about equal size: their numbers, and rows filled up with -1."""
+    starts = np.cumsum(sizes) - sizes
+    widths = (sizes > 0) << np.ceil(np.log2(sizes.clip(min=1))).astype(int)
+    for width in np.unique(widths[sizes > 0]):
         runs, places = np.flatnonzero(widths == width), np.arange(width)
-        step = max(1, _CELLS_AT_ONCE // (rank * max(rank, width)))
+        step = max(1, _CELLS_AT_ONCE // (rank * max(_FEWEST_ROWS_PER_ID, width)))
         for batch in np.split(runs, range(step, len(runs), step)):
             yield batch, np.where(places < sizes[batch, None], starts[batch, None] + places, -1)
 
@@ -47,11 +50,33 @@ def solve(rows: np.ndarray, gram: np.ndarray | None, settings: AlsSettings) -> n
     """The best factors for complete sums. Implicit feedback needs the ``gram`` of all partners."""
     rank = settings.rank
     matrices = rows[:, : rank * rank] + (gram.ravel()[: rank * rank] if settings.implicit else 0)
-    matrices[:, :: rank + 1] += rows[:, -1:] * max(settings.regularization, 1e-9)
+    matrices[:, :: rank + 1] += rows[:, -1:] * max(settings.regularization, _LEAST_REGULARIZATION)
     targets = rows[:, rank * rank : -1]
     return solve_non_negative(matrices.reshape(-1, rank, rank), targets).astype(np.float32)
 
 
+def solve_whole(
+    partners: np.ndarray, views: np.ndarray, gram: np.ndarray | None, settings: AlsSettings
+) -> np.ndarray:
+    """What ``solve`` makes of the ``sums`` of ids whose partners are all given.
+
+    An explicit factor is a combination of its partners, so few partners need only as many
+    equations. The sums are formed just for the ids where that gives a negative weight.
+    """
+    count, width = views.shape
+    if settings.implicit or width >= settings.rank:
+        return solve(sums(partners, views, settings), gram, settings)
+    roots = np.sqrt(views, dtype=np.float64)[..., None]
+    scaled, diagonal = partners * roots, np.arange(width)
+    systems = scaled @ scaled.mT
+    penalties = views.sum(axis=1) * max(settings.regularization, _LEAST_REGULARIZATION)
+    systems[:, diagonal, diagonal] += penalties.reshape(count, 1)
+    factors = (np.linalg.solve(systems, roots).mT @ scaled)[:, 0]
+    if (bound := (factors < 0).any(axis=1)).any():
+        factors[bound] = solve(sums(partners[bound], views[bound], settings), gram, settings)
+    return factors.astype(np.float32)
+
+
 def solve_non_negative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each A and b, the exact x >= 0 that minimizes ``x A x / 2 - b x``.
 

@@ -102,6 +102,11 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def places_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each ``wanted`` id stands among the distinct ``known`` ones, or -1."""
+    return pc.index_in(wanted, pa.array(known)).fill_null(-1).to_numpy()
+
+
 def _ranked(scores: DataFrame, count: int) -> DataFrame:
     ranked = top_per_key(scores, ["id"], [F.desc("score"), "product_id"], count)
     return ranked.select("id", "rank", "product_id", "score")

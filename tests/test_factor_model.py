@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.jobs import recommender
-from shelfwise.operators import als, als_blocks
+from shelfwise.operators import als, als_blocks, least_squares
 from shelfwise.operators.als_blocks import Blocks
 from shelfwise.operators.factors import EXPLICIT, IMPLICIT, PAIR, AlsSettings, view_counts
 from shelfwise.operators.fold_in import new_user_factors
@@ -17,7 +17,7 @@ from shelfwise.operators.least_squares import solve_non_negative
 from shelfwise.operators.ranking_quality import compare_with_popularity
 from shelfwise.operators.recommendations import top_products
 from shelfwise.sources.snapshots import SnapshotStore
-from tests.builders import views_of
+from tests.builders import table, views_of
 from tests.comparison import assert_same_rows, tuples, values
 
 SMALL_GRID = (AlsSettings(2, 3, 0.5), AlsSettings(2, 3, 0.01))
@@ -128,6 +128,67 @@ def test_factors_reach_their_blocks_in_few_rows_and_to_the_bit():
         assert np.array_equal(arrived, ids[wanted]) and np.array_equal(weights, factors[wanted])
 
 
+@pytest.mark.parametrize("blocks", [5, 12, 48])
+def test_long_factors_are_written_twice_at_most_and_each_block_keeps_its_own(blocks):
+    generator = np.random.default_rng(2)
+    factors, ids = generator.random((500, 50), np.float32), np.arange(500, dtype=np.int32)
+    needed = generator.random((500, blocks)) < 0.8
+    routes = [np.flatnonzero(row).tolist() for row in needed]
+    solved = als_blocks._rows(als_blocks._SOLVED, id=ids, features=list(factors), routes=routes)
+    readers = als_blocks._blocks_per_group(blocks, 50)
+    [sent] = als_blocks._Solver((AlsSettings(50),), blocks, readers).send([solved.slice(100)])
+    assert sent.nbytes < 2 * factors[100:].nbytes
+    for block, wanted in enumerate(needed.T & (ids >= 100)):
+        inbox = als_blocks._Inbox(50)
+        inbox.add(sent.slice(block // readers, 1), block % readers)
+        arrived, weights = inbox.kept()
+        assert np.array_equal(arrived, ids[wanted]) and np.array_equal(weights, factors[wanted])
+
+
+def test_grouped_blocks_fit_the_same_models_and_score_all_known_held_out_views(spark):
+    hot = [*((user, 900) for user in range(120)), *((500, item) for item in range(50))]
+    learned = Counter([*tastes()[0], *hot])
+    unknown = [(0, 999), (500, 999), (999, 0), (998, 998)]
+    held = Counter([*tastes()[1], *hot[::7], *unknown, *[(500, 55), (3, 55)] * 3])
+    rows = [(*pair, learned[pair], held[pair]) for pair in learned | held]
+    counts = table(spark, "user_id int, product_id int, views long, held_out long", rows)
+    models = [AlsSettings(40, 2, 0.01), AlsSettings(3, 2, implicit=True)]
+    grouped = Blocks.of(counts, pairs_per_block=160)
+    assert (grouped.count, grouped.split_sides) == (7, set(PAIR))
+
+    [sides] = grouped.sweeps(models, [2], als.SEED)
+    [alone] = Blocks.of(counts.where("views > 0").drop("held_out")).sweeps(models, [2], als.SEED)
+    users, products = map(factors_of, sides)
+    for own, other in zip((users, products), map(factors_of, alone)):
+        assert own.keys() == other.keys()
+        assert all(np.allclose(own[number], other[number], atol=1e-5) for number in own)
+
+    known = [pair for pair in held.elements() if pair not in unknown]
+    terms = np.array([users[user] * products[item] for user, item in known])
+    errors = [np.sqrt(np.mean((1 - part.sum(axis=1)) ** 2)) for part in np.hsplit(terms, [40])]
+    scored, found = grouped.held_out_errors(models, *sides)
+    assert scored == len(known) and list(found.values()) == pytest.approx(errors, rel=1e-12)
+
+
+def test_blocks_are_sized_by_their_distinct_partners(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(als_blocks, "_WEIGHTS_PER_BLOCK", 120 * 100)
+    dense = spark.range(10_000).selectExpr("id % 100 user_id", "id div 100 product_id")
+    sparse = spark.range(10_000).selectExpr("id user_id", "id product_id")
+    assert Blocks.of(dense, weights=120).count <= cores
+    assert Blocks.of(sparse, weights=120).count >= 100
+
+
+@pytest.mark.parametrize("spread", [0.01, 1], ids=["free", "bound"])
+def test_one_equation_per_partner_gives_the_same_factors(spread):
+    generator, settings = np.random.default_rng(4), AlsSettings(50, regularization=0.01)
+    partners = (1 - spread * generator.random((200, 16, 50), np.float32)) ** 8
+    views = generator.integers(3, size=(200, 16)) + (np.arange(16) == 0)
+    expected = least_squares.solve(least_squares.sums(partners, views, settings), None, settings)
+    assert (expected.min() == 0) == (spread == 1)
+    assert np.allclose(least_squares.solve_whole(partners, views, None, settings), expected, 1e-6)
+
+
 def test_a_hot_id_adds_no_written_table_per_sweep(spark, monkeypatch):
     views = views_of(spark, [*tastes()[0], *((user, 900) for user in range(120))])
     blocks = Blocks.of(view_counts(views), pairs_per_block=440)
