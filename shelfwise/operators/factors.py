@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.vectors import dot
+from shelfwise.operators.tiles import predicted_views
 from shelfwise.schemas import record
 
 PAIR = ("user_id", "product_id")
@@ -49,7 +50,7 @@ class FactorModel:
 
     def error(self, counts: DataFrame) -> DataFrame:
         """One row: how many views of ``view_counts`` are ``scored``, and the ``rmse`` on those."""
-        return self.predict(counts).agg(
+        return predicted_views(counts, self.users, self.products, self.settings.rank).agg(
             F.zeroifnull(F.sum("views")).alias("scored"), rmse(F.col("prediction")).alias("rmse")
         )
 

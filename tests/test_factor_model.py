@@ -9,9 +9,17 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.jobs import recommender
-from shelfwise.operators import als, als_blocks, least_squares
+from shelfwise.operators import als, als_blocks, least_squares, tiles
 from shelfwise.operators.als_blocks import Blocks
-from shelfwise.operators.factors import EXPLICIT, IMPLICIT, PAIR, AlsSettings, view_counts
+from shelfwise.operators.factors import (
+    EXPLICIT,
+    FACTORS,
+    IMPLICIT,
+    PAIR,
+    AlsSettings,
+    FactorModel,
+    view_counts,
+)
 from shelfwise.operators.fold_in import new_user_factors
 from shelfwise.operators.least_squares import solve_non_negative
 from shelfwise.operators.ranking_quality import compare_with_popularity
@@ -73,6 +81,26 @@ def test_predictions_are_dot_products_and_skip_unknown_ids(spark):
     assert_same_rows(model.error(view_counts(later)), [(3, rmse)])
 
 
+def test_the_error_of_many_pairs_needs_few_copies_of_each_factor(spark, monkeypatch):
+    weights = np.random.default_rng(6).random((2, 200, 4), np.float32)
+    sides = (table(spark, FACTORS, enumerate(side.tolist())) for side in weights)
+    model = FactorModel(*sides, AlsSettings(4))
+    counts = spark.range(202 * 202).selectExpr(
+        "nullif(int(id % 202), 201) user_id", "int(id div 202) product_id", "2L views"
+    )
+    copied, predict_tile = spark.sparkContext.accumulator(0), tiles._predict_tile
+
+    def counting(pairs, copies):
+        copied.add(len(copies))
+        return predict_tile(pairs, copies)
+
+    monkeypatch.setattr(tiles, "_predict_tile", counting)
+    rmse = np.sqrt(np.mean((1 - weights[0].astype(float) @ weights[1].T) ** 2))
+    assert_same_rows(model.error(counts), [(2 * 200 * 200, rmse)])
+    assert 400 <= copied.value <= 400 * (spark.sparkContext.defaultParallelism**0.5 + 1)
+    assert_same_rows(model.error(counts.where("user_id = 200")), [(0, None)])
+
+
 def test_the_candidate_with_the_lowest_error_is_refitted_on_all_views(spark, store):
     views = views_of(spark, tastes()[0])
     tuning = recommender.train_best(store, views, SMALL_GRID)
