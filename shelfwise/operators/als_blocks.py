@@ -62,8 +62,8 @@ _SOLVED = pa.schema(
         "squares": pa.list_(pa.float64()),
     }
 )
-# A row takes to its `target` group a parcel of `size` factors, or else a part of a split id's `sums`.
-# The sums without an id are a part of those of all factors of the side.
+# A row takes to its `target` group a parcel of `size` factors, or else a part of a split id's
+# `sums`. The sums without an id are a part of those of all factors of the side.
 _SENT = pa.schema(
     {
         "target": pa.int32(),
