@@ -99,8 +99,10 @@ def tune(
 
     scored, errors = 0, dict.fromkeys(grid)
     if training_views:
-        users_only = () if "user_id" in blocks.split_sides else stops
-        for stop, sides in zip(stops, blocks.sweeps(models, stops, seed, users_only)):
+        scored_in_blocks = "user_id" not in blocks.split_sides
+        users_only = stops if scored_in_blocks else ()
+        sweeps = blocks.sweeps(models, stops, seed, users_only, ends_with_scores=scored_in_blocks)
+        for stop, sides in zip(stops, sweeps):
             if ended := [one for one in grid if one.iterations == stop]:
                 scored, found = blocks.held_out_errors(models, *sides)
                 errors.update({one: found[model_of[one]] for one in ended})

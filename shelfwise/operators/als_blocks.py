@@ -127,10 +127,12 @@ class Blocks:
         stops: Sequence[int],
         seed: int,
         users_only: Sequence[int] = (),
+        ends_with_scores: bool = False,
     ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
         """The written factors of users and products after each of the rising numbers of sweeps.
 
         At the stops listed in ``users_only``, those of products are neither written nor returned.
+        If it ``ends_with_scores``, the last table of users holds just their held-out scores.
         """
         ship_package(self.pairs.sparkSession)
         readers = _blocks_per_group(self.count, sum(model.rank for model in models))
@@ -140,7 +142,10 @@ class Blocks:
         for sweep in range(1, stops[-1] + 1):
             written = {}
             for side, blocks in indexed.items():
-                if sweep in stops and (side == "user_id" or sweep not in users_only):
+                if ends_with_scores and (sweep, side) == (stops[-1], "user_id"):
+                    solved = _half_step(solver, blocks, sent, relay=False)
+                    written[side] = materialize(solved.select("scored", "squares"))
+                elif sweep in stops and (side == "user_id" or sweep not in users_only):
                     solved = materialize(_half_step(solver, blocks, sent, relay=False))
                     written[side] = self._finished(solver, side, solved)
                     sent = solved.mapInArrow(solver.send, from_arrow_schema(_SENT))

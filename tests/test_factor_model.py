@@ -233,6 +233,20 @@ def test_a_hot_id_adds_no_written_table_per_sweep(spark, monkeypatch):
     assert len(written) <= 5
 
 
+def test_tuning_writes_no_factors_after_its_last_sweep(spark, monkeypatch):
+    columns, materialize = set(), als_blocks.materialize
+
+    def noting(rows):
+        columns.update(rows.columns)
+        return materialize(rows)
+
+    views = views_of(spark, tastes()[0])
+    on_the_way = als.tune(views, (*SMALL_GRID, AlsSettings(2, 4))).errors
+    monkeypatch.setattr(als_blocks, "materialize", noting)
+    assert als.tune(views, SMALL_GRID).errors == {each: on_the_way[each] for each in SMALL_GRID}
+    assert "squares" in columns and "features" not in columns
+
+
 def test_a_candidates_error_depends_on_neither_partitions_nor_other_candidates(spark):
     views = views_of(spark, tastes()[0])
     others = AlsSettings(3, 4), replace(IMPLICIT, iterations=1)
