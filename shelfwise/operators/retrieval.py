@@ -43,7 +43,6 @@ _SUMMARY = (
     "cell long, centre array<double>, low array<double>, high array<double>, "
     "length double, angle double"
 )
-_VISITS = "cell long, id int, features array<double>, bar double"
 _SCORES = "id int, product_id int, score double"
 
 
@@ -73,8 +72,9 @@ class ProductCells:
             return _ranked(queries.sparkSession.createDataFrame([], _SCORES), count)
 
         def visit(barred: DataFrame, choose: Choice) -> DataFrame:
-            visits = barred.mapInArrow(partial(_route, self._summaries, choose), _VISITS)
-            return _score(materialize(visits), self._cells, excluded, count)
+            visitors = materialize(_with_cells(barred, self._summaries, choose))
+            visits = visitors.withColumn("cell", F.explode("cells")).drop("cells")
+            return _score(visits, self._cells, excluded, count)
 
         unbarred = queries.withColumn("bar", F.lit(-math.inf))
         first = materialize(_ranked(visit(unbarred, _most_promising), count))
@@ -205,25 +205,23 @@ def _above_the_bar(
     return chosen
 
 
-def _route(
-    summaries: Broadcast, choose: Choice, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per query and cell that ``choose`` marks for it."""
-    cells = summaries.value
-    step = max(1, _SCORES_AT_ONCE // len(cells["cell"]))
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            queries = batch.slice(start, step)
-            vectors, bars = as_matrix(queries["features"]), queries["bar"].to_numpy()
-            query_at, cell_at = choose(cells, vectors, bars).nonzero()
-            yield pa.record_batch(
-                {
-                    "cell": cells["cell"][cell_at],
-                    "id": queries["id"].take(query_at),
-                    "features": as_vectors(vectors[query_at]),
-                    "bar": bars[query_at],
-                }
-            )
+def _with_cells(barred: DataFrame, summaries: Broadcast, choose: Choice) -> DataFrame:
+    """One row per query that has any ``cells`` to visit, as ``choose`` marks them."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = summaries.value
+        step = max(1, _SCORES_AT_ONCE // len(cells["cell"]))
+        for batch in batches:
+            for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                chosen = choose(cells, as_matrix(part["features"]), part["bar"].to_numpy())
+                sizes = chosen.sum(axis=1)
+                offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, cells["cell"][chosen.nonzero()[1]])
+                yield part.append_column("cells", lists).filter(sizes > 0)
+
+    queries = barred.select("id", "features", "bar")
+    routed = queries.withColumn("cells", F.lit(None).cast("array<long>"))
+    return queries.mapInArrow(route, routed.schema)
 
 
 def _score(

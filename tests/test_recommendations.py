@@ -77,6 +77,23 @@ def test_a_few_outstanding_products_spare_most_cells_a_visit(spark, monkeypatch)
     assert sum(visits) <= 2 * len(users)
 
 
+def test_a_user_is_not_written_again_for_each_cell_they_visit(spark, monkeypatch):
+    users, products = np.random.default_rng(7).random((2, 1000, 50), np.float32)
+    written, materialize = [], retrieval.materialize
+
+    def keeping(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(retrieval, "materialize", keeping)
+    lists = lists_of(best_products(factors(spark, users), factors(spark, products), 5))
+    expected = np.argsort(-users.astype(float) @ products.T)[:, :5].tolist()
+    assert [[item for item, _ in lists[user]] for user in range(len(users))] == expected
+    first, further = (rows for rows in written if "bar" in rows.columns)
+    assert 0 < further.count() <= first.count() == len(users)
+    assert dict(further.dtypes)["features"] == "array<float>"
+
+
 def test_nearly_top_products_are_true_predictions_and_nearly_the_best(spark):
     users, products = clustered(200, 3), clustered(6000, 4)
     model = FactorModel(factors(spark, users), factors(spark, products), EXPLICIT)
