@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators.factors import PAIR, FactorModel
 from shelfwise.operators.ordered import Ordering, with_earlier_sum
 from shelfwise.operators.ranking import top_per_key
-from shelfwise.operators.recommendations import LIST_LENGTH, product_viewers, unseen_products
+from shelfwise.operators.recommendations import LIST_LENGTH, unseen_products
+from shelfwise.operators.skew import skewed_join
 from shelfwise.sources.scratch import materialize
 
 _PLACES_PER_STRETCH = 4096
@@ -34,7 +35,7 @@ def compare_with_popularity(
         .join(model.products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
         .join(seen, list(PAIR), "left_anti")
     )
-    judged = targets.select("user_id").distinct()
+    judged = materialize(targets.select("user_id").distinct())
     judged_seen = seen.join(judged, "user_id", "left_semi")
     judged_model = replace(model, users=model.users.join(judged.toDF("id"), "id", "left_semi"))
 
@@ -42,7 +43,8 @@ def compare_with_popularity(
         return list_quality(lists, targets, count).select(F.lit(method).alias("method"), "*")
 
     learned = unseen_products(judged_model, judged_seen, count=count)
-    popular = popular_unseen(judged_seen, product_viewers(seen), count)
+    viewers = seen.groupBy("product_id").agg(F.count("user_id").alias("viewers"))
+    popular = popular_unseen(judged_seen, viewers, count)
     return quality("als", learned).unionByName(quality("popular", popular))
 
 
@@ -83,24 +85,28 @@ def list_variety(lists: DataFrame) -> DataFrame:
 def popular_unseen(seen: DataFrame, viewers: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """For each user, the products with the most ``viewers`` that they have not seen.
 
-    Whoever has seen n products finds these among the first n + ``count`` places, so the candidates
-    are hardly more than the pairs in ``seen``. Ties go to the smaller id.
+    Whoever has seen n products finds these among the first n + ``count`` places. Only what they saw
+    there is in their way, and adds a candidate to the first ``count``. Ties go to the smaller id.
     """
+    horizons = materialize(seen.groupBy("user_id").agg((F.count("*") + count).alias("horizon")))
+    farthest = horizons.select(F.max("horizon")).scalar()
+    leaders = materialize(_popularity_places(viewers).where(F.col("place") < farthest))
+    placed = seen.join(leaders, "product_id").join(horizons, "user_id")
+    in_the_way = materialize(placed.where("place < horizon").select("user_id", "place"))
+
     reach, start = F.col("reach"), F.col("start")
     stretches = (
-        seen.groupBy("user_id")
-        .agg((F.count("*") + count).alias("reach"))
+        horizons.join(in_the_way, "user_id", "left")
+        .groupBy("user_id")
+        .agg((F.count("place") + count).alias("reach"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), reach - 1, F.lit(_PLACES_PER_STRETCH))))
         .repartition("user_id", "start")
     )
     places = F.sequence(start, F.least(start + _PLACES_PER_STRETCH, reach) - 1)
-    candidates = (
-        stretches.select("user_id", F.explode(places).alias("place"))
-        .join(_popularity_places(viewers), "place")
-        .join(seen, list(PAIR), "left_anti")
-    )
-    ranked = top_per_key(candidates, ["user_id"], ["place"], count)
-    return ranked.select("user_id", "rank", "product_id")
+    candidates = stretches.select("user_id", F.explode(places).alias("place"))
+    unseen = candidates.join(in_the_way, ["user_id", "place"], "left_anti")
+    ranked = top_per_key(unseen, ["user_id"], ["place"], count)
+    return skewed_join(ranked, leaders, "place").select("user_id", "rank", "product_id")
 
 
 def _popularity_places(viewers: DataFrame) -> DataFrame:

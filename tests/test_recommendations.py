@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfwise.operators import co_views, recommendations, retrieval
+from shelfwise.operators import co_views, ranking_quality, recommendations, retrieval
 from shelfwise.operators.co_views import co_viewed
 from shelfwise.operators.factors import EXPLICIT, FACTORS, FactorModel
 from shelfwise.operators.ranking_quality import list_quality, list_variety, popular_unseen
@@ -183,6 +183,22 @@ def test_popular_unseen_products(spark, baskets):
     }
 
 
+def test_views_of_obscure_products_add_no_popular_candidates(spark, monkeypatch):
+    candidates, top_per_key = [], ranking_quality.top_per_key
+
+    def counting(rows, *others):
+        candidates.append(rows.count())
+        return top_per_key(rows, *others)
+
+    monkeypatch.setattr(ranking_quality, "top_per_key", counting)
+    viewers = spark.range(1000).selectExpr("int(id) product_id", "1000 - id viewers")
+    pairs = [(user, item) for user in range(10) for item in (user, *range(500, 600))]
+    assert lists_of(popular_unseen(views_of(spark, pairs), viewers)) == {
+        user: [(item,) for item in range(6) if item != user][:5] for user in range(10)
+    }
+    assert sum(candidates) <= 10 * 6
+
+
 def test_list_quality_is_a_mean_over_the_users_with_targets(spark):
     lists = views_of(spark, [(1, 10), (1, 11), (1, 12), (3, 10)])
     targets = views_of(spark, [(1, 10), (1, 11), (1, 13), (1, 14), (2, 10)])
