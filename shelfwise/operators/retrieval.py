@@ -70,11 +70,15 @@ class ProductCells:
         """
         if self._cells is None:
             return _ranked(queries.sparkSession.createDataFrame([], _SCORES), count)
+        if excluded is not None:
+            homes = self._cells.select(F.col("id").alias("product_id"), "cell")
+            excluded = materialize(excluded.join(homes, "product_id"))
 
         def visit(barred: DataFrame, choose: Choice) -> DataFrame:
             visitors = materialize(_with_cells(barred, self._summaries, choose))
             visits = visitors.withColumn("cell", F.explode("cells")).drop("cells")
-            return _score(visits, self._cells, excluded, count)
+            met = None if excluded is None else _in_visited_cells(excluded, visitors)
+            return _score(visits, self._cells, met, count)
 
         unbarred = queries.withColumn("bar", F.lit(-math.inf))
         first = materialize(_ranked(visit(unbarred, _most_promising), count))
@@ -224,6 +228,13 @@ def _with_cells(barred: DataFrame, summaries: Broadcast, choose: Choice) -> Data
     return queries.mapInArrow(route, routed.schema)
 
 
+def _in_visited_cells(excluded: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The ``excluded`` pairs whose ``cell`` their query visits. No others can reach its list."""
+    routes = visitors.select(F.col("id").alias("visitor"), "cells")
+    is_visited = (F.col("id") == F.col("visitor")) & F.array_contains("cells", F.col("cell"))
+    return excluded.join(routes, is_visited, "left_semi")
+
+
 def _score(
     visits: DataFrame, cells: DataFrame, excluded: DataFrame | None, count: int
 ) -> DataFrame:
@@ -242,11 +253,7 @@ def _score(
     )
     if excluded is not None:
         # Gathered per cell, so that the cell's size bounds the list of even the busiest user.
-        skipped = (
-            excluded.join(cells.select(F.col("id").alias("product_id"), "cell"), "product_id")
-            .groupBy("id", "cell")
-            .agg(F.collect_list("product_id").alias("skipped"))
-        )
+        skipped = excluded.groupBy("id", "cell").agg(F.collect_list("product_id").alias("skipped"))
         salted = salted.join(skipped, ["id", "cell"], "left")
     groups = salted.groupBy("cell", "group").cogroup(
         copies.groupBy("product_cell", "product_group")

@@ -61,6 +61,24 @@ def test_best_products_have_the_greatest_scores_outside_the_exclusions(spark):
         assert row[list(listed)] == pytest.approx(best)
 
 
+def test_exclusions_are_gathered_only_for_the_cells_that_a_user_visits(spark, monkeypatch):
+    products = 1 + 0.01 * np.random.default_rng(8).random((3000, 6))
+    products[:6] = np.arange(7, 1, -1)[:, None]
+    gathered, score = [], retrieval._score
+
+    def counting_score(visits, cells, excluded, count):
+        gathered.append(excluded.count())
+        return score(visits, cells, excluded, count)
+
+    monkeypatch.setattr(retrieval, "_score", counting_score)
+    seen = [(user, item) for user in range(10) for item in range(0, 3000, 6)]
+    excluded = table(spark, "id int, product_id int", seen)
+    found = best_products(factors(spark, np.ones((10, 6))), factors(spark, products), 5, excluded)
+    best = [(item, 6 * (7 - item)) for item in range(1, 6)]
+    assert lists_of(found) == dict.fromkeys(range(10), best)
+    assert sum(gathered) < len(seen) / 4
+
+
 def test_a_few_outstanding_products_spare_most_cells_a_visit(spark, monkeypatch):
     generator = np.random.default_rng(5)
     users, products = 1 + 0.01 * generator.random((2, 3000, 6))
