@@ -8,8 +8,9 @@ the layout decides where the work is done, and never what the model is.
 The pairs of a block are sorted and indexed once. Factors travel in packed parcels, so a half-step
 is one shuffle, and Spark handles no row per pair or per copy of a factor.
 
-Long factors would fill the disks with their copies. They are written once for a group of blocks, of
-bounded size. Each block of the group reads those parcels as a stream and keeps what it needs.
+A copy for each block would make the writes grow faster than the pairs, as the blocks grow in number
+too. So a factor is written once for a group of blocks, of bounded size. Each block of the group
+reads those parcels as a stream and keeps what it needs.
 
 Held-out views lie in the blocks too, and are scored where their user is solved.
 """
@@ -45,7 +46,6 @@ _WEIGHTS_PER_BLOCK = 120_000_000
 _IDS_PER_PARCEL = 10_000
 _BYTES_PER_CHUNK = 1 << 18
 _PAIRS_SCORED_AT_ONCE = 2_000
-_FEWEST_SHARED_WEIGHTS = 32
 # Each block of a group has one bit in a 32-bit word.
 _BLOCKS_PER_GROUP = 24
 
@@ -398,9 +398,9 @@ def _partners_per_block(classes: Sequence[Row], blocks: int) -> float:
 
 
 def _blocks_per_group(blocks: int, weights: int) -> int:
-    """Groups save little on short factors, or when so many that a factor has one reader in each."""
+    """Among many groups a factor has few readers in each. That pays only while factors are long."""
     groups = max(2, math.ceil(blocks / _BLOCKS_PER_GROUP))
-    if weights < _FEWEST_SHARED_WEIGHTS or groups > _BLOCKS_PER_GROUP:
+    if groups > min(weights, _BLOCKS_PER_GROUP):
         return 1
     return math.ceil(blocks / groups)
 

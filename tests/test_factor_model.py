@@ -173,6 +173,19 @@ def test_long_factors_are_written_twice_at_most_and_each_block_keeps_its_own(blo
         assert np.array_equal(arrived, ids[wanted]) and np.array_equal(weights, factors[wanted])
 
 
+@both_kinds_of_feedback
+def test_four_times_the_blocks_add_no_copies_of_short_factors(settings):
+    factors = np.random.default_rng(9).random((500, settings.rank), np.float32)
+    ids = np.arange(len(factors), dtype=np.int32)
+    for blocks in (12, 24, 48):
+        routes = [list(range(blocks))] * len(ids)
+        solved = als_blocks._rows(als_blocks._SOLVED, id=ids, features=list(factors), routes=routes)
+        readers = als_blocks._blocks_per_group(blocks, settings.rank)
+        solver = als_blocks._Solver((settings,), blocks, readers)
+        sent = pa.Table.from_batches(solver.send([solved]))
+        assert sum(sent["size"].drop_null().to_pylist()) == 2 * len(ids)
+
+
 def test_grouped_blocks_fit_the_same_models_and_score_all_known_held_out_views(spark):
     hot = [*((user, 900) for user in range(120)), *((500, item) for item in range(50))]
     learned = Counter([*tastes()[0], *hot])
