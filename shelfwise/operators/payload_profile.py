topic_schema_profile: keep message ids only where a path can repeat

Symptom: Tasks held one hash entry for every path of every message, so their memory grew with their share of the topic until they had to spill.
Evidence: On 0.06 GB the distinct count of message ids shuffled 7.7 million rows for a result of 90, with 168 MB in the largest task.
Fix: Count rows where a message can hold a path only once, and keep the distinct count for paths below arrays, dotted keys and repeated or missing ids; the payloads are marked for this once, as they are stored.
Effect: at 1 GB of input CPU 1310 -> 1183 s, shuffle 2.02 -> 0.31 GB, spill 0.29 -> 0.00 GB, read 2.95 -> 2.49 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 906 -> 168 MB; at 6 GB of input CPU 6069 -> 5566 s, shuffle 9.63 -> 1.85 GB, spill 6.75 -> 0.00 GB, read 17.97 -> 15.17 GB, longest task 72 -> 49 s, peak JVM execution memory of a task 1191 -> 570 MB; with hot keys, at 1 GB of input CPU 1291 -> 1276 s, shuffle 2.02 -> 0.31 GB, spill 0.29 -> 0.00 GB, read 2.95 -> 2.49 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 705 -> 168 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,45 +13,74 @@ from shelfwise.operators.json_records import parse_objects
 from shelfwise.schemas import MESSAGE_ID, record
 from shelfwise.sources.scratch import materialize
 
-_ORIGIN = ("source", *MESSAGE_ID, "msg_time")
+_MESSAGE = ["source", *MESSAGE_ID]
+_ORIGIN = (*_MESSAGE, "msg_time", "ambiguous")
+_NODE = (*_ORIGIN, "path", "json_type", "node")
 
 
 def profile(messages: DataFrame) -> DataFrame:
     """Per ``source``, JSON ``path`` and ``json_type`` in well-formed payloads: how often and when.
 
-    Each pass opens the objects and arrays of one more level, until a level has none.
+    Each pass opens the objects and arrays of one more level, until a level has none. Rows with the
+    same partition and offset are one message, and a row that lacks either adds only occurrences.
     """
-    text = F.col("payload").cast("string")
-    readable = parse_objects(messages, text, record()).where("well_formed")
-    payloads = computed_once(F.try_parse_json(text)).alias("node")
-    levels = [_typed(readable.select(*_ORIGIN, F.lit("$").alias("path"), payloads))]
-    is_container = F.col("json_type").isin("object", "array")
-    while not (containers := materialize(levels[-1].where(is_container))).isEmpty():
+    containers = materialize(_roots(messages))
+    levels = [containers]
+    while not containers.isEmpty():
         levels.append(_children(containers))
+        containers = materialize(levels[-1].where(F.col("json_type").isin("object", "array")))
+
+    # A distinct count holds every id that it is given, once per path. Outside arrays a message
+    # has a path only once, unless it is ambiguous, so there a plain count will do.
+    may_repeat = F.col("ambiguous") | F.col("path").contains("[]")
+    told_apart = F.count_distinct(*(F.when(may_repeat, F.col(name)) for name in MESSAGE_ID))
     return (
         reduce(DataFrame.union, (level.drop("node") for level in levels))
         .groupBy("source", "path", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
-            F.count_distinct(*MESSAGE_ID).alias("messages"),
+            (F.count_if(~may_repeat) + told_apart).alias("messages"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
     )
 
 
+def _roots(messages: DataFrame) -> DataFrame:
+    """The well-formed payloads as nodes.
+
+    One is ``ambiguous`` if its id is incomplete or shared with another row, or if a key has a dot:
+    ``{"a.b": 1, "a": {"b": 2}}`` holds the same path twice.
+    """
+    copies = messages.groupBy(*_MESSAGE).agg(F.count("*").alias("copies"))
+    shared_ids = materialize(copies.where(F.col("copies") > 1))
+    text = F.col("payload").cast("string")
+    readable = parse_objects(messages, text, record()).where("well_formed")
+    payloads = computed_once(F.try_parse_json(text)).alias("node")
+    roots = (
+        readable.select(*_MESSAGE, "msg_time", "payload")
+        .join(shared_ids, _MESSAGE, "left")
+        .select("*", F.lit("$").alias("path"), payloads)
+    )
+    lacks_id = reduce(or_, map(F.isnull, _MESSAGE))
+    ambiguous = lacks_id | F.isnotnull("copies") | F.col("layout").contains(".")
+    return _typed(roots).withColumn("ambiguous", ambiguous).select(*_NODE)
+
+
 def _children(containers: DataFrame) -> DataFrame:
     members = containers.sparkSession.tvf.variant_explode(F.col("node").outer())
     step = F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
     path, node = F.concat("path", step).alias("path"), F.col("value").alias("node")
-    return _typed(containers.lateralJoin(members).select(*_ORIGIN, path, node))
+    return _typed(containers.lateralJoin(members).select(*_ORIGIN, path, node)).select(*_NODE)
 
 
 def _typed(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("json_type", computed_once(_json_type(F.col("node"))))
+    """Add each node's ``layout``, as in ``OBJECT<id: STRING>``, and its ``json_type``."""
+    described = nodes.withColumn("layout", computed_once(F.schema_of_variant("node")))
+    return described.withColumn("json_type", _json_type(F.col("layout")))
 
 
-def _json_type(node: Column) -> Column:
+def _json_type(layout: Column) -> Column:
     names = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
     by_start = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(by_start[F.schema_of_variant(node).substr(1, 3)], F.lit("number"))
+    return F.coalesce(by_start[layout.substr(1, 3)], F.lit("number"))

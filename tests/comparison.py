@@ -48,6 +48,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Run ``rows`` and add up a metric of their shuffles, such as ``shuffleRecordsWritten``."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_same_rows(actual: list[tuple] | DataFrame, expected: list[tuple] | DataFrame) -> None:
     """The same rows the same number of times. Doubles may differ by rounding."""
     actual, expected = (

@@ -15,7 +15,7 @@ from shelfwise.operators.messages import (
 from shelfwise.operators.payload_profile import profile
 from shelfwise.operators.validation import faulty_messages
 from tests.builders import at, messages, product, table
-from tests.comparison import assert_same_rows, plan_of, tuples, values
+from tests.comparison import assert_same_rows, plan_of, shuffled, tuples, values
 
 WHOLE_PRODUCT = product(
     "007",
@@ -193,3 +193,50 @@ def test_a_profile_counts_every_value_under_its_path_and_type(spark):
             ("$.x", "boolean", 1, 1, at(1), at(1)),
         ],
     )
+
+
+def test_a_profile_keeps_no_message_ids_for_paths_that_cannot_repeat(spark):
+    payload = {f"field_{number}": {"amount": 1.5} for number in range(10)} | {"tags": ["a", "b"]}
+    sent = messages(spark, [(second, payload) for second in range(1000)])
+    found = profile(sent.withColumn("source", F.lit("feed")))
+    assert shuffled(found, "shuffleRecordsWritten") < 4 * 1000
+    assert values(found, "messages") == [1000] * 23
+
+
+def test_a_profile_counts_a_message_once_when_two_keys_spell_the_same_path(spark):
+    wide = {f"a{number}": None for number in range(300)}
+    payloads = [
+        wide | {"x.y.z": 1, "x": {"y": {"z": 2}}},
+        '{"x": {"y\\u002ez": 1, "y": {"z": 2}}}',
+        {"x": {"y": {"z": 1}}},
+        {"x[]": 1, "x": [2, 3]},
+    ]
+    found = profile(messages(spark, enumerate(payloads)).withColumn("source", F.lit("feed")))
+    assert_same_rows(
+        found.where("json_type = 'number'").select("path", "occurrences", "messages"),
+        [("$.x.y.z", 5, 3), ("$.x[]", 3, 1)],
+    )
+
+
+def test_a_profile_of_repeated_missing_and_no_message_ids(spark):
+    layout = "source string, msg_partition int, msg_offset long, msg_time timestamp, payload binary"
+    rows = [
+        *[("feed", 0, 0, at(0), b'{"a": 1}')] * 2,
+        ("feed", 0, 0, at(1), b'{"a": 2, "b": 2}'),
+        ("feed", 1, 0, at(2), b'{"a": 3}'),
+        ("feed", 0, None, at(3), b'{"a": 4, "c": 4}'),
+        ("feed", None, 1, at(4), b'{"c": 5}'),
+        ("feed", 0, 2, at(5), None),
+        *[(None, 1, 0, at(6), b"{}")] * 2,
+    ]
+    assert_same_rows(
+        profile(table(spark, layout, rows)),
+        [
+            ("feed", "$", "object", 6, 2, at(0), at(4)),
+            ("feed", "$.a", "number", 5, 2, at(0), at(3)),
+            ("feed", "$.b", "number", 1, 1, at(1), at(1)),
+            ("feed", "$.c", "number", 2, 0, at(3), at(4)),
+            (None, "$", "object", 2, 1, at(6), at(6)),
+        ],
+    )
+    assert profile(table(spark, layout, [])).isEmpty()
