@@ -1,7 +1,8 @@
 """The products most often viewed by the same users: exact, and without a table of all pairs.
 
-Each product is sent its viewers' baskets as arrays. A task counts them and emits only the best
-partners, so pairs never become rows. Two kinds of hot key are kept out of that:
+Products are dealt to tasks, and a task is sent the basket of each of their viewers once, as an
+array. It counts the baskets and emits only the best partners, so pairs never become rows. Two kinds
+of hot key are kept out of that:
 
 * The heaviest users, such as crawlers, would cost the square of their basket. However many they
   are, each gets one bit instead, and a product carries the bits of those who viewed it. What two
@@ -18,7 +19,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.factors import PAIR
@@ -33,6 +34,10 @@ _WORD_BITS = 64
 _LEAST_ID = -(1 << 31)
 
 _ITEMS_PER_BASKET = 1024
+# An item takes more room while it is counted than this many ids do while they wait in a basket.
+_IDS_PER_ITEM = 10
+# So a task fills its room with baskets, and counts only this share of ``items_per_task`` at a time.
+_SHARE_PER_TURN = 0.125
 _PARTNERS = "product_id int, other_id int, common_viewers long"
 
 
@@ -54,7 +59,10 @@ def co_viewed(
     items_per_task = max(1, items_per_task // (1 + words))
 
     def viewed(how: str) -> DataFrame:
-        return skewed_join(pairs, heavy, "user_id", how).join(products, "product_id")
+        chosen = skewed_join(pairs.dropna(subset="product_id"), heavy, "user_id", how)
+        if not words:
+            return chosen.withColumn("bits", F.array().cast("array<long>"))
+        return chosen.join(products, "product_id")
 
     # A product is among its own partners until the end, so the lists are one longer.
     ordinary = viewed("left_anti").select("user_id", F.struct("product_id", "bits").alias("item"))
@@ -155,25 +163,34 @@ def _best_partners(
         .agg(F.collect_list("item").alias("basket"))
     )
     loads = materialize(
-        subjects.join(sizes, "user_id").groupBy("item").agg(F.sum("size").alias("load"))
+        subjects.join(sizes, "user_id")
+        .groupBy("item")
+        .agg(F.count("*").alias("viewers"), F.sum("size").alias("load"))
     )
     fits = F.col("load") <= items_per_task
+    overloaded = materialize(loads.where(~fits).select("item"))
 
-    def reached(chosen: DataFrame) -> DataFrame:
-        return subjects.join(chosen, "item").join(baskets, "user_id").select("item", "basket")
-
-    total = loads.where(fits).agg(F.sum("load")).first()[0] or 1
-    tasks = math.ceil(total / items_per_task)
+    # A word of bits is as large as two ids.
+    room = F.col("viewers") + F.col("load") * (1 + 2 * F.size("item.bits")) / _IDS_PER_ITEM
+    total = loads.where(fits).agg(F.sum(room)).first()[0] or 1
+    task = F.pmod(F.xxhash64("item"), math.ceil(total / items_per_task))
+    items_per_turn = math.ceil(items_per_task * _SHARE_PER_TURN)
     counted_in_tasks = (
-        reached(loads.where(fits))
-        .withColumn("task", F.pmod(F.xxhash64("item"), tasks))
+        subjects.join(overloaded, "item", "left_anti")
+        # One shuffle serves both the grouping and the join.
+        .repartition("user_id")
+        .groupBy("user_id", task.alias("task"))
+        .agg(F.collect_list("item").alias("subjects"))
+        .join(baskets, "user_id")
+        .select("task", _as_arrays("subjects"), _as_arrays("basket"))
         .groupBy("task")
-        .applyInArrow(lambda rows: _count_baskets(rows, count), _PARTNERS)
+        .applyInArrow(lambda rows: _count_in_turns(rows, count, items_per_turn), _PARTNERS)
     )
     per_word = F.zip_with("item.bits", "other.bits", lambda a, b: F.bit_count(a.bitwiseAND(b)))
     shared_bits = F.aggregate(per_word, F.lit(0), lambda total, bits: total + bits)
     counted_apart = (
-        reached(loads.where(~fits))
+        subjects.join(overloaded, "item")
+        .join(baskets, "user_id")
         .select("item", F.explode("basket").alias("other"))
         .groupBy("item", "other")
         .agg((F.count("*") + shared_bits).alias("common_viewers"))
@@ -182,12 +199,37 @@ def _best_partners(
     return counted_in_tasks.unionByName(_top(counted_apart, count).drop("rank"))
 
 
-def _count_baskets(rows: pa.Table, count: int) -> pa.Table:
-    """The best partners of the items in ``rows``, which hold all the baskets of those items."""
-    ids, bits = _unpacked(rows["item"])
-    others, other_bits = _unpacked(pc.list_flatten(rows["basket"]))
+def _as_arrays(name: str) -> Column:
+    """A list of items as one array of ``ids`` and one of ``bits``, which take far fewer bytes."""
+    items = F.col(name)
+    ids, bits = items["product_id"], F.flatten(items["bits"])
+    return F.struct(ids.alias("ids"), bits.alias("bits")).alias(name)
+
+
+def _count_in_turns(rows: pa.Table, count: int, items_per_turn: int) -> pa.Table:
+    """The best partners of the ``subjects`` in ``rows``, which hold every ``basket`` of theirs."""
+    ids, bits = _unpacked(rows["subjects"])
+    row_of = np.repeat(np.arange(len(rows)), _lengths(rows["subjects"]))
+    _, subject_of = np.unique(ids, return_inverse=True)
+    loads = np.bincount(subject_of, weights=_lengths(rows["basket"])[row_of])
+    turn_of = (loads.cumsum() // items_per_turn)[subject_of]
+    counted = []
+    for turn in np.unique(turn_of):
+        due = np.flatnonzero(turn_of == turn)
+        needed, places = np.unique(row_of[due], return_inverse=True)
+        # Taking straight from a chunked column would first copy all of it.
+        baskets = rows["basket"].filter(np.bincount(needed, minlength=len(rows)) > 0).take(places)
+        counted.append(_count_baskets(ids[due], bits[due], baskets, count))
+    return pa.concat_tables(counted)
+
+
+def _count_baskets(
+    ids: np.ndarray, bits: np.ndarray, baskets: pa.ChunkedArray, count: int
+) -> pa.Table:
+    """The best partners of some items, whose ``ids`` and ``bits`` stand beside each basket."""
+    others, other_bits = _unpacked(baskets)
     items, first_row, subject_of_row = np.unique(ids, return_index=True, return_inverse=True)
-    subjects = np.repeat(subject_of_row, pc.list_value_length(rows["basket"]).to_numpy())
+    subjects = np.repeat(subject_of_row, _lengths(baskets))
 
     # One sort counts the pairs and leaves them ordered by subject and partner id.
     keys = subjects << 32 | others.astype(np.int64) - _LEAST_ID
@@ -203,10 +245,14 @@ def _count_baskets(rows: pa.Table, count: int) -> pa.Table:
     return pa.table(columns, ["product_id", "other_id", "common_viewers"])
 
 
-def _unpacked(items: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    ids, bits = items.flatten()
-    words = np.asarray(pc.list_flatten(bits), np.int64).view(np.uint64)
-    return ids.to_numpy(), words.reshape(len(items), len(words) // len(items))
+def _unpacked(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    ids, bits = map(pc.list_flatten, lists.flatten())
+    words = np.asarray(bits, np.int64).view(np.uint64)
+    return ids.to_numpy(), words.reshape(len(ids), len(words) // len(ids))
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(pc.struct_field(lists, "ids")).to_numpy()
 
 
 def _top(partners: DataFrame, count: int) -> DataFrame:

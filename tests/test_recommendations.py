@@ -14,7 +14,7 @@ from shelfwise.operators.factors import EXPLICIT, FACTORS, FactorModel
 from shelfwise.operators.ranking_quality import list_quality, list_variety, popular_unseen
 from shelfwise.operators.retrieval import best_products
 from tests.builders import ids, table, views_of
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, shuffled, tuples
 
 
 def factors(spark, vectors):
@@ -191,6 +191,21 @@ def test_a_hundred_crawlers_add_no_pairs_however_many_products_they_see(spark, m
     assert sum(counted) == 100 * 6
 
 
+def test_a_basket_is_not_shuffled_again_for_each_product_in_it(spark):
+    views = spark.range(20_000).selectExpr("int(id % 200) user_id", "int(id / 200) product_id")
+    found = co_viewed(views)
+    bytes_of_an_id_per_pair = 200 * 100 * 100 * 4
+    assert shuffled(found, "dataSize") < bytes_of_an_id_per_pair
+    assert [row.common_viewers for row in found.collect()] == [200] * 500
+
+
+def test_co_viewed_products_with_missing_ids_repeats_or_no_views(spark):
+    pairs = [(1, 7), (1, 7), (1, 8), (1, None), (2, 7), (2, None), (None, 8), (None, 9)]
+    found = co_viewed(views_of(spark, [*pairs, (None, None)]))
+    assert_same_rows(found, [(7, 1, 8, 1, 1 / 3), (8, 1, 7, 1, 1 / 3)])
+    assert co_viewed(views_of(spark, [])).isEmpty()
+
+
 def test_popular_unseen_products(spark, baskets):
     viewers = Counter(item for basket in baskets.values() for item in basket)
     by_popularity = sorted(viewers, key=lambda item: (-viewers[item], item))
