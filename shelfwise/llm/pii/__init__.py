@@ -1,8 +1,10 @@
 """Personal data, found by a character-level bidirectional LSTM with CRF transitions.
 
-The network reads every character in overlapping windows. Each position takes its scores from the
+The network reads all of a text in overlapping windows. Each position takes its scores from the
 window in which it has context on both sides, and the tags are then decoded over the whole text, so
 no span is cut or doubled at a seam. Rules supply training labels, and their own spans always stay.
+
+A learned span must pass its kind's check, so the network is spared the texts in which none could.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.pii import crf, lstm
 from shelfwise.llm.pii.examples import Windows
-from shelfwise.llm.pii.rules import KINDS, Span, rule_spans, whole_value
+from shelfwise.llm.pii.rules import KINDS, Span, may_hold_values, rule_spans, whole_value
 from shelfwise.llm.support.descent import Weights, adam
 from shelfwise.llm.support.sampling import SampleBound, sample_texts, text_keys
 from shelfwise.llm.support.texts import text_function
@@ -43,6 +45,8 @@ class Tagger:
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """What the network finds in each text, whatever texts stand beside it."""
+        if not texts:
+            return []
         padding = bytes([lstm.PADDING])
         sizes = [-(-(len(text) + self.margin) // self.core) * self.core for text in texts]
         laid_out = (lstm.to_symbols(text).ljust(size, padding) for text, size in zip(texts, sizes))
@@ -58,7 +62,9 @@ class Tagger:
     def findings(self, encoded: list[bytes]) -> list[list[tuple[str, int, int, bool]]]:
         """The rules' spans, and the network's that pass their kind's check and overlap none."""
         texts = [text.decode(errors="replace") for text in encoded]
-        return [_merged(text, learned) for text, learned in zip(texts, self.spans(texts))]
+        places = np.flatnonzero(may_hold_values(encoded)).tolist()
+        learned = dict(zip(places, self.spans([texts[place] for place in places])))
+        return [_merged(text, learned.get(place, [])) for place, text in enumerate(texts)]
 
     def _scores(self, stream: bytes) -> Iterator[np.ndarray]:
         symbols = np.frombuffer(stream, np.uint8)

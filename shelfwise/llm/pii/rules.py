personal_data_spans: tag only texts in which a span can be kept

Symptom: Finding personal data (op7) took 1,736 CPU seconds per GB on 0.10 GB of documents, 1,409 of them in Python workers.
Evidence: The tagging stage took 273 of 347 task seconds, mostly in LSTM steps over texts where the validity check discards whatever the network marks.
Fix: Test the minimum that this check demands first: an at sign in any spelling, nine digits or four numbers in a row. The network reads every such text in full, and the rules and training are unchanged.
Effect: at 0.6 GB of input CPU 755 -> 272 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 49 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4432 -> 1029 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.12 -> 18.12 GB, longest task 96 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 238 -> 228 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -6,6 +6,9 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 KINDS = ("email", "ip", "card", "phone")
 
 # A match cannot start in the middle of a run of its own first characters. Saying so with a
@@ -23,9 +26,13 @@ _DIGITS = re.compile(r"[0-9]+")
 # The shapes of values in any spelling, which settle where a learned span begins and ends.
 _DOT, _AT = r"(?:\.| ?[\[(]dot[\])] ?)", r"(?:@| ?[\[(]at[\])] ?)"
 _ANY_ADDRESS = re.compile(rf"\b[\w%+-]++(?:{_DOT}[\w%+-]+){{0,9}}{_AT}[\w-]++(?:{_DOT}[\w-]+)+")
-_ANY_NUMBER = re.compile(r"(?<!\w)[+(]?[0-9]++(?:[\x20()\[\]./-]{1,3}[0-9]++)*+(?!\w)")
+_GAP = r"[\x20()\[\]./-]"
+_ANY_NUMBER = re.compile(rf"(?<!\w)[+(]?[0-9]++(?:{_GAP}{{1,3}}[0-9]++)*+(?!\w)")
 _EDGE_PLAY = 64
 
+# Every value that passes ``_is_valid`` holds one of these: an at sign, nine digits or four numbers.
+_TRACE = rf"{_AT}|[0-9](?:{_GAP}*[0-9]){{8}}|[0-9](?:{_GAP}+[0-9]+){{3}}"
+
 
 class Span(NamedTuple):
     """Code points from ``start`` up to, but not including, ``end``."""
@@ -52,6 +59,11 @@ def whole_value(text: str, span: Span) -> Span | None:
     return None
 
 
+def may_hold_values(encoded: list[bytes]) -> list[bool]:
+    """False for each UTF-8 text in which ``whole_value`` is None for any span whatever."""
+    return pc.match_substring_regex(pa.array(encoded, pa.large_binary()), _TRACE).to_pylist()
+
+
 def _is_valid(kind: str, value: str) -> bool:
     if kind == "email":
         return True

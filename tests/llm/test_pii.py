@@ -9,12 +9,12 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwise.llm import pii
-from shelfwise.llm.pii import crf, lstm
+from shelfwise.llm.pii import crf, lstm, rules
 from tests.builders import table
 from tests.comparison import tuples, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
@@ -28,6 +28,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PARTS = [*"a_é🙂@.+-( 0", "b@c.d", "1.2.", "255", "256", "0007", "+1 555", "4111 1111", CARD]
+RESPELLED_PARTS = [*"a1/)]", " [at] ", "(at]", "(dot)", "1[.]", "2(.)3", "(202) ", "5-01", "1111/"]
 
 
 def spans_by_hand(text: str) -> list[tuple]:
@@ -76,6 +77,18 @@ def test_the_rules_get_through_very_long_runs(unit):
     assert pii.rule_spans(f"@ 9{unit * 300_000}x.1.1.1 {'9' * 9000}.1.1.1") == []
 
 
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
+@given(text=st.lists(st.sampled_from(PARTS + RESPELLED_PARTS), max_size=8).map("".join))
+@example(text="é(at]b[dot)c")
+@example(text="1 2/3[.]4")
+@example(text="202555013")
+@example(text="+1 (.-.) 2025 5501")
+def test_no_text_with_a_valid_value_is_kept_from_the_network(text):
+    learned = [rules.whole_value(text, rules.Span(kind, 0, len(text))) for kind in pii.KINDS]
+    if any(learned) or pii.rule_spans(text):
+        assert rules.may_hold_values([text.encode()]) == [True]
+
+
 def test_the_gradient_is_that_of_the_likelihood_over_all_paths():
     random = np.random.default_rng(2)
     symbols, tags = random.integers(lstm.SYMBOLS, size=(4, 1)), np.array([[0], [1], [2], [0]])
@@ -130,6 +143,27 @@ def test_the_network_adds_other_spellings_but_no_harmless_numbers(spark, tagger)
     assert values(hidden, "text", by="doc_id") == expected
 
 
+def test_the_network_reads_only_texts_in_which_a_span_could_count(tagger, monkeypatch):
+    possible = ["Write to anther [at] example [dot] org.", "Call (202) 555-0134.", "At 10.0.0.1"]
+    plain = ["", "Meet at noon.", "It cost 1,200,000.50 on 2024-03-01."]
+    read, to_symbols = [], lstm.to_symbols
+    monkeypatch.setattr(lstm, "to_symbols", lambda text: read.append(text) or to_symbols(text))
+    assert tagger.findings([text.encode() for text in plain]) == [[], [], []]
+    tagger.findings([text.encode() for pair in zip(plain, possible) for text in pair])
+    assert read == possible
+
+
+def test_findings_equal_those_from_reading_every_text(tagger):
+    respelled = ["Then only (202) 555-0134 stands.", "Then only 10[.]20[.]30[.]40 stands."]
+    encoded = [(text or "").encode() for text in [*ODD_TEXTS, *examples(5, 40), *respelled] * 2]
+    # Made-up bytes that are no valid UTF-8.
+    encoded += [b"\xff\xe2\x82 only (202) 555-0134 stands.", b"2025\xff550134"]
+    texts = [text.decode(errors="replace") for text in encoded]
+    expected = list(map(pii._merged, texts, tagger.spans(texts)))
+    assert {by_rule for spans in expected for *_, by_rule in spans} == {True, False}
+    assert tagger.findings(encoded) == expected
+
+
 def test_odd_texts_have_no_spans_and_a_long_one_is_read_to_its_end(spark, tagger):
     long = prose(Random(4), 100_000)
     docs = documents(spark, [*enumerate(ODD_TEXTS), *[(None, f"{long} {CARD}")] * 2])
